@@ -140,6 +140,12 @@ class BoostedTrees:
             feature for stage, n in self._stages_in_use() for feature in stage.split_features(n)
         )
 
+    def gain_shares(self) -> list[float]:
+        """Each position's share of the fall in impurity, averaged over the stages by their rounds."""
+        stages = self._stages_in_use()
+        total = sum(stage.model.featureImportances.toArray() * rounds for stage, rounds in stages)
+        return (total / self.rounds).tolist()
+
 
 def at_even_odds(users: DataFrame) -> DataFrame:
     """Add the ``log_odds`` of a model without trees."""

@@ -37,8 +37,9 @@ def event_counts(log: DataFrame, period: Period) -> DataFrame:
 def with_event_counts(log: DataFrame, period: Period) -> DataFrame:
     """Every click with its user's total, ``n_events``."""
     totals = event_counts(log, period)
-    salt = F.struct("occ_tim", F.input_file_block_start())
-    return join_skewed(clicks_in(log, period), totals, ["usrid"], "n_events", salt)
+    clicks = clicks_in(log, period).withColumn("split", F.spark_partition_id())
+    salt = F.struct("occ_tim", "split")
+    return join_skewed(clicks, totals, ["usrid"], "n_events", salt).drop("split")
 
 
 def recency(log: DataFrame, period: Period) -> DataFrame:

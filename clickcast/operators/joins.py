@@ -46,11 +46,13 @@ def join_skewed(
     values = [name for name in lookup.columns if name not in keys]
     match = F.struct(*values)
     hot = lookup.orderBy(F.desc(frequency), *keys).limit(HOT_KEYS).select(*keys, match.alias("hot"))
-    cold = lookup.select(*keys, F.lit(0).alias("salt"), match.alias("cold"))
+    # Catalyst would fold a constant out of the join key, and the salt with it.
+    unsalted = F.hash(*keys)
+    cold = lookup.select(*keys, unsalted.alias("salt"), match.alias("cold"))
     unmatched = F.expr(" AND ".join(["hot IS NULL", *[f"{key} IS NOT NULL" for key in keys]]))
     return (
         rows.join(F.broadcast(hot), keys, "left")
-        .withColumn("salt", F.when(unmatched, 0).otherwise(F.hash(salt)))
+        .withColumn("salt", F.when(unmatched, unsalted).otherwise(F.hash(salt)))
         .join(cold, [*keys, "salt"], "left")
         .selectExpr(*rows.columns, *[f"coalesce(hot, cold).{name} AS {name}" for name in values])
     )

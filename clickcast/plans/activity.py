@@ -42,6 +42,18 @@ def activity_features(
     return pack_module_counts(stack(stored), vocabulary)
 
 
+def attach_user_total(
+    spark: SparkSession, data_dir: str, *, period: Period = MARCH_2018
+) -> DataFrame:
+    """Put on every click its user's total, by which clicks can be weighted or robots filtered."""
+    return activity.with_event_counts(read_table(spark, data_dir, "train_log"), period)
+
+
+def daily_counts(spark: SparkSession, data_dir: str, *, period: Period = MARCH_2018) -> DataFrame:
+    """Count each user's clicks per active day, with the times of the first and the last."""
+    return activity.daily_counts(read_table(spark, data_dir, "train_log"), period)
+
+
 def hour_bucket_shares(
     spark: SparkSession, data_dir: str, *, period: Period = MARCH_2018
 ) -> DataFrame:

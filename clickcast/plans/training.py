@@ -19,7 +19,7 @@ from clickcast.operators.sampling import N_FOLDS, with_holdout
 from clickcast.operators.stopping import StoppingRule
 from clickcast.period import MARCH_2018, Period
 from clickcast.plans.inputs import training_users
-from clickcast.runtime import output_folder
+from clickcast.runtime import output_folder, small_table
 from clickcast.sources.delimited import read_scores, write_scores
 from clickcast.sources.documents import write_document
 from clickcast.sources.tables import read_tables
@@ -138,6 +138,15 @@ def feature_importance(
     return scores
 
 
+def feature_gain(
+    spark: SparkSession, data_dir: str, *, period: Period = MARCH_2018, rounds: int = ROUNDS
+) -> DataFrame:
+    """Give each feature's share of a model's gain, which unlike split counts weighs each split."""
+    model = fit_purchase_model(spark, data_dir, period, rounds)
+    gains = zip(model.feature_names, model.trees.gain_shares(), strict=True)
+    return small_table(spark, gains, "feature_name string, gain_share double")
+
+
 def grid_search(
     spark: SparkSession,
     data_dir: str,
