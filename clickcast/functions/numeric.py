@@ -11,13 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COUNT_STATS = {
-    "min": "min({0})",
-    "mean": "avg({0})",
-    "max": "max({0})",
-    "median": "median({0})",
-    "std": "IF(count({0}) = 1, 0D, stddev_samp({0}))",
-}
+COUNT_STATS = ("min", "mean", "max", "median", "std")
 
 
 def double_sql(value: float | None) -> str:
@@ -46,6 +40,13 @@ def finite(name: str) -> Column:
     return F.expr(finite_sql(name))
 
 
+def rounded(name: str, decimals: int) -> Column:
+    """The named column rounded half away from zero, in arithmetic far cheaper than ``round``."""
+    scaled = f"abs({name}) * 1e{decimals}"
+    nearest = f"signum({name}) * floor({scaled} + 0.5D) / 1e{decimals}"
+    return F.expr(f"IF({scaled} < {2**52}, {nearest}, {name})")
+
+
 def array_of(expressions: Iterable[str], element_type: str = "double") -> Column:
     """A typed array of the given SQL expressions, of which there may be none."""
     elements = ", ".join(f"CAST({expression} AS {element_type})" for expression in expressions)
@@ -64,10 +65,23 @@ def count_stat_columns(prefix: str) -> list[str]:
     return [f"{prefix}_{statistic}" for statistic in COUNT_STATS]
 
 
-def count_stats(count: str, prefix: str) -> list[Column]:
-    """Aggregates that describe a column of counts. A single count has a spread of 0."""
-    named = zip(COUNT_STATS.values(), count_stat_columns(prefix), strict=True)
-    return [F.expr(f"{aggregate.format(count)} AS {name}") for aggregate, name in named]
+def count_stats(count: str, prefix: str, bounded: bool) -> list[Column]:
+    """Aggregates that describe a column of counts. A single count has a spread of 0.
+
+    If groups are ``bounded``, like a user's days, their median is read off a sorted list. That is
+    much faster than Spark's own, which suits any group because it holds equal counts only once.
+    """
+    middles = (f"(count({count}) - 1) div 2", f"count({count}) div 2")
+    listed = " + ".join(f"get(sort_array(collect_list({count})), int({at}))" for at in middles)
+    aggregates = (
+        f"min({count})",
+        f"avg({count})",
+        f"max({count})",
+        f"({listed}) / 2" if bounded else f"median({count})",
+        f"IF(count({count}) = 1, 0D, stddev_samp({count}))",
+    )
+    named = zip(aggregates, count_stat_columns(prefix), strict=True)
+    return [F.expr(f"{aggregate} AS {name}") for aggregate, name in named]
 
 
 def sample_std(name: str) -> Column:

@@ -4,7 +4,7 @@ MLlib can neither stop on AUC nor add trees to a fitted model, so a long fit run
 ordinary ``GBTClassifier``. A stage weights every user by how wrong the stages before it are,
 ``|flag - probability|``. Under those weights the log-odds of buying are exactly what the earlier
 stages still miss (Fithian and Hastie, "Local case-control sampling", 2014), so the stages' log-odds
-add up and no tree is ever fitted twice.
+add up and a fit can go on without starting over.
 """
 
 from __future__ import annotations
@@ -14,16 +14,16 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.functions.numeric import doubles_sql
 from clickcast.operators.metrics import evaluate
 from clickcast.operators.sampling import class_weight
-from clickcast.operators.stopping import StoppingRule
 from clickcast.runtime import checkpoint, shared_folder
 
 STAGE_ROUNDS = 100
@@ -71,6 +71,7 @@ class Stage:
         self.model = model.setPredictionCol("").setProbabilityCol("").setLeafCol("leaves")
         self.rounds: int = model.getNumTrees
 
+    @cached_property
     def _trees(self) -> list[tuple[str, str]]:
         """Each tree's weight and text. PySpark shows the nodes of a model in no other form."""
         _, *parts = re.split(r"Tree \d+ \(weight (\S+)\):", self.model.toDebugString)
@@ -78,14 +79,14 @@ class Stage:
 
     def split_features(self, rounds: int) -> Iterator[int]:
         """The position of the feature of each split in the first ``rounds`` trees."""
-        for _, tree in self._trees()[:rounds]:
+        for _, tree in self._trees[:rounds]:
             yield from map(int, re.findall(r"If \(feature (\d+) ", tree))
 
     def _with_steps(self, users: DataFrame, rounds: int) -> DataFrame:
-        """Add ``steps``, what each of the first trees adds to the log-odds: twice MLlib's margin."""
+        """Add ``steps``, what each of the first trees adds to the log-odds: twice its margin."""
         leaf_values = ", ".join(
             doubles_sql(2 * float(weight) * float(v) for v in re.findall(r"Predict: (\S+)", tree))
-            for weight, tree in self._trees()[:rounds]
+            for weight, tree in self._trees[:rounds]
         )
         steps = f"transform(array({leaf_values}), (tree, i) -> tree[int(leaves[i])])"
         reached = self.model.transform(users).withColumn("leaves", vector_to_array("leaves"))
@@ -97,7 +98,8 @@ class Stage:
             total = F.expr("aggregate(steps, log_odds, (total, step) -> total + step)")
             return self._with_steps(users, rounds).withColumn("log_odds", total).drop("steps")
         total = F.col("log_odds") + 2 * vector_to_array("rawPrediction")[1]
-        return self.model.transform(users).withColumn("log_odds", total).drop("rawPrediction", "leaves")
+        advanced = self.model.transform(users).withColumn("log_odds", total)
+        return advanced.drop("rawPrediction", "leaves")
 
     def by_round(self, users: DataFrame, rounds_before: int) -> DataFrame:
         """One row per user and tree: its ``round_no``, and as ``rst`` the log-odds after it."""
@@ -129,7 +131,7 @@ class BoostedTrees:
 
     def score(self, users: DataFrame, into: str = "rst") -> DataFrame:
         """Add each user's purchase probability."""
-        users = at_even_odds(users)
+        users = users.withColumn("log_odds", F.lit(0.0))
         for stage, rounds in self._stages_in_use():
             users = stage.advance(users, rounds)
         return users.withColumn(into, F.expr(PROBABILITY)).drop("log_odds")
@@ -141,66 +143,56 @@ class BoostedTrees:
         )
 
     def gain_shares(self) -> list[float]:
-        """Each position's share of the fall in impurity, averaged over the stages by their rounds."""
+        """Each position's share of the fall in impurity, averaged over stages by their rounds."""
         stages = self._stages_in_use()
         total = sum(stage.model.featureImportances.toArray() * rounds for stage, rounds in stages)
         return (total / self.rounds).tolist()
 
 
-def at_even_odds(users: DataFrame) -> DataFrame:
-    """Add the ``log_odds`` of a model without trees."""
-    return users.withColumn("log_odds", F.lit(0.0))
+class Fit:
+    """A model in the making. It learns from all users but those who are ``held_out``."""
 
+    def __init__(self, users: DataFrame, boosting: Boosting, held_out: Column | bool = False):
+        # MLlib cuts the lineage of a long fit only if it finds a checkpoint folder.
+        shared_folder(users.sparkSession)
+        rows = users.select("features", "flag", F.lit(held_out).alias("held_out"))
+        weight = class_weight(rows.where("NOT held_out")) if boosting.balanced else F.lit(1.0)
+        self._before_last_stage = rows.withColumns({"weight": weight, "log_odds": F.lit(0.0)})
+        self._boosting = boosting
+        self.stages: list[Stage] = []
 
-def grow(users: DataFrame, boosting: Boosting, rounds: int) -> Iterator[Stage]:
-    """Fit up to ``rounds`` trees, a stage at a time and only as far as the caller iterates."""
-    if rounds < 1:
-        raise ValueError(f"A model needs one round or more, but got {rounds}")
-    shared_folder(users.sparkSession)
-    weight = class_weight(users) if boosting.balanced else F.lit(1.0)
-    rows = at_even_odds(users.select("features", "flag", weight.alias("weight")))
-    for done in range(0, rounds, STAGE_ROUNDS):
-        surprising = rows.withColumn("weight", F.expr(f"weight * 2 * abs(flag - {PROBABILITY})"))
-        stage = Stage(boosting.estimator(min(STAGE_ROUNDS, rounds - done)).fit(surprising))
-        yield stage
-        if done + STAGE_ROUNDS < rounds:
-            rows = checkpoint(stage.advance(rows))
+    @property
+    def rounds(self) -> int:
+        """The number of trees so far."""
+        return sum(stage.rounds for stage in self.stages)
+
+    def grow_towards(self, rounds: int) -> None:
+        """Fit one more stage, but not beyond ``rounds`` trees in all.
+
+        A last stage that was left short is fitted anew, so stages always begin at the same rounds
+        and a tree does not depend on how far the fit was meant to go.
+        """
+        if self.rounds % STAGE_ROUNDS:
+            self.stages.pop()
+        elif self.stages:
+            self._before_last_stage = checkpoint(self.stages[-1].advance(self._before_last_stage))
+        surprise = F.expr(f"weight * 2 * abs(flag - {PROBABILITY})")
+        fitting = self._before_last_stage.where("NOT held_out").withColumn("weight", surprise)
+        estimator = self._boosting.estimator(min(STAGE_ROUNDS, rounds - self.rounds))
+        self.stages.append(Stage(estimator.fit(fitting)))
+
+    def latest_curve(self, held_out: bool = True) -> DataFrame:
+        """The :func:`evaluate` figures for each ``round_no`` of the last stage, on either group."""
+        stage = self.stages[-1]
+        users = self._before_last_stage.where(f"held_out = {held_out}")
+        return evaluate(stage.by_round(users, self.rounds - stage.rounds), ["round_no"])
 
 
 def fit(users: DataFrame, boosting: Boosting, rounds: int) -> BoostedTrees:
     """Fit a model of exactly ``rounds`` trees."""
-    return BoostedTrees(list(grow(users, boosting, rounds)), rounds)
-
-
-def auc_curves(
-    stages: Iterator[Stage], users: DataFrame, by: Sequence[str] = ()
-) -> Iterator[tuple[Stage, DataFrame]]:
-    """Each stage with the :func:`evaluate` result of every ``round_no`` in it, per group of users."""
-    rows, done = at_even_odds(users.select("features", "flag", *by)), 0
-    previous = None
-    for stage in stages:
-        if previous is not None:
-            rows = checkpoint(previous.advance(rows))
-        yield stage, evaluate(stage.by_round(rows, done), ["round_no", *by])
-        previous, done = stage, done + stage.rounds
-
-
-def fit_with_early_stopping(
-    fitting: DataFrame, validating: DataFrame, boosting: Boosting, rule: StoppingRule
-) -> BoostedTrees:
-    """Fit until the rule stops, and cut the model at the first round with the best validation AUC.
-
-    Without both classes among the validating users there is no AUC, and one round is kept.
-    """
-    stages: list[Stage] = []
-    best_round, best_auc, done = 1, -1.0, 0
-    for stage, curve in auc_curves(grow(fitting, boosting, rule.max_rounds), validating):
-        stages.append(stage)
-        done += stage.rounds
-        aucs = sorted(curve.select("round_no", "auc").dropna().collect())
-        for round_no, auc in aucs:
-            if auc > best_auc and round_no - best_round <= rule.patience:
-                best_round, best_auc = round_no, auc
-        if not aucs or done - best_round >= rule.patience:
-            break
-    return BoostedTrees(stages[: math.ceil(best_round / STAGE_ROUNDS)], best_round)
+    if rounds < 1:
+        raise ValueError(f"A model needs one round or more, but got {rounds}")
+    growing = Fit(users, boosting)
+    while growing.rounds < rounds:
+        growing.grow_towards(rounds)
+    return BoostedTrees(growing.stages, rounds)

@@ -9,14 +9,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 
 from clickcast.functions.numeric import array_of
+from clickcast.operators.joins import labelled
 from clickcast.runtime import checkpoint
 
 # What a missing feature becomes, alike in training and in scoring.
 MISSING = -999
 
-# A fit passes over its rows once per tree level, so tasks must be worth their start-up.
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 250_000
+# A fit passes over its users once per tree level, so tasks must be worth their start-up. A small
+# table gets a few small tasks, and a large one as many full tasks as it needs.
+MIN_USERS_PER_TASK = 10_000
+MAX_USERS_PER_TASK = 250_000
+MAX_SMALL_TASKS = 8
 
 
 def feature_array(columns: Sequence[str]) -> Column:
@@ -29,14 +32,22 @@ def with_features(users: DataFrame, columns: Sequence[str]) -> DataFrame:
     return users.withColumn("features", array_to_vector(feature_array(columns)))
 
 
-def freeze(users: DataFrame) -> DataFrame:
-    """Store the training users for repeated fits, in an order that only their ids determine.
+def training_set(users: DataFrame, labels: DataFrame) -> DataFrame:
+    """Store the labelled users for repeated fits, in an order that only the data determines.
 
     MLlib samples rows by position, so a fixed order is what makes a fit repeatable, also when an
-    executor is lost or a run is restarted.
+    executor is lost or a run is restarted on a cluster of another size.
     """
-    stored = checkpoint(users)
-    n_rows, cores = stored.count(), users.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    n_tasks = max(2, busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    return checkpoint(stored.repartition(n_tasks, "usrid").sortWithinPartitions("usrid"))
+    n_users = labels.count()
+    n_small_tasks = min(MAX_SMALL_TASKS, math.ceil(n_users / MIN_USERS_PER_TASK))
+    n_tasks = max(2, n_small_tasks, math.ceil(n_users / MAX_USERS_PER_TASK))
+    rows = labelled(users, labels).repartition(n_tasks, "usrid")
+    return checkpoint(rows.sortWithinPartitions("usrid"))
+
+
+def training_vectors(
+    users: DataFrame, labels: DataFrame, columns: Sequence[str], *kept: str
+) -> DataFrame:
+    """The :func:`training_set` with ``columns`` as its ``features``, beside what is ``kept``."""
+    vectors = with_features(users, columns).selectExpr("usrid", *kept, "features")
+    return training_set(vectors, labels)

@@ -10,28 +10,23 @@ from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from clickcast.models.boosting import (
-    BoostedTrees,
-    Boosting,
-    auc_curves,
-    fit,
-    fit_with_early_stopping,
-    grow,
-)
+from clickcast.functions.numeric import double_literal
+from clickcast.models.boosting import BoostedTrees, Boosting, Fit, fit
+from clickcast.models.stopping import stop_early_and_refit
 from clickcast.operators.joins import union_all
 from clickcast.operators.metrics import evaluate
 from clickcast.operators.ordering import mark_best
 from clickcast.operators.sampling import N_FOLDS, with_folds, with_holdout
 from clickcast.operators.stopping import StoppingRule
-from clickcast.runtime import checkpoint, for_each, in_parallel, small_table
+from clickcast.runtime import for_each, in_parallel, small_table
 
 
 def aucs_of(scored: DataFrame, columns: Sequence[str]) -> list[float | None]:
     """The exact AUC of each score column, all in one pass; None without both classes."""
-    scores = scored.unpivot("flag", list(columns), "model", "score").withColumnRenamed("score", "rst")
+    scores = scored.unpivot("flag", list(columns), "model", "score").toDF("flag", "model", "rst")
     aucs = dict(evaluate(scores, ["model"]).select("model", "auc").collect())
     return [aucs.get(name) for name in columns]
 
@@ -69,20 +64,21 @@ def score_held_out(
 
 def learning_curve(users: DataFrame, boosting: Boosting, rounds: int) -> DataFrame:
     """Per round, the AUC among the fitted and the ``held_out`` users, and the best round so far."""
-    stages = grow(users.where("NOT held_out"), boosting, rounds)
-    figures = {
-        (row.round_no, row.held_out): (row.n_users, row.auc)
-        for _, curve in auc_curves(stages, users, ["held_out"])
-        for row in curve.collect()
-    }
+    spark, growing = users.sparkSession, Fit(users, boosting, F.col("held_out"))
+
+    def latest_points(held_out: bool) -> list[Row]:
+        return sorted(growing.latest_curve(held_out).select("round_no", "n_users", "auc").collect())
+
     rows, best_round, best_auc = [], 1, -1.0
-    for round_no in range(1, rounds + 1):
-        (n_fit, fit_auc), (n_valid, valid_auc) = figures[round_no, False], figures[round_no, True]
-        if valid_auc is not None and valid_auc > best_auc:
-            best_round, best_auc = round_no, valid_auc
-        rows.append((round_no, n_fit, n_valid, fit_auc, valid_auc, best_round))
-    schema = "round_no int, n_fit long, n_valid long, fit_auc double, valid_auc double, best_round int"
-    return small_table(users.sparkSession, rows, schema)
+    while growing.rounds < rounds:
+        growing.grow_towards(rounds)
+        both = zip(*in_parallel(spark, latest_points, [False, True]), strict=True)
+        for (round_no, n_fit, fit_auc), (_, n_valid, valid_auc) in both:
+            if valid_auc is not None and valid_auc > best_auc:
+                best_round, best_auc = round_no, valid_auc
+            rows.append((round_no, n_fit, n_valid, fit_auc, valid_auc, best_round))
+    sizes, aucs = "n_fit long, n_valid long", "fit_auc double, valid_auc double"
+    return small_table(spark, rows, f"round_no int, {sizes}, {aucs}, best_round int")
 
 
 def validate_by_folds(
@@ -94,17 +90,20 @@ def validate_by_folds(
     from the model that did not see them. ``auc`` is the mean over folds.
     """
     users = with_folds(users, k)
-
-    def validate(fold: int) -> tuple[int, float | None, DataFrame]:
-        validating = users.where(f"fold = {fold}")
-        trees = fit_with_early_stopping(users.where(f"fold != {fold}"), validating, boosting, rule)
-        scores = checkpoint(trees.score(validating).select("usrid", "flag", "fold", "rst"))
-        (auc,) = aucs_of(scores, ["rst"])
-        figures = {"best_round": F.lit(trees.rounds), "fold_auc": F.lit(auc).cast("double")}
-        return trees.rounds, auc, scores.withColumns(figures)
-
-    rounds, aucs, scores = zip(*in_parallel(users.sparkSession, validate, range(k)), strict=True)
-    return Validated(fit(users, boosting, sum(rounds) // k), mean_auc(aucs), union_all(scores))
+    folds = [F.col("fold") == fold for fold in range(k)]
+    trials, refitted = stop_early_and_refit(users, folds, boosting, rule)
+    scores = union_all(
+        trial.trees.score(users.where(in_fold)).select(
+            "usrid",
+            "flag",
+            "fold",
+            "rst",
+            F.lit(trial.best_round).alias("best_round"),
+            double_literal(trial.best_auc).alias("fold_auc"),
+        )
+        for trial, in_fold in zip(trials, folds, strict=True)
+    )
+    return Validated(refitted, mean_auc([trial.best_auc for trial in trials]), scores)
 
 
 def validate_by_holdout(users: DataFrame, boosting: Boosting, rule: StoppingRule) -> Validated:
@@ -113,10 +112,8 @@ def validate_by_holdout(users: DataFrame, boosting: Boosting, rule: StoppingRule
     ``scores`` has ``held_out`` and the validated model's ``rst`` for every user.
     """
     users = with_holdout(users)
-    trees = fit_with_early_stopping(users.where("NOT held_out"), users.where("held_out"), boosting, rule)
-    scores = trees.score(users)
-    (auc,) = aucs_of(scores.where("held_out"), ["rst"])
-    return Validated(fit(users, boosting, trees.rounds), auc, scores)
+    (trial,), refitted = stop_early_and_refit(users, [F.col("held_out")], boosting, rule)
+    return Validated(refitted, trial.best_auc, trial.trees.score(users))
 
 
 def search_grid(
@@ -151,6 +148,7 @@ def search_grid(
     results = small_table(
         spark,
         [(*setting, rounds, aucs, mean_auc(aucs)) for setting, aucs in zip(settings, by_setting)],
-        "learning_rate double, num_leaves int, n_trees int, fold_aucs array<double>, mean_auc double",
+        "learning_rate double, num_leaves int, n_trees int,"
+        " fold_aucs array<double>, mean_auc double",
     )
     return mark_best(results, "mean_auc", ["learning_rate", "num_leaves"])

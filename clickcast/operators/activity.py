@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickcast.functions import clock
 from clickcast.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR
-from clickcast.functions.numeric import bucket_of, count_stats, std_from_sums
+from clickcast.functions.numeric import bucket_of, count_stat_columns, count_stats, std_from_sums
 from clickcast.operators.cleaning import clicks_in
 from clickcast.operators.joins import join_skewed
 from clickcast.period import Period
@@ -26,6 +26,7 @@ RECENCY_EDGES = (7, 14, 21)
 TIER_EDGES = (2, 4)
 
 DAY_PART_SHARES = {f"click_hours_{number:02d}": number for number in clock.DAY_PARTS}
+HOURLY_STATS = count_stat_columns("hourly_events")
 HOUR_KEY = ("usrid", "click_date", "hour")
 
 
@@ -72,15 +73,18 @@ def hourly_clicks(log: DataFrame, period: Period) -> DataFrame:
     return (
         clicks_in(log, period)
         .select("usrid", second.alias("second"))
-        .groupBy(
-            "usrid",
-            F.expr(f"DATE '{period.start}' + int(second div {SECONDS_PER_DAY}) AS click_date"),
-            F.expr(f"int(second % {SECONDS_PER_DAY} div {SECONDS_PER_HOUR}) AS hour"),
-        )
+        .groupBy("usrid", F.expr(f"int(second div {SECONDS_PER_HOUR}) AS hour_no"))
         .agg(
             F.expr("count(*) AS n_events"),
             F.expr(f"collect_set(smallint(second % {SECONDS_PER_HOUR})) AS seconds"),
         )
+        .selectExpr(
+            "usrid",
+            f"DATE '{period.start}' + int(hour_no div 24) AS click_date",
+            "hour_no % 24 AS hour",
+            "n_events",
+            "seconds",
+        )
     )
 
 
@@ -99,7 +103,7 @@ def daily_gaps(hours: DataFrame) -> DataFrame:
     or is zero because two clicks share a second.
     """
     hour_start = f"bigint(unix_date(click_date)) * {SECONDS_PER_DAY} + hour * {SECONDS_PER_HOUR}"
-    steps = "transform(slice(seconds, 2, size(seconds)), (second, i) -> bigint(second - seconds[i]))"
+    steps = "transform(slice(seconds, 2, size(seconds)), (next, i) -> bigint(next - seconds[i]))"
     within_hours = (
         hours.withColumn("seconds", F.sort_array("seconds"))
         .withColumn("steps", F.expr(steps))
@@ -114,8 +118,9 @@ def daily_gaps(hours: DataFrame) -> DataFrame:
         )
     )
     in_order = Window.partitionBy("usrid").orderBy("click_date", "hour")
+    entry = F.col("first_second") - F.lag("last_second").over(in_order)
     return (
-        within_hours.withColumn("entry", F.col("first_second") - F.lag("last_second").over(in_order))
+        within_hours.withColumn("entry", entry)
         .groupBy("usrid", "click_date")
         .agg(
             F.expr("sum(n_events) AS n_events"),
@@ -149,7 +154,7 @@ def _day_aggregates(period: Period, tier_edges: Sequence[int]) -> list[Column]:
     return [
         F.expr("sum(n_events) AS n_events"),
         F.expr("ln(sum(n_events)) AS log_events"),
-        *count_stats("n_events", "daily_events"),
+        *count_stats("n_events", "daily_events", bounded=True),
         n_days.alias("active_days"),
         bucket_of(n_days, tier_edges).alias("tier"),
         F.avg(number).alias("active_day_mean"),
@@ -180,9 +185,9 @@ def _second_gap_aggregates() -> list[Column]:
 
 
 def day_features(
-    log: DataFrame, period: Period, tier_edges: Sequence[int] = TIER_EDGES
+    days: DataFrame, period: Period, tier_edges: Sequence[int] = TIER_EDGES
 ) -> DataFrame:
-    """Every per-user feature that clicks per day determine. Spark computes only those selected.
+    """Every per-user feature that :func:`daily_counts` determine. Only those selected cost time.
 
     - Volume: ``n_events``, its logarithm ``log_events``, and ``daily_events_*`` over active days.
     - Presence: ``active_days``, their ``tier``, and ``active_day_*`` over their day numbers.
@@ -191,14 +196,13 @@ def day_features(
     - Calendar: ``weekend_share``, ``wednesday_share`` and ``last_days_share`` of the clicks.
     - Rhythm: ``gap_days_*`` between active days, ``longest_streak`` and ``streak_share``.
     """
-    days = with_day_gaps(daily_counts(log, period))
-    return days.groupBy("usrid").agg(*_day_aggregates(period, tier_edges))
+    return with_day_gaps(days).groupBy("usrid").agg(*_day_aggregates(period, tier_edges))
 
 
 def time_features(hours: DataFrame, period: Period) -> DataFrame:
     """The :func:`day_features` and ``gap_seconds_*`` between clicks, from :func:`hourly_clicks`."""
-    days = with_day_gaps(daily_gaps(hours))
-    return days.groupBy("usrid").agg(*_day_aggregates(period, TIER_EDGES), *_second_gap_aggregates())
+    aggregates = _day_aggregates(period, TIER_EDGES) + _second_gap_aggregates()
+    return with_day_gaps(daily_gaps(hours)).groupBy("usrid").agg(*aggregates)
 
 
 def hour_features(hours: DataFrame) -> DataFrame:
@@ -211,7 +215,7 @@ def hour_features(hours: DataFrame) -> DataFrame:
             F.expr("sum(n_events) AS n_events"),
             *[_share(flag).alias(name) for name, flag in in_part.items()],
             F.expr("count(*) AS active_hours"),
-            *count_stats("n_events", "hourly_events"),
+            *count_stats("n_events", "hourly_events", bounded=True),
         )
     )
 

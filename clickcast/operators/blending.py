@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.functions.numeric import finite
+from clickcast.functions.numeric import finite, rounded
 from clickcast.operators.joins import labelled
 from clickcast.operators.metrics import evaluate
 from clickcast.operators.ordering import mark_best
@@ -64,11 +64,11 @@ def side_by_side(scores: DataFrame, models: Sequence[str]) -> DataFrame:
 
 def search_mix(scores: DataFrame, labels: DataFrame, model_a: str, model_b: str) -> DataFrame:
     """The AUC of each mix of two models, from 0 to 10 tenths of the first, and the best of them."""
-    mix = f"round((tenths_a * scores[0] + (10 - tenths_a) * scores[1]) / 10, {BLEND_DECIMALS})"
     blends = (
         labelled(side_by_side(scores, [model_a, model_b]), labels)
         .withColumn("tenths_a", F.expr("explode(sequence(0, 10))"))
-        .withColumn("rst", F.expr(mix))
+        .withColumn("mix", F.expr("(tenths_a * scores[0] + (10 - tenths_a) * scores[1]) / 10"))
+        .withColumn("rst", rounded("mix", BLEND_DECIMALS))
     )
     trials = (
         small_table(scores.sparkSession, [(tenths,) for tenths in range(11)], "tenths_a int")
@@ -87,14 +87,14 @@ def greedy_selection(scores: DataFrame, labels: DataFrame, n_steps: int) -> Data
     names = collect_bounded(scores.select("model_name").distinct(), MAX_MODELS, "models")
     models = sorted(row.model_name for row in names)
     users = checkpoint(labelled(side_by_side(scores, models), labels).select("flag", "scores"))
+    candidates = users.selectExpr("*", "posexplode(scores) AS (slot, score)")
     chosen: list[int] = []
     steps = []
     for step_no in range(1, n_steps + 1):
         total = " + ".join([*[f"scores[{slot}]" for slot in chosen], "score"])
-        trials = users.select("*", F.posexplode("scores").alias("slot", "score")).selectExpr(
-            "slot", "flag", f"round({total}, {BLEND_DECIMALS}) AS rst"
-        )
-        best = evaluate(trials, ["slot"]).orderBy(F.desc("auc"), "slot").select("slot", "auc").first()
+        trials = candidates.selectExpr("slot", "flag", f"{total} AS total")
+        aucs = evaluate(trials.withColumn("rst", rounded("total", BLEND_DECIMALS)), ["slot"])
+        best = aucs.select("slot", "auc").orderBy(F.desc("auc"), "slot").first()
         if best is None or best.auc is None:
             break
         chosen.append(best.slot)

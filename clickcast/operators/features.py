@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clickcast.operators.activity import hourly_clicks, time_features
+from clickcast.operators import activity, modules
 from clickcast.operators.cleaning import clean_profiles
 from clickcast.operators.encoding import Vocabulary, learn_categories, learn_modules, one_hot
 from clickcast.operators.joins import join_blocks
-from clickcast.operators.modules import module_counts, module_features
 from clickcast.operators.ranks import rank_column, with_exact_ranks
 from clickcast.period import Period
 from clickcast.runtime import spread, together
@@ -45,13 +45,26 @@ ACTIVITY_FEATURES = tuple(ACTIVITY_TYPES)
 SCALAR_FEATURES = NUMERIC + ACTIVITY_FEATURES
 SCALARS_ONLY = Vocabulary()
 
+# Click features that the standard model leaves out.
+OPTIONAL_FEATURES = (
+    "log_events",
+    *activity.DAY_PART_SHARES,
+    *activity.HOURLY_STATS,
+    *modules.CATEGORY_STATS,
+    "top1",
+    "top2",
+    "active_days",
+    "longest_streak",
+    "streak_share",
+    "tier",
+    "overdue_days",
+)
+
 
 def learn_vocabulary(profiles: DataFrame, log: DataFrame, period: Period) -> Vocabulary:
     """Learn the category values and module codes from the training population."""
-    categories, modules = together(
-        profiles.sparkSession, lambda: learn_categories(profiles), lambda: learn_modules(log, period)
-    )
-    return Vocabulary(categories, modules)
+    steps = lambda: learn_categories(profiles), lambda: learn_modules(log, period)
+    return Vocabulary(*together(profiles.sparkSession, *steps))
 
 
 def profile_columns(vocabulary: Vocabulary) -> list[str]:
@@ -90,26 +103,42 @@ def ranked_profiles(profiles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def activity_from_summaries(
-    hours: DataFrame, modules: DataFrame, period: Period, vocabulary: Vocabulary = SCALARS_ONLY
+    hours: DataFrame, counts: DataFrame, period: Period, vocabulary: Vocabulary = SCALARS_ONLY
 ) -> DataFrame:
     """The activity features of the users in an hourly summary, given their module counts."""
-    by_module = module_features(modules, vocabulary.module_columns)
-    counts = set(by_module.columns)
+    by_time = activity.time_features(hours, period)
+    by_module = modules.module_features(counts, vocabulary.module_columns)
     features = [
-        f"coalesce({name}, 0) AS {name}" if name in counts else name
+        f"coalesce({name}, 0) AS {name}" if name in by_module.columns else name
         for name in activity_columns(vocabulary)
     ]
-    return join_blocks(time_features(hours, period), by_module).selectExpr("usrid", *features)
+    return join_blocks(by_time, by_module).selectExpr("usrid", *features)
 
 
-def user_activity(log: DataFrame, period: Period, vocabulary: Vocabulary = SCALARS_ONLY) -> DataFrame:
+def user_activity(
+    log: DataFrame, period: Period, vocabulary: Vocabulary = SCALARS_ONLY
+) -> DataFrame:
     """One row of volume, module, calendar, recency and gap features per clicking user."""
-    hours, modules = hourly_clicks(log, period), module_counts(log, period)
-    return activity_from_summaries(hours, modules, period, vocabulary)
+    hours, counts = activity.hourly_clicks(log, period), modules.module_counts(log, period)
+    return activity_from_summaries(hours, counts, period, vocabulary)
+
+
+def optional_activity(log: DataFrame, period: Period) -> DataFrame:
+    """``n_events`` and the optional hour, module and streak features of each clicking user."""
+    hours, categories = activity.hourly_clicks(log, period), modules.category_counts(log, period)
+    days = hours.groupBy("usrid", "click_date").agg(F.expr("sum(n_events) AS n_events"))
+    wide = join_blocks(
+        activity.day_features(days, period),
+        activity.hour_features(hours).drop("n_events"),
+        modules.category_stats(categories),
+        modules.favourite_categories(categories),
+    )
+    return wide.selectExpr("usrid", "n_events", *OPTIONAL_FEATURES)
 
 
 def model_input(
     profiles: DataFrame, log: DataFrame, period: Period, vocabulary: Vocabulary = SCALARS_ONLY
 ) -> DataFrame:
     """One row of features per profile. A user without clicks has null in every activity column."""
-    return join_blocks(encoded_profiles(profiles, vocabulary), user_activity(log, period, vocabulary))
+    encoded = encoded_profiles(profiles, vocabulary)
+    return join_blocks(encoded, user_activity(log, period, vocabulary))

@@ -7,12 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcast.functions.numeric import count_stats
+from clickcast.functions.numeric import count_stat_columns, count_stats
 from clickcast.functions.text import module_code, module_path
 from clickcast.operators.cleaning import clicks_in
 from clickcast.period import Period
 
 MODULE_KEY = ("usrid", "module_level", "code")
+CATEGORY_STATS = count_stat_columns("category_events")
 
 
 def module_counts(log: DataFrame, period: Period, levels: int = 2) -> DataFrame:
@@ -62,11 +63,10 @@ def category_counts(log: DataFrame, period: Period) -> DataFrame:
 
 def category_stats(categories: DataFrame) -> DataFrame:
     """Per user, how :func:`category_counts` spread over the level-1 modules that they clicked."""
-    return (
-        categories.where("s1 IS NOT NULL")
-        .groupBy("usrid")
-        .agg(F.expr("count(*) AS n_categories"), *count_stats("n_clicks", "category_events"))
-    )
+    stats = count_stats("IF(s1 IS NULL, NULL, n_clicks)", "category_events", bounded=False)
+    # Filtering last lets other features of the same counts share their scan of the log.
+    per_user = categories.groupBy("usrid").agg(F.expr("count(s1) AS n_categories"), *stats)
+    return per_user.where("n_categories > 0")
 
 
 def favourite_categories(categories: DataFrame, k: int = 2) -> DataFrame:

@@ -24,7 +24,9 @@ def running_totals(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -
     ``counts`` holds each combination of ``by`` and ``order`` once, and ``by`` is never null. Each
     range is summed up by itself and then shifted by the sizes of the ranges before it.
     """
-    ranged = checkpoint(in_ranges(counts, *by, *order))
+    in_range = Window.partitionBy(*by, "range_no").orderBy(*order)
+    so_far = F.sum("n_rows").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    ranged = checkpoint(in_ranges(counts, *by, *order).withColumn("n_in_range", so_far))
     group = Window.partitionBy(*by)
     offsets = (
         ranged.groupBy(*by, "range_no")
@@ -36,19 +38,14 @@ def running_totals(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -
             F.sum("size").over(group).alias("n_total"),
         )
     )
-    in_range = Window.partitionBy(*by, "range_no").orderBy(*order)
-    so_far = F.sum("n_rows").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        ranged.withColumn("n_in_range", so_far)
-        .join(offsets, [*by, "range_no"])
-        .selectExpr(*counts.columns, "n_before + n_in_range AS n_so_far", "n_total")
-    )
+    shifted = ranged.join(offsets, [*by, "range_no"])
+    return shifted.selectExpr(*counts.columns, "n_before + n_in_range AS n_so_far", "n_total")
 
 
 def cumulative_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The :func:`running_totals` of how often each non-null ``value`` occurs in each group."""
-    present = df.where(F.col(value).isNotNull())
-    return running_totals(present.groupBy(*by, value).agg(F.count("*").alias("n_rows")), by, [value])
+    counts = df.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(F.expr("count(*) AS n_rows"))
+    return running_totals(counts, by, [value])
 
 
 def top_places(df: DataFrame, score: Column, name: str, k: int) -> DataFrame:

@@ -8,24 +8,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.functions.numeric import count_stat_columns
 from clickcast.operators import activity, modules
-from clickcast.operators.activity import DAY_PART_SHARES, RECENCY_EDGES, TIER_EDGES
+from clickcast.operators.activity import DAY_PART_SHARES, HOURLY_STATS, RECENCY_EDGES, TIER_EDGES
 from clickcast.operators.encoding import (
     Vocabulary,
     bucket_indicators,
     learn_modules,
     pack_module_counts,
 )
-from clickcast.operators.features import user_activity
+from clickcast.operators.features import optional_activity, user_activity
 from clickcast.operators.joins import join_blocks, stack
 from clickcast.period import MARCH_2018, Period
-from clickcast.runtime import output_folder
+from clickcast.runtime import for_each, output_folder
 from clickcast.sources.delimited import store_populations
 from clickcast.sources.tables import read_populations, read_table, read_tables
 
-HOURLY_STATS = count_stat_columns("hourly_events")
-CATEGORY_STATS = count_stat_columns("category_events")
+
+def _day_features(
+    spark: SparkSession, data_dir: str, period: Period, tier_edges: Sequence[int] = TIER_EDGES
+) -> DataFrame:
+    return activity.day_features(daily_counts(spark, data_dir, period=period), period, tier_edges)
 
 
 def activity_features(
@@ -37,7 +39,7 @@ def activity_features(
     """
     logs = read_populations(spark, data_dir, "log")
     vocabulary = Vocabulary(modules=learn_modules(logs["train"], period))
-    features = {name: user_activity(log, period, vocabulary) for name, log in logs.items()}
+    features = for_each(logs, lambda log: user_activity(log, period, vocabulary))
     stored = store_populations(features, output_folder(spark, out_dir))
     return pack_module_counts(stack(stored), vocabulary)
 
@@ -98,7 +100,7 @@ def top_categories(
 
 def longest_streak(spark: SparkSession, data_dir: str, *, period: Period = MARCH_2018) -> DataFrame:
     """Find each user's longest run of active days, and its share of all their active days."""
-    features = activity.day_features(read_table(spark, data_dir, "train_log"), period)
+    features = _day_features(spark, data_dir, period)
     return features.select("usrid", "active_days", "longest_streak", "streak_share")
 
 
@@ -110,15 +112,14 @@ def activity_tiers(
     edges: Sequence[int] = TIER_EDGES,
 ) -> DataFrame:
     """Sort clicking users into tiers by their number of active days."""
-    features = activity.day_features(read_table(spark, data_dir, "train_log"), period, edges)
-    users = features.select("usrid", "active_days", "tier")
+    users = _day_features(spark, data_dir, period, edges).select("usrid", "active_days", "tier")
     per_tier = users.groupBy("tier").agg(F.expr("count(*) AS tier_users"))
     return users.join(F.broadcast(per_tier), "tier").select(*users.columns, "tier_users")
 
 
 def overdue_days(spark: SparkSession, data_dir: str, *, period: Period = MARCH_2018) -> DataFrame:
     """Measure by how many days a user's silence exceeds their usual interval."""
-    features = activity.day_features(read_table(spark, data_dir, "train_log"), period)
+    features = _day_features(spark, data_dir, period)
     return features.select("usrid", "recency_days", "active_interval_days", "overdue_days")
 
 
@@ -158,29 +159,7 @@ def extended_activity_features(
 ) -> DataFrame:
     """Put the optional hour, module and streak features of every training user in one table."""
     profiles, log = read_tables(spark, data_dir, "train_agg", "train_log")
-    categories = modules.category_counts(log, period)
-    wide = join_blocks(
-        profiles.select("usrid"),
-        activity.hour_features(activity.hourly_clicks(log, period)).drop("n_events"),
-        activity.day_features(log, period),
-        modules.category_stats(categories),
-        modules.favourite_categories(categories),
-    )
-    return wide.selectExpr(
-        "usrid",
-        "n_events",
-        "log_events",
-        *DAY_PART_SHARES,
-        *HOURLY_STATS,
-        *CATEGORY_STATS,
-        "top1",
-        "top2",
-        "active_days",
-        "longest_streak",
-        "streak_share",
-        "tier",
-        "overdue_days",
-    )
+    return join_blocks(profiles.select("usrid"), optional_activity(log, period))
 
 
 def activity_backfill(

@@ -10,8 +10,8 @@ from clickcast.operators import deliveries, integrity
 from clickcast.operators.cleaning import clean_log
 from clickcast.operators.joins import stack
 from clickcast.period import MARCH_2018, Period
-from clickcast.runtime import cached, output_folder, together
-from clickcast.sources.delimited import store_csv, store_populations, write_csv
+from clickcast.runtime import cached, for_each, output_folder, together
+from clickcast.sources.delimited import store_csv, write_csv, write_populations
 from clickcast.sources.tables import read_populations, read_table, read_tables
 
 PARSERS = {
@@ -44,7 +44,9 @@ def clean_log_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _clean_files(spark, data_dir, out_dir, "log_lines", clean_log)
 
 
-def clean_profile_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_profile_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Turn delivered profile files into numeric profiles, and quarantine the lines that fail."""
     return _clean_files(spark, data_dir, out_dir, "agg_lines")
 
@@ -56,9 +58,9 @@ def clean_label_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def clean_both_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the training and the scoring log with module levels and calendar flags, row for row."""
-    logs = read_populations(spark, data_dir, "log")
-    clean = {population: clean_log(log) for population, log in logs.items()}
-    return stack(store_populations(clean, output_folder(spark, out_dir)))
+    clean = for_each(read_populations(spark, data_dir, "log"), clean_log)
+    write_populations(clean, output_folder(spark, out_dir))
+    return stack(clean)
 
 
 def audit_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,27 +6,25 @@ models are fitted on the rest.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.functions.numeric import double_literal
 from clickcast.models.boosting import Boosting, fit
-from clickcast.models.matrix import freeze, with_features
+from clickcast.models.matrix import training_set, training_vectors, with_features
 from clickcast.models.purchase import importance, write_importance
 from clickcast.models.validation import aucs_of, fit_and_validate, score_held_out
 from clickcast.operators import features
 from clickcast.operators.crosses import select_crosses
 from clickcast.operators.encoding import Vocabulary, learn_categories
-from clickcast.operators.joins import join_blocks, labelled, stack
+from clickcast.operators.joins import join_blocks, stack
 from clickcast.operators.metrics import evaluate
 from clickcast.operators.sampling import with_holdout, with_negative_sample
 from clickcast.operators.selection import strongest, without_weakest
 from clickcast.period import MARCH_2018, Period
 from clickcast.plans import crosses
 from clickcast.plans.profiles import N_WEAKEST
-from clickcast.plans.training import ROUNDS, UNWEIGHTED, training_vectors
+from clickcast.plans.training import ROUNDS, UNWEIGHTED, labelled_vectors
 from clickcast.runtime import checkpoint, in_parallel, output_folder
 from clickcast.schemas import NUMERIC
 from clickcast.sources.delimited import write_scores
@@ -35,11 +33,13 @@ from clickcast.sources.tables import read_table, read_tables
 # Trees of depth 4, each on a random share of the users and each split on one of the features.
 SUBSAMPLED = Boosting(max_leaves=16, balanced=True, row_share=0.8, feature_share=0.8)
 # A partner for blending that errs differently: smaller, faster-learning and more random trees.
-BLEND_PARTNER = replace(UNWEIGHTED, learning_rate=0.1, max_leaves=8, row_share=0.8, feature_share=0.5, seed=1)
+BLEND_PARTNER = Boosting(learning_rate=0.1, max_leaves=8, row_share=0.8, feature_share=0.5, seed=1)
 
 
-def _split(spark: SparkSession, data_dir: str, period: Period) -> tuple[DataFrame, DataFrame, Vocabulary]:
-    users, vocabulary = training_vectors(spark, data_dir, period)
+def _split(
+    spark: SparkSession, data_dir: str, period: Period
+) -> tuple[DataFrame, DataFrame, Vocabulary]:
+    users, vocabulary = labelled_vectors(spark, data_dir, period)
     users = with_holdout(users, seed=None)
     return users.where("NOT held_out"), users.where("held_out"), vocabulary
 
@@ -50,8 +50,9 @@ def train_on_downsampled(
     """Test what leaving out 40% of the non-buyers costs, by fitting with and without them."""
     fitting, validating, _ = _split(spark, data_dir, period)
     sample = with_negative_sample(fitting).where("kept")
-    scored = score_held_out({"rst_full": fitting, "rst_sampled": sample}, validating, UNWEIGHTED, rounds)
-    auc_full, auc_sampled = aucs_of(scored, ["rst_full", "rst_sampled"])
+    groups = {"rst_full": fitting, "rst_sampled": sample}
+    scored = score_held_out(groups, validating, UNWEIGHTED, rounds)
+    auc_full, auc_sampled = aucs_of(scored, list(groups))
     return scored.select(
         "usrid",
         "flag",
@@ -69,8 +70,9 @@ def train_active_only(
     """Test whether a model fitted only on users with clicks beats one fitted on everybody."""
     fitting, validating, _ = _split(spark, data_dir, period)
     active = fitting.where("has_clicks")
-    scored = score_held_out({"rst_all": fitting, "rst_active": active}, validating, UNWEIGHTED, rounds)
-    scores = scored.unpivot(["has_clicks", "flag"], ["rst_all", "rst_active"], "model", "rst")
+    groups = {"rst_all": fitting, "rst_active": active}
+    scored = score_held_out(groups, validating, UNWEIGHTED, rounds)
+    scores = scored.unpivot(["has_clicks", "flag"], list(groups), "model", "rst")
     per_group = (
         evaluate(scores, ["has_clicks", "model"])
         .groupBy("has_clicks")
@@ -89,7 +91,7 @@ def train_subsampled_trees(
     spark: SparkSession, data_dir: str, *, period: Period = MARCH_2018, rounds: int = ROUNDS
 ) -> DataFrame:
     """Validate the regularised model: shallow trees on random shares of the users and features."""
-    users, _ = training_vectors(spark, data_dir, period)
+    users, _ = labelled_vectors(spark, data_dir, period)
     result = fit_and_validate(with_holdout(users, seed=None), SUBSAMPLED, rounds)
     figures = F.lit(rounds).alias("n_trees"), double_literal(result.auc).alias("auc")
     return result.scores.select("usrid", "flag", "rst", *figures)
@@ -101,10 +103,9 @@ def compare_feature_sets(
     """Validate the same model on profile, activity, combined and ranked features."""
     profiles, log, labels = read_tables(spark, data_dir, "train_agg", "train_log", "train_flg")
     vocabulary = features.learn_vocabulary(profiles, log, period)
-    everything = join_blocks(
-        features.ranked_profiles(profiles, vocabulary), features.user_activity(log, period, vocabulary)
-    )
-    users = with_holdout(freeze(labelled(everything, labels)), seed=None)
+    ranked = features.ranked_profiles(profiles, vocabulary)
+    everything = join_blocks(ranked, features.user_activity(log, period, vocabulary))
+    users = with_holdout(training_set(everything, labels), seed=None)
     feature_sets = {
         "profile": features.profile_columns(vocabulary),
         "activity": features.activity_columns(vocabulary),
@@ -130,17 +131,17 @@ def learn_cross_selection(
     rounds: int = ROUNDS,
 ) -> DataFrame:
     """Screen crosses by correlation, fit on all labelled users, and keep what is split on most."""
-    profiles, labels = crosses.read_attributes(spark, data_dir), read_table(spark, data_dir, "train_flg")
+    profiles = crosses.read_attributes(spark, data_dir)
+    labels = read_table(spark, data_dir, "train_flg")
     _, screened = crosses.screen_crosses(profiles["train"], labels, n_screened)
     candidates = [*NUMERIC, *screened]
-    users = with_features(labelled(select_crosses(profiles["train"], candidates), labels), candidates)
-    trees = fit(freeze(users.select("usrid", "flag", "features")), UNWEIGHTED, rounds)
-    scores = importance(spark, trees, candidates)
+    users = training_vectors(select_crosses(profiles["train"], candidates), labels, candidates)
+    scores = importance(spark, fit(users, UNWEIGHTED, rounds), candidates)
     selected = strongest(scores, candidates, n_selected)
 
     folder = output_folder(spark, out_dir)
     write_importance(scores, f"{folder}/importance")
-    crosses.store_features(profiles, selected, folder)
+    crosses.write_features(profiles, selected, folder)
     return scores.drop("place").withColumn("selected", F.col("feature_name").isin(selected))
 
 
@@ -150,8 +151,8 @@ def prune_features_and_retrain(
     """Fit on rank and raw profile features, drop those least split on, and compare the refit."""
     profiles, labels = read_tables(spark, data_dir, "train_agg", "train_flg")
     vocabulary = Vocabulary(learn_categories(profiles))
-    ranked = labelled(features.ranked_profiles(profiles, vocabulary), labels)
-    users = with_holdout(freeze(ranked), seed=None)
+    ranked = features.ranked_profiles(profiles, vocabulary)
+    users = with_holdout(training_set(ranked, labels), seed=None)
 
     def validate(columns: list[str]) -> tuple[DataFrame, float | None]:
         result = fit_and_validate(with_features(users, columns), UNWEIGHTED, rounds)
@@ -160,7 +161,8 @@ def prune_features_and_retrain(
     candidates = features.rank_and_raw_columns(vocabulary)
     before, auc_before = validate(candidates)
     after, auc_after = validate(without_weakest(before, candidates, n_dropped))
-    return before.join(after.withColumnRenamed("score", "score_after"), "feature_name", "left").select(
+    both = before.join(after.withColumnRenamed("score", "score_after"), "feature_name", "left")
+    return both.select(
         "feature_name",
         F.col("score").alias("score_before"),
         F.isnull("score_after").alias("dropped"),
@@ -180,14 +182,16 @@ def train_and_blend(
 ) -> DataFrame:
     """Average two differently grown models, validate the blend and write it for the scoring users."""
     fitting, validating, vocabulary = _split(spark, data_dir, period)
-    first, second = in_parallel(spark, lambda way: fit(fitting, way, rounds), [UNWEIGHTED, BLEND_PARTNER])
+    settings = UNWEIGHTED, BLEND_PARTNER
+    first, second = in_parallel(spark, lambda boosting: fit(fitting, boosting, rounds), settings)
 
     def blend(users: DataFrame) -> DataFrame:
         scored = second.score(first.score(users, "rst_a"), "rst_b")
         return scored.selectExpr("usrid", "flag", "rst_a", "rst_b", "(rst_a + rst_b) / 2 AS rst")
 
     profiles, log = read_tables(spark, data_dir, "test_agg", "test_log")
-    scoring = features.model_input(profiles, log, period, vocabulary).selectExpr("*", "int(NULL) AS flag")
-    scores = checkpoint(blend(with_features(scoring, features.feature_columns(vocabulary))))
+    scoring = features.model_input(profiles, log, period, vocabulary)
+    vectors = with_features(scoring, features.feature_columns(vocabulary))
+    scores = checkpoint(blend(vectors.selectExpr("*", "int(NULL) AS flag")))
     write_scores(scores, f"{output_folder(spark, out_dir)}/scores")
     return stack({"valid": blend(validating), "test": scores})

@@ -10,7 +10,7 @@ from clickcast.operators.features import SCALAR_FEATURES, model_input
 from clickcast.operators.joins import stack
 from clickcast.period import MARCH_2018, Period
 from clickcast.schemas import ATTRIBUTES, POPULATIONS
-from clickcast.sources.tables import read_populations, read_table
+from clickcast.sources.tables import read_populations, read_profiles_and_logs, read_table
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,15 +60,16 @@ def vocabulary_mismatch(
     spark: SparkSession, data_dir: str, *, period: Period = MARCH_2018
 ) -> DataFrame:
     """Show which category values and level-1 modules occur in one population only."""
-    profiles, logs = read_populations(spark, data_dir, "agg"), read_populations(spark, data_dir, "log")
-    holders = [populations.category_holders(profiles[name], logs[name], period) for name in POPULATIONS]
-    return populations.compare_vocabularies(*holders)
+    profiles, logs = read_profiles_and_logs(spark, data_dir)
+    return populations.compare_vocabularies(
+        *[populations.category_holders(profiles[name], logs[name], period) for name in POPULATIONS]
+    )
 
 
 def compare_populations(
     spark: SparkSession, data_dir: str, *, period: Period = MARCH_2018
 ) -> DataFrame:
     """Set every numeric model feature of the training users beside that of the scoring users."""
-    profiles, logs = read_populations(spark, data_dir, "agg"), read_populations(spark, data_dir, "log")
+    profiles, logs = read_profiles_and_logs(spark, data_dir)
     inputs = {name: model_input(profiles[name], logs[name], period) for name in POPULATIONS}
     return populations.compare_moments(inputs, SCALAR_FEATURES)

@@ -31,7 +31,7 @@ from clickcast.plans.sampling import labelled_users
 from clickcast.runtime import in_parallel, output_folder, small_table, together
 from clickcast.schemas import NUMERIC, POPULATIONS
 from clickcast.sources.delimited import store_csv, store_populations, write_csv
-from clickcast.sources.tables import read_populations, read_tables
+from clickcast.sources.tables import read_populations, read_profiles_and_logs, read_tables
 
 logger = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def build_model_input(
     The folders ``profiles`` and ``activity`` hold the two halves and ``input`` their join, each by
     population. ``report`` has the rows and columns of all six tables.
     """
-    profiles, logs = read_populations(spark, data_dir, "agg"), read_populations(spark, data_dir, "log")
+    profiles, logs = read_profiles_and_logs(spark, data_dir)
     vocabulary = learn_vocabulary(profiles["train"], logs["train"], period)
     folder = output_folder(spark, out_dir)
     shapes = []
@@ -70,8 +70,8 @@ def build_model_input(
     schema = "population string, table_name string, n_rows bigint, n_columns int"
     write_csv(small_table(spark, sorted(shapes), schema).coalesce(1), f"{folder}/report")
     packed = pack_module_counts(pack_indicators(stack(inputs), vocabulary), vocabulary)
-    indicators = [f"{attribute}_hot" for attribute in vocabulary.categories]
-    return packed.selectExpr("population", "usrid", *NUMERIC, *indicators, *ACTIVITY_FEATURES, "l1_counts")
+    from_profile = [*NUMERIC, *[f"{attribute}_hot" for attribute in vocabulary.categories]]
+    return packed.selectExpr("population", "usrid", *from_profile, *ACTIVITY_FEATURES, "l1_counts")
 
 
 def merge_all_features(
@@ -82,7 +82,7 @@ def merge_all_features(
     period: Period = MARCH_2018,
     n_dropped: int = N_WEAKEST,
 ) -> DataFrame:
-    """Write the alternative model input: selected rank and raw features with all activity features."""
+    """Write the alternative model input: chosen rank and raw features, and all on activity."""
     logs = read_populations(spark, data_dir, "log")
     (profiles, kept), modules = together(
         spark,
@@ -90,25 +90,32 @@ def merge_all_features(
         lambda: learn_modules(logs["train"], period),
     )
     vocabulary = Vocabulary(modules=modules)
-    inputs = {
-        name: join_blocks(profiles[name], user_activity(logs[name], period, vocabulary))
-        for name in POPULATIONS
-    }
+    activity = for_each(logs, lambda log: user_activity(log, period, vocabulary))
+    inputs = {name: join_blocks(profiles[name], activity[name]) for name in POPULATIONS}
     stored = stack(store_populations(inputs, output_folder(spark, out_dir)))
-    packed = pack_columns(pack_module_counts(stored, vocabulary), sorted(kept), "profile_values", "double")
-    return packed.selectExpr("population", "usrid", "profile_values", *ACTIVITY_FEATURES, "l1_counts")
+    packed = pack_columns(stored, sorted(kept), "profile_values", "double")
+    return pack_module_counts(packed, vocabulary).selectExpr(
+        "population", "usrid", "profile_values", *ACTIVITY_FEATURES, "l1_counts"
+    )
 
 
-def training_users(spark: SparkSession, data_dir: str, period: Period) -> tuple[DataFrame, Vocabulary]:
-    """The labelled users' model input, and the vocabulary learnt from all training users."""
+def training_input(
+    spark: SparkSession, data_dir: str, period: Period
+) -> tuple[DataFrame, DataFrame, Vocabulary]:
+    """The training users' model input, their labels, and the vocabulary learnt from all of them."""
     profiles, log, labels = read_tables(spark, data_dir, "train_agg", "train_log", "train_flg")
     vocabulary = learn_vocabulary(profiles, log, period)
-    return labelled(model_input(profiles, log, period, vocabulary), labels), vocabulary
+    return model_input(profiles, log, period, vocabulary), labels, vocabulary
 
 
-def training_matrix(spark: SparkSession, data_dir: str, *, period: Period = MARCH_2018) -> DataFrame:
+def training_matrix(
+    spark: SparkSession, data_dir: str, *, period: Period = MARCH_2018
+) -> DataFrame:
     """Give each labelled user a class weight and a feature list, with -999 for what is missing."""
-    users, vocabulary = training_users(spark, data_dir, period)
-    weight = class_weight(labelled_users(spark, data_dir)).alias("weight")
+    (users, labels, vocabulary), weight = together(
+        spark,
+        lambda: training_input(spark, data_dir, period),
+        lambda: class_weight(labelled_users(spark, data_dir)),
+    )
     features = feature_array(feature_columns(vocabulary)).alias("features")
-    return users.select("usrid", "flag", weight, features)
+    return labelled(users, labels).select("usrid", "flag", weight.alias("weight"), features)

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.functions.numeric import bucket_of
+from clickcast.functions.numeric import bucket_of, rounded
 from clickcast.models.matrix import MISSING
 from clickcast.operators import selection
-from clickcast.operators.activity import RECENCY_EDGES, TIER_EDGES, day_features
+from clickcast.operators.activity import RECENCY_EDGES, TIER_EDGES, daily_counts, day_features
 from clickcast.operators.features import SCALAR_FEATURES, model_input
 from clickcast.operators.joins import join_blocks, labelled
 from clickcast.operators.metrics import evaluate
@@ -43,7 +43,7 @@ def single_feature_auc(
     """Give the AUC of each feature taken as a score by itself, the baseline a model has to beat."""
     users = checkpoint(_scalar_features(spark, data_dir, period))
     scores = users.unpivot("flag", list(SCALAR_FEATURES), "column_name", "value").withColumn(
-        "rst", F.expr(f"coalesce(round(value, {SCORE_DECIMALS}), {MISSING})")
+        "rst", F.coalesce(rounded("value", SCORE_DECIMALS), F.lit(MISSING))
     )
     return (
         moments(users, SCALAR_FEATURES)
@@ -70,11 +70,11 @@ def purchase_rate_by_segment(
     tier_edges: Sequence[int] = TIER_EDGES,
 ) -> DataFrame:
     """Give the purchase rate by recency bucket and activity tier, both 0 without clicks."""
-    features = day_features(read_table(spark, data_dir, "train_log"), period, tier_edges)
+    days = daily_counts(read_table(spark, data_dir, "train_log"), period)
     return (
-        join_blocks(labelled_users(spark, data_dir), features)
-        .select(bucket_of(F.col("recency_days"), recency_edges).alias("recency_bucket"), "tier", "flag")
-        .fillna(0)
+        join_blocks(labelled_users(spark, data_dir), day_features(days, period, tier_edges))
+        .withColumn("recency_bucket", bucket_of(F.col("recency_days"), recency_edges))
+        .fillna(0, ["recency_bucket", "tier"])
         .groupBy("recency_bucket", "tier")
         .agg(
             F.expr("count(*) AS n_users"),

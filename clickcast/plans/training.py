@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +10,18 @@ from pyspark.sql import functions as F
 from clickcast.functions.numeric import double_literal
 from clickcast.models import validation
 from clickcast.models.boosting import Boosting, fit
-from clickcast.models.matrix import freeze, with_features
+from clickcast.models.matrix import training_vectors
 from clickcast.models.purchase import PurchaseModel, write_importance
 from clickcast.operators.encoding import Vocabulary
 from clickcast.operators.features import feature_columns
 from clickcast.operators.sampling import N_FOLDS, with_holdout
 from clickcast.operators.stopping import StoppingRule
 from clickcast.period import MARCH_2018, Period
-from clickcast.plans.inputs import training_users
+from clickcast.plans.inputs import training_input
 from clickcast.runtime import output_folder, small_table
 from clickcast.sources.delimited import read_scores, write_scores
-from clickcast.sources.documents import write_document
 from clickcast.sources.tables import read_tables
 
-logger = logging.getLogger(__name__)
-
 UNWEIGHTED = Boosting()
 BALANCED = Boosting(balanced=True)
 
@@ -33,29 +29,23 @@ BALANCED = Boosting(balanced=True)
 ROUNDS = 20
 
 
-def training_vectors(spark: SparkSession, data_dir: str, period: Period) -> tuple[DataFrame, Vocabulary]:
+def labelled_vectors(
+    spark: SparkSession, data_dir: str, period: Period
+) -> tuple[DataFrame, Vocabulary]:
     """The labelled users' stored feature vectors, and the vocabulary behind them."""
-    users, vocabulary = training_users(spark, data_dir, period)
-    vectors = with_features(users, feature_columns(vocabulary))
-    columns = "usrid", "flag", "n_events IS NOT NULL AS has_clicks", "features"
-    return freeze(vectors.selectExpr(*columns)), vocabulary
+    users, labels, vocabulary = training_input(spark, data_dir, period)
+    has_clicks = "n_events IS NOT NULL AS has_clicks"
+    return training_vectors(users, labels, feature_columns(vocabulary), has_clicks), vocabulary
 
 
-def fit_purchase_model(spark: SparkSession, data_dir: str, period: Period, rounds: int) -> PurchaseModel:
+def fit_purchase_model(
+    spark: SparkSession, data_dir: str, period: Period, rounds: int
+) -> PurchaseModel:
     """The class-weighted model of ``rounds`` trees over all labelled users."""
-    users, vocabulary = training_vectors(spark, data_dir, period)
+    users, vocabulary = labelled_vectors(spark, data_dir, period)
     return PurchaseModel(fit(users, BALANCED, rounds), vocabulary, period)
 
 
-def save_validated(
-    spark: SparkSession, result: validation.Validated, vocabulary: Vocabulary, period: Period, path: str
-) -> None:
-    """Save a refitted model, with the AUC and rounds that its ``validation`` found."""
-    logger.info("Validation AUC %s; refitted with %d rounds", result.auc, result.trees.rounds)
-    PurchaseModel(result.trees, vocabulary, period).save(spark, path)
-    write_document(spark, {"auc": result.auc, "rounds": result.trees.rounds}, f"{path}/validation")
-
-
 def train_kfold_refit(
     spark: SparkSession,
     data_dir: str,
@@ -66,9 +56,10 @@ def train_kfold_refit(
     k: int = N_FOLDS,
 ) -> DataFrame:
     """Choose the number of trees by early stopping in five folds, refit on everybody and save."""
-    users, vocabulary = training_vectors(spark, data_dir, period)
+    users, vocabulary = labelled_vectors(spark, data_dir, period)
     result = validation.validate_by_folds(users, UNWEIGHTED, rule, k)
-    save_validated(spark, result, vocabulary, period, f"{output_folder(spark, out_dir)}/model")
+    model = PurchaseModel(result.trees, vocabulary, period, result.auc)
+    model.save(spark, f"{output_folder(spark, out_dir)}/model")
     return result.scores.withColumn("refit_rounds", F.lit(result.trees.rounds))
 
 
@@ -81,9 +72,10 @@ def train_holdout_refit(
     rule: StoppingRule = StoppingRule(),
 ) -> DataFrame:
     """Choose the number of class-weighted trees on a held-out fifth, refit on everybody and save."""
-    users, vocabulary = training_vectors(spark, data_dir, period)
+    users, vocabulary = labelled_vectors(spark, data_dir, period)
     result = validation.validate_by_holdout(users, BALANCED, rule)
-    save_validated(spark, result, vocabulary, period, f"{output_folder(spark, out_dir)}/model")
+    model = PurchaseModel(result.trees, vocabulary, period, result.auc)
+    model.save(spark, f"{output_folder(spark, out_dir)}/model")
     return result.trees.score(result.scores, "refit_rst").select(
         "usrid",
         "flag",
@@ -157,7 +149,7 @@ def grid_search(
     rounds: int = 10,
 ) -> DataFrame:
     """Compare learning rates and tree sizes by five-fold AUC, and mark the best setting."""
-    users, _ = training_vectors(spark, data_dir, period)
+    users, _ = labelled_vectors(spark, data_dir, period)
     return validation.search_grid(users, BALANCED, learning_rates, leaf_limits, rounds)
 
 
@@ -165,5 +157,5 @@ def validation_curve(
     spark: SparkSession, data_dir: str, *, period: Period = MARCH_2018, rounds: int = ROUNDS
 ) -> DataFrame:
     """Follow training and validation AUC tree by tree, to see where the model stops improving."""
-    users, _ = training_vectors(spark, data_dir, period)
+    users, _ = labelled_vectors(spark, data_dir, period)
     return validation.learning_curve(with_holdout(users, seed=None), UNWEIGHTED, rounds)

@@ -19,8 +19,9 @@ UNUSED_NULL_SPELLING = "\0null\0"
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV that keeps spaces, quotes and line breaks, and tells null from empty text."""
-    times = {name: F.col(name).cast("string") for name, kind in df.dtypes if kind == "timestamp_ntz"}
-    writer = df.withColumns(times).write.options(**CSV_DIALECT)
+    times = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
+    text = df.withColumns({name: F.col(name).cast("string") for name in times})
+    writer = text.write.options(**CSV_DIALECT)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
@@ -43,11 +44,19 @@ def store_csv(df: DataFrame, path: str) -> DataFrame:
     return read_csv(df.sparkSession, path, df.schema)
 
 
-def store_populations(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Store each population's table as CSV in ``<folder>/<population>``."""
+def write_populations(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each population's table as CSV in ``<folder>/<population>``."""
     spark = next(iter(tables.values())).sparkSession
-    stored = in_parallel(spark, lambda name: store_csv(tables[name], f"{folder}/{name}"), tables)
-    return dict(zip(tables, stored, strict=True))
+    in_parallel(spark, lambda name: write_csv(tables[name], f"{folder}/{name}"), tables)
+
+
+def store_populations(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write the populations and return the written tables, which spares computing them again."""
+    write_populations(tables, folder)
+    return {
+        name: read_csv(df.sparkSession, f"{folder}/{name}", df.schema)
+        for name, df in tables.items()
+    }
 
 
 def write_scores(scores: DataFrame, path: str) -> None:

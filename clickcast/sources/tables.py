@@ -44,6 +44,11 @@ def read_populations(spark: SparkSession, data_dir: str, kind: str) -> dict[str,
     return dict(zip(POPULATIONS, read_tables(spark, data_dir, *names), strict=True))
 
 
+def read_profiles_and_logs(spark: SparkSession, data_dir: str) -> list[dict[str, DataFrame]]:
+    """The profiles and the logs, each by population."""
+    return in_parallel(spark, lambda kind: read_populations(spark, data_dir, kind), ["agg", "log"])
+
+
 def read_importance(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
     """One of the feature importance lists, as ``feature_name`` and ``score``."""
     lists = read_table(spark, data_dir, "outside_importance")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from clickcast.models import boosting
-from clickcast.models.boosting import BoostedTrees, Boosting, fit, fit_with_early_stopping
-from clickcast.models.matrix import freeze, with_features
+from clickcast.models.boosting import BoostedTrees, Boosting, Fit, fit
+from clickcast.models.matrix import training_set, training_vectors
+from clickcast.models.stopping import stop_early_and_refit
 from clickcast.models.validation import learning_curve
 from clickcast.operators.stopping import StoppingRule
 from clickcast.runtime import small_table
@@ -21,8 +23,8 @@ def users(spark):
     flags = (a + 0.5 * b + 0.5 * noise > 1.3).astype(int)
     rows = zip(range(1500), flags.tolist(), a, b, [None if v < 0.2 else v for v in c], strict=True)
     table = small_table(spark, rows, "usrid long, flag int, a double, b double, c double")
-    table = table.selectExpr("*", "1 AS d", "usrid < 300 AS held_out")
-    return freeze(with_features(table, ["a", "b", "c", "d"]))
+    labels, table = table.select("usrid", "flag"), table.selectExpr("*", "1 AS d")
+    return training_vectors(table, labels, ["a", "b", "c", "d"], "usrid < 300 AS held_out")
 
 
 @pytest.fixture
@@ -34,6 +36,10 @@ def held_out_auc(trees: BoostedTrees, users) -> float:
     return pairwise_auc(*zip(*trees.score(users.where("held_out")).select("rst", "flag").collect()))
 
 
+def scores_of(trees: BoostedTrees, users) -> list[tuple]:
+    return rows_of(trees.score(users).select("usrid", "rst"))
+
+
 def test_the_planted_signal_is_learnt(users):
     trees = fit(users.where("NOT held_out"), Boosting(), 8)
     assert held_out_auc(trees, users) > 0.92
@@ -84,8 +90,7 @@ def test_a_model_cut_short_equals_one_fitted_for_fewer_rounds(users):
 
 @pytest.mark.usefixtures("short_stages")
 def test_early_stopping_follows_the_curve_across_stages(users):
-    fitting, validating = users.where("NOT held_out"), users.where("held_out")
-    stages = fit(fitting, Boosting(), 14).stages
+    stages = fit(users.where("NOT held_out"), Boosting(), 14).stages
     aucs = [held_out_auc(BoostedTrees(stages, n), users) for n in range(1, 15)]
     curve = learning_curve(users, Boosting(), 14).orderBy("round_no").collect()
     assert [row.valid_auc for row in curve] == pytest.approx(aucs)
@@ -97,16 +102,38 @@ def test_early_stopping_follows_the_curve_across_stages(users):
             if index - best <= patience and auc > aucs[best]:
                 best = index
         rule = StoppingRule(patience, max_rounds=14)
-        assert fit_with_early_stopping(fitting, validating, Boosting(), rule).rounds == best + 1
+        (trial,), refitted = stop_early_and_refit(users, [F.col("held_out")], Boosting(), rule)
+        assert trial.trees.rounds == refitted.rounds == best + 1
+        assert trial.best_auc == pytest.approx(aucs[best], abs=1e-12)
+        assert trial.fit.rounds == min(best + 1 + patience, 14)
+        assert scores_of(refitted, users) == scores_of(fit(users, Boosting(), best + 1), users)
 
 
 @pytest.mark.usefixtures("short_stages")
-@pytest.mark.parametrize("validating", ["flag = 0", "false"])
+def test_a_fit_that_goes_on_after_a_short_stage_equals_an_unbroken_one(users):
+    resumed = Fit(users, Boosting())
+    for rounds in 2, 6, 5, 6:
+        resumed.grow_towards(rounds)
+    assert [stage.rounds for stage in resumed.stages] == [4, 2]
+    unbroken = fit(users, Boosting(), 6)
+    assert scores_of(BoostedTrees(resumed.stages, 6), users) == scores_of(unbroken, users)
+
+
+@pytest.mark.usefixtures("short_stages")
+@pytest.mark.parametrize("validating", ["held_out AND flag = 0", "false"])
 def test_one_round_is_kept_where_there_is_no_auc(users, validating):
-    assert fit_with_early_stopping(users, users.where(validating), Boosting(), StoppingRule()).rounds == 1
+    (trial,), trees = stop_early_and_refit(users, [F.expr(validating)], Boosting(), StoppingRule())
+    assert (trial.best_round, trial.best_auc, trees.rounds) == (1, None, 1)
+
+
+def test_users_of_one_class_all_get_the_same_score(users):
+    trees = fit(users.where("flag = 0"), Boosting(balanced=True), 2)
+    ((score,),) = trees.score(users).select("rst").distinct().collect()
+    assert 0 < score < 0.5
 
 
 def test_a_fit_does_not_depend_on_how_the_users_were_partitioned(users):
     settings = Boosting(row_share=0.8, feature_share=0.5)
-    one, other = (fit(table, settings, 3) for table in (users, freeze(users.repartition(7, "a"))))
-    assert rows_of(one.score(users).select("usrid", "rst")) == rows_of(other.score(users).select("usrid", "rst"))
+    scattered = users.repartition(7, F.hash("usrid")).sortWithinPartitions(F.desc("usrid"))
+    again = training_set(scattered.drop("flag"), scattered.select("usrid", "flag"))
+    assert scores_of(fit(users, settings, 3), users) == scores_of(fit(again, settings, 3), users)

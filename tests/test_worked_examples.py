@@ -79,7 +79,7 @@ def test_activity_features(log):
 
 def test_optional_day_features(log):
     assert_by_user(
-        activity.day_features(log, MARCH_2018),
+        activity.day_features(activity.daily_counts(log, MARCH_2018), MARCH_2018),
         overdue_days=[-8, 4, 1],
         tier=[3, 1, 2],
         longest_streak=[2, 1, 2],
