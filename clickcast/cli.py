@@ -42,11 +42,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
+        summary = text.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=text)
         command.add_argument("data_dir", help="the folder of the input tables")
         if "out_dir" in inspect.signature(job).parameters:
             command.add_argument("--out-dir", help="default: a new folder in spark.checkpoint.dir")
-        command.add_argument("--save", metavar="PATH", help="write the result as Parquet, not show it")
+        command.add_argument("--save", metavar="PATH", help="write the result here as Parquet")
         for setting in _settings(job):
             if dataclasses.is_dataclass(setting.default):
                 for field, value in vars(setting.default).items():

@@ -1,13 +1,13 @@
-"""NumPy arithmetic on the Arrow batches of a task, for work that spans hundreds of columns.
+"""NumPy arithmetic on the Arrow batches of a task, for work that spans very many columns.
 
-Inside, a batch is a matrix with a row per column and NaN for what is missing. The functions travel
-with their tasks, so executors need NumPy and Arrow but no copy of this package.
+The functions travel with their tasks, so executors need NumPy and Arrow but not this package.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,63 +18,68 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterable[pa.RecordBatch]
 
 
-def _matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    return np.array([batch[name].to_numpy(zero_copy_only=False) for name in columns], dtype=float)
+def _columns(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """The columns by name, with NaN for null."""
+    return {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
 
 
-def _batch(arrays: Sequence) -> pa.RecordBatch:
-    return pa.record_batch(arrays, names=[str(position) for position in range(len(arrays))])
+class Cross(NamedTuple):
+    """An operation on two columns."""
 
+    left: str
+    operation: np.ufunc
+    right: str
 
-def _crossed(values: np.ndarray, operations: Sequence[np.ufunc]) -> Iterator[np.ndarray]:
-    """For each column, its crosses with every later one under every operation."""
-    for index, left in enumerate(values[:-1]):
-        later = values[index + 1 :]
+    def of(self, columns: Mapping[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The results, and which of them are finite."""
         with np.errstate(all="ignore"):
-            crosses = np.stack([operation(left, later) for operation in operations], axis=1)
-        yield crosses.reshape(len(later) * len(operations), len(left))
+            values = self.operation(columns[self.left], columns[self.right], dtype=float)
+        return values, np.isfinite(values)
 
 
-def crosses(batches: Batches, columns: Sequence[str], operations: Sequence[np.ufunc]) -> Batches:
-    """Each user with all crosses of ``columns``."""
+def select_columns(batches: Batches, names: Sequence[str], crosses: Mapping[str, Cross]) -> Batches:
+    """The named columns, each of which is in the batch or among ``crosses``."""
     for batch in batches:
-        blocks = _crossed(_matrix(batch, columns), operations)
-        arrays = [pa.array(cross, mask=~np.isfinite(cross)) for block in blocks for cross in block]
-        yield _batch([batch["usrid"], *arrays])
-
-
-def _moments(block: np.ndarray, bought: np.ndarray) -> tuple[np.ndarray, ...]:
-    present = np.isfinite(block)
-    n_values = present.sum(axis=1)
-    with np.errstate(all="ignore"):
-        mean = np.where(present, block, 0).sum(axis=1) / n_values
-        deviations = np.where(present, block - mean[:, None], 0)
-        return (
-            n_values,
-            np.where(present, block, np.inf).min(axis=1),
-            np.where(present, block, -np.inf).max(axis=1),
-            mean,
-            np.einsum("ij,ij->i", deviations, deviations),
-            present[:, bought].sum(axis=1),
-            deviations[:, bought].sum(axis=1),
-        )
+        columns, arrays = _columns(batch), []
+        for name in names:
+            if name in crosses:
+                values, is_finite = crosses[name].of(columns)
+                arrays.append(pa.array(values, mask=~is_finite))
+            else:
+                arrays.append(batch[name])
+        yield pa.record_batch(arrays, names)
 
 
 CROSS_MOMENTS = (
-    "cross_no long, n long, lowest double, highest double, mean double, squares double,"
+    "feature_name string, n long, lowest double, highest double, mean double, squares double,"
     " n_buyers long, buyer_deviations double"
 )
 
 
-def cross_moments(
-    batches: Batches, columns: Sequence[str], operations: Sequence[np.ufunc]
-) -> Batches:
+def cross_moments(batches: Batches, crosses: Mapping[str, Cross]) -> Batches:
     """A row of ``CROSS_MOMENTS`` per batch and cross, with deviations from the batch's own mean."""
-    for batch in filter(len, batches):
-        bought = batch["flag"].to_numpy() == 1
-        blocks = _crossed(_matrix(batch, columns), operations)
-        figures = [np.concatenate(parts) for parts in zip(*[_moments(b, bought) for b in blocks])]
-        yield _batch([np.arange(len(figures[0])), *figures])
+    for batch in batches:
+        columns, rows = _columns(batch), []
+        bought = columns["flag"] == 1
+        for name, cross in crosses.items():
+            results, is_finite = cross.of(columns)
+            values, of_buyers = results[is_finite], results[is_finite & bought]
+            if values.size:
+                mean = values.mean()
+                rows.append(
+                    {
+                        "feature_name": name,
+                        "n": values.size,
+                        "lowest": values.min(),
+                        "highest": values.max(),
+                        "mean": mean,
+                        "squares": np.square(values - mean).sum(),
+                        "n_buyers": of_buyers.size,
+                        "buyer_deviations": (of_buyers - mean).sum(),
+                    }
+                )
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
 
 
 def look_up_steps(batches: Batches, steps: Broadcast) -> Batches:
@@ -83,8 +88,9 @@ def look_up_steps(batches: Batches, steps: Broadcast) -> Batches:
     ``steps`` maps a column to ascending ``edges`` and the ``heights`` from each edge on.
     """
     for batch in batches:
-        looked_up = []
-        for values, (edges, heights) in zip(_matrix(batch, steps.value), steps.value.values()):
-            passed = np.searchsorted(edges, values, side="right")
-            looked_up.append(pa.array(np.insert(heights, 0, 0)[passed], mask=np.isnan(values)))
-        yield _batch([*batch.columns, *looked_up])
+        columns = _columns(batch)
+        for name, (edges, heights) in steps.value.items():
+            passed = np.searchsorted(edges, columns[name], side="right")
+            found = pa.array(np.insert(heights, 0, 0)[passed], mask=np.isnan(columns[name]))
+            batch = batch.append_column(f"{name}_height", found)
+        yield batch

@@ -53,6 +53,11 @@ def seconds_since(time: Column, start: date) -> Column:
     return (time - midnight(start)).cast("long")
 
 
+def to_whole_seconds(time: Column) -> Column:
+    """``time`` without its fraction of a second. ``date_trunc`` would pass it through a zone."""
+    return midnight(date.min) + seconds_since(time, date.min).cast("interval second")
+
+
 def is_weekend(day: Column) -> Column:
     """1 on Saturday or Sunday, else 0."""
     return (F.weekday(day) >= SATURDAY).cast("int")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickcast.functions.numeric import finite_sql
-
 # The accepted spellings of a user id, a click time and a decimal number.
 USER_ID = r"\A[0-9]{1,18}\z"
 CLICK_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
@@ -51,6 +51,7 @@ def parse_flag(text: Column) -> Column:
     return F.when(text.isin("0", "1"), text.try_cast("int"))
 
 
-def parse_number_sql(text: str) -> str:
-    """A finite decimal number, which may have spaces around it."""
-    return finite_sql(f"CASE WHEN {text} RLIKE r'{DECIMAL}' THEN try_cast({text} AS double) END")
+def parse_numbers(texts: Column) -> Column:
+    """An array of finite decimal numbers, each of which may have spaces around it."""
+    numbers = F.transform(texts, lambda text: F.when(text.rlike(DECIMAL), text.try_cast("double")))
+    return F.transform(numbers, lambda number: F.when(F.abs(number) < math.inf, number))

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from clickcast.functions.numeric import array_of
 from clickcast.operators.joins import labelled
 from clickcast.runtime import checkpoint
-
-# What a missing feature becomes, alike in training and in scoring.
-MISSING = -999
+from clickcast.schemas import MISSING
 
 # A fit passes over its users once per tree level, so tasks must be worth their start-up. A small
 # table gets a few small tasks, and a large one as many full tasks as it needs.
@@ -24,7 +23,8 @@ MAX_SMALL_TASKS = 8
 
 def feature_array(columns: Sequence[str]) -> Column:
     """The columns as one array of doubles, with the sentinel for missing values."""
-    return array_of(f"coalesce({name}, {MISSING})" for name in columns)
+    # A coalesce per column would make the generated method too long for the JVM to compile.
+    return F.transform(array_of(columns), lambda value: F.coalesce(value, F.lit(MISSING)))
 
 
 def with_features(users: DataFrame, columns: Sequence[str]) -> DataFrame:

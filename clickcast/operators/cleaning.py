@@ -40,9 +40,8 @@ def clicks_in(log: DataFrame, period: Period) -> DataFrame:
 
 def clean_profiles(profiles: DataFrame) -> DataFrame:
     """Turn NaN and infinities into null, so that a missing attribute has one form."""
-    return profiles.selectExpr(
-        *[f"{finite_sql(name)} AS {name}" if name in ATTRIBUTES else name for name in profiles.columns]
-    )
+    cleaned = {name: f"{finite_sql(name)} AS {name}" for name in ATTRIBUTES}
+    return profiles.selectExpr(*[cleaned.get(name, name) for name in profiles.columns])
 
 
 def fill_with_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:

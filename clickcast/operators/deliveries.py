@@ -32,7 +32,7 @@ def _body(lines: DataFrame) -> DataFrame:
 
 
 def _named_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The text of each column, found through the file's header, which names it in capitals."""
+    """Add the ``texts`` of the columns, found through the header, which names them in capitals."""
     titles = "array(" + ", ".join(f"'{name.upper()}'" for name in columns) + ")"
     headers = (
         lines.where("line_no = 1")
@@ -45,17 +45,16 @@ def _named_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
             f"transform({titles}, title -> int(array_position(header, title)) - 1) AS positions",
         )
     )
-    fields = [f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(columns)]
     return (
         join_by_file(_body(lines), headers, "left")
         .withColumn("fields", text.tab_fields(F.col("line")))
-        .selectExpr("*", *fields)
+        .withColumn("texts", F.expr("transform(positions, position -> get(fields, position))"))
     )
 
 
 def _judged(parsed: DataFrame, columns: Sequence[str], bad_value: Column) -> DataFrame:
     faults = F.isnull("width"), F.size("fields") < F.col("width"), F.isnull("usrid"), bad_value
-    reason = F.coalesce(*[F.when(fault, name) for fault, name in zip(faults, REASONS, strict=True)])
+    reason = F.coalesce(*map(F.when, faults, REASONS))
     return parsed.withColumn("reason", reason).selectExpr(
         "file_id", "line_no", "reason", "IF(reason IS NULL, NULL, line) AS line", *columns
     )
@@ -63,28 +62,29 @@ def _judged(parsed: DataFrame, columns: Sequence[str], bad_value: Column) -> Dat
 
 def parse_click_lines(lines: DataFrame) -> DataFrame:
     """Parse click files. A line needs a user id and a valid time."""
+    user, label, time, touch = (F.col("texts")[index] for index in range(len(LOG)))
     clicks = _named_fields(lines, LOG.names).withColumns(
         {
-            "usrid": text.parse_user(F.col("usrid")),
-            "evt_lbl": text.null_if_empty(F.col("evt_lbl")),
-            "occ_tim": text.parse_time(F.col("occ_tim")),
-            "tch_typ": text.null_if_empty(F.col("tch_typ")),
+            "usrid": text.parse_user(user),
+            "evt_lbl": text.null_if_empty(label),
+            "occ_tim": text.parse_time(time),
+            "tch_typ": text.null_if_empty(touch),
         }
     )
     return _judged(clicks, LOG.names, bad_value=F.isnull("occ_tim"))
 
 
 def parse_profile_lines(lines: DataFrame) -> DataFrame:
-    """Parse profile files. A line needs a user id; a malformed number is null and adds to ``n_bad``."""
-    numbers = {name: F.expr(text.parse_number_sql(name)) for name in ATTRIBUTES}
-    values = f"array({', '.join(ATTRIBUTES)})"
+    """Parse profile files. A line needs a user id; ``n_bad`` counts its malformed numbers."""
+    attributes = F.slice("texts", 2, len(ATTRIBUTES))
+    n_bad = F.size(F.array_remove(attributes, "")) - F.size(F.array_compact("numbers"))
     profiles = (
         _named_fields(lines, PROFILES.names)
-        .withColumn("n_filled", F.expr(f"size(array_remove({values}, ''))"))
-        .withColumns({"usrid": text.parse_user(F.col("usrid")), **numbers})
-        .withColumn("n_bad", F.expr(f"n_filled - size(array_compact({values}))"))
+        .withColumn("numbers", text.parse_numbers(attributes))
+        .withColumns({"usrid": text.parse_user(F.col("texts")[0]), "n_bad": n_bad})
     )
-    return _judged(profiles, [*PROFILES.names, "n_bad"], bad_value=F.lit(False))
+    values = [f"numbers[{index}] AS {name}" for index, name in enumerate(ATTRIBUTES)]
+    return _judged(profiles, ["usrid", *values, "n_bad"], bad_value=F.lit(False))
 
 
 def parse_label_lines(lines: DataFrame) -> DataFrame:

@@ -86,6 +86,19 @@ def bucket_indicators(df: DataFrame, column: str, edges: Sequence[float], prefix
     return df.withColumns({f"{prefix}_{n}": bucket.eqNullSafe(n).cast("int") for n in numbers})
 
 
+def as_module_shares(users: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Turn each module count column into its share of the user's clicks."""
+    return users.withColumns({c: F.expr(f"{c} / n_events") for c in vocabulary.module_columns})
+
+
+def as_module_numbers(
+    users: DataFrame, columns: Sequence[str], vocabulary: Vocabulary
+) -> DataFrame:
+    """Replace level-1 codes with their place in the vocabulary, from 1; an unseen code gives 0."""
+    codes = F.lit(list(vocabulary.modules)).cast("array<string>")
+    return users.withColumns({name: F.array_position(codes, F.col(name)) for name in columns})
+
+
 def pack_columns(df: DataFrame, columns: Sequence[str], into: str, element_type: str) -> DataFrame:
     """Replace ``columns`` with one array, for a schema that does not depend on the data."""
     return df.withColumn(into, array_of(columns, element_type)).drop(*columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.operators import activity, modules
+from clickcast.operators import activity, encoding, modules
 from clickcast.operators.cleaning import clean_profiles
 from clickcast.operators.encoding import Vocabulary, learn_categories, learn_modules, one_hot
 from clickcast.operators.joins import join_blocks
@@ -142,3 +142,22 @@ def model_input(
     """One row of features per profile. A user without clicks has null in every activity column."""
     encoded = encoded_profiles(profiles, vocabulary)
     return join_blocks(encoded, user_activity(log, period, vocabulary))
+
+
+def activity_encodings(
+    users: DataFrame, vocabulary: Vocabulary
+) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Ways to show clicks to a model, each as a table and its feature columns.
+
+    ``users`` has the columns of both :func:`model_input` and :func:`optional_activity`.
+    """
+    standard = feature_columns(vocabulary)
+    bucketed = encoding.bucket_indicators(users, "recency_days", activity.RECENCY_EDGES, "week")
+    buckets = bucketed.columns[len(users.columns) :]
+    numbered = encoding.as_module_numbers(users, ["top1", "top2"], vocabulary)
+    return {
+        "standard": (users, standard),
+        "module_shares": (encoding.as_module_shares(users, vocabulary), standard),
+        "recency_buckets": (bucketed, [c for c in standard if c != "recency_days"] + buckets),
+        "extended": (numbered, [*standard, *OPTIONAL_FEATURES]),
+    }

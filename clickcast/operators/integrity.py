@@ -25,8 +25,8 @@ def _with_match(df: DataFrame, other: DataFrame) -> DataFrame:
 
 
 def _report(df: DataFrame, failures: Mapping[str, str], n_rows: str = "1") -> DataFrame:
-    sums = {"n_rows": n_rows, **failures}
-    totals = df.selectExpr(*[f"coalesce(sum(bigint({e})), 0) AS {name}" for name, e in sums.items()])
+    sums = {"n_rows": n_rows, **failures}.items()
+    totals = df.selectExpr(*[f"coalesce(sum(bigint({term})), 0) AS {name}" for name, term in sums])
     report = totals.unpivot("n_rows", list(failures), "check_name", "n_failed")
     return report.select("check_name", "n_rows", "n_failed")
 

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickcast.runtime import collect_bounded
+
 # How many of a lookup's most frequent keys are broadcast. Every other key holds less than one in
 # this many rows.
 HOT_KEYS = 10_000
@@ -33,6 +35,19 @@ def labelled(users: DataFrame, labels: DataFrame) -> DataFrame:
     return users.join(labels.where("flag IN (0, 1)"), "usrid")
 
 
+def with_group_totals(df: DataFrame, group: str, n_groups: int, **terms: str) -> DataFrame:
+    """Add to each row the sums of integer ``terms`` over its group, one of a few numbered from 0.
+
+    A window would pass each group through a single task.
+    """
+    sums = df.groupBy(group).agg(*[F.expr(f"sum({sql}) AS {name}") for name, sql in terms.items()])
+    found = {row[group]: row for row in collect_bounded(sums, n_groups, f"values of {group}")}
+    for name in terms:
+        totals = F.lit([found[n][name] if n in found else 0 for n in range(n_groups)])
+        df = df.withColumn(name, totals[F.col(group)].cast("long"))
+    return df
+
+
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], frequency: str, salt: Column
 ) -> DataFrame:

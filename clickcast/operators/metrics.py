@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickcast.functions.numeric import doubles_sql
-from clickcast.operators.ordering import in_ranges
+from clickcast.operators.ordering import in_ranges, running_totals
 
 
 def _negatives_below(order: WindowSpec) -> Column:
-    return F.sum("negatives").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("negatives")
+    so_far = F.sum("negatives").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return so_far - F.col("negatives")
 
 
 def _class_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -87,3 +88,31 @@ def estimate_auc(scored: DataFrame, by: Sequence[str], points: int = 1000) -> Da
             ),
         )
     )
+
+
+def lift_table(scored: DataFrame, by: Sequence[str], n_bands: int = 10) -> DataFrame:
+    """Per group, how buyers fall into ``n_bands`` equal bands of users from the highest score down.
+
+    Users with equal scores stay together in the band that the first of them reaches. ``lift`` is a
+    band's purchase rate over the group's, ``buyers_reached`` the share of all buyers down to this
+    band, and ``mean_rst`` beside ``purchase_rate`` shows how well scores work as probabilities.
+    """
+    counts = _class_counts(scored, by).withColumns(
+        {"n_rows": F.expr("positives + negatives"), "behind": -F.col("rst")}
+    )
+    group, buyers = Window.partitionBy(*by), F.sum("n_positives")
+    overall_rate = buyers.over(group) / F.sum("n_users").over(group)
+    reached = F.try_divide(buyers.over(group.orderBy("band")), buyers.over(group))
+    return (
+        running_totals(counts, by, ["behind"])
+        .groupBy(*by, F.expr(f"int((n_so_far - n_rows) * {n_bands} div n_total) + 1 AS band"))
+        .agg(
+            F.expr("sum(n_rows) AS n_users"),
+            F.expr("sum(positives) AS n_positives"),
+            F.expr("min(rst) AS min_rst"),
+            F.expr("sum(n_rows * rst) / sum(n_rows) AS mean_rst"),
+            F.expr("sum(positives) / sum(n_rows) AS purchase_rate"),
+        )
+        .withColumn("lift", F.try_divide(F.col("purchase_rate"), overall_rate))
+        .withColumn("buyers_reached", reached)
+    )

@@ -11,9 +11,13 @@ from clickcast.operators.cleaning import clean_profiles
 from clickcast.operators.joins import stack
 from clickcast.operators.modules import category_counts
 from clickcast.operators.ordering import running_totals
-from clickcast.operators.profiling import moments
+from clickcast.operators.profiling import comparable_cells, moments
 from clickcast.period import Period
-from clickcast.schemas import CATEGORICAL
+from clickcast.runtime import checkpoint
+from clickcast.schemas import CATEGORICAL, POPULATIONS
+
+# How seldom a feature that is alike in both populations may be reported as drifted.
+DRIFT_LEVEL = 0.001
 
 
 def category_holders(profiles: DataFrame, log: DataFrame, period: Period) -> DataFrame:
@@ -41,7 +45,7 @@ def compare_vocabularies(train: DataFrame, test: DataFrame) -> DataFrame:
         "s1",
         "n_train",
         "n_test",
-        "CASE WHEN n_test = 0 THEN 'train' WHEN n_train = 0 THEN 'test' ELSE 'both' END AS found_in",
+        "CASE 0 WHEN n_test THEN 'train' WHEN n_train THEN 'test' ELSE 'both' END AS found_in",
     )
 
 
@@ -60,3 +64,32 @@ def compare_moments(populations: Mapping[str, DataFrame], columns: Sequence[str]
     for other in others:
         first = first.join(other, "feature_name")
     return first
+
+
+def compare_distributions(
+    train: DataFrame, test: DataFrame, columns: Sequence[str], level: float = DRIFT_LEVEL
+) -> DataFrame:
+    """Per feature, the exact Kolmogorov-Smirnov distance between the populations, and its verdict.
+
+    ``ks_distance`` is the widest gap between the two cumulative distributions, and null if a
+    population is empty. ``has_drifted`` tells whether chance makes such a gap rarer than ``level``.
+    """
+    users = checkpoint(stack({"train": train, "test": test}).selectExpr("population", *columns))
+    sizes = dict(users.groupBy("population").count().collect())
+    train_step, test_step = (f"try_divide(1, {sizes.get(name, 0)})" for name in POPULATIONS)
+    lead = (
+        f"count_if(population = 'train') * {train_step}"
+        f" - count_if(population = 'test') * {test_step}"
+    )
+    leads = (
+        comparable_cells(users, columns, "population")
+        .groupBy(F.expr("column_name AS feature_name"), "column_value")
+        .agg(F.expr(f"{lead} AS n_rows"))
+    )
+    critical = f"sqrt(-ln({level}D / 2) * ({train_step} + {test_step}) / 2)"
+    return (
+        running_totals(leads, ["feature_name"], ["column_value"])
+        .groupBy("feature_name")
+        .agg(F.expr("max(abs(n_so_far)) AS ks_distance"))
+        .withColumn("has_drifted", F.expr(f"ks_distance > {critical}"))
+    )

@@ -44,7 +44,7 @@ def _among_first(users: DataFrame, order: Column, share: float, round_up: bool)
 def with_holdout(
     users: DataFrame, share: float = HOLDOUT_SHARE, seed: int | None = HOLDOUT_SEED
 ) -> DataFrame:
-    """Add ``held_out`` for a share of the users, rounded up: random, or without a seed the first."""
+    """Add ``held_out`` for a share of the users, rounded up: random, or unseeded the first."""
     return users.withColumn("held_out", _among_first(users, _order(seed), share, round_up=True))
 
 
@@ -67,7 +67,7 @@ def with_folds(
     if k < 2:
         raise ValueError(f"Validation needs two folds or more, but got {k}")
     order, stratum = _order(seed), F.col("flag") if stratified else F.lit(0)
-    starts = [f"1 + {fold} * (n_total div {k}) + least({fold}, n_total % {k})" for fold in range(1, k)]
+    starts = [f"1 + {n} * (n_total div {k}) + least({n}, n_total % {k})" for n in range(1, k)]
     firsts = _positions(users, order, stratum).where(f"n_so_far IN ({', '.join(starts)})").collect()
     passed = (((stratum == row.stratum) & (order >= row.key)).cast("int") for row in firsts)
     return users.withColumn("fold", sum(passed, F.lit(0)))

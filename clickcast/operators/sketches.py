@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.functions.numeric import doubles_sql
-from clickcast.operators.profiling import QUARTILES, as_text, cells, for_every_column
+from clickcast.operators.profiling import QUARTILES, cells, for_every_column
 from clickcast.runtime import small_table
 
 
 def sketch_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
-    """Per numeric column: exact count and extremes, and quartiles within ``1 / accuracy`` in rank."""
+    """Per column: exact count and extremes, and quartiles within ``1 / accuracy`` in rank."""
     quartiles = f"percentile_approx(column_value, {doubles_sql(QUARTILES.values())}, {accuracy})"
     summary = (
         cells(df, columns)
@@ -50,7 +50,7 @@ def frequent_values(df: DataFrame, min_share: float = 0.01) -> DataFrame:
     A first pass sketches at most ``2 / min_share`` candidates per column, missing none that
     qualifies. A second counts those exactly and all other values as one.
     """
-    text = as_text(df)
+    text = df.selectExpr(*[f"string({name}) AS {name}" for name in df.columns])
     sketches = text.freqItems(text.columns, min_share / 2).first()
     candidates = small_table(
         df.sparkSession,

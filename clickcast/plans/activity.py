@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.operators import activity, modules
+from clickcast.operators import activity, modules, rates, sessions
 from clickcast.operators.activity import DAY_PART_SHARES, HOURLY_STATS, RECENCY_EDGES, TIER_EDGES
 from clickcast.operators.encoding import (
     Vocabulary,
@@ -18,7 +18,9 @@ from clickcast.operators.encoding import (
 )
 from clickcast.operators.features import optional_activity, user_activity
 from clickcast.operators.joins import join_blocks, stack
+from clickcast.operators.sampling import N_FOLDS, with_folds
 from clickcast.period import MARCH_2018, Period
+from clickcast.plans.sampling import labelled_users
 from clickcast.runtime import for_each, output_folder
 from clickcast.sources.delimited import store_populations
 from clickcast.sources.tables import read_populations, read_table, read_tables
@@ -172,3 +174,30 @@ def activity_backfill(
     """Rebuild features as they stood on earlier prediction days, by default after each week."""
     log = read_table(spark, data_dir, "train_log")
     return activity.features_as_of(log, period.start, prediction_days or period.weekly_cut_offs())
+
+
+def session_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = MARCH_2018,
+    max_pause: int = sessions.SESSION_PAUSE,
+) -> DataFrame:
+    """Describe each user's visits, which end with a pause of more than half an hour."""
+    log = read_table(spark, data_dir, "train_log")
+    return sessions.describe_sessions(sessions.sessions(log, period, max_pause))
+
+
+def module_purchase_rates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = MARCH_2018,
+    k: int = N_FOLDS,
+    prior_users: int = rates.PRIOR_USERS,
+) -> DataFrame:
+    """Describe each clicking user by how often other users of the same module paths bought."""
+    logs = read_populations(spark, data_dir, "log")
+    paths = stack(for_each(logs, lambda log: rates.path_counts(log, period)))
+    folds = with_folds(labelled_users(spark, data_dir), k)
+    return rates.rate_features(paths, folds, k, prior_users)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from clickcast.operators import features
 from clickcast.plans.cleaning_sql import CLEAN_LOG_COLUMNS, IN_MARCH
+from clickcast.plans.sampling_sql import KFOLD_ASSIGN
 from clickcast.schemas import POPULATIONS
 
 
@@ -50,13 +51,16 @@ def scalar_activity(log: str) -> str:
                 FROM {clicks(log)} GROUP BY usrid, day
             ) GROUP BY usrid
         )
-        SELECT usrid, {", ".join(features.ACTIVITY_FEATURES)} FROM by_click JOIN by_day USING (usrid)
+        SELECT usrid, {", ".join(features.ACTIVITY_FEATURES)}
+        FROM by_click JOIN by_day USING (usrid)
     """
 
 
 def _with_module_counts(population: str) -> str:
     log = f"{population}_log"
-    codes = f"(SELECT coalesce(list(DISTINCT s1 ORDER BY s1), []) FROM {CLICKS} WHERE s1 IS NOT NULL)"
+    codes = f"""(
+        SELECT coalesce(list(DISTINCT s1 ORDER BY s1), []) FROM {CLICKS} WHERE s1 IS NOT NULL
+    )"""
     return f"""
         SELECT '{population}' AS population, * EXCLUDE (clicked, codes),
             list_transform(codes, lambda code: len(list_filter(clicked, lambda s: s = code)))
@@ -97,7 +101,9 @@ HOURLY_COUNT_STATS = f"""
     GROUP BY usrid
 """
 
-CATEGORY_COUNTS = f"(SELECT usrid, s1, count(*) AS n FROM {CLICKS} WHERE s1 IS NOT NULL GROUP BY ALL)"
+CATEGORY_COUNTS = f"""(
+    SELECT usrid, s1, count(*) AS n FROM {CLICKS} WHERE s1 IS NOT NULL GROUP BY ALL
+)"""
 EVENT_COUNTS = f"(SELECT usrid, count(*) AS n_events FROM {CLICKS} GROUP BY usrid)"
 
 CATEGORY_COUNT_STATS = f"""
@@ -108,7 +114,9 @@ CATEGORY_COUNT_STATS = f"""
 MODULE_COUNTS_AND_SHARES = f"""
     SELECT usrid, module_level, code, count(*) AS n_clicks, n_events,
         count(*) / n_events AS click_share
-    FROM (SELECT usrid, unnest([1, 2, 3]) AS module_level, unnest([s1, s2, s3]) AS code FROM {CLICKS})
+    FROM (
+        SELECT usrid, unnest([1, 2, 3]) AS module_level, unnest([s1, s2, s3]) AS code FROM {CLICKS}
+    )
     JOIN {EVENT_COUNTS} USING (usrid)
     WHERE code IS NOT NULL GROUP BY usrid, module_level, code, n_events
 """
@@ -198,3 +206,45 @@ ACTIVITY_BACKFILL = " UNION ALL ".join(
     """
     for as_of in ("2018-03-08", "2018-03-15", "2018-03-22", "2018-03-29", "2018-04-01")
 )
+
+SESSION_FEATURES = f"""
+    WITH paused AS (
+        SELECT usrid, {SECOND} AS second,
+            {SECOND} - lag({SECOND}) OVER (PARTITION BY usrid ORDER BY occ_tim) AS pause
+        FROM {CLICKS}
+    ), numbered AS (
+        SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY usrid ORDER BY second) AS visit
+        FROM paused
+    )
+    SELECT usrid, count(*) AS n_sessions, avg(n) AS session_events_mean,
+        max(n) AS session_events_max, avg(length) AS session_seconds_mean,
+        max(length) AS session_seconds_max, avg((n = 1)::INT) AS single_click_share
+    FROM (
+        SELECT usrid, count(*) AS n, max(second) - min(second) AS length
+        FROM numbered GROUP BY usrid, visit
+    ) GROUP BY usrid
+"""
+
+MODULE_PURCHASE_RATES = f"""
+    WITH folds AS (SELECT 'train' AS population, usrid, flag, fold FROM ({KFOLD_ASSIGN})),
+    paths AS (
+        SELECT population, usrid, evt_lbl, flag, coalesce(fold, 5) AS fold, count(*) AS n
+        FROM (
+            SELECT 'train' AS population, * FROM {CLICKS}
+            UNION ALL SELECT 'test', * FROM {clicks("test_log")}
+        ) LEFT JOIN folds USING (population, usrid)
+        WHERE evt_lbl != '' GROUP BY ALL
+    ), rates AS (
+        SELECT evt_lbl, fold, (
+            SELECT (coalesce(sum(flag), 0) + 20 * p.prior) / (count(flag) + 20)
+            FROM paths WHERE evt_lbl = p.evt_lbl AND fold != p.fold
+        ) AS rate
+        FROM (
+            SELECT *, (SELECT avg(flag) FROM folds WHERE fold != own.fold) AS prior
+            FROM (SELECT DISTINCT evt_lbl, fold FROM paths) own
+        ) p
+    )
+    SELECT population, usrid, count(*) AS n_paths, min(rate) AS path_rate_min,
+        sum(rate * n) / sum(n) AS path_rate_mean, max(rate) AS path_rate_max
+    FROM paths JOIN rates USING (evt_lbl, fold) GROUP BY population, usrid
+"""

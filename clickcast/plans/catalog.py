@@ -46,6 +46,8 @@ JOBS = {
         activity.active_users_only,
         activity.extended_activity_features,
         activity.activity_backfill,
+        activity.session_features,
+        activity.module_purchase_rates,
         profiles.encode_profiles,
         profiles.rank_profiles,
         profiles.approx_rank_profiles,
@@ -66,6 +68,8 @@ JOBS = {
         exploring.approx_frequent_values,
         exploring.vocabulary_mismatch,
         exploring.compare_populations,
+        exploring.feature_drift,
+        exploring.robot_accounts,
         screening.correlation_top_k,
         screening.single_feature_auc,
         screening.counts_versus_shares,
@@ -77,6 +81,7 @@ JOBS = {
         evaluation.approx_auc,
         evaluation.auc_by_fold,
         evaluation.auc_by_activity,
+        evaluation.lift_by_score_band,
         evaluation.early_stopping,
         evaluation.blend_scores,
         evaluation.blend_by_rank,
@@ -86,6 +91,7 @@ JOBS = {
         loading.upsert_labels,
         loading.load_log_with_restart,
         loading.refresh_features_with_late_clicks,
+        loading.refresh_training_tables,
         streams.stream_clean_log,
         streams.stream_daily_counts,
         streams.stream_activity_features,
@@ -95,6 +101,7 @@ JOBS = {
         experiments.train_active_only,
         experiments.train_subsampled_trees,
         experiments.compare_feature_sets,
+        experiments.compare_activity_encodings,
         experiments.learn_cross_selection,
         experiments.prune_features_and_retrain,
         experiments.train_and_blend,

@@ -32,7 +32,7 @@ CROSSES = f"""(
 
 def _listed_first(k: int) -> str:
     return f"""(
-        SELECT * FROM (FROM {CROSSES} UNION ALL FROM {cells(PROFILES, NUMERIC, "population", "usrid")})
+        FROM (FROM {CROSSES} UNION ALL FROM {cells(PROFILES, NUMERIC, "population", "usrid")})
         JOIN (
             SELECT name, (row_number() OVER (ORDER BY score DESC, name))::INT AS place
             FROM outside_importance JOIN {names([*NUMERIC, *_FORMULAS])} ON name = feature_name

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickcast.operators import blending
 from clickcast.operators.activity import event_counts
 from clickcast.operators.joins import join_blocks, labelled
-from clickcast.operators.metrics import estimate_auc, evaluate
+from clickcast.operators.metrics import estimate_auc, evaluate, lift_table
 from clickcast.operators.sampling import N_FOLDS, with_folds
 from clickcast.operators.stopping import StoppingRule, best_rounds, with_refit_rounds
 from clickcast.period import MARCH_2018, Period
@@ -46,7 +46,9 @@ def auc_by_fold(spark: SparkSession, data_dir: str, *, k: int = N_FOLDS) -> Data
     return aucs.selectExpr("*", "avg(auc) OVER (PARTITION BY model_name) AS mean_auc")
 
 
-def auc_by_activity(spark: SparkSession, data_dir: str, *, period: Period = MARCH_2018) -> DataFrame:
+def auc_by_activity(
+    spark: SparkSession, data_dir: str, *, period: Period = MARCH_2018
+) -> DataFrame:
     """Evaluate each model apart on the users who clicked and on those who did not."""
     clicks = event_counts(read_table(spark, data_dir, "train_log"), period)
     scores = join_blocks(_labelled_scores(spark, data_dir), clicks)
@@ -55,10 +57,15 @@ def auc_by_activity(spark: SparkSession, data_dir: str, *, period: Period = MARC
     return figures.select(*groups, "n_users", "n_positives", "mean_rst", "auc")
 
 
+def lift_by_score_band(spark: SparkSession, data_dir: str, *, n_bands: int = 10) -> DataFrame:
+    """Show how many buyers a campaign reaches with each tenth of a model's best-scored users."""
+    return lift_table(_labelled_scores(spark, data_dir), ["model_name"], n_bands)
+
+
 def early_stopping(
     spark: SparkSession, data_dir: str, *, rule: StoppingRule = StoppingRule()
 ) -> DataFrame:
-    """Read off logged validation curves each fold's best round and each run's rounds for a refit."""
+    """Read off logged validation curves each fold's best round and each run's refit rounds."""
     return with_refit_rounds(best_rounds(read_table(spark, data_dir, "outside_curves"), rule))
 
 

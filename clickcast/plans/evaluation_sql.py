@@ -32,10 +32,25 @@ AUC_BY_FOLD = f"""
     FROM {figures(_IN_FOLDS, "model_name, fold")}
 """
 
-_BY_CLICKS = f"(SELECT *, usrid IN (SELECT usrid FROM {CLICKS}) AS has_clicks FROM {LABELLED_SCORES})"
+_BY_CLICKS = f"""(
+    SELECT *, usrid IN (SELECT usrid FROM {CLICKS}) AS has_clicks FROM {LABELLED_SCORES}
+)"""
 
 AUC_BY_ACTIVITY = f"SELECT * EXCLUDE (rmse) FROM {figures(_BY_CLICKS, 'model_name, has_clicks')}"
 
+LIFT_BY_SCORE_BAND = f"""
+    SELECT model_name, band, count(*) AS n_users, sum(flag)::BIGINT AS n_positives,
+        min(rst) AS min_rst, avg(rst) AS mean_rst, avg(flag) AS purchase_rate,
+        avg(flag) / nullif(max(overall_rate), 0) AS lift, max(reached) AS buyers_reached
+    FROM (
+        SELECT *, (10 * (rank() OVER best_first - 1) // count(*) OVER model + 1)::INT AS band,
+            avg(flag) OVER model AS overall_rate,
+            sum(flag) OVER best_first / nullif(sum(flag) OVER model, 0) AS reached
+        FROM {LABELLED_SCORES}
+        WINDOW model AS (PARTITION BY model_name), best_first AS (model ORDER BY rst DESC)
+    ) GROUP BY model_name, band
+"""
+
 EARLY_STOPPING = """
     WITH RECURSIVE curves AS MATERIALIZED (
         SELECT DISTINCT * FROM outside_curves WHERE isfinite(auc) AND round_no BETWEEN 1 AND 10000

@@ -25,7 +25,7 @@ from clickcast.period import MARCH_2018, Period
 from clickcast.plans import crosses
 from clickcast.plans.profiles import N_WEAKEST
 from clickcast.plans.training import ROUNDS, UNWEIGHTED, labelled_vectors
-from clickcast.runtime import checkpoint, in_parallel, output_folder
+from clickcast.runtime import checkpoint, in_parallel, output_folder, small_table
 from clickcast.schemas import NUMERIC
 from clickcast.sources.delimited import write_scores
 from clickcast.sources.tables import read_table, read_tables
@@ -121,6 +121,26 @@ def compare_feature_sets(
     return stack(dict(zip(feature_sets, scores, strict=True)), "feature_set")
 
 
+def compare_activity_encodings(
+    spark: SparkSession, data_dir: str, *, period: Period = MARCH_2018, rounds: int = ROUNDS
+) -> DataFrame:
+    """Validate the model with module shares, with recency buckets and with optional features."""
+    profiles, log, labels = read_tables(spark, data_dir, "train_agg", "train_log", "train_flg")
+    vocabulary = features.learn_vocabulary(profiles, log, period)
+    optional = features.optional_activity(log, period).drop("n_events")
+    everything = join_blocks(features.model_input(profiles, log, period, vocabulary), optional)
+    users = with_holdout(training_set(everything, labels), seed=None)
+    variants = features.activity_encodings(users, vocabulary)
+
+    def validate(name: str) -> tuple[str, int, float | None]:
+        encoded, columns = variants[name]
+        result = fit_and_validate(with_features(encoded, columns), UNWEIGHTED, rounds)
+        return name, len(columns), result.auc
+
+    rows = in_parallel(spark, validate, variants)
+    return small_table(spark, rows, "encoding string, n_features int, auc double")
+
+
 def learn_cross_selection(
     spark: SparkSession,
     data_dir: str,
@@ -180,7 +200,7 @@ def train_and_blend(
     period: Period = MARCH_2018,
     rounds: int = ROUNDS,
 ) -> DataFrame:
-    """Average two differently grown models, validate the blend and write it for the scoring users."""
+    """Average two differently grown models, validate the blend and write the result file."""
     fitting, validating, vocabulary = _split(spark, data_dir, period)
     settings = UNWEIGHTED, BLEND_PARTNER
     first, second = in_parallel(spark, lambda boosting: fit(fitting, boosting, rounds), settings)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcast.operators import populations, profiling, sketches
+from clickcast.operators.activity import hourly_clicks
 from clickcast.operators.cleaning import clean_profiles
 from clickcast.operators.features import SCALAR_FEATURES, model_input
 from clickcast.operators.joins import stack
+from clickcast.operators.sessions import SLEEPLESS_HOURS, sleepless_users
 from clickcast.period import MARCH_2018, Period
+from clickcast.runtime import for_each
 from clickcast.schemas import ATTRIBUTES, POPULATIONS
 from clickcast.sources.tables import read_populations, read_profiles_and_logs, read_table
 
@@ -18,7 +21,7 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each profile attribute by its counts, mean, spread, extremes and exact quartiles."""
+    """Summarise each profile attribute by counts, mean, spread, extremes and exact quartiles."""
     return profiling.describe_numbers(_profiles(spark, data_dir), ATTRIBUTES)
 
 
@@ -40,7 +43,7 @@ def approx_profile_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many values each profile and log column takes, to tell codes from measurements."""
+    """Estimate how many values each profile and log column takes, to tell codes from amounts."""
     tables = {
         "train_agg": _profiles(spark, data_dir),
         "train_log": read_table(spark, data_dir, "train_log"),
@@ -73,3 +76,28 @@ def compare_populations(
     profiles, logs = read_profiles_and_logs(spark, data_dir)
     inputs = {name: model_input(profiles[name], logs[name], period) for name in POPULATIONS}
     return populations.compare_moments(inputs, SCALAR_FEATURES)
+
+
+def feature_drift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = MARCH_2018,
+    level: float = populations.DRIFT_LEVEL,
+) -> DataFrame:
+    """Flag the model features whose distribution differs between training and scoring users."""
+    profiles, logs = read_profiles_and_logs(spark, data_dir)
+    train, test = (model_input(profiles[name], logs[name], period) for name in POPULATIONS)
+    return populations.compare_distributions(train, test, SCALAR_FEATURES, level)
+
+
+def robot_accounts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = MARCH_2018,
+    min_hours: int = SLEEPLESS_HOURS,
+) -> DataFrame:
+    """List the accounts that click around the clock, and so distort volume features."""
+    logs = read_populations(spark, data_dir, "log")
+    return stack(for_each(logs, lambda log: sleepless_users(hourly_clicks(log, period), min_hours)))

@@ -94,3 +94,37 @@ COMPARE_POPULATIONS = f"""
     LEFT JOIN {cells(f"({BUILD_MODEL_INPUT})", SCALAR_FEATURES, "population")} USING (name)
     GROUP BY name
 """
+
+_SHARES_SO_FAR = [
+    f"""
+    count(*) FILTER (population = '{name}') OVER (PARTITION BY name ORDER BY value)
+        / nullif(count(*) FILTER (population = '{name}') OVER (PARTITION BY name), 0)
+    """
+    for name in POPULATIONS
+]
+
+FEATURE_DRIFT = f"""
+    SELECT name AS feature_name, max(gap) AS ks_distance,
+        2 * exp(
+            -2 * ks_distance * ks_distance / count(*)
+            * count(*) FILTER (population = 'train') * count(*) FILTER (population = 'test')
+        ) < 0.001 AS has_drifted
+    FROM (
+        SELECT name, population, abs({" - ".join(_SHARES_SO_FAR)}) AS gap FROM (
+            SELECT *, coalesce(round(x, 6), -999) AS value
+            FROM {cells(f"({BUILD_MODEL_INPUT})", SCALAR_FEATURES, "population")}
+        )
+    ) GROUP BY name
+"""
+
+ROBOT_ACCOUNTS = " UNION ALL ".join(
+    f"""
+    SELECT '{population}' AS population, usrid, sum(n)::BIGINT AS n_events,
+        sum(n_hours)::BIGINT AS active_hours, count(*) FILTER (n_hours >= 20) AS sleepless_days
+    FROM (
+        SELECT usrid, count(*) AS n, count(DISTINCT hour(occ_tim)) AS n_hours
+        FROM {clicks(f"{population}_log")} GROUP BY usrid, day
+    ) GROUP BY usrid HAVING sleepless_days > 0
+    """
+    for population in POPULATIONS
+)

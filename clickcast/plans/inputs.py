@@ -28,7 +28,7 @@ from clickcast.operators.sampling import class_weight
 from clickcast.period import MARCH_2018, Period
 from clickcast.plans.profiles import N_WEAKEST, pruned_rank_features
 from clickcast.plans.sampling import labelled_users
-from clickcast.runtime import in_parallel, output_folder, small_table, together
+from clickcast.runtime import for_each, in_parallel, output_folder, small_table, together
 from clickcast.schemas import NUMERIC, POPULATIONS
 from clickcast.sources.delimited import store_csv, store_populations, write_csv
 from clickcast.sources.tables import read_populations, read_profiles_and_logs, read_tables

@@ -9,13 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.operators.features import ACTIVITY_FEATURES
+from clickcast.operators.joins import stack
 from clickcast.period import MARCH_2018, Period
-from clickcast.runtime import output_folder
-from clickcast.schemas import ATTRIBUTES
-from clickcast.sources.tables import read_tables
+from clickcast.runtime import in_parallel, output_folder
+from clickcast.schemas import ATTRIBUTES, TABLES
+from clickcast.sources.folders import children, publish_once
+from clickcast.sources.tables import read_table, read_tables
 from clickcast.stores.activity import FeatureStore
 from clickcast.stores.deliveries import ClickStore, LabelStore, ProfileStore
 
+# For each training table: the lines delivered for it, its store, and its name there.
+DELIVERED = {
+    "train_log": ("log_lines", ClickStore, "clicks"),
+    "train_agg": ("agg_lines", ProfileStore, "profiles"),
+    "train_flg": ("flg_lines", LabelStore, "labels"),
+}
+
 
 def upsert_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge corrected and new profiles into the stored ones; the latest delivery wins."""
@@ -23,8 +32,8 @@ def upsert_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = No
     store = ProfileStore(spark, output_folder(spark, out_dir))
     store.start(profiles)
     store.load(lines)
-    outcome = "CASE WHEN file_id IS NULL THEN 'kept' WHEN is_initial THEN 'updated' ELSE 'inserted' END"
-    return store.read("profiles").selectExpr("usrid", *ATTRIBUTES, f"{outcome} AS outcome", "file_id")
+    outcome = "IF(file_id IS NULL, 'kept', IF(is_initial, 'updated', 'inserted')) AS outcome"
+    return store.read("profiles").selectExpr("usrid", *ATTRIBUTES, outcome, "file_id")
 
 
 def upsert_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,10 +42,8 @@ def upsert_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None
     store = LabelStore(spark, output_folder(spark, out_dir))
     store.start(labels)
     store.load(lines)
-    outcome = "CASE WHEN flag = old_flag THEN 'kept' WHEN flag != old_flag THEN 'changed' ELSE 'inserted' END"
-    return store.read("labels").selectExpr(
-        "usrid", "flag", "old_flag", f"{outcome} AS outcome", "file_id"
-    )
+    outcome = "IF(old_flag IS NULL, 'inserted', IF(flag = old_flag, 'kept', 'changed')) AS outcome"
+    return store.read("labels").selectExpr("usrid", "flag", "old_flag", outcome, "file_id")
 
 
 def load_log_with_restart(
@@ -81,5 +88,34 @@ def refresh_features_with_late_clicks(
         "usrid",
         *ACTIVITY_FEATURES,
         "n_events - n_initial AS n_late",
-        "CASE n_initial WHEN n_events THEN 'kept' WHEN 0 THEN 'inserted' ELSE 'updated' END AS outcome",
+        "IF(n_initial = 0, 'inserted', IF(n_events = n_initial, 'kept', 'updated')) AS outcome",
     )
+
+
+def refresh_training_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load all delivered files, and export the training tables as they now stand, for retraining.
+
+    Each run exports to the next of ``tables/1``, ``tables/2`` and so on. That folder appears with
+    all three tables at once, and serves as the ``data_dir`` of any job that reads only those.
+    """
+    folder = output_folder(spark, out_dir)
+
+    def load(name: str) -> DataFrame:
+        lines, open_store, stored_as = DELIVERED[name]
+        store = open_store(spark, f"{folder}/stores/{stored_as}")
+        store.start(read_table(spark, data_dir, name))
+        store.load(read_table(spark, data_dir, lines))
+        return store.read(stored_as)
+
+    current = dict(zip(DELIVERED, in_parallel(spark, load, DELIVERED), strict=True))
+
+    def export(path: str) -> None:
+        for name, rows in current.items():
+            rows.selectExpr(*TABLES[name].names).write.parquet(f"{path}/{name}.parquet")
+
+    number = max(map(int, children(spark, f"{folder}/tables")), default=0) + 1
+    publish_once(spark, f"{folder}/tables/{number}", export)
+    counts = "count(*) AS n_rows", "count(file_id) AS n_delivered"
+    return stack({name: rows.selectExpr(*counts) for name, rows in current.items()}, "table_name")

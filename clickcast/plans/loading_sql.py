@@ -11,7 +11,8 @@ _LATEST = "QUALIFY row_number() OVER (PARTITION BY usrid ORDER BY file_id DESC,
 
 CORRECTED_PROFILES = f"""
     WITH changes AS (
-        SELECT usrid, {", ".join(ATTRIBUTES)}, file_id, line_no FROM ({CLEAN_PROFILE_FILES}) {_LATEST}
+        SELECT usrid, {", ".join(ATTRIBUTES)}, file_id, line_no
+        FROM ({CLEAN_PROFILE_FILES}) {_LATEST}
     )
     SELECT * FROM changes
     UNION ALL SELECT *, NULL, NULL FROM {TRAINING_PROFILES} ANTI JOIN changes USING (usrid)
@@ -54,3 +55,12 @@ REFRESH_FEATURES_WITH_LATE_CLICKS = f"""
         SELECT usrid, count(*) AS late FROM {clicks(f"({CLEAN_LOG_FILES})")} GROUP BY usrid
     ) USING (usrid)
 """
+
+REFRESH_TRAINING_TABLES = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows, count(file_id) AS n_delivered FROM ({sql})"
+    for name, sql in [
+        ("train_log", _ALL_CLICKS),
+        ("train_agg", CORRECTED_PROFILES),
+        ("train_flg", UPSERT_LABELS),
+    ]
+)

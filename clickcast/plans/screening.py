@@ -7,23 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.functions.numeric import bucket_of, rounded
-from clickcast.models.matrix import MISSING
+from clickcast.functions.numeric import bucket_of
 from clickcast.operators import selection
 from clickcast.operators.activity import RECENCY_EDGES, TIER_EDGES, daily_counts, day_features
 from clickcast.operators.features import SCALAR_FEATURES, model_input
 from clickcast.operators.joins import join_blocks, labelled
 from clickcast.operators.metrics import evaluate
 from clickcast.operators.modules import category_counts
-from clickcast.operators.profiling import moments
+from clickcast.operators.profiling import comparable_cells, moments
 from clickcast.period import MARCH_2018, Period
 from clickcast.plans.sampling import labelled_users
 from clickcast.runtime import checkpoint
 from clickcast.sources.tables import read_table, read_tables
 
-# A feature is used as a score at this precision, so that rounding noise does not split ties.
-SCORE_DECIMALS = 6
-
 
 def _scalar_features(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     profiles, log, labels = read_tables(spark, data_dir, "train_agg", "train_log", "train_flg")
@@ -42,9 +38,7 @@ def single_feature_auc(
 ) -> DataFrame:
     """Give the AUC of each feature taken as a score by itself, the baseline a model has to beat."""
     users = checkpoint(_scalar_features(spark, data_dir, period))
-    scores = users.unpivot("flag", list(SCALAR_FEATURES), "column_name", "value").withColumn(
-        "rst", F.coalesce(rounded("value", SCORE_DECIMALS), F.lit(MISSING))
-    )
+    scores = comparable_cells(users, SCALAR_FEATURES, "flag").toDF("flag", "column_name", "rst")
     return (
         moments(users, SCALAR_FEATURES)
         .join(evaluate(scores, ["column_name"]), "column_name", "left")

@@ -50,7 +50,7 @@ def stream_activity_features(
 def stream_profile_upserts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply profile files as they arrive; an older file that comes late overwrites nothing newer."""
+    """Apply profile files as they arrive; an old file that comes late overwrites nothing newer."""
     profiles, lines = read_tables(spark, data_dir, "train_agg", "agg_lines")
     folder = output_folder(spark, out_dir)
     store = ProfileStore(spark, f"{folder}/store")

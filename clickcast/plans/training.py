@@ -71,7 +71,7 @@ def train_holdout_refit(
     period: Period = MARCH_2018,
     rule: StoppingRule = StoppingRule(),
 ) -> DataFrame:
-    """Choose the number of class-weighted trees on a held-out fifth, refit on everybody and save."""
+    """Choose the number of class-weighted trees on a held-out fifth, then refit and save."""
     users, vocabulary = labelled_vectors(spark, data_dir, period)
     result = validation.validate_by_holdout(users, BALANCED, rule)
     model = PurchaseModel(result.trees, vocabulary, period, result.auc)

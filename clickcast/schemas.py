@@ -15,6 +15,9 @@ NUMERIC = tuple(name for name in ATTRIBUTES if name not in CATEGORICAL)
 RAW_BESIDE_RANKS = tuple(name for name in NUMERIC if name not in ("v3", "v6"))
 RAW_BESIDE_CROSSES = tuple(name for name in NUMERIC if name != "v3")
 
+# What a missing feature becomes, alike in training and in scoring.
+MISSING = -999
+
 
 def _schema(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])

@@ -11,7 +11,8 @@ from clickcast.sources.tables import require_schema
 
 
 def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.csv(path, sep="\t", quote="", header=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(sep="\t", quote="", header=True)
+    return reader.csv(path, enforceSchema=False, mode="FAILFAST")
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

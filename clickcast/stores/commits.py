@@ -28,7 +28,7 @@ MAX_CHANGE_SETS = 16
 
 @dataclass(frozen=True)
 class Table:
-    """How a table is stored. Rows with the same ``key`` are merged; without one, rows only add up."""
+    """How a table is stored. Rows with the same ``key`` are merged; without one, rows add up."""
 
     schema: str
     key: Sequence[str] = ()
@@ -73,7 +73,9 @@ class Snapshot:
                 return [f"{commit}/{name}.whole"], changes
         return [], changes
 
-    def _scan(self, table: Table, paths: Sequence[str], users: DataFrame | None = None) -> DataFrame:
+    def _scan(
+        self, table: Table, paths: Sequence[str], users: DataFrame | None = None
+    ) -> DataFrame:
         if not paths:
             return small_table(self.spark, [], table.schema)
         reader = self.spark.read.schema(table.schema).option("ignoreInvalidPartitionPaths", True)
@@ -127,9 +129,10 @@ class Store(Snapshot):
         """Publish all that ``fill`` writes, or nothing. A name that was committed is skipped."""
         if self.has_commit(name):
             return
+
+        def write(folder: str) -> None:
+            fill(Draft(self.spark, self.tables, [*self.commits, folder]))
+
         path = f"{self.root}/{len(self.commits):08d}-{name}"
-        folders.publish_once(
-            self.spark, path, lambda draft: fill(Draft(self.spark, self.tables, [*self.commits, draft]))
-        )
-        self.commits.append(path)
+        self.commits.append(folders.publish_once(self.spark, path, write))
         self._names.add(name)

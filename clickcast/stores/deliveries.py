@@ -96,7 +96,7 @@ class ProfileStore(DeliveryStore):
 
 
 class LabelStore(DeliveryStore):
-    """Labels, of which the last line of the latest file wins; ``old_flag`` keeps the initial one."""
+    """Labels, of which the last line of the latest file wins; ``old_flag`` is the initial one."""
 
     def __init__(self, spark: SparkSession, root: str):
         schema = f"usrid bigint, flag int, old_flag int, {ORIGIN_SCHEMA}"

@@ -21,7 +21,7 @@ from clickcast.streaming.sinks import into_store
 
 
 def append_clean_log(log: DataFrame, folder: str) -> StreamingQuery:
-    """Clean each row and append it exactly once, under ``status=clean`` or ``status=quarantined``."""
+    """Append each row, cleaned, exactly once under ``status=clean`` or ``status=quarantined``."""
     status = F.expr("IF(usrid IS NULL OR occ_tim IS NULL, 'quarantined', 'clean')")
     return (
         clean_log(log)

@@ -33,7 +33,8 @@ def replay(
     spark = table.sparkSession
     batch = F.pmod(F.xxhash64(*(keep_together or table.columns)), n_batches)
     dealt = table.withColumn("batch", batch).write.partitionBy("batch")
-    waiting, arrived = folders.publish_once(spark, f"{folder}/waiting", dealt.parquet), f"{folder}/arrived"
+    waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
+    folders.publish_once(spark, waiting, dealt.parquet)
     folders.create(spark, arrived)
 
     batches = folders.children(spark, waiting)

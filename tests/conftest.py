@@ -1,13 +1,22 @@
-"""The session and the input folders that all tests share."""
+"""The session, the input folders and the job runs that tests share."""
 
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import datasets
+from tests.support import Outcome, plan_of
+
+# Keep small inputs in many partitions and join them by shuffle, as large ones would be.
+CLUSTER_LIKE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +26,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -46,9 +55,8 @@ def setting(spark):
 
 @pytest.fixture
 def as_on_a_cluster(setting):
-    """Keep small inputs in many partitions and join them by shuffle, as large ones would be."""
-    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name, value in CLUSTER_LIKE.items():
+        setting(name, value)
 
 
 @pytest.fixture(scope="session")
@@ -69,3 +77,32 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return datasets.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, tmp_path_factory):
+    """Start the jobs of a module's selected tests together, since small jobs mostly wait."""
+
+    def run(job, data_dir, out_dir, like_a_cluster=False, **settings):
+        session = spark.newSession()
+        for name, value in CLUSTER_LIKE.items() if like_a_cluster else ():
+            session.conf.set(name, value)
+        if "out_dir" in inspect.signature(job).parameters:
+            settings["out_dir"] = str(out_dir)
+        result = job(session, data_dir, **settings)
+        return Outcome(plan_of(result), result.toArrow(), data_dir, out_dir)
+
+    pool, started = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module and (mark := test.get_closest_marker("runs")):
+            job, tables = mark.args
+            folders = request.getfixturevalue(f"{tables}_dir"), tmp_path_factory.mktemp("out")
+            started[test] = pool.submit(run, job, *folders, **mark.kwargs)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, started_jobs):
+    """What the job in the test's ``runs`` mark gave."""
+    return started_jobs.pop(request.node).result()

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from clickcast.operators.crosses import cross_formulas
+from clickcast.operators.crosses import crosses_of
 from clickcast.schemas import ATTRIBUTES, NUMERIC, TABLES
 
 CLICK_HEADER = "USRID\tEVT_LBL\tOCC_TIM\tTCH_TYP"
@@ -19,8 +19,10 @@ PROFILE_HEADER = "\t".join(["USRID", *[name.upper() for name in ATTRIBUTES]])
 
 LABELS = [
     *["9-1-1", "10-1-2", "10-2-3", "57-2-4"] * 4,
-    *[None, "", "-", "-1-1", "57", "57--4", "57-2-", "57-2-4-8", " 57-2-4 ", "057-2-4", "５７-2-4"],
-    *["promo-1-1", "Promo-1-1", "a.b`c-1-1", "it's\\-1-1", '"x,y"-首页-é', "\U0001f600-1", "￮-1"],
+    *[None, "", "-", "-1-1", "57", "57--4", "57-2-", "57-2-4-8"],
+    *[" 57-2-4 ", "057-2-4", "５７-2-4"],
+    *["promo-1-1", "Promo-1-1"],
+    *["a.b`c-1-1", "it's\\-1-1", '"x,y"-首页-é', "\U0001f600-1", "￮-1"],
     *["line\nbreak-1-1", "cr\r-1-1\r\n"],
 ]
 TIMES = [
@@ -40,10 +42,12 @@ TIME_TEXTS = [
     *["", "2018-03-04", "2018-3-4 1:02:03", "2018-03-04T01:02:03", " 2018-03-04 01:02:03"],
     *["2018-02-29 00:00:00", "2016-02-29 00:00:00", "2018-03-04 24:00:00", "2018-03-04 23:59:60"],
     *["0000-01-01 00:00:00", "0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59"],
-    *["2018-03-11 02:30:00", "2018-03-04 01:02:03.5", "2018-13-01 00:00:00", "2018-03-04 01:02:03\r"],
+    *["2018-03-11 02:30:00", "2018-03-04 01:02:03.5", "2018-13-01 00:00:00"],
+    "2018-03-04 01:02:03\r",
 ]
 NUMBER_TEXTS = [
-    *["", " ", ".5", "5.", "+2", "-4E2", " 1.5 ", "-0", "1e-999", "1e999", "nan", "inf", "Infinity"],
+    *["", " ", ".5", "5.", "+2", "-4E2", " 1.5 ", "-0", "1e-999", "1e999"],
+    *["nan", "inf", "Infinity"],
     *["0,75", "0.5d", "1f", "0x10", ".", "e5", "1e", "1.2.3", "--1", "１", " 1", "1_000", "1\n"],
 ]
 FLAG_TEXTS = ["", " 1", "0 ", "1.0", "2", "01", "true", " 1"]
@@ -54,7 +58,8 @@ def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
     folder.mkdir(exist_ok=True)
     for name, schema in TABLES.items():
         records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -78,6 +83,13 @@ def _log(rng: random.Random, users: range) -> list[tuple]:
     return rows + rng.sample(rows, 30) + unlabelled
 
 
+def robot_log() -> list[tuple]:
+    """A log in which user 0 has half of the clicks, at all hours."""
+    rng, start = random.Random(5), datetime(2018, 3, 1)
+    times = (start + timedelta(seconds=rng.randrange(31 * 86400)) for _ in range(20_000))
+    return [(rng.choice([0, rng.randrange(500)]), rng.choice(LABELS), time, "0") for time in times]
+
+
 def _profiles(rng: random.Random, users: range, own_code: float) -> list[tuple]:
     odd = [None, math.nan, math.inf, -math.inf, 0.0, -0.0]
     choices = {
@@ -121,7 +133,9 @@ def awkward() -> dict[str, list[tuple]]:
     """Tables full of nulls, repeats, ties, boundary times and malformed text."""
     rng = random.Random(7)
     ids = [str(rng.randrange(1, 90)) for _ in range(60)] + ID_TEXTS
-    clicks = [[user, rng.choice(LABELS) or "", str(_time(rng)), rng.choice(["", "0"])] for user in ids]
+    clicks = [
+        [user, rng.choice(LABELS) or "", str(_time(rng)), rng.choice(["", "0"])] for user in ids
+    ]
     clicks += [["3", "9-1-1", time, "1"] for time in TIME_TEXTS]
     profiles = [[user, *rng.choices(NUMBER_TEXTS + ["1.25"] * 20, k=30)] for user in ids]
     flags = [[user, rng.choice(FLAG_TEXTS + ["0", "1"] * 8)] for user in ids]
@@ -138,7 +152,7 @@ def awkward() -> dict[str, list[tuple]]:
         for round_no in rng.sample([0, 1, 2, 101, 201, 202, 203, 402, 403, 9999, 10000, 10001], 7)
     ]
     ranked = [*[f"r{name}" for name in NUMERIC], *ATTRIBUTES, "v2_1", "v5_2", "v5_99", "RV7"]
-    crossed = [*ATTRIBUTES, *rng.sample(list(cross_formulas()), 110), "v7_add_v1", "V7"]
+    crossed = [*ATTRIBUTES, *rng.sample(list(crosses_of()), 110), "v7_add_v1", "V7"]
     return {
         "train_log": _log(rng, range(1, 60)),
         "test_log": [*_log(rng, range(58, 80)), (60, "new-1-1", datetime(2018, 3, 9), "0")],

@@ -4,19 +4,45 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickcast.schemas import TABLES
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """A finished job: the plan and rows of its result, and the folders that it read and wrote."""
+
+    plan: str
+    table: pa.Table
+    data_dir: str
+    out_dir: Path
+
+    @property
+    def frame(self) -> pd.DataFrame:
+        """The result in pandas."""
+        return self.table.to_pandas()
+
+
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    """The text that ``df.explain(mode)`` prints."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
+
+
+def _in_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that does not depend on how they were computed."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    rows = zip(*[column.to_pylist() for column in arrow.columns], strict=True)
+    rows = zip(*[column.to_pylist() for column in _in_arrow(table).columns], strict=True)
     return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
 
 
@@ -30,7 +56,8 @@ def _same(actual, expected) -> bool:
     if isinstance(actual, (list, tuple)) and isinstance(expected, (list, tuple)):
         return len(actual) == len(expected) and all(map(_same, actual, expected))
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-11)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-11)
     return actual == expected
 
 
@@ -50,13 +77,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """A job's result has the columns, types and rows that its SQL gives."""
 
     def columns(table: pa.Table) -> list[tuple]:
-        return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
+        return [(f.name, getattr(f.type, "value_type", f.type)) for f in table.schema]
 
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _in_arrow(result), run_sql(sql, data_dir)
     assert columns(actual) == columns(expected)
     assert_same_rows(actual, expected)
 
@@ -67,4 +94,5 @@ def pairwise_auc(scores: Sequence[float], flags: Sequence[int]) -> float | None:
     buyers, others = scores[flags == 1][:, None], scores[flags == 0][None, :]
     if not buyers.size or not others.size:
         return None
-    return float(((buyers > others).sum() + (buyers == others).sum() / 2) / (buyers.size * others.size))
+    wins = (buyers > others).sum() + (buyers == others).sum() / 2
+    return float(wins / (buyers.size * others.size))

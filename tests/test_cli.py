@@ -22,9 +22,11 @@ def test_help_names_every_job():
 
 def test_options_reach_the_job(spark, tiny_dir, tmp_path):
     saved = str(tmp_path / "tiers")
-    main(["activity_tiers", tiny_dir, "--as-of", "2018-03-15", "--edges", "3", "5", "--save", saved])
+    options = ["--as-of", "2018-03-15", "--edges", "3", "5", "--save", saved]
+    main(["activity_tiers", tiny_dir, *options])
     period = Period(date(2018, 3, 1), date(2018, 3, 15))
-    assert_same_rows(spark.read.parquet(saved), activity_tiers(spark, tiny_dir, period=period, edges=(3, 5)))
+    expected = activity_tiers(spark, tiny_dir, period=period, edges=(3, 5))
+    assert_same_rows(spark.read.parquet(saved), expected)
 
 
 def test_files_go_to_the_named_folder(spark, tiny_dir, tmp_path, capsys):

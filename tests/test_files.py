@@ -15,9 +15,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
 from clickcast.operators import encoding
-from clickcast.operators.crosses import cross_formulas
+from clickcast.operators.crosses import crosses_of
 from clickcast.plans import activity, cleaning, crosses, evaluation, inputs
-from clickcast.plans.cleaning_sql import JUDGED_CLICK_LINES, JUDGED_LABEL_LINES, JUDGED_PROFILE_LINES
+from clickcast.plans.cleaning_sql import (
+    JUDGED_CLICK_LINES,
+    JUDGED_LABEL_LINES,
+    JUDGED_PROFILE_LINES,
+)
 from clickcast.plans.crosses_sql import CROSSES
 from clickcast.plans.importing import import_raw_files
 from clickcast.runtime import small_table
@@ -43,7 +47,7 @@ def records_of(folder: Path) -> list[dict[str, str]]:
 
 
 TEXT = st.text(st.sampled_from(' ,"\\\r\n\t#a') | st.characters(codec="utf-8"), max_size=6)
-ROW = st.tuples(st.none() | TEXT, st.none() | st.floats(allow_nan=False), st.none() | st.datetimes())
+ROW = st.tuples(*[st.none() | kind for kind in (TEXT, st.floats(allow_nan=False), st.datetimes())])
 
 
 @given(st.lists(ROW, max_size=40))
@@ -85,9 +89,10 @@ def test_a_job_does_not_replace_earlier_output(spark, tiny_dir, tmp_path):
         pytest.param(cleaning.clean_label_files, JUDGED_LABEL_LINES, id="labels"),
     ],
 )
-def test_rejected_lines_are_quarantined_with_their_reason(spark, awkward_dir, tmp_path, job, judged):
+def test_rejected_lines_are_quarantined_with_a_reason(spark, awkward_dir, tmp_path, job, judged):
     job(spark, awkward_dir, str(tmp_path))
-    found = [(int(r["file_id"]), int(r["line_no"]), r["reason"]) for r in records_of(tmp_path / "quarantine")]
+    lines = records_of(tmp_path / "quarantine")
+    found = [(int(line["file_id"]), int(line["line_no"]), line["reason"]) for line in lines]
     sql = f"SELECT file_id, line_no, reason FROM ({judged}) WHERE reason IS NOT NULL"
     assert sorted(found) == rows_of(run_sql(sql, awkward_dir))
 
@@ -126,9 +131,9 @@ def test_the_model_input_report_gives_the_shape_of_each_written_table(spark, tin
 def test_the_written_crosses_hold_every_value(spark, awkward_dir, tmp_path):
     crosses.feature_crosses(spark, awkward_dir, str(tmp_path))
     wide = pq.read_table(tmp_path / "test").to_pandas()
-    assert list(wide) == ["usrid", *cross_formulas()]
-    expected = run_sql(f"SELECT usrid, name, x FROM {CROSSES} WHERE population = 'test'", awkward_dir)
-    assert_same_rows(pa.Table.from_pandas(wide.melt("usrid")), expected)
+    assert list(wide) == ["usrid", *crosses_of()]
+    sql = f"SELECT usrid, name, x FROM {CROSSES} WHERE population = 'test'"
+    assert_same_rows(pa.Table.from_pandas(wide.melt("usrid")), run_sql(sql, awkward_dir))
 
 
 def test_screened_crosses_are_written_for_both_populations(spark, tiny_dir, tmp_path):
@@ -148,11 +153,12 @@ def test_raw_exports_become_input_tables(spark, tmp_path):
     (exports / "flg_lines").mkdir(parents=True)
     (exports / "flg_lines" / "late-12.tsv").write_text("a\tb\n3\t1\n")
     (exports / "train_flg.csv").write_text("who\twave\tbought\n1\tx\t0\n2\ty\t1\n")
-    (exports / "train_log.csv").write_text('OCC_TIM\tUSRID\tEVT_LBL\tTCH_TYP\n2018-03-11 02:30:00\t1\t"a-b\t\n')
+    time = datetime(2018, 3, 11, 2, 30)
+    (exports / "train_log.csv").write_text(f'OCC_TIM\tUSRID\tEVT_LBL\tTCH_TYP\n{time}\t1\t"a-b\t\n')
     tables = str(tmp_path / "tables")
     counts = import_raw_files(spark, str(exports), tables)
     assert rows_of(counts) == [("flg_lines", 2), ("train_flg", 2), ("train_log", 1)]
-    assert rows_of(read_table(spark, tables, "train_log")) == [(1, '"a-b', datetime(2018, 3, 11, 2, 30), None)]
+    assert rows_of(read_table(spark, tables, "train_log")) == [(1, '"a-b', time, None)]
     assert rows_of(read_table(spark, tables, "train_flg")) == [(1, 0), (2, 1)]
     assert rows_of(read_table(spark, tables, "flg_lines")) == [(12, 1, "a\tb"), (12, 2, "3\t1")]
 

@@ -76,7 +76,8 @@ def test_a_tie_is_no_gain_and_patience_decides_what_is_reached(spark, patience,
 
 def test_the_lowest_of_equally_good_settings_is_best(spark):
     trials = small_table(spark, [(1, None), (2, 0.7), (3, 0.7), (4, 0.6)], "size int, auc double")
-    assert [best for *_, best in rows_of(mark_best(trials, "auc", ["size"]))] == [False, True, False, False]
+    marked = rows_of(mark_best(trials, "auc", ["size"]))
+    assert [best for *_, best in marked] == [False, True, False, False]
 
 
 @pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir"])
@@ -86,7 +87,8 @@ def test_greedy_blend_follows_a_brute_force_search(spark, request, tables):
     wide = scores.pivot(index=["usrid", "flag"], columns="model_name", values="rst").dropna()
     flags, chosen, expected = wide.index.get_level_values("flag"), [], []
     for step in range(1, 11):
-        aucs = {m: pairwise_auc(wide[[*chosen, m]].sum(axis=1).round(9), flags) for m in sorted(wide)}
+        totals = {model: wide[[*chosen, model]].sum(axis=1).round(9) for model in sorted(wide)}
+        aucs = {model: pairwise_auc(total, flags) for model, total in totals.items()}
         chosen.append(max(aucs, key=aucs.get))
         expected.append((step, chosen[-1], chosen.count(chosen[-1]) / step, aucs[chosen[-1]]))
     assert rows_of(greedy_blend(spark, data_dir)) == expected

@@ -16,7 +16,8 @@ pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
 def users_of(spark, buyers: int, others: int):
-    return spark.range(buyers + others).selectExpr("id * id - 9 AS usrid", f"int(id < {buyers}) AS flag")
+    users = spark.range(buyers + others)
+    return users.selectExpr("id * id - 9 AS usrid", f"int(id < {buyers}) AS flag")
 
 
 @pytest.mark.parametrize(("n_users", "held_out"), [(0, 0), (1, 1), (5, 1), (6, 2), (15, 3)])
@@ -45,7 +46,8 @@ def test_a_draw_follows_the_seed_and_not_the_row_order(spark):
 
 @pytest.mark.parametrize("folds", [[0, 1, 2], [0, 0, 1, 1, 2, 3, 4]])
 def test_the_first_folds_take_the_remainder(spark, folds):
-    assert [fold for *_, fold in rows_of(sampling.with_folds(users_of(spark, 0, len(folds))))] == folds
+    users = sampling.with_folds(users_of(spark, 0, len(folds)))
+    assert [fold for *_, fold in rows_of(users)] == folds
 
 
 def test_stratified_folds_divide_each_class(spark):

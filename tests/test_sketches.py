@@ -79,7 +79,8 @@ def test_auc(spark, data_dir):
 
 @pytest.mark.parametrize("shape", ["pow({}, 60)", "round({})", "1 - {} * 1e-12"])
 def test_auc_of_scores_that_crowd_or_tie(spark, shape):
-    users = spark.range(150_000, numPartitions=5).selectExpr("1 AS model", "int(id % 11 = 0) AS flag", "id")
-    scored = users.selectExpr("*", shape.format("(pmod(hash(id), 9973) / 9973 + flag / 4)") + " AS rst")
+    users = spark.range(150_000, numPartitions=5).selectExpr("id", "int(id % 11 = 0) AS flag")
+    score = shape.format("(pmod(hash(id), 9973) / 9973 + flag / 4)")
+    scored = users.selectExpr("1 AS model", "flag", f"{score} AS rst")
     exact = evaluate(scored, ["model"]).first().auc
     assert estimate_auc(scored, ["model"]).first().auc == pytest.approx(exact, abs=0.0012)

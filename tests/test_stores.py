@@ -30,7 +30,9 @@ def interrupt(*_):
     raise Interrupted
 
 
-def test_an_unfinished_load_leaves_nothing_and_is_made_up_later(spark, awkward_dir, tmp_path, monkeypatch):
+def test_an_unfinished_load_leaves_nothing_and_is_made_up_later(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     log, lines = read_tables(spark, awkward_dir, "train_log", "log_lines")
     store = ClickStore(spark, str(tmp_path))
     store.start(log)
@@ -45,25 +47,39 @@ def test_an_unfinished_load_leaves_nothing_and_is_made_up_later(spark, awkward_d
 
     result = loading.load_log_with_restart(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(result, loading_sql.LOAD_LOG_WITH_RESTART, awkward_dir)
-    assert_same_rows(ClickStore(spark, str(tmp_path)).read("rejected"), rejected(parse_click_lines(lines)))
+    quarantined = ClickStore(spark, str(tmp_path)).read("rejected")
+    assert_same_rows(quarantined, rejected(parse_click_lines(lines)))
     assert list(tmp_path.glob("*-initial/clicks/click_date=2018-03-11"))
 
 
 @pytest.mark.parametrize(
-    "job", [loading.upsert_profiles, loading.upsert_labels, loading.refresh_features_with_late_clicks]
+    "job",
+    [loading.upsert_profiles, loading.upsert_labels, loading.refresh_features_with_late_clicks],
 )
 def test_applying_the_same_files_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     first = rows_of(job(spark, awkward_dir, str(tmp_path)))
     assert rows_of(job(spark, awkward_dir, str(tmp_path))) == first
 
 
+def test_each_refresh_exports_tables_that_other_jobs_can_read(spark, awkward_dir, tmp_path):
+    labels = f"SELECT usrid, flag FROM ({loading_sql.UPSERT_LABELS})"
+    for number in 1, 2:
+        report = loading.refresh_training_tables(spark, awkward_dir, str(tmp_path))
+        exported = f"{tmp_path}/tables/{number}"
+        for name, n_rows, _ in report.collect():
+            assert read_table(spark, exported, name).count() == n_rows
+        assert_matches_sql(report, loading_sql.REFRESH_TRAINING_TABLES, awkward_dir)
+        assert_matches_sql(read_table(spark, exported, "train_flg"), labels, awkward_dir)
+
+
 def test_profile_files_may_arrive_newest_first_and_twice(spark, awkward_dir, tmp_path):
     profiles, lines = read_tables(spark, awkward_dir, "train_agg", "agg_lines")
     inbox, root = str(tmp_path / "inbox"), str(tmp_path / "store")
     ProfileStore(spark, root).start(profiles)
     for files in "file_id >= 2", "file_id <= 2":
         lines.where(files).write.mode("append").parquet(inbox)
-        query = follow_deliveries(read_arrivals(spark, inbox, lines.schema), ProfileStore(spark, root))
+        arrivals = read_arrivals(spark, inbox, lines.schema)
+        query = follow_deliveries(arrivals, ProfileStore(spark, root))
         query.processAllAvailable()
         query.stop()
     result = ProfileStore(spark, root).read("profiles").drop("is_initial")

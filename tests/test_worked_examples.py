@@ -8,10 +8,10 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from clickcast.operators import activity, modules
+from clickcast.operators import activity, modules, sessions
 from clickcast.operators.cleaning import clean_log
 from clickcast.operators.encoding import Vocabulary, bucket_indicators, learn_modules
-from clickcast.operators.features import user_activity
+from clickcast.operators.features import activity_encodings, optional_activity, user_activity
 from clickcast.period import MARCH_2018, Period
 from clickcast.runtime import small_table
 from clickcast.schemas import LOG
@@ -42,7 +42,10 @@ def assert_by_user(features, **expected):
 
 def test_calendar_flags(log):
     flags = clean_log(log).select("day", "is_weekend", "is_wednesday").distinct()
-    assert rows_of(flags) == [(3, 1, 0), (4, 1, 0), (7, 0, 1), (14, 0, 1), (29, 0, 0), (30, 0, 0), (31, 1, 0)]
+    days, weekends, wednesdays = zip(*rows_of(flags))
+    assert days == (3, 4, 7, 14, 29, 30, 31)
+    assert weekends == (1, 1, 0, 0, 0, 0, 1)
+    assert wednesdays == (0, 0, 1, 1, 0, 0, 0)
 
 
 def test_activity_features(log):
@@ -109,6 +112,32 @@ def test_favourite_modules(log):
     ]
 
 
+def test_other_encodings_of_the_same_clicks(log):
+    vocabulary = Vocabulary(modules=["10", "38"])
+    optional = optional_activity(log, MARCH_2018).drop("n_events")
+    users = user_activity(log, MARCH_2018, vocabulary).join(optional, "usrid")
+    standard, shares, buckets, extended = activity_encodings(users, vocabulary).values()
+    assert_by_user(standard[0], l1_38=[3, 0, 1])
+    assert_by_user(shares[0], l1_38=[0.6, 0, 0.5])
+    assert_by_user(buckets[0], week_1=[1, 0, 1], week_3=[0, 1, 0])
+    assert set(standard[1]) ^ set(buckets[1]) == {"recency_days", *[f"week_{n}" for n in "1234"]}
+    assert_by_user(extended[0], top1=[2, 0, 1], top2=[1, None, 2])
+
+
+def test_a_session_outlasts_a_pause_of_exactly_the_limit(spark):
+    seconds = [59, 60, 60, 120, 181, 239, 1000]
+    clicks = [(1, None, datetime(2018, 3, 1) + timedelta(seconds=at), None) for at in seconds]
+    visits = sessions.sessions(small_table(spark, clicks, LOG.toDDL()), MARCH_2018, max_pause=60)
+    assert rows_of(visits) == [(1, 1, 4, 61), (1, 2, 2, 58), (1, 3, 1, 0)]
+
+
+def test_only_hours_of_one_day_make_it_sleepless(spark):
+    starts = {1: datetime(2018, 3, 1, 4), 2: datetime(2018, 3, 1, 5)}
+    clicks = [(u, None, starts[u] + timedelta(hours=n), None) for u in starts for n in range(22)]
+    hours = activity.hourly_clicks(small_table(spark, clicks, LOG.toDDL()), MARCH_2018)
+    assert rows_of(sessions.sleepless_users(hours)) == [(1, 22, 22, 1)]
+
+
 def test_an_edge_belongs_to_the_bucket_above(spark):
     days = small_table(spark, zip([None, 6, 7, 20, 21]), "days int")
     assert rows_of(bucket_indicators(days, "days", activity.RECENCY_EDGES, "week")) == [
