@@ -14,19 +14,22 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickcast.functions.batches import running_log_odds
 from clickcast.functions.numeric import doubles_sql
 from clickcast.operators.metrics import evaluate
 from clickcast.operators.sampling import class_weight
 from clickcast.runtime import checkpoint, shared_folder
 
-STAGE_ROUNDS = 100
+# MLlib does not shrink the first tree of a fit, which dents the AUC of a small table at the start
+# of each stage. Stages are long so that this is rare.
+STAGE_ROUNDS = 250
 
 PROBABILITY = "1 / (1 + exp(-log_odds))"
 
@@ -82,37 +85,33 @@ class Stage:
         for _, tree in self._trees[:rounds]:
             yield from map(int, re.findall(r"If \(feature (\d+) ", tree))
 
-    def _with_steps(self, users: DataFrame, rounds: int) -> DataFrame:
-        """Add ``steps``, what each of the first trees adds to the log-odds: twice its margin."""
-        leaf_values = ", ".join(
-            doubles_sql(2 * float(weight) * float(v) for v in re.findall(r"Predict: (\S+)", tree))
-            for weight, tree in self._trees[:rounds]
-        )
-        steps = f"transform(array({leaf_values}), (tree, i) -> tree[int(leaves[i])])"
-        reached = self.model.transform(users).withColumn("leaves", vector_to_array("leaves"))
-        return reached.selectExpr(*users.columns, f"{steps} AS steps")
+    @cached_property
+    def _leaf_values(self) -> list[list[float]]:
+        """For each tree, what its leaves add to the log-odds: twice MLlib's margin."""
+        return [
+            [2 * float(weight) * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
+            for weight, tree in self._trees
+        ]
+
+    def _with_leaves(self, users: DataFrame) -> DataFrame:
+        return self.model.transform(users).withColumn("leaves", vector_to_array("leaves"))
 
     def advance(self, users: DataFrame, rounds: int | None = None) -> DataFrame:
         """Add to ``log_odds`` what the stage's trees say, or only the first ``rounds`` of them."""
-        if rounds is not None and rounds < self.rounds:
-            total = F.expr("aggregate(steps, log_odds, (total, step) -> total + step)")
-            return self._with_steps(users, rounds).withColumn("log_odds", total).drop("steps")
-        total = F.col("log_odds") + 2 * vector_to_array("rawPrediction")[1]
-        advanced = self.model.transform(users).withColumn("log_odds", total)
-        return advanced.drop("rawPrediction", "leaves")
+        if rounds is None or rounds == self.rounds:
+            total = F.col("log_odds") + 2 * vector_to_array("rawPrediction")[1]
+        else:
+            trees = ", ".join(map(doubles_sql, self._leaf_values[:rounds]))
+            # Named inside the lambda, the leaves would be found anew for every tree.
+            steps = f"zip_with(array({trees}), slice(leaves, 1, {rounds}), (t, at) -> t[int(at)])"
+            total = F.expr(f"aggregate({steps}, log_odds, (total, step) -> total + step)")
+        return self._with_leaves(users).withColumn("log_odds", total).selectExpr(*users.columns)
 
     def by_round(self, users: DataFrame, rounds_before: int) -> DataFrame:
-        """One row per user and tree: its ``round_no``, and as ``rst`` the log-odds after it."""
-        running = (
-            "aggregate(steps, array(log_odds),"
-            " (totals, step) -> array_append(totals, element_at(totals, -1) + step))"
-        )
-        return (
-            self._with_steps(users, self.rounds)
-            .select("*", F.posexplode(F.expr(running)).alias("n_trees", "rst"))
-            .where("n_trees > 0")
-            .withColumn("round_no", F.col("n_trees") + rounds_before)
-        )
+        """One row per user and tree: ``flag``, ``round_no``, and as ``rst`` the log-odds so far."""
+        add_up = partial(running_log_odds, trees=self._leaf_values, rounds_before=rounds_before)
+        reached = self._with_leaves(users).select("flag", "log_odds", "leaves")
+        return reached.mapInArrow(add_up, "flag int, round_no int, rst double")
 
 
 @dataclass(frozen=True)

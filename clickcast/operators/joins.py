@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from clickcast.runtime import collect_bounded
 
-# How many of a lookup's most frequent keys are broadcast. Every other key holds less than one in
-# this many rows.
-HOT_KEYS = 10_000
+# A key is hot if it holds this share of all rows, which at most 10,000 keys can do.
+HOT_SHARE = 0.0001
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -53,14 +52,15 @@ def join_skewed(
 ) -> DataFrame:
     """Left-join ``rows`` to a lookup of one narrow row per key, however unevenly keys occur.
 
-    ``frequency`` is the lookup's column that says how many rows hold the key. The ``HOT_KEYS``
-    most frequent keys are broadcast. Rows that found their match there, or have a null key, pass
-    through the join with the rest of the lookup scattered by ``salt``.
+    ``frequency`` is the lookup's column that says how many rows hold the key. The hot keys are
+    broadcast. Rows that found their match there, or have a null key, pass through the join with
+    the rest of the lookup scattered by ``salt``.
     """
     keys = list(keys)
     values = [name for name in lookup.columns if name not in keys]
     match = F.struct(*values)
-    hot = lookup.orderBy(F.desc(frequency), *keys).limit(HOT_KEYS).select(*keys, match.alias("hot"))
+    n_rows = lookup.agg(F.sum(frequency)).scalar()
+    hot = lookup.where(F.col(frequency) >= HOT_SHARE * n_rows).select(*keys, match.alias("hot"))
     # Catalyst would fold a constant out of the join key, and the salt with it.
     unsalted = F.hash(*keys)
     cold = lookup.select(*keys, unsalted.alias("salt"), match.alias("cold"))

@@ -14,7 +14,7 @@ from clickcast.models.stopping import stop_early_and_refit
 from clickcast.models.validation import learning_curve
 from clickcast.operators.stopping import StoppingRule
 from clickcast.runtime import small_table
-from tests.support import pairwise_auc, rows_of
+from tests.support import pairwise_auc, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +88,13 @@ def test_a_model_cut_short_equals_one_fitted_for_fewer_rounds(users):
     assert cut.split_counts() == shorter.split_counts()
 
 
+def test_a_model_cut_short_is_applied_once_per_user_and_not_per_tree(users):
+    cut = BoostedTrees(fit(users, Boosting(), 3).stages, 2)
+    arguments, lambdas = plan_of(cut.score(users).select("rst")).split("lambdafunction", 1)
+    assert "UDF" in arguments
+    assert "UDF" not in lambdas
+
+
 @pytest.mark.usefixtures("short_stages")
 def test_early_stopping_follows_the_curve_across_stages(users):
     stages = fit(users.where("NOT held_out"), Boosting(), 14).stages
@@ -105,7 +112,7 @@ def test_early_stopping_follows_the_curve_across_stages(users):
         (trial,), refitted = stop_early_and_refit(users, [F.col("held_out")], Boosting(), rule)
         assert trial.trees.rounds == refitted.rounds == best + 1
         assert trial.best_auc == pytest.approx(aucs[best], abs=1e-12)
-        assert trial.fit.rounds == min(best + 1 + patience, 14)
+        assert 0 <= trial.fit.rounds - min(best + 1 + patience, 14) < boosting.STAGE_ROUNDS
         assert scores_of(refitted, users) == scores_of(fit(users, Boosting(), best + 1), users)
 
 

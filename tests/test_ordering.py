@@ -30,7 +30,7 @@ def test_ties_take_the_highest_rank(spark):
 @pytest.mark.parametrize("max_broadcast", [0, 1000], ids=["joined", "broadcast"])
 def test_ranks_are_exact_for_hot_and_for_rare_values(spark, monkeypatch, max_broadcast):
     monkeypatch.setattr(ranks, "MAX_BROADCAST_RANKS", max_broadcast)
-    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "HOT_SHARE", 0.1)
     rng = random.Random(1)
     values = [rng.choice([0.0, -0.0, None, round(rng.gauss(0, 1), 2)]) for _ in range(900)]
     users = small_table(spark, enumerate(values), "usrid long, v double")
@@ -40,7 +40,7 @@ def test_ranks_are_exact_for_hot_and_for_rare_values(spark, monkeypatch, max_bro
 
 
 def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_KEYS", 1)
+    monkeypatch.setattr(joins, "HOT_SHARE", 0.1)
     rows = spark.range(8000).selectExpr("id", "IF(id < 4000, -1, id div 2) AS key")
     joined = joins.join_skewed(rows, rows.groupBy("key").count(), ["key"], "count", F.col("id"))
     found = joined.select("key", "count", F.spark_partition_id()).collect()
