@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.functions import text
+from clickcast.operators.joins import is_small
+from clickcast.runtime import checkpoint
 from clickcast.schemas import ATTRIBUTES, LOG, PROFILES
 
 # Why a line is rejected. The first reason that applies is the one given.
@@ -21,7 +23,12 @@ LINES_PER_CHUNK = 100_000
 
 
 def join_by_file(lines: DataFrame, files: DataFrame, how: str) -> DataFrame:
-    """Join lines to a table of one row per file, chunk by chunk so that a huge file is split."""
+    """Join lines to a stored table of one row per file, without gathering a huge file in one task.
+
+    Too many files for a broadcast are joined chunk by chunk.
+    """
+    if is_small(files):
+        return lines.join(F.broadcast(files), "file_id", how)
     chunked = lines.withColumn("chunk", F.expr(f"line_no div {LINES_PER_CHUNK}"))
     per_chunk = chunked.select("file_id", "chunk").distinct().join(files, "file_id")
     return chunked.join(per_chunk, ["file_id", "chunk"], how).drop("chunk")
@@ -46,7 +53,7 @@ def _named_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     )
     return (
-        join_by_file(_body(lines), headers, "left")
+        join_by_file(_body(lines), checkpoint(headers), "left")
         .withColumn("fields", text.tab_fields(F.col("line")))
         .withColumn("texts", F.expr("transform(positions, position -> get(fields, position))"))
     )

@@ -12,6 +12,21 @@ from clickcast.runtime import collect_bounded
 
 # A key is hot if it holds this share of all rows, which at most 10,000 keys can do.
 HOT_SHARE = 0.0001
+# The most rows that are broadcast of a table of keys or other short, fixed-width rows.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether a narrow table, which should be cheap to count, may be broadcast."""
+    return df.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it :func:`is_small`.
+
+    Adaptive execution would find that out only after it has begun to shuffle the other side.
+    """
+    return F.broadcast(df) if is_small(df) else df
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

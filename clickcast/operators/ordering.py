@@ -42,10 +42,14 @@ def running_totals(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -
     return shifted.selectExpr(*counts.columns, "n_before + n_in_range AS n_so_far", "n_total")
 
 
+def tally(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """How often each non-null ``value`` occurs in each group, as ``n_rows``."""
+    return df.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(F.expr("count(*) AS n_rows"))
+
+
 def cumulative_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """The :func:`running_totals` of how often each non-null ``value`` occurs in each group."""
-    counts = df.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(F.expr("count(*) AS n_rows"))
-    return running_totals(counts, by, [value])
+    """The :func:`running_totals` of a :func:`tally`."""
+    return running_totals(tally(df, by, value), by, [value])
 
 
 def top_places(df: DataFrame, score: Column, name: str, k: int) -> DataFrame:

@@ -10,7 +10,7 @@ from clickcast.operators import deliveries, integrity
 from clickcast.operators.cleaning import clean_log
 from clickcast.operators.joins import stack
 from clickcast.period import MARCH_2018, Period
-from clickcast.runtime import cached, for_each, output_folder, together
+from clickcast.runtime import by_name, cached, for_each, output_folder, together
 from clickcast.sources.delimited import store_csv, write_csv, write_populations
 from clickcast.sources.tables import read_populations, read_table, read_tables
 
@@ -65,9 +65,12 @@ def clean_both_logs(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def audit_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivered file how many lines were accepted, repeated or rejected, and why."""
-    tables = dict(zip(PARSERS, read_tables(spark, data_dir, *PARSERS), strict=True))
-    audits = {name: deliveries.audit(lines, PARSERS[name](lines)) for name, lines in tables.items()}
-    return stack(audits, "table_name")
+
+    def audit(table: str) -> DataFrame:
+        lines = read_table(spark, data_dir, table)
+        return deliveries.audit(lines, PARSERS[table](lines))
+
+    return stack(by_name(spark, audit, PARSERS), "table_name")
 
 
 def check_input_integrity(

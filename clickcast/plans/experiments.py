@@ -25,7 +25,7 @@ from clickcast.period import MARCH_2018, Period
 from clickcast.plans import crosses
 from clickcast.plans.profiles import N_WEAKEST
 from clickcast.plans.training import ROUNDS, UNWEIGHTED, labelled_vectors
-from clickcast.runtime import checkpoint, in_parallel, output_folder, small_table
+from clickcast.runtime import by_name, checkpoint, in_parallel, output_folder, small_table
 from clickcast.schemas import NUMERIC
 from clickcast.sources.delimited import write_scores
 from clickcast.sources.tables import read_table, read_tables
@@ -113,12 +113,11 @@ def compare_feature_sets(
         "ranked": features.rank_columns(vocabulary) + features.activity_columns(vocabulary),
     }
 
-    def validate(columns: list[str]) -> DataFrame:
-        result = fit_and_validate(with_features(users, columns), UNWEIGHTED, rounds)
+    def validate(name: str) -> DataFrame:
+        result = fit_and_validate(with_features(users, feature_sets[name]), UNWEIGHTED, rounds)
         return result.scores.select("usrid", "flag", "rst", double_literal(result.auc).alias("auc"))
 
-    scores = in_parallel(spark, validate, feature_sets.values())
-    return stack(dict(zip(feature_sets, scores, strict=True)), "feature_set")
+    return stack(by_name(spark, validate, feature_sets), "feature_set")
 
 
 def compare_activity_encodings(

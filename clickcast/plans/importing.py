@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcast.operators.joins import stack
-from clickcast.runtime import in_parallel, output_folder
+from clickcast.runtime import by_name, output_folder
 from clickcast.schemas import LABELS, LINES, TABLES
 from clickcast.sources import raw
 from clickcast.sources.folders import children, publish_once
@@ -39,4 +39,4 @@ def import_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
         publish_once(spark, f"{folder}/{table}.parquet", write)
         return read_table(spark, folder, table).selectExpr("count(*) AS n_rows")
 
-    return stack(dict(zip(tables, in_parallel(spark, convert, tables), strict=True)), "table_name")
+    return stack(by_name(spark, convert, tables), "table_name")

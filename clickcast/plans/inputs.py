@@ -28,7 +28,7 @@ from clickcast.operators.sampling import class_weight
 from clickcast.period import MARCH_2018, Period
 from clickcast.plans.profiles import N_WEAKEST, pruned_rank_features
 from clickcast.plans.sampling import labelled_users
-from clickcast.runtime import for_each, in_parallel, output_folder, small_table, together
+from clickcast.runtime import by_name, for_each, output_folder, small_table, together
 from clickcast.schemas import NUMERIC, POPULATIONS
 from clickcast.sources.delimited import store_csv, store_populations, write_csv
 from clickcast.sources.tables import read_populations, read_profiles_and_logs, read_tables
@@ -66,7 +66,7 @@ def build_model_input(
         )
         return store(join_blocks(*halves), "input", name)
 
-    inputs = dict(zip(POPULATIONS, in_parallel(spark, build, POPULATIONS), strict=True))
+    inputs = by_name(spark, build, POPULATIONS)
     schema = "population string, table_name string, n_rows bigint, n_columns int"
     write_csv(small_table(spark, sorted(shapes), schema).coalesce(1), f"{folder}/report")
     packed = pack_module_counts(pack_indicators(stack(inputs), vocabulary), vocabulary)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickcast.operators.features import ACTIVITY_FEATURES
 from clickcast.operators.joins import stack
 from clickcast.period import MARCH_2018, Period
-from clickcast.runtime import in_parallel, output_folder
+from clickcast.runtime import by_name, output_folder
 from clickcast.schemas import ATTRIBUTES, TABLES
 from clickcast.sources.folders import children, publish_once
 from clickcast.sources.tables import read_table, read_tables
@@ -109,7 +109,7 @@ def refresh_training_tables(
         store.load(read_table(spark, data_dir, lines))
         return store.read(stored_as)
 
-    current = dict(zip(DELIVERED, in_parallel(spark, load, DELIVERED), strict=True))
+    current = by_name(spark, load, DELIVERED)
 
     def export(path: str) -> None:
         for name, rows in current.items():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
@@ -81,12 +81,19 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return in_parallel(spark, lambda step: step(), steps)
 
 
+def by_name(
+    spark: SparkSession, work: Callable[[str], Result], names: Collection[str]
+) -> dict[str, Result]:
+    """Run ``work`` for several names at once, and return the result of each."""
+    return dict(zip(names, in_parallel(spark, work, names), strict=True))
+
+
 def for_each(
     tables: Mapping[str, DataFrame], work: Callable[[DataFrame], Result]
 ) -> dict[str, Result]:
     """Apply ``work`` to several named tables at once, such as the two populations."""
     spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, in_parallel(spark, work, tables.values()), strict=True))
+    return by_name(spark, lambda name: work(tables[name]), tables)
 
 
 def collect_bounded(df: DataFrame, bound: int, what: str) -> list[Row]:

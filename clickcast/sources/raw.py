@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from clickcast.operators.joins import broadcast_if_small
 from clickcast.runtime import checkpoint
 from clickcast.sources.tables import require_schema
 
@@ -57,5 +58,5 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("file_id", F.regexp_substr("name", F.lit("[0-9]+")).try_cast("long"))
         .withColumn("file_id", F.when(is_clear, F.col("file_id")).otherwise(unclear))
     )
-    numbered = lines.join(splits, ["name", "split"])
+    numbered = lines.join(broadcast_if_small(checkpoint(splits)), ["name", "split"])
     return numbered.selectExpr("file_id", "position + shift AS line_no", "line")

@@ -21,8 +21,10 @@ from clickcast.operators.features import (
     activity_from_summaries,
     encoded_profiles,
 )
+from clickcast.operators.joins import broadcast_if_small
 from clickcast.operators.modules import MODULE_KEY, merge_module_counts, module_counts
 from clickcast.period import Period
+from clickcast.runtime import checkpoint, together
 from clickcast.stores.commits import Draft, Store, Table, last_wins
 from clickcast.stores.deliveries import DeliveryStore
 
@@ -40,10 +42,17 @@ SUMMARIES = {
 }
 
 
-def _absorb(draft: Draft, log: DataFrame, period: Period, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``log`` to the summaries and return the new features of the users who click in it."""
+def _users_in(log: DataFrame, period: Period) -> DataFrame:
+    return broadcast_if_small(checkpoint(clicks_in(log, period).select("usrid").distinct()))
+
+
+def _summarise(draft: Draft, log: DataFrame, period: Period) -> None:
     draft.write(hours=hourly_clicks(log, period), modules=module_counts(log, period))
-    users = clicks_in(log, period).select("usrid").distinct() if draft.version else None
+
+
+def _activity(
+    draft: Draft, users: DataFrame | None, period: Period, vocabulary: Vocabulary
+) -> DataFrame:
     hours, modules = draft.read("hours", users), draft.read("modules", users)
     return activity_from_summaries(hours, modules, period, vocabulary)
 
@@ -64,7 +73,12 @@ class FeatureStore(DeliveryStore):
         self.commit(name, lambda draft: self._apply(draft, log))
 
     def _apply(self, draft: Draft, accepted: DataFrame) -> None:
-        features = _absorb(draft, accepted, self.period, SCALARS_ONLY)
+        users, _ = together(
+            self.spark,
+            lambda: _users_in(accepted, self.period) if draft.version else None,
+            lambda: _summarise(draft, accepted, self.period),
+        )
+        features = _activity(draft, users, self.period, SCALARS_ONLY)
         n_initial = "0L" if draft.version else "n_events"
         rows = features.selectExpr("*", f"{n_initial} AS n_initial", f"{draft.version} AS version")
         draft.write(features=rows)
@@ -88,10 +102,15 @@ class ScoreStore(Store):
 
     def add_clicks(self, name: str, log: DataFrame) -> None:
         """Rescore the users who click in ``log``, unless that name has been taken in."""
+        period = self.model.period
 
         def fill(draft: Draft) -> None:
-            activity = _absorb(draft, log, self.model.period, self.model.vocabulary)
-            self._score(draft, self.profiles.join(activity, "usrid"))
+            users, _ = together(
+                self.spark, lambda: _users_in(log, period), lambda: _summarise(draft, log, period)
+            )
+            profiles = self.profiles.join(users, "usrid", "left_semi")
+            activity = _activity(draft, users, period, self.model.vocabulary)
+            self._score(draft, profiles.join(activity, "usrid"))
 
         self.commit(name, fill)
 

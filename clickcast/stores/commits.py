@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickcast.operators.joins import keep_last
+from clickcast.operators.joins import broadcast_if_small, keep_last
 from clickcast.runtime import in_parallel, small_table
 from clickcast.sources import folders
 
@@ -60,8 +60,9 @@ class Snapshot:
         if users is not None:
             return table.merge(self._scan(table, whole + changes, users))
         base, changed, key = self._scan(table, whole), self._scan(table, changes), list(table.key)
-        merged = table.merge(base.join(changed, key, "left_semi").unionByName(changed))
-        return base.join(changed, key, "left_anti").unionByName(merged)
+        changed_keys = broadcast_if_small(changed.select(key))
+        merged = table.merge(base.join(changed_keys, key, "left_semi").unionByName(changed))
+        return base.join(changed_keys, key, "left_anti").unionByName(merged)
 
     def _parts(self, name: str) -> tuple[list[str], list[str]]:
         """The table's latest whole copy, if it has one, and the changes since."""

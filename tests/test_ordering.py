@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clickcast.operators import joins, ranks
+from clickcast.operators import joins
 from clickcast.operators.metrics import evaluate
 from clickcast.operators.ordering import mark_best
 from clickcast.operators.ranks import with_exact_ranks
@@ -29,7 +29,7 @@ def test_ties_take_the_highest_rank(spark):
 
 @pytest.mark.parametrize("max_broadcast", [0, 1000], ids=["joined", "broadcast"])
 def test_ranks_are_exact_for_hot_and_for_rare_values(spark, monkeypatch, max_broadcast):
-    monkeypatch.setattr(ranks, "MAX_BROADCAST_RANKS", max_broadcast)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast)
     monkeypatch.setattr(joins, "HOT_SHARE", 0.1)
     rng = random.Random(1)
     values = [rng.choice([0.0, -0.0, None, round(rng.gauss(0, 1), 2)]) for _ in range(900)]

@@ -12,10 +12,11 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from clickcast.functions import batches
-from clickcast.operators import activity, features, sessions
+from clickcast.operators import activity, features, joins, sessions
 from clickcast.operators.crosses import crosses_of
 from clickcast.operators.deliveries import parse_profile_lines
 from clickcast.period import MARCH_2018
+from clickcast.plans import loading, loading_sql, profiles, profiles_sql
 from clickcast.plans.activity_sql import SESSION_FEATURES, scalar_activity
 from clickcast.plans.inputs import training_matrix
 from clickcast.sources.tables import read_table
@@ -70,6 +71,20 @@ def test_features_of_a_robot_are_exact(spark, robot_dir):
     assert_matches_sql(visits, SESSION_FEATURES, robot_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (loading.load_log_with_restart, loading_sql.LOAD_LOG_WITH_RESTART),
+        (loading.refresh_features_with_late_clicks, loading_sql.REFRESH_FEATURES_WITH_LATE_CLICKS),
+        (profiles.rank_profiles, profiles_sql.RANK_PROFILES),
+    ],
+    ids=["files", "users", "ranks"],
+)
+def test_tables_too_large_to_broadcast_are_joined(spark, awkward_dir, monkeypatch, job, sql):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+
+
 def test_wide_rows_get_code_that_the_jvm_compiles(spark, tiny_dir, setting):
     setting("spark.sql.adaptive.enabled", False)
     lines = read_table(spark, tiny_dir, "agg_lines")
