@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from clickcast.plans.catalog import JOBS
 from clickcast.runtime import output_folder
+from clickcast.sources.tables import SchemaError
 
 
 def _settings(job: Callable) -> list[inspect.Parameter]:
@@ -48,6 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         if "out_dir" in inspect.signature(job).parameters:
             command.add_argument("--out-dir", help="default: a new folder in spark.checkpoint.dir")
         command.add_argument("--save", metavar="PATH", help="write the result here as Parquet")
+        command.add_argument("--ui", action="store_true", help="serve Spark's web page meanwhile")
         for setting in _settings(job):
             if dataclasses.is_dataclass(setting.default):
                 for field, value in vars(setting.default).items():
@@ -74,13 +76,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logger.setLevel(logging.INFO)
     spark = (
         SparkSession.builder.appName(f"clickcast {options['job']}")
+        .config("spark.ui.enabled", options["ui"])
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     if "out_dir" in options:
         settings["out_dir"] = output_folder(spark, options["out_dir"])
         logger.info("Writing to %s", settings["out_dir"])
-    result = job(spark, options["data_dir"], **settings)
+    try:
+        result = job(spark, options["data_dir"], **settings)
+    except (FileNotFoundError, SchemaError) as error:
+        raise SystemExit(f"clickcast: {error}") from None
     if options["save"]:
         result.write.parquet(options["save"])
     else:

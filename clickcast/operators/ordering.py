@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcast.operators.joins import broadcast_if_small
 from clickcast.runtime import checkpoint
 
 
@@ -38,7 +39,7 @@ def running_totals(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -
             F.sum("size").over(group).alias("n_total"),
         )
     )
-    shifted = ranged.join(offsets, [*by, "range_no"])
+    shifted = ranged.join(broadcast_if_small(checkpoint(offsets)), [*by, "range_no"])
     return shifted.selectExpr(*counts.columns, "n_before + n_in_range AS n_so_far", "n_total")
 
 

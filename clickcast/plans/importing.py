@@ -24,7 +24,8 @@ def import_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Convert tab-separated exports into the input tables, and count the rows of each.
 
     An export is a file or folder in ``data_dir`` that is named after its table, with any extension:
-    ``train_log.csv``, or ``log_lines`` for a folder of delivered files.
+    ``train_log.csv``, or ``log_lines`` for a folder of delivered files. A table that ``out_dir``
+    already has is left as it is, so a stopped import can be run again.
     """
     exports = {name.partition(".")[0]: f"{data_dir}/{name}" for name in children(spark, data_dir)}
     tables = [table for table in TABLES if table in exports]

@@ -1,20 +1,30 @@
-"""Small JSON documents, such as a model's layout or the figures of a run."""
+"""Small JSON documents, such as a model's layout or the settings of a run."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from clickcast.runtime import small_table
+from clickcast.sources import folders
 
 
-def write_document(spark: SparkSession, document: dict[str, Any], path: str) -> None:
-    """Write ``document`` as one line of JSON in a new folder."""
-    small_table(spark, [(json.dumps(document),)], "value string").write.text(path)
+def write_document(spark: SparkSession, document: Mapping[str, Any], path: str) -> None:
+    """Write ``document`` to a new JSON file."""
+    folders.write_text(spark, json.dumps(document, indent=2) + "\n", path)
 
 
 def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Read what :func:`write_document` wrote."""
-    return json.loads(spark.read.text(path).first().value)
+    """Read a JSON file."""
+    return json.loads(folders.read_text(spark, path))
+
+
+def require_settings(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Record the settings that a folder is begun with, and refuse to go on in it with others."""
+    path = f"{folder}/_settings.json"
+    wanted = {name: str(value) for name, value in settings.items()}
+    folders.publish_once(spark, path, lambda draft: write_document(spark, wanted, draft))
+    if (found := read_document(spark, path)) != wanted:
+        raise ValueError(f"The work in {folder} began with other settings: {found}")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,20 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def write_text(spark: SparkSession, text: str, path: str) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to a ``target`` that does not exist yet."""
     file_system, origin = _locate(spark, source)
@@ -51,7 +66,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def publish_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
-    """Have ``write`` fill a hidden draft folder and rename it to ``path``, unless that exists.
+    """Have ``write`` make a hidden draft and rename that to ``path``, unless it exists.
 
     ``path`` is thus either absent or complete, and a restarted job skips what it had finished.
     """

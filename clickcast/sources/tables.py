@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from clickcast.runtime import in_parallel
 from clickcast.schemas import POPULATIONS, TABLES
+from clickcast.sources.folders import exists
 
 
 class SchemaError(ValueError):
@@ -30,7 +31,10 @@ def require_schema(df: DataFrame, declared: StructType, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` and check it against its declared schema."""
-    return require_schema(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLES[name], name)
+    path = f"{data_dir}/{name}.parquet"
+    if not exists(spark, path):
+        raise FileNotFoundError(f"Table {name} is missing: there is nothing at {path}")
+    return require_schema(spark.read.parquet(path), TABLES[name], name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -6,6 +6,8 @@ click counts however late it comes, even one that splits an earlier gap.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from clickcast.operators.joins import broadcast_if_small
 from clickcast.operators.modules import MODULE_KEY, merge_module_counts, module_counts
 from clickcast.period import Period
 from clickcast.runtime import checkpoint, together
+from clickcast.sources.documents import require_settings
 from clickcast.stores.commits import Draft, Store, Table, last_wins
 from clickcast.stores.deliveries import DeliveryStore
 
@@ -66,6 +69,7 @@ class FeatureStore(DeliveryStore):
         features = last_wins(schema, ["usrid"], ["version"], lasting=["n_initial"])
         tables = {**SUMMARIES, "features": features}
         super().__init__(spark, root, tables, deliveries.parse_click_lines)
+        require_settings(spark, root, **asdict(period))
         self.period = period
 
     def add_clicks(self, name: str, log: DataFrame) -> None:
@@ -91,6 +95,8 @@ class ScoreStore(Store):
         schema = "usrid bigint, n_events bigint, rst double, version int"
         scores = last_wins(schema, ["usrid"], ["version"])
         super().__init__(spark, root, {**SUMMARIES, "scores": scores})
+        fits = [stage.model.uid for stage in model.trees.stages]
+        require_settings(spark, root, fits=fits, rounds=model.trees.rounds, **asdict(model.period))
         self.model = model
         self.profiles = encoded_profiles(profiles, model.vocabulary)
 

@@ -16,6 +16,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickcast.operators.joins import broadcast_if_small, keep_last
@@ -24,6 +25,8 @@ from clickcast.sources import folders
 
 # A keyed table is written whole again once a read would have to merge this many sets of changes.
 MAX_CHANGE_SETS = 16
+# A partition's rows are dealt to this many writers, which adaptive execution splits or merges.
+WRITERS_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -109,7 +112,8 @@ class Draft(Snapshot):
             if is_due or not whole:
                 folder += ".whole"
         if table.partition_by:
-            rows = rows.hint("rebalance", *table.partition_by)
+            salted = rows.withColumn("writer", F.spark_partition_id() % WRITERS_PER_PARTITION)
+            rows = salted.hint("rebalance", *table.partition_by, "writer").drop("writer")
         rows.write.partitionBy(*table.partition_by).parquet(folder)
 
 

@@ -7,6 +7,8 @@ bounded because only clicks of one period enter it.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,7 @@ from clickcast.operators.activity import daily_counts
 from clickcast.operators.cleaning import clean_log
 from clickcast.period import Period
 from clickcast.schemas import CLEAN_LOG
+from clickcast.sources.documents import require_settings
 from clickcast.stores.activity import FeatureStore, ScoreStore
 from clickcast.stores.commits import Store, last_wins
 from clickcast.streaming.sinks import into_store
@@ -48,6 +51,7 @@ def daily_count_store(spark: SparkSession, root: str) -> Store:
 
 def follow_daily_counts(log: DataFrame, store: Store, period: Period) -> StreamingQuery:
     """Count clicks per user and day in Spark's state, and upsert the days that a batch changes."""
+    require_settings(store.spark, store.root, **asdict(period))
 
     def upsert(name: str, days: DataFrame) -> None:
         store.commit(name, lambda draft: draft.write(days=days))

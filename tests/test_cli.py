@@ -35,6 +35,11 @@ def test_files_go_to_the_named_folder(spark, tiny_dir, tmp_path, capsys):
     assert "usrid" in capsys.readouterr().out
 
 
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(SystemExit, match="Table train_log is missing"):
+        main(["longest_streak", str(tmp_path)])
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clickcast.operators.deliveries import parse_click_lines, rejected
-from clickcast.period import MARCH_2018
+from clickcast.period import MARCH_2018, Period
 from clickcast.plans import loading, loading_sql, streams, streams_sql
 from clickcast.runtime import small_table
 from clickcast.sources import folders
@@ -98,6 +100,12 @@ def test_many_commits_are_folded_into_a_whole_table(spark, tmp_path, monkeypatch
     assert folders_read == {"00000003-change-3", "00000004-change-4"}
 
 
+def test_features_of_another_period_are_not_mixed_into_a_store(spark, tmp_path):
+    FeatureStore(spark, str(tmp_path), MARCH_2018)
+    with pytest.raises(ValueError, match="began with other settings"):
+        FeatureStore(spark, str(tmp_path), Period(date(2018, 4, 1), date(2018, 5, 1)))
+
+
 def test_only_users_with_new_clicks_are_rewritten(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "MAX_CHANGE_SETS", 1)
     log = read_table(spark, awkward_dir, "train_log")
