@@ -17,9 +17,14 @@ class Period:
         if self.as_of <= self.start:
             raise ValueError(f"The prediction day {self.as_of} must follow the start {self.start}")
 
+    @property
+    def days(self) -> int:
+        """The length of the period."""
+        return (self.as_of - self.start).days
+
     def weekly_cut_offs(self) -> list[date]:
         """The day after each full week of the period, and the prediction day itself."""
-        full_weeks = range(7, (self.as_of - self.start).days, 7)
+        full_weeks = range(7, self.days, 7)
         return [*[self.start + timedelta(days) for days in full_weeks], self.as_of]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -10,10 +12,14 @@ from pyspark.sql import functions as F
 from clickcast.models import boosting
 from clickcast.models.boosting import BoostedTrees, Boosting, Fit, fit
 from clickcast.models.matrix import training_set, training_vectors
+from clickcast.models.purchase import PurchaseModel
 from clickcast.models.stopping import stop_early_and_refit
 from clickcast.models.validation import learning_curve
 from clickcast.operators.stopping import StoppingRule
+from clickcast.period import MARCH_2018, Period
+from clickcast.plans.training import fit_purchase_model
 from clickcast.runtime import small_table
+from clickcast.sources.tables import read_tables
 from tests.support import pairwise_auc, plan_of, rows_of
 
 
@@ -144,3 +150,17 @@ def test_a_fit_does_not_depend_on_how_the_users_were_partitioned(users):
     scattered = users.repartition(7, F.hash("usrid")).sortWithinPartitions(F.desc("usrid"))
     again = training_set(scattered.drop("flag"), scattered.select("usrid", "flag"))
     assert scores_of(fit(users, settings, 3), users) == scores_of(fit(again, settings, 3), users)
+
+
+@pytest.mark.usefixtures("short_stages")
+def test_a_model_of_several_stages_is_saved_whole(spark, awkward_dir, tmp_path, caplog):
+    model = fit_purchase_model(spark, awkward_dir, MARCH_2018, rounds=6)
+    model.save(spark, str(tmp_path))
+    loaded = PurchaseModel.load(spark, str(tmp_path))
+    assert [stage.rounds for stage in loaded.trees.stages] == [4, 2]
+    assert loaded.vocabulary == model.vocabulary
+    tables = read_tables(spark, awkward_dir, "test_agg", "test_log")
+    assert rows_of(loaded.predict(*tables)) == rows_of(model.predict(*tables))
+
+    loaded.predict(*tables, Period(date(2018, 4, 1), date(2018, 4, 8)))
+    assert "Scoring 7 days of clicks with a model that learnt from 31" in caplog.text

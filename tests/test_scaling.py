@@ -16,7 +16,7 @@ from clickcast.operators import activity, features, joins, sessions
 from clickcast.operators.crosses import crosses_of
 from clickcast.operators.deliveries import parse_profile_lines
 from clickcast.period import MARCH_2018
-from clickcast.plans import loading, loading_sql, profiles, profiles_sql
+from clickcast.plans import evaluation, loading, loading_sql, profiles, profiles_sql
 from clickcast.plans.activity_sql import SESSION_FEATURES, scalar_activity
 from clickcast.plans.inputs import training_matrix
 from clickcast.sources.tables import read_table
@@ -85,6 +85,15 @@ def test_tables_too_large_to_broadcast_are_joined(spark, awkward_dir, monkeypatc
     assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
 
 
+@pytest.mark.parametrize("job", [evaluation.auc_by_fold, evaluation.blend_by_rank])
+def test_lost_shuffles_are_recomputed_with_the_same_ranges(spark, tiny_dir, job):
+    result = job(spark, tiny_dir)
+    before = sorted(result.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == before
+
+
 def test_wide_rows_get_code_that_the_jvm_compiles(spark, tiny_dir, setting):
     setting("spark.sql.adaptive.enabled", False)
     lines = read_table(spark, tiny_dir, "agg_lines")
