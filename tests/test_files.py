@@ -7,6 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -130,7 +131,7 @@ def test_the_model_input_report_gives_the_shape_of_each_written_table(spark, tin
 
 def test_the_written_crosses_hold_every_value(spark, awkward_dir, tmp_path):
     crosses.feature_crosses(spark, awkward_dir, str(tmp_path))
-    wide = pq.read_table(tmp_path / "test").to_pandas()
+    wide = ds.dataset(tmp_path / "test", format="orc").to_table().to_pandas()
     assert list(wide) == ["usrid", *crosses_of()]
     sql = f"SELECT usrid, name, x FROM {CROSSES} WHERE population = 'test'"
     assert_same_rows(pa.Table.from_pandas(wide.melt("usrid")), run_sql(sql, awkward_dir))
