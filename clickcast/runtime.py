@@ -58,13 +58,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a part of a scan that is about to do heavy work per user.
+def spread(df: DataFrame, key: str = "usrid") -> DataFrame:
+    """Give every core a part of a scan that is about to do heavy work per ``key``.
 
     A table with enough splits of its own is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, "usrid")
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
 
 
 def in_parallel(
