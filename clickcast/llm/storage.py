@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame
 from clickcast.runtime import output_folder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MERGE_PARTITIONS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet into a new folder under ``spark.checkpoint.dir`` and read it back.
 
     Unlike a checkpoint, the table is read by column and tells the planner its true size. Nothing
-    needs the shuffles behind it again, so Spark is asked to release their files at once.
+    needs the shuffles behind it again, so Spark is asked to release their files at once. If the
+    session does not merge small partitions by itself, the rows are dealt into one file per core.
     """
     spark = df.sparkSession
+    if any(spark.conf.get(setting) == "false" for setting in MERGE_PARTITIONS):
+        df = df.repartition(spark.sparkContext.defaultParallelism)
     path, before = output_folder(spark, None), spark.conf.get(RELEASE_SHUFFLES)
     spark.conf.set(RELEASE_SHUFFLES, True)
     try:
