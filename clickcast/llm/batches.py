@@ -57,15 +57,18 @@ def table_per_row(tabulate: Callable[[list], Iterable], value: Column, schema: s
     return per_chunk(convert, value, ArrayType(row_type).simpleString(), SMALL_CHUNK_BYTES)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, min_rows: int = 40_000
+) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``key``, so that no value of it spans two of them."""
     waiting: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()
-        if last_start := int(np.searchsorted(keys, keys[-1])):
+        last_start = int(np.searchsorted(keys, keys[-1]))
+        if last_start and sum(map(len, waiting)) + last_start >= min_rows:
             yield pa.concat_batches([*waiting, batch.slice(0, last_start)])
-            waiting = []
-        waiting.append(batch.slice(last_start))
+            waiting, batch = [], batch.slice(last_start)
+        waiting.append(batch)
     if waiting:
         yield pa.concat_batches(waiting)
 

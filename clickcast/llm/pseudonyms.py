@@ -24,6 +24,7 @@ FIRST_DAY = date(1900, 1, 1)
 DAY_RADICES = (17, 4297)
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?:(?![\p{L}\p{N}])|(?=T\d\d:))"
+_IN_EVERY_VALUE = "[0-9@]"
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -33,7 +34,10 @@ Permute = Callable[[Column, Column], Column]
 
 
 class Format(NamedTuple):
-    """A way in which a ``kind`` of value is written. ``replace`` gives null for an invalid one."""
+    """A way in which a ``kind`` of value is written, always with a digit or an at sign in it.
+
+    ``replace`` gives the pseudonym of a match of ``pattern``, or null if it is not valid.
+    """
 
     kind: str
     pattern: str
@@ -228,5 +232,6 @@ def pseudonymise(
     if kinds_as:
         kinds = F.filter(found, lambda value: value["new"].isNotNull())["kind"]
         changes[kinds_as] = F.coalesce(kinds, F.array())
-    examined = docs.withColumn(found, F.transform(_found(F.col("text"), anything), examine))
+    suspect = F.when(F.col("text").rlike(_IN_EVERY_VALUE), F.col("text"))
+    examined = docs.withColumn(found, F.transform(_found(suspect, anything), examine))
     return examined.withColumns(changes).drop(found)
