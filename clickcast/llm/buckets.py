@@ -21,7 +21,7 @@ from clickcast.llm.components import LINKS, Forest, connected_components
 from clickcast.llm.storage import stored
 from clickcast.operators.joins import broadcast_if_small
 
-TILE_ROWS = 4096
+TILE_ROWS = 16_384
 
 Batches = Iterator[pa.RecordBatch]
 
