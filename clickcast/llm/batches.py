@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
+from typing import Generic, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
+Value = TypeVar("Value")
+
 # Large chunks pay where work is done once per distinct word; small ones stay in the CPU's cache.
 CHUNK_BYTES = 16 << 20
 SMALL_CHUNK_BYTES = 1 << 20
@@ -37,7 +39,9 @@ def per_chunk(
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
-            yield from map(convert, chunks(array, max_bytes))
+            for chunk in chunks(array, max_bytes):
+                yield from chunks(convert(chunk), SMALL_CHUNK_BYTES)
+            pa.default_memory_pool().release_unused()
 
     # Catalyst would copy a deterministic function to every place that uses its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(value)
@@ -57,6 +61,21 @@ def table_per_row(tabulate: Callable[[list], Iterable], value: Column, schema: s
     return per_chunk(convert, value, ArrayType(row_type).simpleString(), SMALL_CHUNK_BYTES)
 
 
+class PerWorker(Generic[Value]):
+    """A value that each Python worker makes on first use, and keeps for the job's later tasks."""
+
+    def __init__(self, make: Callable[[], Value]):
+        self._make = make
+        # Workers hold on to their copy of a broadcast for as long as their tasks use it.
+        self._holder = SparkSession.active().sparkContext.broadcast([])
+
+    def get(self) -> Value:
+        """This worker's value."""
+        if not self._holder.value:
+            self._holder.value.append(self._make())
+        return self._holder.value[0]
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, min_rows: int = 40_000
 ) -> Iterator[pa.RecordBatch]:

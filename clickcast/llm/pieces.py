@@ -5,7 +5,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from clickcast.llm.batches import Words, lengths_of, offsets_of, per_chunk
+from clickcast.llm.batches import (
+    SMALL_CHUNK_BYTES,
+    PerWorker,
+    Words,
+    chunks,
+    lengths_of,
+    offsets_of,
+    per_chunk,
+)
 from clickcast.llm.tokenizers import read_tokenizer
 from clickcast.llm.viterbi import Segmenter
 
@@ -69,14 +77,13 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     return PieceModel(ids, scores, in_order, controls, spellings, are_ranks)
 
 
-@dataclass(frozen=True)
 class _Encoder:
-    model: PieceModel
-    mark_start: bool
+    """Turns a batch of UTF-8 texts into lists of ids."""
 
-    @cached_property
-    def _segmenter(self) -> Segmenter:
-        return Segmenter(self.model.scores, self.model.follow_merges)
+    def __init__(self, model: PieceModel, mark_start: bool):
+        self.model = model
+        self.mark_start = mark_start
+        self._segmenter = PerWorker(partial(Segmenter, model.scores, model.follow_merges))
 
     def _cut_into_words(self, text: bytes | None) -> bytes:
         """Cut before each run of spaces and around each line feed."""
@@ -87,7 +94,7 @@ class _Encoder:
     def _ids_of(self, sorted_words: list[str]) -> pa.ListArray:
         known, byte_ids = self.model.ids, self.model.byte_ids
         ids, offsets = array("i"), array("i", [0])
-        for pieces in self._segmenter.segment(sorted_words):
+        for pieces in self._segmenter.get().segment(sorted_words):
             for piece in pieces:
                 if piece in known:
                     ids.append(known[piece])
@@ -105,6 +112,33 @@ class _Encoder:
         return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
 
 
+class _Decoder:
+    """Turns a batch of lists of ids into the bytes of their texts."""
+
+    def __init__(self, model: PieceModel, mark_start: bool, show_controls: bool = False):
+        hidden = () if show_controls else set(model.controls.values())
+        spelt = [b"" if number in hidden else text for number, text in enumerate(model.spellings)]
+        self._spellings = pa.array([*spelt, _REPLACEMENT])
+        self._mark_start = mark_start
+
+    def _spell(self, lists: pa.Array) -> pa.Array:
+        unknown = len(self._spellings) - 1
+        numbers = lists.flatten().fill_null(unknown).to_numpy()
+        numbers = np.where((numbers < 0) | (numbers > unknown), unknown, numbers)
+        offsets = pa.array(offsets_of(lengths_of(lists)), pa.int32())
+        parts = pa.ListArray.from_arrays(offsets, self._spellings.take(numbers), mask=lists.is_null())
+        return pc.binary_join(parts, b"")
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        texts = pa.concat_arrays(map(self._spell, chunks(lists, SMALL_CHUNK_BYTES)))
+        is_marked = pc.and_(pc.starts_with(texts, " "), self._mark_start)
+        return pc.if_else(is_marked, pc.binary_replace_slice(texts, 0, 1, ""), texts)
+
+
+def _valid_utf8(text: Column | str) -> Column:
+    return F.make_valid_utf8(text).cast("binary")
+
+
 def encode(text: Column | str, model: PieceModel, mark_start: bool = True) -> Column:
     """The ids of a whole text, as an array of integers: none for an empty text and null for null.
 
@@ -114,7 +148,7 @@ def encode(text: Column | str, model: PieceModel, mark_start: bool = True) -> Co
     Control strings in a text are ordinary characters, and invalid UTF-8 becomes U+FFFD.
     ``mark_start`` puts a word mark before the first word too.
     """
-    return per_chunk(_Encoder(model, mark_start), F.make_valid_utf8(text).cast("binary"), "array<int>")
+    return per_chunk(_Encoder(model, mark_start), _valid_utf8(text), "array<int>")
 
 
 def decode(
@@ -125,20 +159,8 @@ def decode(
     Control ids have no text unless ``show_controls`` is set. Null and unknown ids, and bytes that
     are no UTF-8, become U+FFFD.
     """
-    hidden = () if show_controls else set(model.controls.values())
-    spelt = [b"" if number in hidden else text for number, text in enumerate(model.spellings)]
-    spellings, unknown = pa.array([*spelt, _REPLACEMENT]), len(spelt)
-
-    def convert(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten().fill_null(unknown).to_numpy()
-        parts = spellings.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers))
-        offsets = pa.array(offsets_of(lengths_of(lists)), pa.int32())
-        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
-        if not mark_start:
-            return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
-
-    return F.make_valid_utf8(per_chunk(convert, ids, "binary").cast("string"))
+    texts = per_chunk(_Decoder(model, mark_start, show_controls), ids, "binary")
+    return F.make_valid_utf8(texts.cast("string"))
 
 
 def with_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -147,8 +169,17 @@ def with_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     That tells whether decoding gives the text again, as it does for all valid UTF-8 and for null.
     Each row is treated by itself, whatever its id, and keeps its other columns.
     """
-    ids = F.col("token_ids")
-    n_tokens = F.coalesce(F.array_size(ids), F.lit(0)).cast("long")
-    round_trip = decode(ids, model).eqNullSafe(F.col("text"))
-    encoded = docs.withColumn("token_ids", encode("text", model))
-    return encoded.withColumns({"n_tokens": n_tokens, "round_trip": round_trip})
+    encoder, decoder = _Encoder(model, mark_start=True), _Decoder(model, mark_start=True)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        is_same = pc.equal(decoder(ids), texts).fill_null(True)
+        return pa.StructArray.from_arrays([ids, is_same], ["ids", "is_same"])
+
+    both = per_chunk(there_and_back, _valid_utf8("text"), "struct<ids array<int>, is_same boolean>")
+    columns = {
+        "token_ids": F.col("token_ids.ids"),
+        "n_tokens": F.coalesce(F.array_size("token_ids.ids"), F.lit(0)).cast("long"),
+        "round_trip": F.expr("token_ids.is_same AND is_valid_utf8(text) IS NOT FALSE"),
+    }
+    return docs.withColumn("token_ids", both).withColumns(columns)

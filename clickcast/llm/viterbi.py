@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from functools import cache
 
-# How many answers a task remembers of each of the two questions that it asks at a trie node.
-MEMO_SIZE = 300_000
+# Answers to the two questions asked at a trie node are remembered, until there are this many.
+MEMO_SIZE = 400_000
 # A character that is no piece scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -36,12 +37,12 @@ class Segmenter:
         self._scores = scores
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._beginnings = {piece[:n] for piece in scores for n in range(len(piece) + 1)}
-        self._endings = lru_cache(MEMO_SIZE)(self._find_endings)
-        self._may_follow = lru_cache(MEMO_SIZE)(self._survives_merging) if follow_merges else None
+        self._endings = cache(self._find_endings)
+        self._may_follow = cache(self._survives_merging) if follow_merges else None
 
     def _find_endings(self, text: str) -> tuple[str, list[tuple[str, int, float]]]:
         """The longest end of ``text`` that can begin a piece, and the pieces that end the text."""
-        ends = [text[start:] for start in range(len(text) + 1)]
+        ends = [sys.intern(text[start:]) for start in range(len(text) + 1)]
         pieces = [end for end in ends if end in self._scores or len(end) == 1]
         scored = [(end, len(end), self._scores.get(end, self._unknown_score)) for end in pieces]
         return next(end for end in ends if end in self._beginnings), scored
@@ -57,6 +58,9 @@ class Segmenter:
         word computes only the nodes below those that it shares with the word before.
         """
         endings, may_follow, impossible = self._endings, self._may_follow, -math.inf
+        for memo in filter(None, [endings, may_follow]):
+            if memo.cache_info().currsize > MEMO_SIZE:
+                memo.cache_clear()
         path, previous = [(0.0, "", "")], ""
         for word in words:
             depth = 0
