@@ -42,7 +42,6 @@ class Weights(NamedTuple):
     value: np.ndarray
     distance_bias: np.ndarray
     output: np.ndarray
-    output_bias: np.ndarray
 
 
 class _Attended(NamedTuple):
@@ -76,6 +75,13 @@ def _exp(logits: np.ndarray, is_exact: bool) -> np.ndarray:
     return logits.astype(np.int32).view(np.float32)
 
 
+def _as_columns(state: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The states in the given order as columns, above a row of ones for the biases."""
+    columns = np.ones((state.shape[1] + 1, len(order)), state.dtype)
+    columns[:-1] = state.take(order, axis=0).T
+    return columns
+
+
 class Network:
     """The model apart from its weights, laid out for the given count of every token id."""
 
@@ -89,13 +95,13 @@ class Network:
         self._embedding_row = _slots(counts, sizes.embeddings)
         self._distance = np.subtract.outer(np.arange(sizes.window), np.arange(sizes.window))
         # Each group has an output layer for its cells, and the last layer chooses the group.
+        # A layer's last column is its bias.
         self._shapes = [
             (sizes.embeddings, sizes.width),
             (sizes.width, sizes.width),
             (sizes.width, sizes.width),
             (sizes.window,),
-            (sizes.groups + 1, sizes.groups, sizes.width),
-            (sizes.groups + 1, sizes.groups, 1),
+            (sizes.groups + 1, sizes.groups, sizes.width + 1),
         ]
         self._ends = np.cumsum([np.prod(shape) for shape in self._shapes])
 
@@ -109,7 +115,7 @@ class Network:
         weights = self.named(flat)
         mass = np.maximum(self._cell_mass, 1e-3).reshape(self.sizes.groups, -1)
         mass = np.vstack([mass, mass.sum(axis=1)])
-        weights.output_bias[..., 0] = np.log(mass / mass.sum(axis=1, keepdims=True))
+        weights.output[..., -1] = np.log(mass / mass.sum(axis=1, keepdims=True))
         weights.distance_bias[:] = -np.log1p(np.arange(self.sizes.window))
         return flat
 
@@ -120,15 +126,13 @@ class Network:
         weights, tokens = self.named(flat), targets.ravel()
         state = self._attend(weights, windows, targets.shape[1]).state
         order, layers = self._by_group(tokens)
-        odds = self._odds(weights, state.take(order, axis=0), layers)
+        odds = self._odds(weights, _as_columns(state, order), layers)
         chosen = odds.take(self._choices(tokens[order])) / odds.sum(axis=1)
         result = self._log_share_of_cell.take(tokens)
         result[order] += np.log(chosen).sum(axis=0)
         return result.reshape(targets.shape)
 
-    def gradient(
-        self, flat: np.ndarray, windows: np.ndarray, targets: np.ndarray
-    ) -> np.ndarray:
+    def gradient(self, flat: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability of the token after each position.
 
         ``targets`` is flat, and may end before the last window does.
@@ -137,20 +141,20 @@ class Network:
         slopes = self.named(result)
         attended = self._attend(weights, windows, self.sizes.window)
         order, layers = self._by_group(targets)
-        state = attended.state.take(order, axis=0)
+        state = _as_columns(attended.state, order)
         errors = self._odds(weights, state, layers)
         errors *= 1 / errors.sum(axis=1, keepdims=True)
         errors.ravel()[self._choices(targets[order])] -= 1
 
-        d_sorted = np.zeros_like(attended.state)
+        d_sorted = np.zeros((2, *attended.state.shape), flat.dtype)
         for step, layer, rows in layers:
             error = errors[step, :, rows]
-            slopes.output[layer] = error @ state[rows]
-            slopes.output_bias[layer] = error.sum(axis=1, keepdims=True)
-            d_sorted[rows] += error.T @ weights.output[layer]
-        places = np.arange(len(d_sorted))
+            np.matmul(error, state[:, rows].T, out=slopes.output[layer])
+            np.matmul(error.T, weights.output[layer, :, :-1], out=d_sorted[step, rows])
+        places = np.arange(len(attended.state))
         places[order] = np.arange(len(order))
-        self._attend_backwards(weights, slopes, windows, attended, d_sorted.take(places, axis=0))
+        d_state = np.add(*d_sorted).take(places, axis=0)
+        self._attend_backwards(weights, slopes, windows, attended, d_state)
         return result / len(targets)
 
     def _attend(self, weights: Weights, windows: np.ndarray, n_asking: int) -> _Attended:
@@ -200,10 +204,9 @@ class Network:
         self, weights: Weights, state: np.ndarray, layers: list[tuple[int, int, slice]]
     ) -> np.ndarray:
         """Unnormalised probabilities by step, choice and token."""
-        logits = np.empty((2, self.sizes.groups, len(state)), state.dtype)
+        logits = np.empty((2, self.sizes.groups, state.shape[1]), state.dtype)
         for step, layer, rows in layers:
-            products = weights.output[layer] @ state[rows].T
-            np.add(products, weights.output_bias[layer], out=logits[step, :, rows])
+            np.matmul(weights.output[layer], state[:, rows], out=logits[step, :, rows])
         return _exp(logits, self.sizes.exact_exp)
 
     def _choices(self, tokens: np.ndarray) -> np.ndarray:

@@ -26,6 +26,21 @@ def hash_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.diff(sums[offsets_of(lengths)])
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash spans of bytes, eight at a time; ``data`` must go on for that many after the last."""
+    eights = np.ndarray(len(data) - 7, np.uint64, data, strides=1)
+
+    def read(places: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        return eights[places] & _FIRST_BYTES.take(n_bytes, mode="clip")
+
+    hashes = mix(read(starts, lengths)) + lengths.view(np.uint64)
+    long = np.flatnonzero(lengths > 8)
+    n_more = (lengths[long] - 1) // 8
+    owners, skipped = np.repeat(long, n_more), 8 + 8 * places_in_runs(n_more)
+    hashes[long] += hash_runs(read(starts[owners] + skipped, lengths[owners] - skipped), n_more)
+    return mix(hashes)
+
+
 class HashedWords(NamedTuple):
     """The ``hashes`` and ``first_bytes`` of all words, and how many words each text has."""
 
@@ -35,23 +50,13 @@ class HashedWords(NamedTuple):
 
     @classmethod
     def of(cls, texts: Sequence[bytes]) -> HashedWords:
-        """Split texts at ASCII white space, and hash each word eight bytes at a time."""
+        """Split texts at ASCII white space, and hash each word."""
         data = np.frombuffer(b" ".join([b"", *texts, b" " * 8]), np.uint8)
         is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
         edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
-        starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
-        eights = np.ndarray(len(data) - 7, np.uint64, data, strides=1)
-
-        def read(places: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
-            return eights[places] & _FIRST_BYTES.take(n_bytes, mode="clip")
-
-        hashes = mix(read(starts, lengths)) + lengths.view(np.uint64)
-        long = np.flatnonzero(lengths > 8)
-        n_more = (lengths[long] - 1) // 8
-        owners, skipped = np.repeat(long, n_more), 8 + 8 * places_in_runs(n_more)
-        hashes[long] += hash_runs(read(starts[owners] + skipped, lengths[owners] - skipped), n_more)
-        text_starts = offsets_of([len(text) + 1 for text in texts])
-        return cls(mix(hashes), data[starts], np.diff(np.searchsorted(starts, text_starts)))
+        starts, text_starts = edges[::2].copy(), offsets_of([len(text) + 1 for text in texts])
+        hashes = hash_spans(data, starts, edges[1::2] - starts)
+        return cls(hashes, data[starts], np.diff(np.searchsorted(starts, text_starts)))
 
     def by_text(self) -> list[np.ndarray]:
         """The hashes of each text."""

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from clickcast.llm import neighbours, pieces
 from clickcast.llm.decontamination import with_contained_items
-from clickcast.llm.documents import WORD, key_columns
-from clickcast.llm.language_model import subword_ids, train_language_model
+from clickcast.llm.documents import WORD
+from clickcast.llm.language_model import train_language_model
 from clickcast.llm.lines import remove_repeated_lines
 from clickcast.llm.near_duplicates import group_near_duplicates
 from clickcast.llm.pseudonyms import pseudonymise
 from clickcast.llm.quality import fit_quality_model
 from clickcast.llm.storage import stored
 from clickcast.llm.substrings import remove_repeated_spans
+from clickcast.llm.subwords import Subwords
 from clickcast.llm.tables import (
     QUALITY_FOLDS,
     is_held_out,
@@ -62,17 +63,13 @@ def score_with_language_model(
 
     Both models learn from all documents outside one fold of five.
     """
-    held_out = is_held_out(LANGUAGE_MODEL_FOLDS).alias("held_out")
-    key = F.struct(*key_columns()).alias("key")
-    docs = read_documents(spark, data_dir).select("doc_id", key, held_out, "text")
-
-    encoded = stored(docs.select("key", "held_out", subword_ids("text", ranks_path).alias("ids")))
-    model = train_language_model(encoded.where("NOT held_out"))
-    scores = encoded.select("key", model.score(F.col("ids")).alias("score")).dropDuplicates(["key"])
-
-    unigrams = count_unigrams(docs.where("NOT held_out"))
+    subwords, held_out = Subwords(ranks_path), is_held_out(LANGUAGE_MODEL_FOLDS).alias("held_out")
+    docs = read_documents(spark, data_dir)
+    encoded = stored(docs.select("doc_id", held_out, subwords.ids("text").alias("ids")))
+    training = encoded.where("NOT held_out")
+    model, unigrams = train_language_model(training), count_unigrams(training, subwords)
+    both = with_unigram_scores(encoded.withColumn("score", model.score(F.col("ids"))), unigrams)
     train_tokens = F.lit(unigrams.n_tokens).cast("long").alias("train_tokens")
-    both = with_unigram_scores(docs, unigrams).join(scores, "key")
     return both.select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
     )

@@ -2,31 +2,22 @@
 
 from __future__ import annotations
 
-import base64
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import tiktoken
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.llm.attention import Architecture, Network
-from clickcast.llm.batches import Words, chunks, offsets_of, per_chunk
-from clickcast.llm.documents import utf8
+from clickcast.llm.batches import SMALL_CHUNK_BYTES, offsets_of, per_chunk
 from clickcast.llm.optimizer import Adam, train_and_average
-from clickcast.llm.tokenizers import read_tokenizer
-
-DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
-# Ids are packed in two bytes each. The highest one ends a text, and stands before its start.
-ID_TYPE = np.dtype("<u2")
-END = 0xFFFF
+from clickcast.llm.subwords import END, ID_TYPE, unpacked
 
 BATCH_TOKENS = 8192
 # Training passes over the corpus once, in growing parts: the share done after each, and its
@@ -35,61 +26,10 @@ SCHEDULE = ((1 / 16, 0.03), (1 / 4, 0.015), (1.0, 0.005))
 # A task with less text than this many batches goes over it again.
 MIN_STEPS = 50
 
-# A word with the space before it is one unit for merging; only a giant one is cut, to bound the work.
-_UNIT = r" ?[^ ]{1,256}"
-
-
-@dataclass(frozen=True)
-class _Subwords:
-    """Byte-pair encoding of each distinct word of a batch, by the ranks in a tiktoken file."""
-
-    rank_file: bytes
-
-    @cached_property
-    def _tokenizer(self) -> tuple[tiktoken.Encoding, np.ndarray]:
-        """The encoding, and for each id whether it begins a word."""
-        lines = map(bytes.split, self.rank_file.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        begins_word = np.zeros(END, bool)
-        begins_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
-        encoding = tiktoken.Encoding("words", pat_str=_UNIT, mergeable_ranks=ranks, special_tokens={})
-        return encoding, begins_word
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        encoding, begins_word = self._tokenizer
-        words = Words.in_lower_case(texts)
-        together = pa.ListArray.from_arrays([0, len(words.distinct)], words.distinct)
-        spaced = " " + pc.binary_join(together, " ")[0].as_py()
-        ids = encoding.encode_to_numpy(spaced, disallowed_special=()).astype(ID_TYPE)
-        starts = np.append(np.flatnonzero(begins_word[ids]), len(ids))
-        has_ids = pc.binary_length(words.distinct).to_numpy() > 0
-        by_text = words.spelt_with(pa.ListArray.from_arrays(starts[offsets_of(has_ids)], ids))
-        packed = np.split(by_text.values.to_numpy(), by_text.offsets.to_numpy()[1:-1])
-        return pa.array([part.tobytes() + END.to_bytes(ID_TYPE.itemsize) for part in packed])
-
-
-def subword_ids(text: Column | str, ranks_path: str | None = None) -> Column:
-    """The subword ids of a whole text and then ``END``, packed as binary; null counts as empty.
-
-    Words are split at ASCII white space, with A to Z in lower case. ``ranks_path`` is a tiktoken
-    file of fewer than 65,536 byte-level tokens.
-    """
-    rank_file = read_tokenizer(ranks_path, DEFAULT_RANKS)
-    if len(rank_file.splitlines()) > END:
-        raise ValueError(f"The tokenizer has more than {END} tokens")
-    return per_chunk(_Subwords(rank_file), utf8(F.make_valid_utf8(text)), "binary")
-
-
-def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The ids of a task's texts, end to end, in arrays of bounded size."""
-    for batch in batches:
-        for texts in chunks(batch["ids"]):
-            yield np.frombuffer(b"".join(texts.to_pylist()), ID_TYPE)
-
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(END + 1, np.int64)
-    for ids in _streams(batches):
+    for ids in unpacked(batches):
         counts += np.bincount(ids, minlength=len(counts))
     yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
@@ -100,7 +40,7 @@ def _train_locally(
     """Take a step for each batch of a task's tokens, so that every token is a target."""
     optimizer, window = Adam(weights, learning_rate), network.sizes.window
     n_tokens, first_steps = 0, []
-    for ids in _streams(batches):
+    for ids in unpacked(batches):
         inputs = np.pad(ids, (1, window), constant_values=END)
         for start in range(0, len(ids), BATCH_TOKENS):
             targets = ids[start : start + BATCH_TOKENS]
@@ -149,7 +89,7 @@ class LanguageModel:
         return np.bincount(text_of, sums) / math.log(10)
 
     def score(self, ids: Column, overlap: int | None = None) -> Column:
-        """The log10 probability of the text behind :func:`subword_ids`, its end included.
+        """The log10 probability of the text behind packed subword ``ids``, its end included.
 
         Consecutive windows share ``overlap`` tokens, by default a quarter of a window.
         """
@@ -162,13 +102,13 @@ class LanguageModel:
             texts = [np.frombuffer(text, ID_TYPE) for text in packed.to_pylist()]
             return pa.array(self.score_texts(texts, overlap))
 
-        return per_chunk(convert, ids, "double")
+        return per_chunk(convert, ids, "double", SMALL_CHUNK_BYTES)
 
 
 def train_language_model(
     texts: DataFrame, sizes: Architecture = Architecture(), seed: int = 0
 ) -> LanguageModel:
-    """Train on every token of the :func:`subword_ids` in the column ``ids`` of a stored table.
+    """Train on every token of the packed subword ``ids`` in a stored table.
 
     Token counts over all texts lay out the model and set its first guess. Then each task trains a
     copy on its own texts, and the copies are averaged after each part of the ``SCHEDULE``; the

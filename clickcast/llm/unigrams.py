@@ -1,20 +1,25 @@
-"""A word-frequency language model with exact counts: the baseline that other models should beat."""
+"""A word-frequency language model over a whole corpus: the baseline for other models.
+
+It reads the same packed subword ids as they do, and tells words apart by a 64-bit hash.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.llm.batches import CHUNK_BYTES, Words, chunks, per_chunk
-from clickcast.llm.documents import unused_name, utf8
+from clickcast.llm.batches import SMALL_CHUNK_BYTES, PerWorker, chunks, per_chunk
+from clickcast.llm.documents import unused_name
 from clickcast.llm.storage import stored
+from clickcast.llm.subwords import Subwords, word_keys
 
 SMOOTHING = 0.5
 # Every task holds the counts of at most this many words. Rarer ones are looked up by a join.
@@ -23,84 +28,79 @@ MAX_FREQUENT_WORDS = 1_000_000
 
 @dataclass(frozen=True)
 class Unigrams:
-    """The ``counts`` of all words of a corpus, as ``word`` and ``n``, and their totals.
+    """The ``counts`` of all words and text ends, as ``word`` and ``n``, and their totals.
 
-    Each text's end is a token too, and counts in ``n_tokens`` and ``n_distinct``. ``frequent`` is
-    the bounded top of the counts, which has all the words that would skew a join.
+    ``frequent`` is the bounded top of the counts, which has all the words that would skew a join.
     """
 
+    subwords: Subwords
     counts: DataFrame
     frequent: pa.Table
-    n_texts: int
     n_tokens: int
     n_distinct: int
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for words in map(Words.in_lower_case, chunks(batch["text"], 2 * CHUNK_BYTES)):
-            counts = np.bincount(words.positions, minlength=len(words.distinct))
-            yield pa.record_batch({"word": words.distinct, "n": counts}).filter(counts > 0)
-
+def _count_words(
+    batches: Iterator[pa.RecordBatch], begins_word: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        keys = [word_keys(part, begins_word)[0] for part in chunks(batch["ids"], SMALL_CHUNK_BYTES)]
+        words, counts = np.unique(np.concatenate(keys), return_counts=True)
+        yield pa.record_batch({"word": words, "n": counts})
 
-def count_unigrams(docs: DataFrame, max_frequent: int = MAX_FREQUENT_WORDS) -> Unigrams:
-    """Count the words of every ``text``, split at ASCII white space with A to Z in lower case.
 
-    A null text is an empty one, and repeated rows count each time.
-    """
-    partial_counts = docs.select(utf8().alias("text")).mapInArrow(_count_words, "word string, n long")
-    # Tasks have counted their own words, so the rows go straight to the shuffle.
-    counts = stored(partial_counts.repartition("word").groupBy("word").agg(F.sum("n").alias("n")))
+def count_unigrams(
+    texts: DataFrame, subwords: Subwords, max_frequent: int = MAX_FREQUENT_WORDS
+) -> Unigrams:
+    """Count the tokens in the packed ``ids`` of every row; repeated rows count each time."""
+    count = partial(_count_words, begins_word=subwords.begins_word)
+    by_task = texts.select("ids").mapInArrow(count, "word long, n long")
+    counts = stored(by_task.groupBy("word").agg(F.sum("n").alias("n")))
 
     bands = counts.groupBy(F.floor(F.log2("n"))).agg(F.min("n"), F.count("*"), F.sum("n")).collect()
-    n_texts = docs.count()
-    n_words, n_tokens, is_frequent = 0, n_texts, F.lit(False)
+    n_distinct, n_tokens, is_frequent = 0, 0, F.lit(False)
     for _, least, n_band_words, n_band_tokens in sorted(bands, reverse=True):
-        n_words, n_tokens = n_words + n_band_words, n_tokens + n_band_tokens
-        if n_words <= max_frequent:
+        n_distinct, n_tokens = n_distinct + n_band_words, n_tokens + n_band_tokens
+        if n_distinct <= max_frequent:
             is_frequent = F.col("n") >= least
-    frequent = counts.where(is_frequent).toArrow().combine_chunks()
-    return Unigrams(counts, frequent, n_texts, n_tokens, n_words + (n_texts > 0))
+    return Unigrams(subwords, counts, counts.where(is_frequent).toArrow(), n_tokens, n_distinct)
 
 
-def with_unigram_scores(docs: DataFrame, model: Unigrams) -> DataFrame:
-    """Add or replace ``n_tokens``, ``n_known`` and ``base_score`` for the ``text`` of every row.
+def with_unigram_scores(texts: DataFrame, model: Unigrams) -> DataFrame:
+    """Put ``n_tokens``, ``n_known`` and ``base_score`` in place of every row's packed ``ids``.
 
-    The tokens are the words and the end, so a null or empty text has one. Known ones occur in the
-    model. The score sums ``log10((count + 0.5) / (all tokens + 0.5 * (distinct tokens + 1)))``.
-    The text itself is left out of the result, so that it is not stored again; other columns stay.
+    The tokens are the words and the end, so an empty text has one. Known ones occur in the model.
+    The score sums ``log10((count + 0.5) / (all tokens + 0.5 * (distinct tokens + 1)))``. Other
+    columns stay, unless they have one of the new names.
     """
-    frequent = model.frequent
-
-    def look_up(texts: pa.Array) -> pa.Array:
-        words = Words.in_lower_case(texts)
-        found = frequent["n"].take(pc.index_in(words.distinct, frequent["word"])).fill_null(0)
-        logs = np.where(found.to_numpy() > 0, np.log10(found.to_numpy() + SMOOTHING), 0)
-        logs, n_words = logs[words.positions], np.diff(words.offsets)
-        sums = np.bincount(np.repeat(np.arange(len(texts)), n_words), logs, len(texts))
-        missed = np.flatnonzero(logs == 0)
-        rare = words.distinct.take(words.positions[missed])
-        rare = pa.ListArray.from_arrays(np.searchsorted(missed, words.offsets), rare)
-        return pa.StructArray.from_arrays([n_words, sums.astype(float), rare], ["n", "logs", "rare"])
-
-    row, own, joined = (unused_name(docs, name) for name in ("row", "own", "joined"))
-    looked_up = per_chunk(look_up, utf8(), "struct<n long, logs double, rare array<string>>")
-    rows = docs.withColumn(own, looked_up).withColumn(row, F.monotonically_increasing_id())
-    rows = stored(rows.drop("text"))
+    frequent = PerWorker(partial(pd.Index, model.frequent["word"].to_numpy()))
+    frequent_logs = np.append(np.log10(model.frequent["n"].to_numpy() + SMOOTHING), 0)
+    begins_word = model.subwords.begins_word
+
+    def look_up(packed: pa.Array) -> pa.Array:
+        keys, offsets = word_keys(packed, begins_word)
+        places = frequent.get().get_indexer(keys)
+        missed = np.flatnonzero(places == -1)
+        rare = pa.ListArray.from_arrays(np.searchsorted(missed, offsets), keys[missed])
+        logs = np.add.reduceat(frequent_logs[places], offsets[:-1])
+        return pa.StructArray.from_arrays([np.diff(offsets), logs, rare], ["n", "logs", "rare"])
+
+    row, own, joined = (unused_name(texts, name) for name in ("row", "own", "joined"))
+    returns = "struct<n long, logs double, rare array<long>>"
+    rows = texts.withColumn(own, per_chunk(look_up, F.col("ids"), returns, SMALL_CHUNK_BYTES))
+    rows = stored(rows.withColumn(row, F.monotonically_increasing_id()).drop("ids"))
 
     rare_words = rows.select(row, F.explode(f"{own}.rare").alias("word"))
     logs = F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("logs")
     totals = F.struct(logs, F.count_if(F.isnull("n")).alias("n_unknown")).alias(joined)
     rare = rare_words.join(model.counts, "word", "left").groupBy(row).agg(totals)
 
-    n_tokens = F.col(f"{own}.n") + 1
-    n_unknown = F.coalesce(f"{joined}.n_unknown", F.lit(0)) + int(model.n_texts == 0)
+    n_tokens = F.col(f"{own}.n")
     numerators = F.col(f"{own}.logs") + F.coalesce(f"{joined}.logs", F.lit(0.0))
-    log_end = math.log10(model.n_texts + SMOOTHING)
     log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
     scores = {
         "n_tokens": n_tokens,
-        "n_known": n_tokens - n_unknown,
-        "base_score": numerators + log_end - n_tokens * log_total,
+        "n_known": n_tokens - F.coalesce(f"{joined}.n_unknown", F.lit(0)),
+        "base_score": numerators - n_tokens * log_total,
     }
     return rows.join(rare, row, "left").withColumns(scores).drop(row, own, joined)
