@@ -26,7 +26,11 @@ MIN_SIMILARITY = 0.8
 
 _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Spaces and punctuation beyond ASCII: Latin-1 signs, general punctuation and ideographic marks.
-_OTHER_PUNCTUATION = re.compile(r"[\xa0-\xbf -⁯　-〃]")
+_OTHER_PUNCTUATION = re.compile(
+    r"[\N{NO-BREAK SPACE}-\N{INVERTED QUESTION MARK}"
+    r"\N{EN QUAD}-\N{NOMINAL DIGIT SHAPES}"
+    r"\N{IDEOGRAPHIC SPACE}-\N{DITTO MARK}]"
+)
 _FIRST_BYTES_OF_OTHER_PUNCTUATION = b"\xc2\xe2\xe3"
 
 
