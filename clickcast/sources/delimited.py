@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from clickcast.runtime import in_parallel
 
@@ -25,23 +25,38 @@ def write_csv(df: DataFrame, path: str) -> None:
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read CSV, failing on a header or value that contradicts ``schema``.
 
-    Without a schema, types are inferred in an extra pass. Only text can span lines, so files
-    without text columns stay splittable.
+    Without a schema, types are inferred in an extra pass. Values may hold line breaks only with
+    ``multi_line``, under which each file is read by a single task.
     """
     reader = spark.read.options(**CSV_DIALECT, mode="FAILFAST", nullValue=UNUSED_NULL_SPELLING)
     if schema is None:
-        return reader.csv(path, inferSchema=True, multiLine=True)
-    has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    return reader.csv(path, schema=schema, enforceSchema=False, multiLine=has_text)
+        return reader.csv(path, inferSchema=True, multiLine=multi_line)
+    return reader.csv(path, schema=schema, enforceSchema=False, multiLine=multi_line)
+
+
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV table of ``usrid`` and whatever numeric features its header names."""
+    names = spark.read.options(**CSV_DIALECT).csv(path).columns
+    if "usrid" not in names:
+        raise ValueError(f"The feature table at {path} has no column usrid")
+    fields = [StructField(name, LongType() if name == "usrid" else DoubleType()) for name in names]
+    return read_csv(spark, path, StructType(fields))
 
 
 def store_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as CSV and return the written table, read under the same schema."""
-    write_csv(df, path)
-    return read_csv(df.sparkSession, path, df.schema)
+    """Write ``df`` as CSV and return the written table, splittable unless a text spans lines."""
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    if not texts:
+        write_csv(df, path)
+        return read_csv(df.sparkSession, path, df.schema)
+    written, has_break = Observation(), F.concat_ws("", *texts).rlike(r"[\r\n]")
+    write_csv(df.observe(written, F.count_if(has_break).alias("n_broken")), path)
+    return read_csv(df.sparkSession, path, df.schema, multi_line=written.get["n_broken"] > 0)
 
 
 def write_populations(tables: Mapping[str, DataFrame], folder: str) -> None:
@@ -67,3 +82,9 @@ def write_scores(scores: DataFrame, path: str) -> None:
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """Read a result file as ``usrid`` and ``rst``."""
     return spark.read.csv(path, "usrid long, rst double", sep="\t", header=True, mode="FAILFAST")
+
+
+def store_scores(scores: DataFrame, path: str) -> DataFrame:
+    """Write the result file and return what it holds."""
+    write_scores(scores, path)
+    return read_scores(scores.sparkSession, path)
