@@ -63,6 +63,15 @@ def daily_counts(log: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def merge_daily_counts(days: DataFrame) -> DataFrame:
+    """Combine stacked results of :func:`daily_counts` into one."""
+    return days.groupBy("usrid", "click_date").agg(
+        F.sum("n_events").alias("n_events"),
+        F.min("first_tim").alias("first_tim"),
+        F.max("last_tim").alias("last_tim"),
+    )
+
+
 def hourly_clicks(log: DataFrame, period: Period) -> DataFrame:
     """One row per user and active hour: its clicks, and the at most 3,600 seconds that had one.
 

@@ -5,6 +5,8 @@ To follow a live source instead, hand its stream to the functions in :mod:`click
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcast.models.purchase import PurchaseModel
@@ -16,47 +18,62 @@ from clickcast.sources.tables import read_table, read_tables
 from clickcast.stores.activity import FeatureStore, ScoreStore
 from clickcast.stores.deliveries import ProfileStore
 from clickcast.streaming import clicks
-from clickcast.streaming.replay import replay
+from clickcast.streaming.replay import BATCH_ROWS, replay
 from clickcast.streaming.sinks import follow_deliveries
 
 
-def stream_clean_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_clean_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Clean clicks as they arrive and store each once; rows without user or time are set aside."""
     log, folder = read_table(spark, data_dir, "train_log"), output_folder(spark, out_dir)
-    replay(log, f"{folder}/feed", lambda stream: clicks.append_clean_log(stream, f"{folder}/log"))
+    start = partial(clicks.append_clean_log, folder=f"{folder}/log")
+    replay(log, f"{folder}/feed", start, batch_rows)
     return clicks.read_clean_log(spark, f"{folder}/log")
 
 
 def stream_daily_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, period: Period = MARCH_2018
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    period: Period = MARCH_2018,
+    batch_rows: int = BATCH_ROWS,
 ) -> DataFrame:
     """Keep each user's clicks per day current, however late the clicks arrive."""
     log, folder = read_table(spark, data_dir, "train_log"), output_folder(spark, out_dir)
-    store = clicks.daily_count_store(spark, f"{folder}/store")
-    replay(log, f"{folder}/feed", lambda stream: clicks.follow_daily_counts(stream, store, period))
-    return store.read("days")
+    open_store, feed = partial(clicks.daily_count_store, spark, f"{folder}/store"), f"{folder}/feed"
+    replay(log, feed, lambda rows: clicks.follow_daily_counts(rows, open_store(), period), batch_rows)
+    return open_store().read("days")
 
 
 def stream_activity_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, period: Period = MARCH_2018
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    period: Period = MARCH_2018,
+    batch_rows: int = BATCH_ROWS,
 ) -> DataFrame:
     """Keep every user's activity features exact while clicks arrive out of order."""
     log, folder = read_table(spark, data_dir, "train_log"), output_folder(spark, out_dir)
-    store = FeatureStore(spark, f"{folder}/store", period)
-    replay(log, f"{folder}/feed", lambda stream: clicks.follow_clicks(stream, store))
-    return store.read("features").drop("n_initial", "version")
+    open_store = partial(FeatureStore, spark, f"{folder}/store", period)
+    replay(log, f"{folder}/feed", lambda rows: clicks.follow_clicks(rows, open_store()), batch_rows)
+    return open_store().read("features").drop("n_initial", "version")
 
 
 def stream_profile_upserts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """Apply profile files as they arrive; an old file that comes late overwrites nothing newer."""
     profiles, lines = read_tables(spark, data_dir, "train_agg", "agg_lines")
     folder = output_folder(spark, out_dir)
-    store = ProfileStore(spark, f"{folder}/store")
-    store.start(profiles)
-    replay(lines, f"{folder}/feed", lambda stream: follow_deliveries(stream, store), ["file_id"])
-    return store.read("profiles").drop("is_initial")
+    open_store, feed = partial(ProfileStore, spark, f"{folder}/store"), f"{folder}/feed"
+    open_store().start(profiles)
+    replay(
+        lines, feed, lambda rows: follow_deliveries(rows, open_store()), batch_rows, whole_files=True
+    )
+    return open_store().read("profiles").drop("is_initial")
 
 
 def stream_score_users(
@@ -66,6 +83,7 @@ def stream_score_users(
     *,
     period: Period = MARCH_2018,
     rounds: int = ROUNDS,
+    batch_rows: int = BATCH_ROWS,
 ) -> DataFrame:
     """Rescore users with a saved model whenever new clicks of theirs arrive."""
     profiles, log = read_tables(spark, data_dir, "test_agg", "test_log")
@@ -75,7 +93,7 @@ def stream_score_users(
         fit_purchase_model(spark, data_dir, period, rounds).save(spark, path)
 
     model = PurchaseModel.load(spark, publish_once(spark, f"{folder}/model", train))
-    store = ScoreStore(spark, f"{folder}/store", model, profiles)
-    store.start()
-    replay(log, f"{folder}/feed", lambda stream: clicks.follow_clicks(stream, store))
-    return store.read("scores").drop("version")
+    open_store = partial(ScoreStore, spark, f"{folder}/store", model, profiles)
+    open_store().start()
+    replay(log, f"{folder}/feed", lambda rows: clicks.follow_clicks(rows, open_store()), batch_rows)
+    return open_store().read("scores").drop("version")

@@ -95,8 +95,8 @@ class ScoreStore(Store):
         schema = "usrid bigint, n_events bigint, rst double, version int"
         scores = last_wins(schema, ["usrid"], ["version"])
         super().__init__(spark, root, {**SUMMARIES, "scores": scores})
-        fits = [stage.model.uid for stage in model.trees.stages]
-        require_settings(spark, root, fits=fits, rounds=model.trees.rounds, **asdict(model.period))
+        fit = model.trees.ensemble and model.trees.ensemble.model.uid
+        require_settings(spark, root, fit=fit, rounds=model.trees.rounds, **asdict(model.period))
         self.model = model
         self.profiles = encoded_profiles(profiles, model.vocabulary)
 

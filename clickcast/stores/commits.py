@@ -1,32 +1,40 @@
 """Parquet tables that change together, by commits that are folders.
 
 A commit is written as a draft and published by one rename, so a stop at any moment leaves every
-table complete. It holds only the changed rows, and a read merges them with the rest::
+table complete. It holds only the changed rows, and a read merges them with the rest. Keyed tables
+are split into buckets by their first key column and sorted by it, so an update reads and compacts
+only the buckets that it touches::
 
-    <root>/00000000-initial/profiles.whole/
-    <root>/00000001-load-1/profiles/
+    <root>/00000000-initial/profiles/bucket=0/
+    <root>/00000000-initial/profiles/bucket=1/
+    <root>/00000001-load-1/profiles/bucket=1/
     <root>/00000001-load-1/rejected/
+    <root>/00000017-load-17/profiles.whole/bucket=1/
 
 A store has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickcast.operators.joins import broadcast_if_small, keep_last
+from clickcast.operators.joins import is_small, keep_last
 from clickcast.runtime import in_parallel, small_table
 from clickcast.sources import folders
+from clickcast.sources.documents import read_document, write_document
 
-# A keyed table is written whole again once a read would have to merge this many sets of changes.
+# A bucket is written whole again once a read would have to merge more sets of changes than this.
 MAX_CHANGE_SETS = 16
 # A partition's rows are dealt to this many writers, which adaptive execution splits or merges.
 WRITERS_PER_PARTITION = 16
+# The number of buckets of a new store. Unless set, it is the number of shuffle partitions.
+BUCKETS_SETTING = "spark.clickcast.storeBuckets"
 
 
 @dataclass(frozen=True)
@@ -49,42 +57,69 @@ def last_wins(
 class Snapshot:
     """The tables as a sequence of commit folders leaves them."""
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, Table], commits: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: Mapping[str, Table],
+        commits: Sequence[str],
+        n_buckets: int,
+    ):
         self.spark = spark
         self.tables = tables
         self.commits = list(commits)
+        self.n_buckets = n_buckets
 
-    def read(self, name: str, users: DataFrame | None = None) -> DataFrame:
-        """A table's current rows, or only those of ``users``. Unchanged rows skip the merge."""
+    def read(self, name: str, wanted: DataFrame | None = None) -> DataFrame:
+        """A table's current rows, or those whose first key column has a value among ``wanted``."""
         table = self.tables[name]
-        whole, changes = self._parts(name)
-        if not table.key or not changes:
-            return self._scan(table, whole + changes, users)
-        if users is not None:
-            return table.merge(self._scan(table, whole + changes, users))
-        base, changed, key = self._scan(table, whole), self._scan(table, changes), list(table.key)
-        changed_keys = broadcast_if_small(changed.select(key))
+        if not table.key:
+            paths = [f"{commit}/{name}" for commit in self.commits]
+            return self._scan(table, [[path] for path in paths if folders.exists(self.spark, path)])
+        parts = self._parts(name)
+        if wanted is not None and parts:
+            return self._read_some(table, parts, wanted)
+        base = self._scan(table, [paths[:1] for paths in parts.values()])
+        if all(len(paths) == 1 for paths in parts.values()):
+            return base
+        changed, key = self._scan(table, [paths[1:] for paths in parts.values()]), list(table.key)
+        if not is_small(changed):
+            return table.merge(base.unionByName(changed))
+        # A second scan costs less than shuffling the unchanged rows.
+        changed_keys = F.broadcast(changed.select(key))
         merged = table.merge(base.join(changed_keys, key, "left_semi").unionByName(changed))
         return base.join(changed_keys, key, "left_anti").unionByName(merged)
 
-    def _parts(self, name: str) -> tuple[list[str], list[str]]:
-        """The table's latest whole copy, if it has one, and the changes since."""
-        changes: list[str] = []
-        for commit in reversed(self.commits):
-            if folders.exists(self.spark, f"{commit}/{name}"):
-                changes.append(f"{commit}/{name}")
-            elif folders.exists(self.spark, f"{commit}/{name}.whole"):
-                return [f"{commit}/{name}.whole"], changes
-        return [], changes
-
-    def _scan(
-        self, table: Table, paths: Sequence[str], users: DataFrame | None = None
-    ) -> DataFrame:
-        if not paths:
+    def _read_some(self, table: Table, parts: dict[int, list[str]], wanted: DataFrame) -> DataFrame:
+        column = table.key[0]
+        touched = wanted.groupBy(self._bucket(table)).agg(F.min(column), F.max(column)).collect()
+        rows = self._scan(table, [parts.get(bucket, []) for bucket, _, _ in touched])
+        if touched:
+            _, lows, highs = zip(*touched, strict=True)
+            rows = rows.where(F.col(column).between(min(lows), max(highs)))
+        return table.merge(rows.join(wanted, column, "left_semi"))
+
+    def _bucket(self, table: Table) -> Column:
+        return F.pmod(F.hash(table.key[0]), self.n_buckets).alias("bucket")
+
+    def _buckets_in(self, folder: str) -> dict[int, str]:
+        names = folders.children(self.spark, folder)
+        return {int(name.removeprefix("bucket=")): f"{folder}/{name}" for name in names}
+
+    def _parts(self, name: str) -> dict[int, list[str]]:
+        """For each bucket, the folder of its latest whole copy and then those of its changes."""
+        parts: dict[int, list[str]] = {}
+        for commit in self.commits:
+            for bucket, path in self._buckets_in(f"{commit}/{name}").items():
+                parts.setdefault(bucket, []).append(path)
+            for bucket, path in self._buckets_in(f"{commit}/{name}.whole").items():
+                parts[bucket] = [path]
+        return parts
+
+    def _scan(self, table: Table, groups: Iterable[Sequence[str]]) -> DataFrame:
+        if not (paths := list(chain.from_iterable(groups))):
             return small_table(self.spark, [], table.schema)
         reader = self.spark.read.schema(table.schema).option("ignoreInvalidPartitionPaths", True)
-        rows = reader.parquet(*paths)
-        return rows if users is None else rows.join(users, "usrid", "left_semi")
+        return reader.parquet(*paths)
 
 
 class Draft(Snapshot):
@@ -105,24 +140,46 @@ class Draft(Snapshot):
         rows = rows.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()})" for f in fields])
         folder = f"{self.commits[-1]}/{name}"
         if table.key:
-            whole, changes = self._parts(name)
-            is_due = len(changes) >= MAX_CHANGE_SETS
-            if is_due:
-                rows = table.merge(self._scan(table, whole + changes).unionByName(rows))
-            if is_due or not whole:
-                folder += ".whole"
+            self._write_buckets(table, rows, folder)
+            self._compact(name)
+            return
         if table.partition_by:
             salted = rows.withColumn("writer", F.spark_partition_id() % WRITERS_PER_PARTITION)
             rows = salted.hint("rebalance", *table.partition_by, "writer").drop("writer")
         rows.write.partitionBy(*table.partition_by).parquet(folder)
 
+    def _write_buckets(self, table: Table, rows: DataFrame, folder: str) -> None:
+        dealt = rows.select("*", self._bucket(table)).hint("rebalance", "bucket")
+        dealt.sortWithinPartitions("bucket", *table.key).write.partitionBy("bucket").parquet(folder)
+
+    def _compact(self, name: str) -> None:
+        """Write those buckets whole to which this commit has added one set of changes too many."""
+        if self.version <= MAX_CHANGE_SETS:
+            return
+        table = self.tables[name]
+        if due := [paths for paths in self._parts(name).values() if len(paths) > MAX_CHANGE_SETS + 1]:
+            rows = table.merge(self._scan(table, due))
+            self._write_buckets(table, rows, f"{self.commits[-1]}/{name}.whole")
+
+
+def _bucket_count(spark: SparkSession, root: str) -> int:
+    """The number of buckets that the store was begun with."""
+
+    def record(path: str) -> None:
+        count = spark.conf.get(BUCKETS_SETTING, spark.conf.get("spark.sql.shuffle.partitions"))
+        write_document(spark, {"buckets": int(count)}, path)
+
+    layout = folders.publish_once(spark, f"{root}/_layout.json", record)
+    return read_document(spark, layout)["buckets"]
+
 
 class Store(Snapshot):
     """The tables under ``root``, opened where the last run left them."""
 
     def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, Table]):
         published = folders.children(spark, root)
-        super().__init__(spark, tables, [f"{root}/{folder}" for folder in published])
+        commits = [f"{root}/{folder}" for folder in published]
+        super().__init__(spark, tables, commits, _bucket_count(spark, root))
         self.root = root
         self._names = {folder.partition("-")[2] for folder in published}
 
@@ -136,7 +193,7 @@ class Store(Snapshot):
             return
 
         def write(folder: str) -> None:
-            fill(Draft(self.spark, self.tables, [*self.commits, folder]))
+            fill(Draft(self.spark, self.tables, [*self.commits, folder], self.n_buckets))
 
         path = f"{self.root}/{len(self.commits):08d}-{name}"
         self.commits.append(folders.publish_once(self.spark, path, write))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from clickcast.operators import deliveries
 from clickcast.operators.cleaning import clean_profiles
-from clickcast.runtime import cached, together
+from clickcast.operators.joins import broadcast_if_small
+from clickcast.runtime import cached, checkpoint, together
 from clickcast.schemas import ATTRIBUTES
 from clickcast.stores.commits import Draft, Store, Table, last_wins
 
@@ -19,10 +20,24 @@ ORIGIN_SCHEMA = "file_id bigint, line_no bigint"
 NO_ORIGIN = ("bigint(NULL) AS file_id", "bigint(NULL) AS line_no")
 
 
+def _merge_records(records: DataFrame) -> DataFrame:
+    merged = F.bit_or("loaded").alias("loaded"), F.max("header").alias("header")
+    return records.groupBy("file_id", "part").agg(*merged)
+
+
+# Which lines of each file are loaded, as one bit for each of the 64 in a part, and its header.
+FILES = Table(
+    "file_id bigint, part bigint, loaded bigint, header string", ["file_id", "part"], _merge_records
+)
+LINE_PLACE = ("shiftright(line_no, 6) AS part", "shiftleft(1L, int(line_no & 63)) AS line_bit")
+
+
 class DeliveryStore(Store, ABC):
-    """A store that takes in whole delivered files, each once however often it is offered.
+    """A store that takes in each line of a delivered file once, however often it is offered.
 
-    The record of loaded ``files`` and the ``rejected`` lines are committed with the data itself.
+    A file may come in pieces, which are read under the header that came first; lines that come
+    before their header are rejected. The record of loaded ``files`` and the ``rejected`` lines are
+    committed with the data itself.
     """
 
     def __init__(
@@ -33,19 +48,21 @@ class DeliveryStore(Store, ABC):
         parse: Callable[[DataFrame], DataFrame],
     ):
         records = {
-            "files": Table("file_id bigint", key=["file_id"]),
+            "files": FILES,
             "rejected": Table(f"{ORIGIN_SCHEMA}, reason string, line string"),
         }
         super().__init__(spark, root, {**tables, **records})
         self._parse = parse
 
     def load(self, lines: DataFrame, name: str | None = None) -> None:
-        """Take in, as one commit, the files among ``lines`` that are not loaded yet."""
-        new_lines = deliveries.join_by_file(lines, self.read("files"), "left_anti")
+        """Take in, as one commit, those of ``lines`` that are not loaded yet."""
 
         def fill(draft: Draft) -> None:
+            new_lines = self._not_loaded(lines)
+            header = "IF(line_no = 1, line, NULL) AS header"
+            marks = new_lines.selectExpr("file_id", *LINE_PLACE, header)
+            files = _merge_records(marks.withColumnRenamed("line_bit", "loaded"))
             with cached(self._parse(new_lines)) as parsed:
-                files = new_lines.select("file_id").distinct()
                 together(
                     self.spark,
                     lambda: self._apply(draft, deliveries.accepted(parsed)),
@@ -54,6 +71,17 @@ class DeliveryStore(Store, ABC):
 
         self.commit(name or f"load-{len(self.commits)}", fill)
 
+    def _not_loaded(self, lines: DataFrame) -> DataFrame:
+        """The new lines, and the stored headers of the files that were begun earlier."""
+        if not self._parts("files"):
+            return lines
+        known = checkpoint(self.read("files", lines.select("file_id").distinct()))
+        loaded = broadcast_if_small(known.drop("header"))
+        marked = lines.selectExpr("*", *LINE_PLACE).join(loaded, ["file_id", "part"], "left")
+        new_lines = marked.where("coalesce(loaded, 0) & line_bit = 0").select(lines.columns)
+        headers = known.dropna().selectExpr("file_id", "1L AS line_no", "header AS line")
+        return new_lines.unionByName(headers)
+
     @abstractmethod
     def _apply(self, draft: Draft, accepted: DataFrame) -> None:
         """Write what the accepted lines change."""

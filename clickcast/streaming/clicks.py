@@ -1,8 +1,8 @@
 """Streaming jobs over clicks.
 
 Each starts a query that keeps its progress under its folder and resumes from there. None sets a
-watermark: a click counts however late it is, and a wrong clock pushes nothing out. State stays
-bounded because only clicks of one period enter it.
+watermark: a click counts however late it is, and a wrong clock pushes nothing out. None keeps state
+in Spark either: each batch is summarised by itself and merged into a store.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickcast.operators.activity import daily_counts
+from clickcast.operators.activity import daily_counts, merge_daily_counts
 from clickcast.operators.cleaning import clean_log
 from clickcast.period import Period
 from clickcast.schemas import CLEAN_LOG
 from clickcast.sources.documents import require_settings
 from clickcast.stores.activity import FeatureStore, ScoreStore
-from clickcast.stores.commits import Store, last_wins
+from clickcast.stores.commits import Store, Table
 from clickcast.streaming.sinks import into_store
 
 
@@ -46,17 +46,17 @@ def daily_count_store(spark: SparkSession, root: str) -> Store:
         "usrid bigint, click_date date, n_events bigint,"
         " first_tim timestamp_ntz, last_tim timestamp_ntz"
     )
-    return Store(spark, root, {"days": last_wins(schema, ["usrid", "click_date"], ["n_events"])})
+    return Store(spark, root, {"days": Table(schema, ["usrid", "click_date"], merge_daily_counts)})
 
 
 def follow_daily_counts(log: DataFrame, store: Store, period: Period) -> StreamingQuery:
-    """Count clicks per user and day in Spark's state, and upsert the days that a batch changes."""
+    """Count each batch's clicks per user and day, and add them to the stored days."""
     require_settings(store.spark, store.root, **asdict(period))
 
-    def upsert(name: str, days: DataFrame) -> None:
-        store.commit(name, lambda draft: draft.write(days=days))
+    def upsert(name: str, batch: DataFrame) -> None:
+        store.commit(name, lambda draft: draft.write(days=daily_counts(batch, period)))
 
-    return into_store(daily_counts(log, period), store, upsert)
+    return into_store(log, store, upsert)
 
 
 def follow_clicks(log: DataFrame, store: FeatureStore | ScoreStore) -> StreamingQuery:

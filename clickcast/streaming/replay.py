@@ -2,39 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from clickcast.operators.deliveries import join_by_file
+from clickcast.operators.ordering import cumulative_counts
+from clickcast.runtime import checkpoint
 from clickcast.sources import folders
 
+# A failed batch is redone whole, so a large table is replayed in batches of about this many rows.
+BATCH_ROWS = 100_000_000
+MIN_BATCHES = 3
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that arrive anywhere below ``folder``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet files that arrive below ``folder``, up to ``max_files`` a batch."""
+    limits = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limits).parquet(folder)
+
+
+def _dealt(table: DataFrame, whole_files: bool, batch_rows: int) -> DataFrame:
+    """Add each row's ``batch``: by a hash of the row, or by dealing out the files in turn."""
+    n_batches = max(MIN_BATCHES, math.ceil(table.count() / batch_rows))
+    if not whole_files:
+        return table.withColumn("batch", F.pmod(F.xxhash64(*table.columns), n_batches))
+    files = cumulative_counts(table.select("file_id").distinct(), [], "file_id")
+    batches = files.selectExpr("file_id", f"pmod(-n_so_far, {n_batches}) AS batch")
+    return join_by_file(table, checkpoint(batches), "inner")
 
 
 def replay(
     table: DataFrame,
     folder: str,
     start: Callable[[DataFrame], StreamingQuery],
-    keep_together: Sequence[str] = (),
-    n_batches: int = 3,
+    batch_rows: int = BATCH_ROWS,
+    whole_files: bool = False,
 ) -> None:
     """Feed all rows of ``table``, unchanged, to the job that ``start`` begins on a stream.
 
-    Rows are dealt into batches by a hash, so they come out of order; rows that agree in
-    ``keep_together`` share a batch. Halfway, the job is stopped and started again from its saved
-    progress. A replay that is itself interrupted goes on with the batches still waiting.
+    Rows come out of order; with ``whole_files``, those of a ``file_id`` share a batch. Halfway, the
+    job is stopped and started again from its saved progress. A replay that is itself interrupted
+    goes on with the batches still waiting.
     """
-    spark = table.sparkSession
-    batch = F.pmod(F.xxhash64(*(keep_together or table.columns)), n_batches)
-    dealt = table.withColumn("batch", batch).write.partitionBy("batch")
-    waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
-    folders.publish_once(spark, waiting, dealt.parquet)
+
+    def write_batches(path: str) -> None:
+        _dealt(table, whole_files, batch_rows).write.partitionBy("batch").parquet(path)
+
+    spark, waiting, arrived = table.sparkSession, f"{folder}/waiting", f"{folder}/arrived"
+    folders.publish_once(spark, waiting, write_batches)
     folders.create(spark, arrived)
 
     batches = folders.children(spark, waiting)

@@ -16,21 +16,13 @@ def into_store(
 ) -> StreamingQuery:
     """Hand each batch to ``commit`` under a name that stays the same if Spark runs it again.
 
-    Spark repeats a batch that was stopped between the store's commit and its own. That batch is
-    evaluated, because stateful operators save their state as it runs, but not stored again.
+    Spark repeats a batch that was stopped between the store's commit and its own, and the store
+    then skips it by that name.
     """
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id}"
-        if store.has_commit(name):
-            batch.write.format("noop").mode("append").save()
-        else:
-            commit(name, batch)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(deliver)
+    writer = stream.writeStream.foreachBatch(lambda batch, number: commit(f"batch-{number}", batch))
     return writer.start(checkpointLocation=f"{store.root}/_progress")
 
 
 def follow_deliveries(lines: DataFrame, store: DeliveryStore) -> StreamingQuery:
-    """Load delivered files as they arrive, each whole within a batch, in any order or twice."""
+    """Load delivered files as they arrive, whole or in pieces, in any order or twice."""
     return into_store(lines, store, lambda name, batch: store.load(batch, name))

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from clickcast.operators.deliveries import parse_click_lines, rejected
+from clickcast.operators import joins
+from clickcast.operators.deliveries import accepted, parse_click_lines, rejected
 from clickcast.period import MARCH_2018, Period
 from clickcast.plans import loading, loading_sql, streams, streams_sql
 from clickcast.runtime import small_table
@@ -19,7 +20,7 @@ from clickcast.stores.activity import FeatureStore
 from clickcast.stores.commits import Store, last_wins
 from clickcast.stores.deliveries import ClickStore, ProfileStore
 from clickcast.streaming.clicks import read_clean_log
-from clickcast.streaming.replay import read_arrivals
+from clickcast.streaming.replay import read_arrivals, replay
 from clickcast.streaming.sinks import follow_deliveries
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
@@ -88,18 +89,74 @@ def test_profile_files_may_arrive_newest_first_and_twice(spark, awkward_dir, tmp
     assert_matches_sql(result, streams_sql.STREAM_PROFILE_UPSERTS, awkward_dir)
 
 
-def test_many_commits_are_folded_into_a_whole_table(spark, tmp_path, monkeypatch):
+def test_only_a_bucket_with_many_changes_is_written_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "MAX_CHANGE_SETS", 2)
     schema = "usrid long, version int"
     store = Store(spark, str(tmp_path), {"users": last_wins(schema, ["usrid"], ["version"])})
     for version in range(5):
-        rows = small_table(spark, [(-1, version), (version, version)], schema)
+        rows = small_table(spark, [(n, version) for n in range(1 if version else 50)], schema)
         store.commit(f"change-{version}", lambda draft, rows=rows: draft.write(users=rows))
-    assert rows_of(store.read("users")) == [(-1, 4), *[(n, n) for n in range(5)]]
-    folders_read = {path.split("/")[-3] for path in store.read("users").inputFiles()}
+    assert rows_of(store.read("users")) == [(0, 4), *[(n, 0) for n in range(1, 50)]]
+    assert len(list(tmp_path.glob("*/users.whole/bucket=*"))) == 1
+    changed = store.read("users", small_table(spark, [(0,)], "usrid long"))
+    folders_read = {path.split("/")[-4] for path in changed.inputFiles()}
     assert folders_read == {"00000003-change-3", "00000004-change-4"}
 
 
+@pytest.mark.parametrize("max_broadcast", [1000, 0])
+def test_one_users_late_clicks_need_only_that_users_bucket(
+    spark, awkward_dir, tmp_path, monkeypatch, max_broadcast
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast)
+    log = read_table(spark, awkward_dir, "train_log")
+    is_late = F.col("usrid").eqNullSafe(1) & (F.hash(*log.columns) > 0)
+    store = FeatureStore(spark, str(tmp_path), MARCH_2018)
+    store.add_clicks("first", log.where(~is_late))
+
+    buckets, scan = set(), commits.Snapshot._scan
+
+    def record(*arguments):
+        rows = scan(*arguments)
+        buckets.update(path.split("/")[-2] for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(commits.Snapshot, "_scan", record)
+    store.add_clicks("late", log.where(is_late))
+    assert len(buckets) == 1 < len(list(tmp_path.glob("*-first/hours/bucket=*")))
+    assert {path.name for path in tmp_path.glob("*-late/*/bucket=*")} == buckets
+    result = store.read("features").drop("n_initial", "version")
+    assert_matches_sql(result, streams_sql.STREAM_ACTIVITY_FEATURES, awkward_dir)
+
+
+def test_a_file_may_be_delivered_in_pieces(spark, tiny_dir, tmp_path):
+    lines = read_table(spark, tiny_dir, "log_lines")
+    for piece in "line_no <= 50", "line_no BETWEEN 40 AND 130", "true":
+        ClickStore(spark, str(tmp_path)).load(lines.where(piece))
+    store, parsed = ClickStore(spark, str(tmp_path)), parse_click_lines(lines)
+    assert_same_rows(store.read("clicks").select(accepted(parsed).columns), accepted(parsed))
+    assert_same_rows(store.read("rejected"), rejected(parsed))
+
+
+@pytest.mark.parametrize(("files", "batch_rows", "sizes"), [(2, 99, [1, 1]), (4, 1, [2, 2])])
+def test_a_replay_has_batches_before_and_after_its_restart(spark, tmp_path, files, batch_rows, sizes):
+    runs = []
+
+    def start(stream):
+        runs.append([])
+        writer = stream.writeStream.foreachBatch(lambda batch, _: runs[-1].append(batch.count()))
+        return writer.start(checkpointLocation=str(tmp_path / "progress"))
+
+    table = small_table(spark, zip(range(2, 2 + files)), "file_id long")
+    replay(table, str(tmp_path / "feed"), start, batch_rows, whole_files=True)
+    assert runs == [[1] * size for size in sizes]
+
+
+def test_daily_counts_keep_no_state_in_the_stream(spark, awkward_dir, tmp_path):
+    streams.stream_daily_counts(spark, awkward_dir, str(tmp_path))
+    kept = folders.children(spark, str(tmp_path / "store" / "_progress"))
+    assert "offsets" in kept and "state" not in kept
+
+
 def test_features_of_another_period_are_not_mixed_into_a_store(spark, tmp_path):
     FeatureStore(spark, str(tmp_path), MARCH_2018)
     with pytest.raises(ValueError, match="began with other settings"):
