@@ -17,6 +17,9 @@ from clickcast.plans.catalog import JOBS
 from clickcast.runtime import output_folder
 from clickcast.sources.tables import SchemaError
 
+# How the text of an option is read, where its type cannot do that itself.
+READERS = {date: date.fromisoformat, str | None: str}
+
 
 def _settings(job: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(job, eval_str=True).parameters.values()
@@ -27,10 +30,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
     is_list = typing.get_origin(kind) is Sequence
     element = typing.get_args(kind)[0] if is_list else kind
     is_required = default is inspect.Parameter.empty
+    reading = {"type": READERS.get(element, element), "nargs": "+" if is_list else None}
     parser.add_argument(
         f"--{name.replace('_', '-')}",
-        type=date.fromisoformat if element is date else element,
-        nargs="+" if is_list else None,
+        **({"action": argparse.BooleanOptionalAction} if kind is bool else reading),
         required=is_required,
         default=default,
         help=None if is_required else "default: %(default)s",

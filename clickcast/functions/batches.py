@@ -96,14 +96,12 @@ def look_up_steps(batches: Batches, steps: Broadcast) -> Batches:
         yield batch
 
 
-def running_log_odds(
-    batches: Batches, trees: Sequence[Sequence[float]], rounds_before: int
-) -> Batches:
+def running_log_odds(batches: Batches, trees: Sequence[Sequence[float]]) -> Batches:
     """Each user's log-odds after every tree, given the values of the ``leaves`` that they reach."""
-    for batch in batches:
-        leaves = batch["leaves"].flatten().to_numpy().astype(int).reshape(len(batch), len(trees))
-        flags, log_odds = batch["flag"].cast(pa.int32()), batch["log_odds"].to_numpy()
+    for batch in filter(len, batches):
+        leaves = batch["leaves"].flatten().to_numpy().astype(int).reshape(len(batch), -1)
+        flags, log_odds = batch["flag"].cast(pa.int32()), np.zeros(len(batch))
         for index, leaf_values in enumerate(trees):
             log_odds = log_odds + np.take(leaf_values, leaves[:, index])
-            round_no = np.full(len(batch), rounds_before + index + 1, np.int32)
+            round_no = np.full(len(batch), index + 1, np.int32)
             yield pa.record_batch({"flag": flags, "round_no": round_no, "rst": log_odds})

@@ -1,37 +1,27 @@
 """Gradient-boosted trees for ``flag``, fitted by MLlib on a ``features`` vector.
 
-MLlib can neither stop on AUC nor add trees to a fitted model, so a long fit runs in stages, each an
-ordinary ``GBTClassifier``. A stage weights every user by how wrong the stages before it are,
-``|flag - probability|``. Under those weights the log-odds of buying are exactly what the earlier
-stages still miss (Fithian and Hastie, "Local case-control sampling", 2014), so the stages' log-odds
-add up and a fit can go on without starting over.
+Every model is one ordinary ``GBTClassifier`` fit. A tree does not depend on those after it, so the
+first trees of a fit are the model that a shorter fit would have given.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.functions.batches import running_log_odds
 from clickcast.functions.numeric import doubles_sql
 from clickcast.operators.metrics import evaluate
 from clickcast.operators.sampling import class_weight
-from clickcast.runtime import checkpoint, shared_folder
-
-# MLlib does not shrink the first tree of a fit, which dents the AUC of a small table at the start
-# of each stage. Stages are long so that this is rare.
-STAGE_ROUNDS = 250
-
-PROBABILITY = "1 / (1 + exp(-log_odds))"
+from clickcast.runtime import output_folder, shared_folder
+from clickcast.sources.folders import exists
 
 
 @dataclass(frozen=True)
@@ -44,22 +34,23 @@ class Boosting:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_users: int = 20
+    max_bins: int = 32
     seed: int = 0
 
-    def estimator(self, rounds: int) -> GBTClassifier:
-        """The MLlib estimator for one stage.
+    @property
+    def depth(self) -> int:
+        """MLlib limits depth, not leaves, so trees get the depth nearest to their leaf limit."""
+        return round(math.log2(self.max_leaves))
 
-        MLlib limits depth, not leaves, so trees get the nearest depth. If that leaves room for too
-        many leaves, each must hold its share of the weight, which restores the limit.
-        """
-        depth = round(math.log2(self.max_leaves))
+    def estimator(self, rounds: int) -> GBTClassifier:
+        """The MLlib estimator of so many trees."""
         return GBTClassifier(
             labelCol="flag",
             weightCol="weight",
             maxIter=rounds,
             stepSize=self.learning_rate,
-            maxDepth=depth,
-            minWeightFractionPerNode=1 / self.max_leaves if 2**depth > self.max_leaves else 0.0,
+            maxDepth=self.depth,
+            maxBins=self.max_bins,
             minInstancesPerNode=self.min_leaf_users,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
@@ -67,131 +58,129 @@ class Boosting:
         )
 
 
-class Stage:
-    """One fitted MLlib model, with access to its single trees."""
+class Ensemble:
+    """A fitted MLlib model, with access to its nodes."""
 
-    def __init__(self, model: GBTClassificationModel):
+    def __init__(self, spark: SparkSession, model: GBTClassificationModel, path: str | None = None):
         self.model = model.setPredictionCol("").setProbabilityCol("").setLeafCol("leaves")
-        self.rounds: int = model.getNumTrees
+        self._spark, self._path = spark, path
 
-    @cached_property
-    def _trees(self) -> list[tuple[str, str]]:
-        """Each tree's weight and text. PySpark shows the nodes of a model in no other form."""
-        _, *parts = re.split(r"Tree \d+ \(weight (\S+)\):", self.model.toDebugString)
-        return list(zip(parts[::2], parts[1::2], strict=True))
-
-    def split_features(self, rounds: int) -> Iterator[int]:
-        """The position of the feature of each split in the first ``rounds`` trees."""
-        for _, tree in self._trees[:rounds]:
-            yield from map(int, re.findall(r"If \(feature (\d+) ", tree))
+    def save(self, path: str) -> None:
+        """Write the model in MLlib's format."""
+        self.model.save(path)
+        self._path = path
 
     @cached_property
-    def _leaf_values(self) -> list[list[float]]:
-        """For each tree, what its leaves add to the log-odds: twice MLlib's margin."""
+    def trees(self) -> list[list[Row]]:
+        """Each tree's nodes from left to right, which PySpark shows only in a saved model."""
+        if self._path is None or not exists(self._spark, self._path):
+            self.save(output_folder(self._spark, None))
+        nodes = self._spark.read.parquet(f"{self._path}/data").selectExpr(
+            "treeID AS tree",
+            "nodeData.id",
+            "nodeData.leftChild < 0 AS is_leaf",
+            "nodeData.prediction",
+            "nodeData.rawCount AS n_users",
+            "nodeData.split.featureIndex AS feature",
+        )
+        trees = [[] for _ in range(self.model.getNumTrees)]
+        for node in sorted(nodes.collect()):
+            trees[node.tree].append(node)
+        return trees
+
+    def leaf_values(self, rounds: int) -> list[list[float]]:
+        """For each of the first trees, what its leaves add to the log-odds: twice their margin."""
         return [
-            [2 * float(weight) * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-            for weight, tree in self._trees
+            [2 * weight * node.prediction for node in tree if node.is_leaf]
+            for weight, tree in zip(self.model.treeWeights, self.trees[:rounds])
         ]
 
-    def _with_leaves(self, users: DataFrame) -> DataFrame:
+    def apply(self, users: DataFrame) -> DataFrame:
+        """Add MLlib's ``rawPrediction``, and the number of the leaf reached in each tree."""
         return self.model.transform(users).withColumn("leaves", vector_to_array("leaves"))
 
-    def advance(self, users: DataFrame, rounds: int | None = None) -> DataFrame:
-        """Add to ``log_odds`` what the stage's trees say, or only the first ``rounds`` of them."""
-        if rounds is None or rounds == self.rounds:
-            total = F.col("log_odds") + 2 * vector_to_array("rawPrediction")[1]
-        else:
-            trees = ", ".join(map(doubles_sql, self._leaf_values[:rounds]))
-            # Named inside the lambda, the leaves would be found anew for every tree.
-            steps = f"zip_with(array({trees}), slice(leaves, 1, {rounds}), (t, at) -> t[int(at)])"
-            total = F.expr(f"aggregate({steps}, log_odds, (total, step) -> total + step)")
-        return self._with_leaves(users).withColumn("log_odds", total).selectExpr(*users.columns)
-
-    def by_round(self, users: DataFrame, rounds_before: int) -> DataFrame:
-        """One row per user and tree: ``flag``, ``round_no``, and as ``rst`` the log-odds so far."""
-        add_up = partial(running_log_odds, trees=self._leaf_values, rounds_before=rounds_before)
-        reached = self._with_leaves(users).select("flag", "log_odds", "leaves")
-        return reached.mapInArrow(add_up, "flag int, round_no int, rst double")
-
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted model: the first ``rounds`` trees of its stages."""
+    """The first ``rounds`` trees of a fit. A fit on no users has none, and scores everybody 0.5."""
 
-    stages: Sequence[Stage]
+    ensemble: Ensemble | None
     rounds: int
 
-    def _stages_in_use(self) -> Iterator[tuple[Stage, int]]:
-        left = self.rounds
-        for stage in self.stages:
-            if left > 0:
-                yield stage, min(left, stage.rounds)
-            left -= stage.rounds
-
     def score(self, users: DataFrame, into: str = "rst") -> DataFrame:
         """Add each user's purchase probability."""
-        users = users.withColumn("log_odds", F.lit(0.0))
-        for stage, rounds in self._stages_in_use():
-            users = stage.advance(users, rounds)
-        return users.withColumn(into, F.expr(PROBABILITY)).drop("log_odds")
+        if self.ensemble is None:
+            return users.withColumn(into, F.lit(0.5))
+        if self.rounds == self.ensemble.model.getNumTrees:
+            log_odds = 2 * vector_to_array("rawPrediction")[1]
+        else:
+            trees = ", ".join(map(doubles_sql, self.ensemble.leaf_values(self.rounds)))
+            # Named inside the lambda, the leaves would be found anew for every tree.
+            reached = f"slice(leaves, 1, {self.rounds})"
+            steps = f"zip_with(array({trees}), {reached}, (tree, leaf) -> tree[int(leaf)])"
+            log_odds = F.expr(f"aggregate({steps}, 0D, (total, step) -> total + step)")
+        scored = self.ensemble.apply(users).withColumn(into, 1 / (1 + F.exp(-log_odds)))
+        return scored.drop("rawPrediction", "leaves")
+
+    def curve(self, users: DataFrame) -> dict[int, Row]:
+        """By round, the ``n_users`` and ``auc`` of the trees so far; nothing without users."""
+        if self.ensemble is None:
+            rounds = f"explode(sequence(1, {self.rounds})) AS round_no"
+            by_round = users.selectExpr("flag", rounds, "0D AS rst")
+        else:
+            add_up = partial(running_log_odds, trees=self.ensemble.leaf_values(self.rounds))
+            reached = self.ensemble.apply(users).select("flag", "leaves")
+            by_round = reached.mapInArrow(add_up, "flag int, round_no int, rst double")
+        points = evaluate(by_round, ["round_no"]).select("round_no", "n_users", "auc").collect()
+        return {point.round_no: point for point in sorted(points)}
 
     def split_counts(self) -> Counter[int]:
         """How often the model splits on each position of the feature vector."""
-        return Counter(
-            feature for stage, n in self._stages_in_use() for feature in stage.split_features(n)
-        )
+        trees = self.ensemble.trees[: self.rounds] if self.ensemble else []
+        return Counter(node.feature for tree in trees for node in tree if not node.is_leaf)
 
     def gain_shares(self) -> list[float]:
-        """Each position's share of the fall in impurity, averaged over stages by their rounds."""
-        stages = self._stages_in_use()
-        total = sum(stage.model.featureImportances.toArray() * rounds for stage, rounds in stages)
-        return (total / self.rounds).tolist()
+        """Each position's share of the fall in impurity over the whole fit; none without trees."""
+        return self.ensemble.model.featureImportances.toArray().tolist() if self.ensemble else []
 
+    def save(self, path: str) -> None:
+        """Write the trees, if there are any."""
+        if self.ensemble:
+            self.ensemble.save(path)
 
-class Fit:
-    """A model in the making. It learns from all users but those who are ``held_out``."""
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, rounds: int) -> BoostedTrees:
+        """Read saved trees."""
+        return cls(Ensemble(spark, GBTClassificationModel.load(path), path), rounds)
 
-    def __init__(self, users: DataFrame, boosting: Boosting, held_out: Column | bool = False):
-        # MLlib cuts the lineage of a long fit only if it finds a checkpoint folder.
-        shared_folder(users.sparkSession)
-        rows = users.select("features", "flag", F.lit(held_out).alias("held_out"))
-        weight = class_weight(rows.where("NOT held_out")) if boosting.balanced else F.lit(1.0)
-        self._before_last_stage = rows.withColumns({"weight": weight, "log_odds": F.lit(0.0)})
-        self._boosting = boosting
-        self.stages: list[Stage] = []
 
-    @property
-    def rounds(self) -> int:
-        """The number of trees so far."""
-        return sum(stage.rounds for stage in self.stages)
-
-    def grow_towards(self, rounds: int) -> None:
-        """Fit one more stage, but not beyond ``rounds`` trees in all.
-
-        A last stage that was left short is fitted anew, so stages always begin at the same rounds
-        and a tree does not depend on how far the fit was meant to go.
-        """
-        if self.rounds % STAGE_ROUNDS:
-            self.stages.pop()
-        elif self.stages:
-            self._before_last_stage = checkpoint(self.stages[-1].advance(self._before_last_stage))
-        surprise = F.expr(f"weight * 2 * abs(flag - {PROBABILITY})")
-        fitting = self._before_last_stage.where("NOT held_out").withColumn("weight", surprise)
-        estimator = self._boosting.estimator(min(STAGE_ROUNDS, rounds - self.rounds))
-        self.stages.append(Stage(estimator.fit(fitting)))
-
-    def latest_curve(self, held_out: bool = True) -> DataFrame:
-        """The :func:`evaluate` figures for each ``round_no`` of the last stage, on either group."""
-        stage = self.stages[-1]
-        users = self._before_last_stage.where(f"held_out = {held_out}")
-        return evaluate(stage.by_round(users, self.rounds - stage.rounds), ["round_no"])
+def _users_per_leaf_needed(ensemble: Ensemble, max_leaves: int) -> int:
+    """The least leaf size that rules out enough of the smallest splits in every oversized tree."""
+    needed = 0
+    for tree in ensemble.trees:
+        sizes = sorted((node.n_users for node in tree if not node.is_leaf), reverse=True)
+        if len(sizes) >= max_leaves:
+            needed = max(needed, sizes[max_leaves - 1] // 2 + 1)
+    return needed
 
 
 def fit(users: DataFrame, boosting: Boosting, rounds: int) -> BoostedTrees:
-    """Fit a model of exactly ``rounds`` trees."""
+    """Fit a model of exactly ``rounds`` trees.
+
+    Should a tree outgrow the leaf limit, the fit is repeated with the least number of users per
+    leaf that would have prevented it.
+    """
     if rounds < 1:
         raise ValueError(f"A model needs one round or more, but got {rounds}")
-    growing = Fit(users, boosting)
-    while growing.rounds < rounds:
-        growing.grow_towards(rounds)
-    return BoostedTrees(growing.stages, rounds)
+    if users.isEmpty():
+        return BoostedTrees(None, rounds)
+    # MLlib cuts the lineage of a long fit only if it finds a checkpoint folder.
+    shared_folder(users.sparkSession)
+    weight = class_weight(users) if boosting.balanced else F.lit(1.0)
+    rows = users.select("features", "flag", weight.alias("weight"))
+    while True:
+        ensemble = Ensemble(users.sparkSession, boosting.estimator(rounds).fit(rows))
+        may_outgrow = 2**boosting.depth > boosting.max_leaves
+        if not (needed := may_outgrow and _users_per_leaf_needed(ensemble, boosting.max_leaves)):
+            return BoostedTrees(ensemble, rounds)
+        boosting = replace(boosting, min_leaf_users=needed)

@@ -19,12 +19,15 @@ from clickcast.schemas import MISSING
 MIN_USERS_PER_TASK = 10_000
 MAX_USERS_PER_TASK = 250_000
 MAX_SMALL_TASKS = 8
+# The session setting that replaces ``MAX_USERS_PER_TASK``, to spread a fit over more cores.
+USERS_PER_TASK_SETTING = "spark.clickcast.usersPerTask"
 
 
 def feature_array(columns: Sequence[str]) -> Column:
-    """The columns as one array of doubles, with the sentinel for missing values."""
-    # A coalesce per column would make the generated method too long for the JVM to compile.
-    return F.transform(array_of(columns), lambda value: F.coalesce(value, F.lit(MISSING)))
+    """The columns as one array of doubles, with the sentinel for all that is not finite."""
+    # A test per column would make the generated method too long for the JVM to compile.
+    values = array_of(f"`{name.replace('`', '``')}`" for name in columns)
+    return F.transform(values, lambda x: F.when(F.abs(x) < math.inf, x).otherwise(float(MISSING)))
 
 
 def with_features(users: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,7 +43,8 @@ def training_set(users: DataFrame, labels: DataFrame) -> DataFrame:
     """
     n_users = labels.count()
     n_small_tasks = min(MAX_SMALL_TASKS, math.ceil(n_users / MIN_USERS_PER_TASK))
-    n_tasks = max(2, n_small_tasks, math.ceil(n_users / MAX_USERS_PER_TASK))
+    per_task = int(users.sparkSession.conf.get(USERS_PER_TASK_SETTING, str(MAX_USERS_PER_TASK)))
+    n_tasks = max(2, n_small_tasks, math.ceil(n_users / per_task))
     rows = labelled(users, labels).repartition(n_tasks, "usrid")
     return checkpoint(rows.sortWithinPartitions("usrid"))
 

@@ -10,11 +10,11 @@ from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.functions.numeric import double_literal
-from clickcast.models.boosting import BoostedTrees, Boosting, Fit, fit
+from clickcast.models.boosting import BoostedTrees, Boosting, fit
 from clickcast.models.stopping import stop_early_and_refit
 from clickcast.operators.joins import union_all
 from clickcast.operators.metrics import evaluate
@@ -64,19 +64,15 @@ def score_held_out(
 
 def learning_curve(users: DataFrame, boosting: Boosting, rounds: int) -> DataFrame:
     """Per round, the AUC among the fitted and the ``held_out`` users, and the best round so far."""
-    spark, growing = users.sparkSession, Fit(users, boosting, F.col("held_out"))
-
-    def latest_points(held_out: bool) -> list[Row]:
-        return sorted(growing.latest_curve(held_out).select("round_no", "n_users", "auc").collect())
-
+    spark, groups = users.sparkSession, [users.where("NOT held_out"), users.where("held_out")]
+    curves = in_parallel(spark, fit(groups[0], boosting, rounds).curve, groups)
     rows, best_round, best_auc = [], 1, -1.0
-    while growing.rounds < rounds:
-        growing.grow_towards(rounds)
-        both = zip(*in_parallel(spark, latest_points, [False, True]), strict=True)
-        for (round_no, n_fit, fit_auc), (_, n_valid, valid_auc) in both:
-            if valid_auc is not None and valid_auc > best_auc:
-                best_round, best_auc = round_no, valid_auc
-            rows.append((round_no, n_fit, n_valid, fit_auc, valid_auc, best_round))
+    for round_no in range(1, rounds + 1):
+        points = [curve.get(round_no, (round_no, 0, None)) for curve in curves]
+        (_, n_fit, fit_auc), (_, n_valid, valid_auc) = points
+        if valid_auc is not None and valid_auc > best_auc:
+            best_round, best_auc = round_no, valid_auc
+        rows.append((round_no, n_fit, n_valid, fit_auc, valid_auc, best_round))
     sizes, aucs = "n_fit long, n_valid long", "fit_auc double, valid_auc double"
     return small_table(spark, rows, f"round_no int, {sizes}, {aucs}, best_round int")
 

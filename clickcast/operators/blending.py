@@ -21,8 +21,8 @@ BLEND_DECIMALS = 9
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:
-    """The finite scores, with a repeated row counted once."""
-    return scores.where(finite("rst").isNotNull()).distinct()
+    """The finite scores, with a repeated row counted once, laid out for joins by user."""
+    return scores.where(finite("rst").isNotNull()).repartition("usrid").distinct()
 
 
 def weighted_blend(scores: DataFrame, weights: Mapping[str, float]) -> DataFrame:
@@ -78,13 +78,16 @@ def search_mix(scores: DataFrame, labels: DataFrame, model_a: str, model_b: str)
     return mark_best(trials, "auc", ["tenths_a"])
 
 
-def greedy_selection(scores: DataFrame, labels: DataFrame, n_steps: int) -> DataFrame:
+def greedy_selection(
+    scores: DataFrame, labels: DataFrame, n_steps: int, max_models: int = MAX_MODELS
+) -> DataFrame:
     """Grow a list of models, each time by the one that gives its sum the highest AUC.
 
     A model may be chosen again, so its share of the list is its blend weight. Each step tries all
-    models in one pass over the labelled users whom every model scored.
+    models in one pass over the labelled users whom every model scored. Finding more than
+    ``max_models`` is an error.
     """
-    names = collect_bounded(scores.select("model_name").distinct(), MAX_MODELS, "models")
+    names = collect_bounded(scores.select("model_name").distinct(), max_models, "models")
     models = sorted(row.model_name for row in names)
     users = checkpoint(labelled(side_by_side(scores, models), labels).select("flag", "scores"))
     candidates = users.selectExpr("*", "posexplode(scores) AS (slot, score)")

@@ -16,8 +16,10 @@ from clickcast.period import Period
 from clickcast.runtime import collect_bounded
 from clickcast.schemas import CATEGORICAL
 
-# Every vocabulary entry becomes a column. More than this is taken as a fault in the input.
+# Every vocabulary entry becomes a column. More than this is taken as a fault in the input, unless
+# the session's setting allows them.
 MAX_VOCABULARY = 10_000
+MAX_VOCABULARY_SETTING = "spark.clickcast.maxVocabulary"
 
 
 @dataclass(frozen=True)
@@ -52,20 +54,24 @@ def module_column(code: str) -> str:
     return "l1_" + re.sub("[^0-9a-z]", lambda match: f"_{ord(match[0]):x}_", code)
 
 
+def _max_vocabulary(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(MAX_VOCABULARY_SETTING, str(MAX_VOCABULARY)))
+
+
 def learn_categories(
     profiles: DataFrame, attributes: Sequence[str] = CATEGORICAL
 ) -> dict[str, list[float]]:
     """The distinct finite values of each categorical attribute, in ascending order."""
     values = profiles.unpivot([], list(attributes), "attribute", "value")
     distinct = values.where(finite("value").isNotNull()).distinct()
-    rows = collect_bounded(distinct, MAX_VOCABULARY, "category values")
+    rows = collect_bounded(distinct, _max_vocabulary(profiles), "category values")
     return {name: sorted(row.value for row in rows if row.attribute == name) for name in attributes}
 
 
 def learn_modules(log: DataFrame, period: Period) -> list[str]:
     """The level-1 codes clicked in the period, in code-point order."""
     codes = clicks_in(log, period).select(module_code(F.col("evt_lbl"), 1).alias("code"))
-    rows = collect_bounded(codes.dropna().distinct(), MAX_VOCABULARY, "level-1 module codes")
+    rows = collect_bounded(codes.dropna().distinct(), _max_vocabulary(log), "level-1 module codes")
     return sorted(row.code for row in rows)
 
 

@@ -102,6 +102,14 @@ def ranked_profiles(profiles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_exact_ranks(encoded_profiles(spread(profiles), vocabulary), NUMERIC)
 
 
+def relatively_ranked_profiles(profiles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The :func:`ranked_profiles` with ranks as shares, which mean the same in any population."""
+    counts = clean_profiles(profiles).selectExpr(*[f"count({name})" for name in NUMERIC]).first()
+    ranks = zip(map(rank_column, NUMERIC), counts, strict=True)
+    shares = {name: F.col(name) / max(count, 1) for name, count in ranks}
+    return ranked_profiles(profiles, vocabulary).withColumns(shares)
+
+
 def activity_from_summaries(
     hours: DataFrame, counts: DataFrame, period: Period, vocabulary: Vocabulary = SCALARS_ONLY
 ) -> DataFrame:

@@ -29,3 +29,4 @@ class Period:
 
 
 MARCH_2018 = Period(start=date(2018, 3, 1), as_of=date(2018, 4, 1))
+APRIL_2018 = Period(start=date(2018, 4, 1), as_of=date(2018, 5, 1))

@@ -13,11 +13,13 @@ from clickcast.plans import (
     importing,
     inputs,
     loading,
+    months,
     profiles,
     sampling,
     screening,
     streams,
     training,
+    variants,
 )
 
 JOBS = {
@@ -87,6 +89,7 @@ JOBS = {
         evaluation.blend_by_rank,
         evaluation.blend_weight_search,
         evaluation.greedy_blend,
+        evaluation.calibrate_scores,
         loading.upsert_profiles,
         loading.upsert_labels,
         loading.load_log_with_restart,
@@ -112,7 +115,15 @@ JOBS = {
         training.grid_search,
         training.train_holdout_refit,
         training.train_kfold_refit,
-        training.apply_model,
+        months.score_from_saved_model,
+        months.apply_model,
+        months.retrain_with_new_month,
+        variants.train_on_feature_file,
+        variants.score_feature_file,
+        variants.train_and_score_any_features,
+        variants.downsample_train_and_score,
+        variants.tune_train_and_score,
+        variants.select_by_own_importance,
         end_to_end.purchase_scores_end_to_end,
     )
 }

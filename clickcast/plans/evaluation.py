@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickcast.models.calibration import calibrate
 from clickcast.operators import blending
 from clickcast.operators.activity import event_counts
 from clickcast.operators.joins import join_blocks, labelled
@@ -97,7 +98,16 @@ def blend_weight_search(
     return blending.search_mix(_scores(spark, data_dir), labels, *models)
 
 
-def greedy_blend(spark: SparkSession, data_dir: str, *, n_steps: int = 10) -> DataFrame:
+def greedy_blend(
+    spark: SparkSession, data_dir: str, *, n_steps: int = 10, max_models: int = blending.MAX_MODELS
+) -> DataFrame:
     """Find blend weights for any number of models by adding, step by step, the most useful one."""
     labels = read_table(spark, data_dir, "train_flg")
-    return blending.greedy_selection(_scores(spark, data_dir), labels, n_steps)
+    return blending.greedy_selection(_scores(spark, data_dir), labels, n_steps, max_models)
+
+
+def calibrate_scores(
+    spark: SparkSession, data_dir: str, *, max_models: int = blending.MAX_MODELS
+) -> DataFrame:
+    """Turn each model's scores into observed purchase rates, without reversing any two users."""
+    return calibrate(_scores(spark, data_dir), read_table(spark, data_dir, "train_flg"), max_models)

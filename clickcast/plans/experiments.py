@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickcast.functions.numeric import double_literal
 from clickcast.models.boosting import Boosting, fit
 from clickcast.models.matrix import training_set, training_vectors, with_features
-from clickcast.models.purchase import importance, write_importance
+from clickcast.models.saved import importance, write_importance
 from clickcast.models.validation import aucs_of, fit_and_validate, score_held_out
 from clickcast.operators import features
 from clickcast.operators.crosses import select_crosses

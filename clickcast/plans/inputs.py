@@ -81,12 +81,13 @@ def merge_all_features(
     *,
     period: Period = MARCH_2018,
     n_dropped: int = N_WEAKEST,
+    importance_file: str | None = None,
 ) -> DataFrame:
     """Write the alternative model input: chosen rank and raw features, and all on activity."""
     logs = read_populations(spark, data_dir, "log")
     (profiles, kept), modules = together(
         spark,
-        lambda: pruned_rank_features(spark, data_dir, n_dropped),
+        lambda: pruned_rank_features(spark, data_dir, n_dropped, importance_file),
         lambda: learn_modules(logs["train"], period),
     )
     vocabulary = Vocabulary(modules=modules)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,16 @@ from clickcast.functions.numeric import double_literal
 from clickcast.models import validation
 from clickcast.models.boosting import Boosting, fit
 from clickcast.models.matrix import training_vectors
-from clickcast.models.purchase import PurchaseModel, write_importance
+from clickcast.models.purchase import PurchaseModel
+from clickcast.models.saved import write_importance
 from clickcast.operators.encoding import Vocabulary
-from clickcast.operators.features import feature_columns
+from clickcast.operators.features import feature_columns, model_input
 from clickcast.operators.sampling import N_FOLDS, with_holdout
 from clickcast.operators.stopping import StoppingRule
 from clickcast.period import MARCH_2018, Period
 from clickcast.plans.inputs import training_input
-from clickcast.runtime import output_folder, small_table
-from clickcast.sources.delimited import read_scores, write_scores
+from clickcast.runtime import checkpoint, output_folder, small_table, together
+from clickcast.sources.delimited import store_scores
 from clickcast.sources.tables import read_tables
 
 UNWEIGHTED = Boosting()
@@ -28,6 +30,11 @@ BALANCED = Boosting(balanced=True)
 # The number of trees in jobs that do not find it by early stopping.
 ROUNDS = 20
 
+# The settings that a grid search compares, and the trees that it fits for each.
+LEARNING_RATES = (0.05, 0.1, 0.15)
+LEAF_LIMITS = (5, 10, 20, 30)
+GRID_ROUNDS = 10
+
 
 def labelled_vectors(
     spark: SparkSession, data_dir: str, period: Period
@@ -52,12 +59,13 @@ def train_kfold_refit(
     out_dir: str | None = None,
     *,
     period: Period = MARCH_2018,
+    boosting: Boosting = UNWEIGHTED,
     rule: StoppingRule = StoppingRule(),
     k: int = N_FOLDS,
 ) -> DataFrame:
     """Choose the number of trees by early stopping in five folds, refit on everybody and save."""
     users, vocabulary = labelled_vectors(spark, data_dir, period)
-    result = validation.validate_by_folds(users, UNWEIGHTED, rule, k)
+    result = validation.validate_by_folds(users, boosting, rule, k)
     model = PurchaseModel(result.trees, vocabulary, period, result.auc)
     model.save(spark, f"{output_folder(spark, out_dir)}/model")
     return result.scores.withColumn("refit_rounds", F.lit(result.trees.rounds))
@@ -69,11 +77,12 @@ def train_holdout_refit(
     out_dir: str | None = None,
     *,
     period: Period = MARCH_2018,
+    boosting: Boosting = BALANCED,
     rule: StoppingRule = StoppingRule(),
 ) -> DataFrame:
     """Choose the number of class-weighted trees on a held-out fifth, then refit and save."""
     users, vocabulary = labelled_vectors(spark, data_dir, period)
-    result = validation.validate_by_holdout(users, BALANCED, rule)
+    result = validation.validate_by_holdout(users, boosting, rule)
     model = PurchaseModel(result.trees, vocabulary, period, result.auc)
     model.save(spark, f"{output_folder(spark, out_dir)}/model")
     return result.trees.score(result.scores, "refit_rst").select(
@@ -87,21 +96,6 @@ def train_holdout_refit(
     )
 
 
-def apply_model(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    model_dir: str,
-    period: Period = MARCH_2018,
-) -> DataFrame:
-    """Write the scoring users' result file from a saved model, without reading a training table."""
-    profiles, log = read_tables(spark, data_dir, "test_agg", "test_log")
-    path = f"{output_folder(spark, out_dir)}/scores"
-    write_scores(PurchaseModel.load(spark, model_dir).predict(profiles, log, period), path)
-    return read_scores(spark, path)
-
-
 def score_with_saved_model(
     spark: SparkSession,
     data_dir: str,
@@ -111,9 +105,18 @@ def score_with_saved_model(
     rounds: int = ROUNDS,
 ) -> DataFrame:
     """Fit and save a model, then give every scoring user a probability from the saved files."""
+    profiles, log = read_tables(spark, data_dir, "test_agg", "test_log")
+    users, labels, vocabulary = training_input(spark, data_dir, period)
     folder = output_folder(spark, out_dir)
-    fit_purchase_model(spark, data_dir, period, rounds).save(spark, f"{folder}/model")
-    return apply_model(spark, data_dir, folder, model_dir=f"{folder}/model", period=period)
+
+    def train() -> PurchaseModel:
+        trees = fit(training_vectors(users, labels, feature_columns(vocabulary)), BALANCED, rounds)
+        PurchaseModel(trees, vocabulary, period).save(spark, f"{folder}/model")
+        return PurchaseModel.load(spark, f"{folder}/model")
+
+    scoring = model_input(profiles, log, period, vocabulary)
+    model, stored = together(spark, train, lambda: checkpoint(scoring))
+    return store_scores(model.score(stored), f"{folder}/scores")
 
 
 def feature_importance(
@@ -135,7 +138,7 @@ def feature_gain(
 ) -> DataFrame:
     """Give each feature's share of a model's gain, which unlike split counts weighs each split."""
     model = fit_purchase_model(spark, data_dir, period, rounds)
-    gains = zip(model.feature_names, model.trees.gain_shares(), strict=True)
+    gains = zip_longest(model.feature_names, model.trees.gain_shares(), fillvalue=0.0)
     return small_table(spark, gains, "feature_name string, gain_share double")
 
 
@@ -144,9 +147,9 @@ def grid_search(
     data_dir: str,
     *,
     period: Period = MARCH_2018,
-    learning_rates: Sequence[float] = (0.05, 0.1, 0.15),
-    leaf_limits: Sequence[int] = (5, 10, 20, 30),
-    rounds: int = 10,
+    learning_rates: Sequence[float] = LEARNING_RATES,
+    leaf_limits: Sequence[int] = LEAF_LIMITS,
+    rounds: int = GRID_ROUNDS,
 ) -> DataFrame:
     """Compare learning rates and tree sizes by five-fold AUC, and mark the best setting."""
     users, _ = labelled_vectors(spark, data_dir, period)

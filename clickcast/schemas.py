@@ -48,6 +48,9 @@ TABLES = {
     "train_agg": PROFILES,
     "test_agg": PROFILES,
     "train_flg": LABELS,
+    "next_log": LOG,
+    "next_agg": PROFILES,
+    "next_flg": LABELS,
     "log_lines": LINES,
     "agg_lines": LINES,
     "flg_lines": LINES,

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from clickcast.runtime import in_parallel
 from clickcast.schemas import POPULATIONS, TABLES
+from clickcast.sources.delimited import read_csv
 from clickcast.sources.folders import exists
 
 
@@ -53,7 +54,16 @@ def read_profiles_and_logs(spark: SparkSession, data_dir: str) -> list[dict[str,
     return in_parallel(spark, lambda kind: read_populations(spark, data_dir, kind), ["agg", "log"])
 
 
-def read_importance(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
-    """One of the feature importance lists, as ``feature_name`` and ``score``."""
+def read_importance_file(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV of ``feature_name`` and ``score`` that is saved with every model."""
+    return read_csv(spark, path, StructType.fromDDL("feature_name string, score bigint"))
+
+
+def read_importance(
+    spark: SparkSession, data_dir: str, list_name: str, importance_file: str | None = None
+) -> DataFrame:
+    """``feature_name`` and ``score`` from a model's own file if given, else from an outside list."""
+    if importance_file:
+        return read_importance_file(spark, importance_file)
     lists = read_table(spark, data_dir, "outside_importance")
     return lists.where(lists["list_name"] == list_name).drop("list_name")

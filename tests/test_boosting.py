@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from clickcast.models import boosting
-from clickcast.models.boosting import BoostedTrees, Boosting, Fit, fit
+from clickcast.models.boosting import BoostedTrees, Boosting, fit
 from clickcast.models.matrix import training_set, training_vectors
 from clickcast.models.purchase import PurchaseModel
-from clickcast.models.stopping import stop_early_and_refit
+from clickcast.models.stopping import stop_early, stop_early_and_refit
 from clickcast.models.validation import learning_curve
 from clickcast.operators.stopping import StoppingRule
 from clickcast.period import MARCH_2018, Period
-from clickcast.plans.training import fit_purchase_model
-from clickcast.runtime import small_table
+from clickcast.plans.experiments import SUBSAMPLED
+from clickcast.plans.training import LEAF_LIMITS, LEARNING_RATES, fit_purchase_model
+from clickcast.runtime import in_parallel, small_table, together
 from clickcast.sources.tables import read_tables
 from tests.support import pairwise_auc, plan_of, rows_of
 
@@ -33,11 +34,6 @@ def users(spark):
     return training_vectors(table, labels, ["a", "b", "c", "d"], "usrid < 300 AS held_out")
 
 
-@pytest.fixture
-def short_stages(monkeypatch):
-    monkeypatch.setattr(boosting, "STAGE_ROUNDS", 4)
-
-
 def held_out_auc(trees: BoostedTrees, users) -> float:
     return pairwise_auc(*zip(*trees.score(users.where("held_out")).select("rst", "flag").collect()))
 
@@ -51,23 +47,51 @@ def test_the_planted_signal_is_learnt(users):
     assert held_out_auc(trees, users) > 0.92
     a, b, c, d = trees.gain_shares()
     assert a > b > c >= d == 0
-    (stage,) = trees.stages
-    assert trees.split_counts().total() == (stage.model.totalNumNodes - 8) / 2
+    assert trees.split_counts().total() == (trees.ensemble.model.totalNumNodes - 8) / 2
     assert trees.split_counts()[3] == 0
 
 
-def test_one_stage_gives_the_probabilities_of_plain_mllib(users):
-    plain = Boosting().estimator(3).fit(users.selectExpr("*", "1D AS weight"))
-    both = fit(users, Boosting(), 3).score(users).transform(plain.transform)
-    ours, theirs = zip(*both.select("rst", vector_to_array("probability")[1]).collect())
+def first_best(aucs: list[float], patience: int) -> int:
+    best = 0
+    for index, auc in enumerate(aucs):
+        if index - best <= patience and auc > aucs[best]:
+            best = index
+    return best + 1
+
+
+def test_a_long_fit_is_plain_mllib_and_stops_where_its_curve_says(users):
+    settings, rule = Boosting(max_leaves=2), StoppingRule(max_rounds=260)
+    plain, trial = together(
+        users.sparkSession,
+        lambda: settings.estimator(260).fit(users.where("NOT held_out").selectExpr("*", "1D weight")),
+        lambda: stop_early(users, F.col("held_out"), settings, rule),
+    )
+    whole = BoostedTrees(trial.trees.ensemble, 260)
+    both = plain.setLeafCol("leaves").transform(whole.score(users.where("held_out")))
+    columns = "rst", vector_to_array("probability")[1], "flag", "features", "leaves"
+    ours, theirs, flags, vectors, leaves = zip(*both.select(*columns).collect())
     assert ours == pytest.approx(theirs, abs=1e-12)
 
+    margins, aucs = np.zeros(len(flags)), []
+    for tree, weight, reached in zip(plain.trees, plain.treeWeights, np.transpose(leaves)):
+        _, examples, leaf = np.unique(reached, return_index=True, return_inverse=True)
+        margins += weight * np.array([tree.predict(vectors[n]) for n in examples])[leaf]
+        aucs.append(pairwise_auc(margins, flags))
+    assert trial.best_round == first_best(aucs, rule.patience)
+
+
+def test_trees_of_every_grid_setting_fill_their_leaf_limit_but_keep_to_it(users):
+    def leaves(settings: Boosting) -> list[int]:
+        trees = fit(users, settings, 2).ensemble.model.trees
+        return [(tree.numNodes + 1) // 2 for tree in trees]
 
-@pytest.mark.parametrize("max_leaves", [3, 5, 10, 20, 30])
-def test_no_tree_has_too_many_leaves(users, max_leaves):
-    noisy = users.selectExpr("features", "pmod(hash(usrid), 2) AS flag")
-    (stage,) = fit(noisy, Boosting(max_leaves=max_leaves, min_leaf_users=1), 2).stages
-    assert all(1 < (tree.numNodes + 1) / 2 <= max_leaves for tree in stage.model.trees)
+    users = users.selectExpr("features", "IF(usrid % 4 = 0, 1 - flag, flag) AS flag")
+    grid = [Boosting(rate, n, min_leaf_users=1) for rate in LEARNING_RATES for n in LEAF_LIMITS]
+    grid += [Boosting(max_leaves=n, min_leaf_users=1) for n in (3, 24)]
+    grown = in_parallel(users.sparkSession, leaves, grid)
+    for settings, counts in zip(grid, grown, strict=True):
+        assert 0.6 * settings.max_leaves < max(counts) <= settings.max_leaves
+    assert min(grown[LEAF_LIMITS.index(30)]) > 20
 
 
 def test_class_weights_raise_the_scores(users):
@@ -78,61 +102,45 @@ def test_class_weights_raise_the_scores(users):
     assert means[0] < means[1]
 
 
-@pytest.mark.usefixtures("short_stages")
-def test_later_stages_go_on_lowering_the_loss(users):
-    stages = fit(users, Boosting(), 12).stages
+def test_later_trees_go_on_lowering_the_loss(users):
+    ensemble = fit(users, Boosting(), 12).ensemble
     loss = "-avg(ln(IF(flag = 1, rst, 1 - rst)))"
-    losses = [BoostedTrees(stages, n).score(users).selectExpr(loss).first()[0] for n in (4, 8, 12)]
+    models = [BoostedTrees(ensemble, n) for n in (4, 8, 12)]
+    losses = [model.score(users).selectExpr(loss).first()[0] for model in models]
     assert losses[0] > losses[1] > losses[2]
 
 
-@pytest.mark.usefixtures("short_stages")
 def test_a_model_cut_short_equals_one_fitted_for_fewer_rounds(users):
-    cut, shorter = BoostedTrees(fit(users, Boosting(), 8).stages, 6), fit(users, Boosting(), 6)
+    cut, shorter = BoostedTrees(fit(users, Boosting(), 8).ensemble, 6), fit(users, Boosting(), 6)
     both = cut.score(shorter.score(users, "shorter"), "cut")
     assert both.selectExpr("max(abs(cut - shorter))").first()[0] < 1e-12
     assert cut.split_counts() == shorter.split_counts()
 
 
 def test_a_model_cut_short_is_applied_once_per_user_and_not_per_tree(users):
-    cut = BoostedTrees(fit(users, Boosting(), 3).stages, 2)
+    cut = BoostedTrees(fit(users, Boosting(), 3).ensemble, 2)
     arguments, lambdas = plan_of(cut.score(users).select("rst")).split("lambdafunction", 1)
     assert "UDF" in arguments
     assert "UDF" not in lambdas
 
 
-@pytest.mark.usefixtures("short_stages")
-def test_early_stopping_follows_the_curve_across_stages(users):
-    stages = fit(users.where("NOT held_out"), Boosting(), 14).stages
-    aucs = [held_out_auc(BoostedTrees(stages, n), users) for n in range(1, 15)]
+def test_early_stopping_fits_longer_until_the_patience_runs_out(users):
+    ensemble = fit(users.where("NOT held_out"), Boosting(), 14).ensemble
+    aucs = [held_out_auc(BoostedTrees(ensemble, n), users) for n in range(1, 15)]
     curve = learning_curve(users, Boosting(), 14).orderBy("round_no").collect()
     assert [row.valid_auc for row in curve] == pytest.approx(aucs)
     assert [row.best_round for row in curve] == [np.argmax(aucs[:n]) + 1 for n in range(1, 15)]
 
-    for patience in 1, 14:
-        best = 0
-        for index, auc in enumerate(aucs):
-            if index - best <= patience and auc > aucs[best]:
-                best = index
+    for patience in 1, 3, 14:
+        best = first_best(aucs, patience) - 1
         rule = StoppingRule(patience, max_rounds=14)
         (trial,), refitted = stop_early_and_refit(users, [F.col("held_out")], Boosting(), rule)
         assert trial.trees.rounds == refitted.rounds == best + 1
         assert trial.best_auc == pytest.approx(aucs[best], abs=1e-12)
-        assert 0 <= trial.fit.rounds - min(best + 1 + patience, 14) < boosting.STAGE_ROUNDS
+        assert trial.trees.ensemble.model.getNumTrees >= min(best + 1 + patience, 14)
         assert scores_of(refitted, users) == scores_of(fit(users, Boosting(), best + 1), users)
 
 
-@pytest.mark.usefixtures("short_stages")
-def test_a_fit_that_goes_on_after_a_short_stage_equals_an_unbroken_one(users):
-    resumed = Fit(users, Boosting())
-    for rounds in 2, 6, 5, 6:
-        resumed.grow_towards(rounds)
-    assert [stage.rounds for stage in resumed.stages] == [4, 2]
-    unbroken = fit(users, Boosting(), 6)
-    assert scores_of(BoostedTrees(resumed.stages, 6), users) == scores_of(unbroken, users)
-
-
-@pytest.mark.usefixtures("short_stages")
 @pytest.mark.parametrize("validating", ["held_out AND flag = 0", "false"])
 def test_one_round_is_kept_where_there_is_no_auc(users, validating):
     (trial,), trees = stop_early_and_refit(users, [F.expr(validating)], Boosting(), StoppingRule())
@@ -145,6 +153,14 @@ def test_users_of_one_class_all_get_the_same_score(users):
     assert 0 < score < 0.5
 
 
+@pytest.mark.parametrize("share", ["row_share", "feature_share"])
+def test_each_kind_of_subsampling_changes_the_trees(users, share):
+    assert getattr(SUBSAMPLED, share) == 0.8
+    wide = users.withColumn("features", array_to_vector(F.concat(*[vector_to_array("features")] * 3)))
+    sampled, whole = (fit(wide, replace(SUBSAMPLED, **{share: x}), 3) for x in (0.8, 1.0))
+    assert sampled.split_counts() != whole.split_counts()
+
+
 def test_a_fit_does_not_depend_on_how_the_users_were_partitioned(users):
     settings = Boosting(row_share=0.8, feature_share=0.5)
     scattered = users.repartition(7, F.hash("usrid")).sortWithinPartitions(F.desc("usrid"))
@@ -152,12 +168,11 @@ def test_a_fit_does_not_depend_on_how_the_users_were_partitioned(users):
     assert scores_of(fit(users, settings, 3), users) == scores_of(fit(again, settings, 3), users)
 
 
-@pytest.mark.usefixtures("short_stages")
-def test_a_model_of_several_stages_is_saved_whole(spark, awkward_dir, tmp_path, caplog):
+def test_a_model_is_saved_whole(spark, awkward_dir, tmp_path, caplog):
     model = fit_purchase_model(spark, awkward_dir, MARCH_2018, rounds=6)
     model.save(spark, str(tmp_path))
     loaded = PurchaseModel.load(spark, str(tmp_path))
-    assert [stage.rounds for stage in loaded.trees.stages] == [4, 2]
+    assert (loaded.trees.rounds, loaded.trees.split_counts()) == (6, model.trees.split_counts())
     assert loaded.vocabulary == model.vocabulary
     tables = read_tables(spark, awkward_dir, "test_agg", "test_log")
     assert rows_of(loaded.predict(*tables)) == rows_of(model.predict(*tables))

@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from clickcast.operators import encoding
 from clickcast.operators.crosses import crosses_of
-from clickcast.plans import activity, cleaning, crosses, evaluation, inputs
+from clickcast.plans import activity, cleaning, crosses, evaluation, inputs, profiles
 from clickcast.plans.cleaning_sql import (
     JUDGED_CLICK_LINES,
     JUDGED_LABEL_LINES,
@@ -68,6 +68,24 @@ def test_csv_is_read_with_inferred_types_or_checked_against_a_schema(spark, tmp_
         read_csv(spark, str(tmp_path), swapped).collect()
 
 
+def test_one_file_of_clicks_is_read_by_several_tasks(spark, tiny_dir, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "20k")
+    log = read_table(spark, tiny_dir, "train_log")
+    stored = store_csv(log.coalesce(1), str(tmp_path / "log"))
+    assert len(stored.inputFiles()) == 1 and stored.rdd.getNumPartitions() > 4
+    assert_same_rows(stored, log)
+
+
+@pytest.mark.parametrize("job", [cleaning.clean_both_logs, profiles.encode_profiles])
+def test_both_populations_are_written_whole(spark, tiny_dir, tmp_path, job):
+    result = job(spark, tiny_dir, str(tmp_path))
+    assert header_of(tmp_path / "train") == header_of(tmp_path / "test")
+    for name in "train", "test":
+        users = [row.usrid for row in result.where(result.population == name).collect()]
+        written = [record["usrid"] or "None" for record in records_of(tmp_path / name)]
+        assert sorted(written) == sorted(map(str, users))
+
+
 def test_a_wrong_schema_is_named(spark, tmp_path):
     data_dir = datasets.write(tmp_path, {})
     pq.write_table(pa.table({"usrid": ["1"]}), tmp_path / "train_flg.parquet")
@@ -112,8 +130,9 @@ def test_module_columns_differ_even_if_case_is_ignored(codes):
     assert len({encoding.module_column(code).lower() for code in codes}) == len(codes)
 
 
-def test_a_runaway_vocabulary_fails_instead_of_being_cut(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_VOCABULARY", 3)
+def test_a_runaway_vocabulary_fails_instead_of_being_cut(spark, tiny_dir):
+    spark = spark.newSession()
+    spark.conf.set(encoding.MAX_VOCABULARY_SETTING, 3)
     with pytest.raises(ValueError, match="more than 3 level-1 module codes"):
         activity.activity_features(spark, tiny_dir)
 
