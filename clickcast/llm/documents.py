@@ -51,16 +51,20 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, name: str, how: str = "left") -> DataFrame:
+def with_findings(
+    docs: DataFrame, findings: DataFrame, name: str, how: str = "left", are_many: bool = False
+) -> DataFrame:
     """Add each document's distinct ``findings`` as the sorted array ``name``; null without any.
 
     A finding is a short, fixed-width row that has the ``KEY``. If there are few enough they are
-    broadcast, which saves shuffling the texts.
+    broadcast, which saves shuffling the texts. Those that ``are_many`` in any real corpus go
+    straight to the shuffled join, without being stored and counted.
     """
-    findings = stored(findings)
+    findings = findings if are_many else stored(findings)
     values = F.struct(*[column for column in findings.columns if column not in KEY])
     lists = findings.groupBy(KEY).agg(F.sort_array(F.collect_set(values)).alias("items"))
     lists = lists.select(F.struct("*").alias(name))
     matches = [own == F.col(name)[part] for own, part in zip(key_columns(), KEY, strict=True)]
-    joined = docs.join(F.broadcast(lists) if is_small(findings) else lists, matches, how)
-    return joined.withColumn(name, F.col(name)["items"])
+    if not are_many and is_small(findings):
+        lists = F.broadcast(lists)
+    return docs.join(lists, matches, how).withColumn(name, F.col(name)["items"])

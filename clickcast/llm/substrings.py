@@ -116,9 +116,9 @@ def _candidate_walks(docs: DataFrame, windows: _Windows) -> DataFrame:
     runs = stored(_unnest(keyed(docs), KEY, runs))
     reach = runs.groupBy("least").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
     shared = runs.join(stored(reach.where("is_shared")), "least", "left_semi").drop("least")
-    sources = keyed(with_findings(docs.select("doc_id", "text"), shared, "runs", "inner"), "runs")
+    sources = with_findings(docs.select("doc_id", "text"), shared, "runs", "inner", are_many=True)
     walks = table_per_row(windows.walks, F.struct("text", "runs"), "offset int, words binary")
-    return stored(_unnest(sources, KEY, walks).hint("rebalance"))
+    return stored(_unnest(keyed(sources, "runs"), KEY, walks).hint("rebalance"))
 
 
 def _compact(walks: DataFrame, windows: _Windows) -> DataFrame:
@@ -191,5 +191,5 @@ def remove_repeated_spans(
     changes = {"text": F.coalesce(F.col(found)["text"].cast("string"), "text")}
     if count_as:
         changes[count_as] = F.col(found)["n_removed"]
-    cut = with_findings(docs, spans, found).withColumn(found, outcome)
+    cut = with_findings(docs, spans, found, are_many=True).withColumn(found, outcome)
     return cut.withColumns(changes).drop(found)
