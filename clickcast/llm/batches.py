@@ -48,7 +48,7 @@ def per_chunk(
 
 
 def table_per_row(tabulate: Callable[[list], Iterable], value: Column, schema: str) -> Column:
-    """An array of structs per row. For each of a list of values, ``tabulate`` yields the columns."""
+    """An array of structs per row. ``tabulate`` yields the columns for each value of a list."""
     row_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(row_type))
 

@@ -112,7 +112,7 @@ def _placed(visits: DataFrame) -> DataFrame:
     start, skipped = F.col("start"), F.col("skipped")
     starts = F.array_prepend(F.collect_list(F.when(skipped > 0, start)).over(so_far), F.lit(0))
     ends = F.array_append(F.collect_list(start - skipped).over(so_far), start + F.col("n_tokens"))
-    intervals = F.zip_with("starts", "ends", lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+    intervals = F.expr("zip_with(starts, ends, (a, b) -> struct(a AS start, b AS end))")
     return (
         visits.join(_sibling_offsets(visits), "node", "left")
         .withColumn("tree_id", F.first("node").over(so_far))
@@ -143,8 +143,8 @@ def format_conversations(
     nodes = _nodes(visits, model, trained_role)
     sized = visits.drop("header", "body").join(nodes.select("node", "owner", "n_tokens"), "node")
     placed = _placed(stored(sized)).withColumn("is_own", F.col("rank") == F.col("owner"))
-    layout = "node", "tree_id", "start", "position", "attends"
-    placed = stored(placed.where("is_own OR is_last").select("conv_id", "is_own", "is_last", *layout))
+    layout = "conv_id", "is_own", "is_last", "node", "tree_id", "start", "position", "attends"
+    placed = stored(placed.where("is_own OR is_last").select(*layout))
 
     opening, closing = (F.lit([model.controls[mark]]) for mark in (TURN_START, TURN_END))
     loss_mask = F.concat(

@@ -1,4 +1,4 @@
-"""The results of the text jobs as plain DuckDB SQL, by brute force, against which they are tested."""
+"""The results of the text jobs as brute-force DuckDB SQL, against which they are tested."""
 
 WORDS_OUTSIDE_REPEATED_WINDOWS = r"""
 WITH texts AS (
@@ -43,7 +43,9 @@ WITH texts AS (
     FROM words QUALIFY place <= greatest(n_words - 4, 1)
 ), items AS (
     SELECT min(id) AS item_id, len(wanted) AS n_shingles, unnest(wanted) AS shingle
-    FROM (SELECT id, list(shingle ORDER BY shingle) AS wanted FROM shingles WHERE is_item GROUP BY id)
+    FROM (
+        SELECT id, list(shingle ORDER BY shingle) AS wanted FROM shingles WHERE is_item GROUP BY id
+    )
     GROUP BY wanted
 ), found AS (
     SELECT id AS doc_id, item_id, count(*) / n_shingles AS containment

@@ -44,7 +44,8 @@ def _train_locally(
         inputs = np.pad(ids, (1, window), constant_values=END)
         for start in range(0, len(ids), BATCH_TOKENS):
             targets = ids[start : start + BATCH_TOKENS]
-            windows = inputs[start:][: math.ceil(len(targets) / window) * window].reshape(-1, window)
+            end = start + math.ceil(len(targets) / window) * window
+            windows = inputs[start:end].reshape(-1, window)
             optimizer.step(network.gradient(weights, windows, targets))
             if len(first_steps) < MIN_STEPS:
                 first_steps.append((windows, targets))

@@ -57,7 +57,7 @@ def line_fingerprints(words: HashedWords, min_similarity: float = MIN_SIMILARITY
     is_number = words.first_bytes - ord("0") < 10
     n_numbers = np.bincount(lines[is_number], minlength=n_lines)
     counts = ~is_number | (n_numbers > _allowed_edits(words.counts, min_similarity))[lines]
-    # A line's number above half of a word's hash lets one sort find the distinct words of all lines.
+    # With the line's number above half of each hash, one sort finds all lines' distinct words.
     keys = np.sort((lines.view(np.uint64) << 32 | words.hashes >> 32)[counts])
     keys = np.delete(keys, np.flatnonzero(keys[1:] == keys[:-1]))
     return simhashes(mix(keys << 32), np.bincount((keys >> 32).view(np.int64), minlength=n_lines))

@@ -85,11 +85,12 @@ def _circles(graph: DataFrame, n_incoming: int, order: Column) -> DataFrame:
         .groupBy("hub")
         .agg(F.expr("collect_list(id) AS ids"), F.expr("collect_list(IF(is_new, id, NULL)) AS new"))
     )
-    own = graph.selectExpr("id AS hub", "neighbours", "filter(neighbours, (_, n) -> is_new[n]) own_new")
+    own = graph.selectExpr("*", "id AS hub", "filter(neighbours, (_, n) -> is_new[n]) AS own_new")
+    new_first = "array_union(new, concat(neighbours, coalesce(ids, array())))"
     return (
         own.join(incoming, "hub", "left")
         .withColumn("new", F.expr("array_union(own_new, coalesce(new, array()))"))
-        .withColumn("members", F.expr("array_union(new, concat(neighbours, coalesce(ids, array())))"))
+        .withColumn("members", F.expr(new_first))
         .selectExpr("hub", "members", "transform(members, (_, n) -> n < size(new)) AS is_new")
     )
 

@@ -124,9 +124,9 @@ class _Decoder:
     def _spell(self, lists: pa.Array) -> pa.Array:
         unknown = len(self._spellings) - 1
         numbers = lists.flatten().fill_null(unknown).to_numpy()
-        numbers = np.where((numbers < 0) | (numbers > unknown), unknown, numbers)
+        spelt = self._spellings.take(np.where(numbers < 0, unknown, np.minimum(numbers, unknown)))
         offsets = pa.array(offsets_of(lengths_of(lists)), pa.int32())
-        parts = pa.ListArray.from_arrays(offsets, self._spellings.take(numbers), mask=lists.is_null())
+        parts = pa.ListArray.from_arrays(offsets, spelt, mask=lists.is_null())
         return pc.binary_join(parts, b"")
 
     def __call__(self, lists: pa.Array) -> pa.Array:

@@ -221,8 +221,8 @@ def pseudonymise(
         outcomes = []
         for kind, pattern, replace in formats:
             pseudonym = replace(value, partial(feistel, key=f"{kind}:{key}", backwards=backwards))
-            outcome = F.struct(F.lit(kind).alias("kind"), value.alias("old"), pseudonym.alias("new"))
-            outcomes.append(F.when(value.rlike(f"^(?:{pattern})$"), outcome))
+            outcome = F.lit(kind).alias("kind"), value.alias("old"), pseudonym.alias("new")
+            outcomes.append(F.when(value.rlike(f"^(?:{pattern})$"), F.struct(*outcome)))
         return F.coalesce(*outcomes)
 
     found = unused_name(docs, "found")

@@ -212,7 +212,7 @@ def fit_quality_model(
             n_seen += len(batch)
         return n_seen
 
-    # Dealing the rows out makes each batch a sample of the whole corpus, to which the prior applies.
+    # Dealt out, each batch is a sample of the whole corpus, to which the prior applies.
     n_tasks = max(2, math.ceil(n_texts / TEXTS_PER_TASK))
     mixed = corpus.repartition(n_tasks).sortWithinPartitions("lot").select("statistics")
     weights[:-1], weights[-1] = -0.5, 2.0

@@ -87,3 +87,8 @@ def test_a_segment_attends_to_its_ancestors_in_depth_first_order(trees):
             assert segment.position_ids == list(range(len(path)))[-len(own) :]
             assert len(segment.loss_mask) == len(own)
             assert len(segment.attends) <= 1 + math.log2(tree[-1].start + 1)
+
+
+def test_an_empty_table_gives_an_empty_forest(spark, model):
+    turns = small_table(spark, [], "conv_id long, turn long, role string, text string")
+    assert read_conversations(format_conversations(turns, model), model).isEmpty()

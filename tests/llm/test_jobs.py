@@ -145,6 +145,6 @@ def test_a_stage_takes_odd_rows_and_keeps_extra_columns(spark, blank_dir, stage,
 
 
 def test_tasks_load_without_this_package():
-    tasks = buckets.Matcher, lines.are_similar, quality.QualityModel, LanguageModel, neighbour_blocks
+    tasks = buckets.Matcher, lines.are_similar, quality.Norms, LanguageModel, neighbour_blocks
     load = "import pickle, sys; sys.modules['clickcast'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), check=True)

@@ -82,7 +82,8 @@ def test_crowded_buckets_lose_no_link(spark):
     rng, segments = random.Random(0), Segments(5, 4)
     prints = {rng.getrandbits(22) for _ in range(150)} | {1 << bit for bit in range(40)}
     rows = small_table(spark, [(value, value) for value in prints], "id long, fingerprint long")
-    found = linked_groups(rows, Matcher(segments.key_masks(), segments.within_distance), tile_rows=16)
+    matcher = Matcher(segments.key_masks(), segments.within_distance)
+    found = linked_groups(rows, matcher, tile_rows=16)
     roots = {value: min(group) for value, group in groups_of(prints, are_near).items()}
     assert dict(found.collect()) == {value: root for value, root in roots.items() if value != root}
 
