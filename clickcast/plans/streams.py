@@ -42,8 +42,9 @@ def stream_daily_counts(
 ) -> DataFrame:
     """Keep each user's clicks per day current, however late the clicks arrive."""
     log, folder = read_table(spark, data_dir, "train_log"), output_folder(spark, out_dir)
-    open_store, feed = partial(clicks.daily_count_store, spark, f"{folder}/store"), f"{folder}/feed"
-    replay(log, feed, lambda rows: clicks.follow_daily_counts(rows, open_store(), period), batch_rows)
+    open_store = partial(clicks.daily_count_store, spark, f"{folder}/store")
+    follow = partial(clicks.follow_daily_counts, period=period)
+    replay(log, f"{folder}/feed", lambda rows: follow(rows, open_store()), batch_rows)
     return open_store().read("days")
 
 
@@ -68,10 +69,14 @@ def stream_profile_upserts(
     """Apply profile files as they arrive; an old file that comes late overwrites nothing newer."""
     profiles, lines = read_tables(spark, data_dir, "train_agg", "agg_lines")
     folder = output_folder(spark, out_dir)
-    open_store, feed = partial(ProfileStore, spark, f"{folder}/store"), f"{folder}/feed"
+    open_store = partial(ProfileStore, spark, f"{folder}/store")
     open_store().start(profiles)
     replay(
-        lines, feed, lambda rows: follow_deliveries(rows, open_store()), batch_rows, whole_files=True
+        lines,
+        f"{folder}/feed",
+        lambda rows: follow_deliveries(rows, open_store()),
+        batch_rows,
+        whole_files=True,
     )
     return open_store().read("profiles").drop("is_initial")
 

@@ -62,7 +62,7 @@ def read_importance_file(spark: SparkSession, path: str) -> DataFrame:
 def read_importance(
     spark: SparkSession, data_dir: str, list_name: str, importance_file: str | None = None
 ) -> DataFrame:
-    """``feature_name`` and ``score`` from a model's own file if given, else from an outside list."""
+    """``feature_name`` and ``score`` from a model's own file, or else from an outside list."""
     if importance_file:
         return read_importance_file(spark, importance_file)
     lists = read_table(spark, data_dir, "outside_importance")

@@ -156,8 +156,8 @@ class Draft(Snapshot):
         """Write those buckets whole to which this commit has added one set of changes too many."""
         if self.version <= MAX_CHANGE_SETS:
             return
-        table = self.tables[name]
-        if due := [paths for paths in self._parts(name).values() if len(paths) > MAX_CHANGE_SETS + 1]:
+        table, buckets = self.tables[name], self._parts(name).values()
+        if due := [paths for paths in buckets if len(paths) > MAX_CHANGE_SETS + 1]:
             rows = table.merge(self._scan(table, due))
             self._write_buckets(table, rows, f"{self.commits[-1]}/{name}.whole")
 

@@ -25,7 +25,8 @@ def read_arrivals(
 ) -> DataFrame:
     """A stream of the Parquet files that arrive below ``folder``, up to ``max_files`` a batch."""
     limits = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limits).parquet(folder)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **limits)
+    return reader.parquet(folder)
 
 
 def _dealt(table: DataFrame, whole_files: bool, batch_rows: int) -> DataFrame:

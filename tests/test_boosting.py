@@ -61,9 +61,10 @@ def first_best(aucs: list[float], patience: int) -> int:
 
 def test_a_long_fit_is_plain_mllib_and_stops_where_its_curve_says(users):
     settings, rule = Boosting(max_leaves=2), StoppingRule(max_rounds=260)
+    fitting = users.where("NOT held_out").selectExpr("*", "1D AS weight")
     plain, trial = together(
         users.sparkSession,
-        lambda: settings.estimator(260).fit(users.where("NOT held_out").selectExpr("*", "1D weight")),
+        lambda: settings.estimator(260).fit(fitting),
         lambda: stop_early(users, F.col("held_out"), settings, rule),
     )
     whole = BoostedTrees(trial.trees.ensemble, 260)
@@ -156,7 +157,8 @@ def test_users_of_one_class_all_get_the_same_score(users):
 @pytest.mark.parametrize("share", ["row_share", "feature_share"])
 def test_each_kind_of_subsampling_changes_the_trees(users, share):
     assert getattr(SUBSAMPLED, share) == 0.8
-    wide = users.withColumn("features", array_to_vector(F.concat(*[vector_to_array("features")] * 3)))
+    tripled = F.concat(*[vector_to_array("features")] * 3)
+    wide = users.withColumn("features", array_to_vector(tripled))
     sampled, whole = (fit(wide, replace(SUBSAMPLED, **{share: x}), 3) for x in (0.8, 1.0))
     assert sampled.split_counts() != whole.split_counts()
 

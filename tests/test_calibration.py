@@ -33,7 +33,8 @@ def isotonic(buyers: np.ndarray, users: np.ndarray) -> np.ndarray:
     ],
 )
 def test_each_model_gets_its_best_rising_fit(outcome):
-    assert_same_rows(outcome.table.drop_columns("calibrated_rst"), run_sql(USABLE, outcome.data_dir))
+    usable = run_sql(USABLE, outcome.data_dir)
+    assert_same_rows(outcome.table.drop_columns("calibrated_rst"), usable)
     for _, rows in outcome.frame.groupby("model_name"):
         known = rows.dropna(subset="flag").groupby("rst").flag
         fitted = isotonic(known.sum().to_numpy(), known.size().to_numpy())

@@ -138,7 +138,7 @@ def test_a_file_may_be_delivered_in_pieces(spark, tiny_dir, tmp_path):
 
 
 @pytest.mark.parametrize(("files", "batch_rows", "sizes"), [(2, 99, [1, 1]), (4, 1, [2, 2])])
-def test_a_replay_has_batches_before_and_after_its_restart(spark, tmp_path, files, batch_rows, sizes):
+def test_a_replay_has_batches_around_its_restart(spark, tmp_path, files, batch_rows, sizes):
     runs = []
 
     def start(stream):
