@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickcast.functions.numeric import doubles_sql
-from clickcast.operators.ordering import in_ranges, running_totals
+from clickcast.operators.ordering import in_quantile_ranges, running_totals
 
 
 def _negatives_below(order: WindowSpec) -> Column:
@@ -30,7 +30,7 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     in_range = Window.partitionBy(*by, "range_no").orderBy("rst")
     ranges = (
-        in_ranges(_class_counts(scored, by), *by, "rst")
+        in_quantile_ranges(_class_counts(scored, by), "rst", "positives + negatives")
         .withColumn("below", _negatives_below(in_range))
         .groupBy(*by, "range_no")
         .agg(

@@ -7,9 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcast.functions.numeric import doubles_sql
 from clickcast.operators.joins import broadcast_if_small
 from clickcast.runtime import checkpoint
 
+# Ranges are dealt to partitions by hash, and several for each even out their loads.
+RANGES_PER_PARTITION = 4
+# The sketch that finds the edges of the ranges grows with their number.
+MAX_RANGES = 16_384
+
 
 def in_ranges(df: DataFrame, *order: str) -> DataFrame:
     """Cut the rows into similar-sized ranges of ``order``, numbered in ``range_no``.
@@ -19,6 +25,25 @@ def in_ranges(df: DataFrame, *order: str) -> DataFrame:
     return df.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
 
 
+def in_quantile_ranges(counts: DataFrame, value: str, n_rows: str) -> DataFrame:
+    """Number similar-sized ranges of a numeric ``value`` in ``range_no``, without moving a row.
+
+    ``counts`` is an aggregate whose rows each stand for ``n_rows``, which is SQL over all of its
+    totals. Only the edges are approximate: a greater value never gets a lower number.
+    """
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    depth = (min(RANGES_PER_PARTITION * partitions, MAX_RANGES) - 1).bit_length()
+    levels = doubles_sql(edge / 2**depth for edge in range(1, 2**depth))
+    # By reading the totals, the sketch shares the shuffle that produces them.
+    sketch = f"percentile_approx({value}, {levels}, {4 * 2**depth}) FILTER (WHERE {n_rows} > 0)"
+    edges = counts.selectExpr(sketch).scalar()
+    ranged = counts.withColumns({"edges": edges, "range_no": F.lit(0)})
+    for step in (2**level for level in reversed(range(depth))):
+        further = f"IF(get(edges, range_no + {step - 1}) < {value}, {step}, 0)"
+        ranged = ranged.withColumn("range_no", F.expr(f"range_no + {further}"))
+    return ranged.drop("edges")
+
+
 def running_totals(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Accumulate ``n_rows`` along ``order`` in each group: ``n_so_far``, and ``n_total`` in all.
 

@@ -36,6 +36,18 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
+def executed_plan(df: DataFrame) -> str:
+    """Run ``df`` and give the steps that ran, without the plans that adaptive execution dropped."""
+    df.collect()
+    steps, dropped_from = [], math.inf
+    for line in plan_of(df).splitlines():
+        step = line.lstrip(" :+-")
+        if (indent := len(line) - len(step)) < dropped_from:
+            dropped_from = indent if step == "== Initial Plan ==" else math.inf
+            steps.append(step)
+    return "\n".join(steps)
+
+
 def _in_arrow(table: DataFrame | pa.Table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 

@@ -21,7 +21,7 @@ from clickcast.plans.activity_sql import SESSION_FEATURES, scalar_activity
 from clickcast.plans.inputs import training_matrix
 from clickcast.sources.tables import read_table
 from tests import datasets
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, executed_plan, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -48,10 +48,7 @@ def test_the_period_reaches_the_scan_and_unused_columns_do_not(log):
 
 @pytest.mark.parametrize("build", [features.user_activity, features.optional_activity])
 def test_times_and_labels_are_each_scanned_once(log, build):
-    users = build(log, MARCH_2018)
-    users.collect()
-    executed, _ = plan_of(users).split("== Initial Plan ==")
-    assert executed.count("FileScan") == 2
+    assert executed_plan(build(log, MARCH_2018)).count("FileScan") == 2
 
 
 def test_a_robot_is_spread_over_all_tasks_and_reduced_to_its_hours(spark, robot_dir):
