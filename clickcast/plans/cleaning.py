@@ -10,8 +10,9 @@ from clickcast.operators import deliveries, integrity
 from clickcast.operators.cleaning import clean_log
 from clickcast.operators.joins import stack
 from clickcast.period import MARCH_2018, Period
-from clickcast.runtime import by_name, cached, for_each, output_folder, together
+from clickcast.runtime import by_name, for_each, output_folder, together
 from clickcast.sources.delimited import store_csv, write_csv, write_populations
+from clickcast.sources.folders import staged
 from clickcast.sources.tables import read_populations, read_table, read_tables
 
 PARSERS = {
@@ -30,7 +31,7 @@ def _clean_files(
 ) -> DataFrame:
     """Parse a table of lines once, into the CSV folders ``clean`` and ``quarantine``."""
     folder = output_folder(spark, out_dir)
-    with cached(PARSERS[table](read_table(spark, data_dir, table))) as parsed:
+    with staged(PARSERS[table](read_table(spark, data_dir, table)), "reason") as parsed:
         clean, _ = together(
             spark,
             lambda: store_csv(finish(deliveries.accepted(parsed)), f"{folder}/clean"),

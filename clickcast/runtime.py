@@ -1,12 +1,11 @@
-"""Session-level helpers: the shared folder, lineage cuts, caching and concurrent jobs."""
+"""Session-level helpers: the shared folder, lineage cuts and concurrent jobs."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -48,16 +47,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached for the actions inside the block."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def spread(df: DataFrame, key: str = "usrid") -> DataFrame:
     """Give every core a part of a scan that is about to do heavy work per ``key``.
 

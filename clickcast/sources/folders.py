@@ -1,17 +1,20 @@
 """Folders on any Hadoop file system, and all-or-nothing publication of new ones.
 
 Publication relies on an atomic rename of a folder, as HDFS, POSIX file systems and object stores
-with a hierarchical namespace provide. Nothing here deletes or replaces existing data.
+with a hierarchical namespace provide. Nothing here deletes or replaces existing data: the only
+folder that is ever removed is the one that :func:`staged` has made for itself.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from clickcast.runtime import output_folder
 
 
 def _locate(spark: SparkSession, path: str):
@@ -75,3 +78,20 @@ def publish_once(spark: SparkSession, path: str, write: Callable[[str], object])
         write(draft)
         move(spark, draft, path)
     return path
+
+
+@contextmanager
+def staged(df: DataFrame, split_by: str) -> Iterator[DataFrame]:
+    """Compute ``df`` once for the actions inside the block, into a new folder in the shared one.
+
+    The rows take no executor memory and outlive any executor, and a filter on ``split_by`` reads
+    only the files that it wants. The folder is removed when the block ends.
+    """
+    spark = df.sparkSession
+    folder = output_folder(spark, None)
+    df.write.partitionBy(split_by).parquet(folder)
+    try:
+        yield spark.read.schema(df.schema).parquet(folder).select(df.columns)
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)

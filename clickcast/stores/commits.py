@@ -78,10 +78,14 @@ class Snapshot:
         parts = self._parts(name)
         if wanted is not None and parts:
             return self._read_some(table, parts, wanted)
-        base = self._scan(table, [paths[:1] for paths in parts.values()])
-        if all(len(paths) == 1 for paths in parts.values()):
-            return base
-        changed, key = self._scan(table, [paths[1:] for paths in parts.values()]), list(table.key)
+        rows = self._scan(table, [paths for paths in parts.values() if len(paths) == 1])
+        if touched := [paths for paths in parts.values() if len(paths) > 1]:
+            rows = rows.unionByName(self._read_changed(table, touched))
+        return rows
+
+    def _read_changed(self, table: Table, buckets: Sequence[Sequence[str]]) -> DataFrame:
+        base = self._scan(table, [paths[:1] for paths in buckets])
+        changed, key = self._scan(table, [paths[1:] for paths in buckets]), list(table.key)
         if not is_small(changed):
             return table.merge(base.unionByName(changed))
         # A second scan costs less than shuffling the unchanged rows.

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from clickcast.operators import deliveries
 from clickcast.operators.cleaning import clean_profiles
 from clickcast.operators.joins import broadcast_if_small
-from clickcast.runtime import cached, checkpoint, together
+from clickcast.runtime import checkpoint, together
 from clickcast.schemas import ATTRIBUTES
+from clickcast.sources.folders import staged
 from clickcast.stores.commits import Draft, Store, Table, last_wins
 
 ORIGIN = ("file_id", "line_no")
@@ -62,7 +63,7 @@ class DeliveryStore(Store, ABC):
             header = "IF(line_no = 1, line, NULL) AS header"
             marks = new_lines.selectExpr("file_id", *LINE_PLACE, header)
             files = _merge_records(marks.withColumnRenamed("line_bit", "loaded"))
-            with cached(self._parse(new_lines)) as parsed:
+            with staged(self._parse(new_lines), "reason") as parsed:
                 together(
                     self.spark,
                     lambda: self._apply(draft, deliveries.accepted(parsed)),
