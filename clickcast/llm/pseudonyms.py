@@ -29,6 +29,28 @@ _YEAR = r"(?:19|20)\d\d"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
+# The countries whose IBANs have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 # Permutes an array of symbols, each below its entry in an array of radices.
 Permute = Callable[[Column, Column], Column]
 
@@ -120,6 +142,43 @@ def _card(value: Column, permute: Permute) -> Column:
     return F.when(_luhn_remainder(value) == 0, let(body, with_check_digit))
 
 
+def _cards_among_numbers(run: Column, permute: Permute) -> Column:
+    """Replace, from left to right, the cards in a longer run of four-digit groups.
+
+    There a card has one kind of separator and does not begin with a year.
+    """
+    card = rf"(?!{_YEAR})[2-6]\d{{3}}([ -])\d{{4}}\2\d{{4}}\2\d{{4}}"
+    starting_here = F.regexp_extract_all(run, F.lit(rf"(?=({card}|))\d{{4}}"), 1)
+    pseudonyms = F.transform(starting_here, lambda old: F.when(old != "", _card(old, permute)))
+
+    def written(part: Column) -> Column:
+        replaced = F.regexp_replace(part["group"], r"\d+", part["new"])
+        return F.when(part["fate"] == "S", replaced).when(part["fate"] == ".", part["group"])
+
+    def rewrite(new: Column) -> Column:
+        # A valid card (v) that overlaps no earlier one starts (S) and takes three more groups.
+        marks = F.transform(new, lambda card: F.when(card.isNull(), ".").otherwise("v"))
+        fates = _found(F.regexp_replace(F.array_join(marks, ""), "v...", "S---"), ".")
+        groups = _found(run, r"[ -]?\d{4}")
+        parts = F.arrays_zip(groups, new, fates)
+        named = parts.cast("array<struct<group string, new string, fate string>>")
+        return F.when(F.array_contains(fates, "S"), F.array_join(F.transform(named, written), ""))
+
+    return let(pseudonyms, rewrite)
+
+
+def _iban_pattern() -> str:
+    """In groups of four, a known country's IBAN ends at its length, whatever number follows."""
+    known = []
+    for length, countries in IBAN_COUNTRIES.items():
+        n_groups, rest = divmod(length - 4, 4)
+        last = rf" [A-Z\d]{{{rest}}}" if rest else ""
+        known.append(rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z\d]{{4}}){{{n_groups}}}{last}")
+    in_fours = r" [A-Z\d]{4}(?: (?![A-Z]{4})[A-Z\d]{4}){1,6}(?: \d{1,3})?"
+    any_other = rf"[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|{in_fours})"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(known)}|{any_other})"
+
+
 def _iban(value: Column, permute: Permute) -> Column:
     """The country stays."""
     country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
@@ -172,7 +231,8 @@ def standard_formats(day_first: bool = False) -> list[Format]:
     """The formats recognised by default; where two match at one place, the earlier is taken.
 
     ``day_first`` reads 01/02/2000 as 1 February. An e-mail address keeps its top-level domain, and
-    a phone number the 1 of North America or else its first two digits.
+    a phone number the 1 of North America or else its first two digits. A run of four-digit groups
+    counts as one value, however many cards it holds.
     """
     email = partial(_permute_between, "", r"\.[A-Za-z]+")
     phone = partial(_permute_between, r"\+1|1(?=[ .(-])|\+\d\D*\d|", "")
@@ -184,10 +244,12 @@ def standard_formats(day_first: bool = False) -> list[Format]:
         "MMMM d, yyyy": rf"{_MONTH} [1-9]\d?, {_YEAR}",
         "d MMMM yyyy": rf"[1-9]\d? {_MONTH} {_YEAR}",
     }
-    in_fours = r" [A-Z\d]{4}(?: (?![A-Z]{4})[A-Z\d]{4}){1,6}(?: \d{1,3})?"
+    # A run leaves out a last group that begins a date or a card of 15 digits.
+    run_of_fours = r"\d{4}(?:[ -]\d{4}){4,}(?![-/]\d\d[-/]\d\d|[ -]\d{6}[ -]\d{5})"
     return [
         Format("email", r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", email),
-        Format("iban", rf"[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|{in_fours})", _iban),
+        Format("iban", _iban_pattern(), _iban),
+        Format("card", run_of_fours, _cards_among_numbers),
         Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", _card),
         Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security_number),
         Format("ip", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
@@ -209,7 +271,8 @@ def pseudonymise(
     Values that fail their check digits or the calendar stay, as do null and empty texts. Each row
     is treated by itself, whatever its id, and keeps its other columns. ``kinds_as`` names a column,
     added or replaced, for the kinds of the replaced values in order. ``backwards`` turns pseudonyms
-    into the original values. A digest of ``key`` is part of the query plan, and as secret as the
+    into the original values, unless a card's pseudonym and four-digit numbers just before it happen
+    to read as another card. A digest of ``key`` is part of the query plan, and as secret as the
     key, so protect Spark's logs accordingly.
     """
     if not key:

@@ -86,6 +86,34 @@ def test_equal_values_stay_linked_across_layouts_and_documents(rows, new):
     assert texts[102] == f"at {new['date'][0]}T10:00"
 
 
+def test_a_neighbouring_number_does_not_hide_a_value(spark):
+    settings = {
+        "4111 1111 1111 1111": "since 2024 {} is used",
+        "5555-5555-5555-4444": "order 5123 {}",
+        "BE68 5390 0754 7034": "pay {} 250 euros",
+        "ES91 2100 0418 4502 0005 1332": "{} 2024",
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "{} 7",
+    }
+    texts = [*settings, *(around.format(value) for value, around in settings.items())]
+    replaced = pseudonymise(documents(spark, list(enumerate(texts))), "first key")
+    new = dict(zip(texts, (row.text for row in replaced.collect()), strict=True))
+    for value, around in settings.items():
+        assert new[value] != value and shape(new[value]) == shape(value)
+        assert new[around.format(value)] == around.format(new[value])
+
+
+def test_every_card_of_a_long_run_is_replaced_and_so_is_what_follows(spark, new):
+    def texts(values: dict[str, list[str]]) -> list[str]:
+        _, card, short_card = values["card"]
+        run = " ".join([card, "1000 " * 20_000 + card, card])
+        return [f"{run} {values['date'][0]}", f"{card} {short_card}", "2020 2021 2022 2023 2024"]
+
+    docs = documents(spark, list(enumerate(texts(VALID))))
+    rows = pseudonymise(docs, "first key", kinds_as="kinds").collect()
+    assert [row.text for row in rows] == texts(new)
+    assert [row.kinds for row in rows] == [["card", "date"], ["card", "card"], []]
+
+
 def test_all_else_is_left_alone(rows):
     untouched = [row for row in rows if row.doc_id == 100] + rows[-len(ODD_ROWS) :]
     assert all((row.text, row.kinds) == (row.original, []) for row in untouched)
