@@ -2,7 +2,7 @@
 
 A position attends to itself and to earlier ones, by content and by distance. The next token is then
 predicted in three steps, so that no step costs as much as the vocabulary: its group, its cell in
-that group, and by corpus counts the token in that cell. Frequent tokens have a cell to themselves.
+that group, and by corpus counts the token in that cell.
 """
 
 from __future__ import annotations
@@ -83,12 +83,11 @@ def _as_columns(state: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 
 class Network:
-    """The model apart from its weights, laid out for the given count of every token id."""
+    """The model apart from its weights, laid out for the count and the cell of every token id."""
 
-    def __init__(self, sizes: Architecture, counts: np.ndarray):
+    def __init__(self, sizes: Architecture, counts: np.ndarray, cells: np.ndarray):
         self.sizes = sizes
         smoothed = counts + 0.5
-        cells = _slots(counts, sizes.groups**2)
         self._cell_mass = np.bincount(cells, smoothed, sizes.groups**2)
         self._log_share_of_cell = np.log(smoothed / self._cell_mass[cells])
         self._group, self._cell = np.array(np.divmod(cells, sizes.groups), np.uint16)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import cycle, islice
@@ -18,20 +18,29 @@ from clickcast.llm.attention import Architecture, Network
 from clickcast.llm.batches import SMALL_CHUNK_BYTES, offsets_of, per_chunk
 from clickcast.llm.optimizer import Adam, train_and_average
 from clickcast.llm.subwords import END, ID_TYPE, unpacked
+from clickcast.llm.token_classes import N_CONTEXTS, N_TOKENS, cells_of, places_in_table, ranks_of
 
 BATCH_TOKENS = 8192
 # Training passes over the corpus once, in growing parts: the share done after each, and its
 # learning rate. Short parts come first, so that the tasks' copies agree before they drift far.
-SCHEDULE = ((1 / 16, 0.03), (1 / 4, 0.015), (1.0, 0.005))
+SCHEDULE = ((1 / 16, 0.06), (1 / 4, 0.03), (1.0, 0.01))
 # A task with less text than this many batches goes over it again.
 MIN_STEPS = 50
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(END + 1, np.int64)
-    for ids in unpacked(batches):
-        counts += np.bincount(ids, minlength=len(counts))
-    yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
+def _histogram(
+    texts: DataFrame, bins_of: Callable[[np.ndarray], np.ndarray], n_bins: int
+) -> np.ndarray:
+    """How often the ids of all texts fall into each of a fixed number of bins."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_bins, np.int64)
+        for ids in unpacked(batches):
+            np.add.at(counts, bins_of(ids), 1)
+        yield pa.record_batch({"bin": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    totals = texts.mapInArrow(count, "bin long, n long").groupBy("bin").sum("n").toArrow()
+    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), n_bins).astype(float)
 
 
 def _train_locally(
@@ -111,17 +120,17 @@ def train_language_model(
 ) -> LanguageModel:
     """Train on every token of the packed subword ``ids`` in a stored table.
 
-    Token counts over all texts lay out the model and set its first guess. Then each task trains a
-    copy on its own texts, and the copies are averaged after each part of the ``SCHEDULE``; the
+    Counts over all texts sort the tokens into cells and set the first guess. Then each task trains
+    a copy on its own texts, and the copies are averaged after each part of the ``SCHEDULE``; the
     weights thus depend a little on the partitioning. Repeated rows count each time, other columns
     are ignored, and an empty table gives a model that finds all ids about equally likely.
     """
     texts = texts.select("ids")
-    totals = texts.mapInArrow(_count_ids, "id long, n long").groupBy("id").sum("n").toArrow()
-    counts = np.zeros(END + 1)
-    counts[totals[0].to_numpy()] = totals[1].to_numpy()
+    counts = _histogram(texts, np.asarray, END + 1)
+    ranks = ranks_of(counts)
+    pairs = _histogram(texts, partial(places_in_table, ranks=ranks), N_TOKENS * N_CONTEXTS)
 
-    network = Network(sizes, counts)
+    network = Network(sizes, counts, cells_of(pairs, sizes.groups)[ranks])
     weights, done = network.initial_weights(seed), 0.0
     lot = F.pmod(F.xxhash64("ids", F.lit(seed)), 1024) / 1024
     for share, learning_rate in SCHEDULE:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickcast.llm import token_classes
 from clickcast.llm.attention import Architecture, Network
 from clickcast.llm.language_model import LanguageModel, train_language_model
 from clickcast.llm.storage import stored
@@ -21,7 +22,8 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 
 def random_model(n_ids: int, exact_exp: bool = False) -> LanguageModel:
     rng = np.random.default_rng(0)
-    network = Network(Architecture(4, 6, 3, 10, exact_exp), rng.integers(0, 9, n_ids))
+    counts, cells = rng.integers(0, 9, n_ids), np.arange(n_ids) % 9
+    network = Network(Architecture(4, 6, 3, 10, exact_exp), counts, cells)
     weights = rng.normal(0, 0.7, len(network.initial_weights(0)))
     return LanguageModel(network, weights if exact_exp else weights.astype(np.float32))
 
@@ -66,6 +68,32 @@ def test_overlapping_windows_score_each_token_once(overlap):
     assert model.score_texts(texts, overlap) == pytest.approx(list(map(one_by_one, texts)))
 
 
+def cells_by_id(ids: np.ndarray, n_groups: int) -> np.ndarray:
+    ranks = token_classes.ranks_of(np.bincount(ids, minlength=100))
+    n_places = token_classes.N_TOKENS * token_classes.N_CONTEXTS
+    table = np.bincount(token_classes.places_in_table(ids, ranks), minlength=n_places)
+    return token_classes.cells_of(table.astype(float), n_groups)[ranks]
+
+
+def test_tokens_that_follow_the_same_tokens_share_a_cell():
+    """Three families of ten tokens take turns; each has one frequent member."""
+    members = np.random.default_rng(3).choice(10, 6000, p=[0.55] + [0.05] * 9)
+    cells = cells_by_id(np.arange(6000) % 3 * 10 + members, n_groups=2)
+    families = [set(cells[start : start + 10]) for start in (0, 10, 20)] + [set(cells[30:])]
+    assert sorted(map(sorted, families)) == [[0], [1], [2], [3]]
+
+
+def test_groups_have_equally_many_cells_however_alike_these_are():
+    groups = token_classes.cluster_evenly(np.ones((16, 5)), 4)
+    assert np.bincount(groups).tolist() == [4, 4, 4, 4]
+
+
+def test_a_model_of_no_text_finds_all_ids_about_equally_likely(spark):
+    model = train_language_model(spark.createDataFrame([], "ids binary"))
+    scores = model.score_texts([np.array([n], np.uint16) for n in (0, 500, END)], overlap=4)
+    assert scores == pytest.approx(-math.log10(END + 1), abs=0.01)
+
+
 def test_unseen_text_in_the_learnt_order_beats_the_same_words_shuffled(spark):
     rng, phrases = random.Random(0), ["the red cat sat", "a blue dog ran", "one old man came home"]
     texts = [" ".join(rng.choices(phrases, k=30)) for _ in range(61)]
