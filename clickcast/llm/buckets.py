@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickcast.llm.batches import whole_groups
 from clickcast.llm.components import LINKS, Forest, connected_components
+from clickcast.llm.lookups import join_salted, look_up, row_count
 from clickcast.llm.storage import stored
 from clickcast.operators.joins import broadcast_if_small
 
@@ -78,9 +79,9 @@ def _in_buckets(rows: DataFrame, matcher: Matcher, tile_rows: int) -> tuple[Data
     """
     keys = [F.xxhash64(F.lit(mask), F.expr(f"fingerprint & {mask}L")) for mask in matcher.key_masks]
     members = rows.withColumn("bucket", F.explode(F.array(*keys)))
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("n_tiles"))
-    crowded = stored(sizes.where("n_tiles > 1"))
-    members = members.join(broadcast_if_small(crowded), "bucket", "left")
+    n_tiles = F.ceil(F.count("*") / tile_rows).alias("n_tiles")
+    crowded = stored(members.groupBy("bucket").agg(n_tiles, row_count()).where("n_tiles > 1"))
+    members = look_up(members, crowded, ["bucket"], "left")
     tile = F.xxhash64("bucket", F.pmod(F.xxhash64("id"), "n_tiles"))
     return members.withColumn("tile", tile), not crowded.isEmpty()
 
@@ -105,13 +106,14 @@ def _pairs_of_blocks(members: DataFrame, groups: DataFrame, tile_rows: int) -> D
             F.max_by("root", F.struct("count", "root")).alias("largest"),
             F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("n_outer"),
             F.ceil(F.max("count") / tile_rows).alias("n_inner"),
+            F.sum("count").alias("n_rows"),
         )
     )
     inner, outer = "n_outer + pmod(xxhash64(id), n_inner)", "pmod(xxhash64(id), n_outer)"
     partners = "sequence(0, n_outer - 1 + IF(root = largest, 0, n_inner))"
     tile = "xxhash64(bucket, least(block, partner), greatest(block, partner))"
     return (
-        members.join(broadcast_if_small(stored(layout.where("n_outer > 0"))), "bucket")
+        look_up(members, stored(layout.where("n_outer > 0")), ["bucket"])
         .withColumn("block", F.expr(f"IF(root = largest, {inner}, {outer})"))
         .withColumn("partner", F.explode(F.expr(partners)))
         .withColumns({"id": F.col("root"), "tile": F.expr(tile)})
@@ -144,16 +146,16 @@ def linked_groups(rows: DataFrame, matcher: Matcher, tile_rows: int = TILE_ROWS)
 
 def classes_of(occurrences: DataFrame, place: Column) -> DataFrame:
     """One row per ``id``, with its ``fingerprint``, its ``first`` place and its ``n_rows``."""
-    totals = F.min(place).alias("first"), F.count("*").alias("n_rows")
+    totals = F.min(place).alias("first"), row_count()
     return stored(occurrences.groupBy("id", "fingerprint").agg(*totals))
 
 
 def leaders_of(classes: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``leader``, or first place in its group, of each ``id`` that also occurs elsewhere."""
+    """The ``n_rows`` and ``leader``, or first place in its group, of each ``id`` that repeats."""
     roots = groups.selectExpr("root AS id", "root").distinct()
     linked = stored(classes.join(broadcast_if_small(stored(groups.union(roots))), "id"))
-    firsts = stored(linked.groupBy("root").agg(F.min("first").alias("leader")))
-    led = linked.join(firsts, "root").where("first != leader").select("id", "leader")
-    repeated = classes.where("n_rows > 1").selectExpr("id", "first AS leader")
-    leaders = led.union(repeated).groupBy("id").agg(F.min("leader").alias("leader"))
-    return broadcast_if_small(stored(leaders))
+    firsts = stored(linked.groupBy("root").agg(F.min("first").alias("leader"), row_count()))
+    led = join_salted(linked, firsts, ["root"]).where("first != leader")
+    repeated = classes.where("n_rows > 1").selectExpr("id", "n_rows", "first AS leader")
+    claims = led.select(repeated.columns).union(repeated)
+    return stored(claims.groupBy("id", "n_rows").agg(F.min("leader").alias("leader")))

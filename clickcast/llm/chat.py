@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickcast.llm.documents import NO_ID
+from clickcast.llm.lookups import join_salted, row_count
 from clickcast.llm.pieces import PieceModel, decode, encode
 from clickcast.llm.storage import stored
 from clickcast.operators.ordering import running_totals
@@ -96,14 +97,16 @@ def _sibling_offsets(visits: DataFrame) -> DataFrame:
     """
     owned = F.when(F.col("rank") == F.col("owner"), F.col("n_tokens"))
     below = F.sum(owned).over(Window.partitionBy("conv_id").orderBy(F.desc("depth")))
+    size = F.sum("below")
     subtrees = (
         visits.withColumn("below", below)
         .where("parent IS NOT NULL")
         .groupBy("parent", "node")
-        .agg(F.sum("below").alias("n_rows"), (-F.sum("below")).alias("smallness"))
+        .agg(size.alias("n_rows"), (-size).alias("smallness"), F.count("*").alias("n_visits"))
     )
     totals = running_totals(stored(subtrees), ["parent"], ["smallness", "node"])
-    return stored(totals.selectExpr("node", "n_so_far - n_rows AS skipped").where("skipped > 0"))
+    offsets = totals.selectExpr("node", "n_so_far - n_rows AS skipped", "n_visits AS n_rows")
+    return stored(offsets.where("skipped > 0"))
 
 
 def _placed(visits: DataFrame) -> DataFrame:
@@ -114,7 +117,7 @@ def _placed(visits: DataFrame) -> DataFrame:
     ends = F.array_append(F.collect_list(start - skipped).over(so_far), start + F.col("n_tokens"))
     intervals = F.expr("zip_with(starts, ends, (a, b) -> struct(a AS start, b AS end))")
     return (
-        visits.join(_sibling_offsets(visits), "node", "left")
+        join_salted(visits, _sibling_offsets(visits), ["node"], "left")
         .withColumn("tree_id", F.first("node").over(so_far))
         .withColumn("is_last", F.lead("node").over(_along_conversation()).isNull())
         .withColumn("position", F.sum("n_tokens").over(so_far) - F.col("n_tokens"))
@@ -141,7 +144,8 @@ def format_conversations(
     """
     visits = _visits(turns)
     nodes = _nodes(visits, model, trained_role)
-    sized = visits.drop("header", "body").join(nodes.select("node", "owner", "n_tokens"), "node")
+    sizes = nodes.selectExpr("node", "owner", "n_tokens", "n_conversations AS n_rows")
+    sized = join_salted(visits.drop("header", "body"), sizes, ["node"])
     placed = _placed(stored(sized)).withColumn("is_own", F.col("rank") == F.col("owner"))
     layout = "conv_id", "is_own", "is_last", "node", "tree_id", "start", "position", "attends"
     placed = stored(placed.where("is_own OR is_last").select(*layout))
@@ -182,7 +186,9 @@ def read_conversations(forest: ChatForest, model: PieceModel) -> DataFrame:
     intervals = forest.conversations.selectExpr(
         "conv_id", "tree_id", "inline(intervals) AS (interval_start, interval_end)"
     )
-    inside = intervals.join(stored(pieces), ["tree_id", "interval_start"])
+    branch = ["tree_id", "interval_start"]
+    readers = intervals.groupBy(branch).agg(row_count())
+    inside = join_salted(intervals, stored(pieces), branch, counts=readers)
     in_order = F.sort_array(F.collect_list(F.struct("start", "text", "trained"))).alias("pieces")
     whole = inside.where("start < interval_end").groupBy("conv_id").agg(in_order)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.llm.batches import whole_groups
+from clickcast.llm.lookups import join_salted, row_count
 from clickcast.llm.storage import stored
 
 LINKS = "id long, root long"
@@ -56,12 +57,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     into stars, and a join then moves each link on to its root's root, until all agree. Links are
     never grouped by root, so a component may be as large as the graph.
     """
+    extremes = F.min("root").alias("low"), F.max("root").alias("high")
     while True:
         by_id = links.repartition("id").sortWithinPartitions("id")
         links = stored(by_id.mapInArrow(_contract, LINKS))
         claims = links.select(F.explode(F.array("id", "root")).alias("id"), "root")
-        ranges = claims.groupBy("id").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        moves = stored(ranges.where("low < high").selectExpr("id AS root", "low"))
+        ranges = claims.groupBy("id").agg(*extremes, row_count())
+        moves = stored(ranges.where("low < high").selectExpr("id AS root", "low", "n_rows"))
         if moves.isEmpty():
             return links
-        links = links.join(moves, "root", "left").selectExpr("id", "coalesce(low, root) AS root")
+        moved = join_salted(links, moves, ["root"], "left")
+        links = moved.selectExpr("id", "coalesce(low, root) AS root")

@@ -8,7 +8,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from clickcast.llm.documents import KEY, key_columns, let, unused_name, utf8, wi
 from clickcast.llm.edit_distance import edit_distance
 from clickcast.llm.fingerprints import Segments, simhashes
 from clickcast.llm.hashing import HashedWords, hash_runs, mix
+from clickcast.llm.lookups import look_up
 from clickcast.llm.storage import stored
 from clickcast.operators.joins import broadcast_if_small
 
@@ -132,7 +132,7 @@ def repeated_lines(
     candidates = broadcast_if_small(buckets.candidate_ids(classes, matcher, tile_rows))
     contents = _with_content(classes.join(candidates, "id", "left_semi"), docs)
     leaders = buckets.leaders_of(classes, buckets.linked_groups(contents, matcher, tile_rows))
-    repeats = occurrences.join(leaders, "id").where(place != F.col("leader"))
+    repeats = look_up(occurrences, leaders, ["id"]).where(place != F.col("leader"))
     return repeats.select(*KEY, "line_no", "leader")
 
 

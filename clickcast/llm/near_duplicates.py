@@ -14,6 +14,7 @@ from clickcast.llm.batches import SMALL_CHUNK_BYTES, per_chunk
 from clickcast.llm.buckets import TILE_ROWS, Matcher, classes_of, leaders_of, linked_groups
 from clickcast.llm.documents import KEY, given_id, key_columns, unused_name, utf8, with_findings
 from clickcast.llm.fingerprints import Segments, simhashes
+from clickcast.llm.lookups import look_up
 from clickcast.llm.storage import stored
 
 SHINGLE_WORDS = 4
@@ -51,7 +52,7 @@ def _with_leaders(
     segments = Segments.for_rows(classes.count(), max_distance)
     matcher = Matcher(segments.key_masks(), segments.within_distance_by_ring)
     groups = linked_groups(classes.select("id", "fingerprint"), matcher, tile_rows)
-    led = prints.join(leaders_of(classes, groups), "id", "left")
+    led = look_up(prints, leaders_of(classes, groups), ["id"], "left")
     return led.select(*KEY, "fingerprint", F.coalesce("leader", F.struct(*KEY)).alias("leader"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from clickcast.llm import neighbour_blocks as blocks
+from clickcast.llm.lookups import join_salted, row_count
 from clickcast.llm.storage import stored
 
 DEGREE = 32
@@ -129,8 +130,9 @@ def build_index(
     lengths = rows.groupBy(F.size("vector").alias("length")).count()
     dimensions, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     rows = rows.where(F.size("vector") == dimensions)
-    points = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("id")))
-    members = rows.join(points, "vector").select("id", "vec_id")
+    distinct = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("id"), row_count()))
+    points = distinct.drop("n_rows")
+    members = join_salted(rows, distinct, ["vector"]).select("id", "vec_id")
 
     n_points, cores = points.count(), vectors.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(2 * cores, math.ceil(n_points * 2 * degree * dimensions / BLOCK_VALUES))

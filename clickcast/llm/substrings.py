@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from clickcast.llm.batches import per_chunk, table_per_row
 from clickcast.llm.documents import KEY, key_columns, unused_name, utf8, with_findings
 from clickcast.llm.hashing import HashedWords, mix
+from clickcast.llm.lookups import join_salted, look_up, row_count
 from clickcast.llm.storage import stored
-from clickcast.operators.joins import broadcast_if_small
 
 WINDOW_WORDS = 50
 
@@ -114,8 +114,8 @@ def _candidate_walks(docs: DataFrame, windows: _Windows) -> DataFrame:
 
     runs = table_per_row(windows.minimizer_runs, F.col("text"), "least long, start int, end int")
     runs = stored(_unnest(keyed(docs), KEY, runs))
-    reach = runs.groupBy("least").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
-    shared = runs.join(stored(reach.where("is_shared")), "least", "left_semi").drop("least")
+    reach = runs.groupBy("least").agg(F.expr("min(doc_id) < max(doc_id) AS is_shared"), row_count())
+    shared = join_salted(runs, stored(reach.where("is_shared")), ["least"], "semi").drop("least")
     sources = with_findings(docs.select("doc_id", "text"), shared, "runs", "inner", are_many=True)
     walks = table_per_row(windows.walks, F.struct("text", "runs"), "offset int, words binary")
     return stored(_unnest(keyed(sources, "runs"), KEY, walks).hint("rebalance"))
@@ -130,9 +130,9 @@ def _compact(walks: DataFrame, windows: _Windows) -> DataFrame:
         .select(*_WALK_KEY, "place", "visit.*")
     )
     is_junction = F.expr(f"min(turn) < max(turn) OR min(turn) = {_WALK_END} AS is_junction")
-    junctions = stored(visits.groupBy("node").agg(is_junction).where("is_junction").select("node"))
+    junctions = stored(visits.groupBy("node").agg(is_junction, row_count()).where("is_junction"))
     cuts = (
-        visits.join(broadcast_if_small(junctions), "node", "left_semi")
+        look_up(visits, junctions, ["node"], "semi")
         .groupBy(_WALK_KEY)
         .agg(F.sort_array(F.collect_set("place")).alias("cuts"))
     )
@@ -156,9 +156,9 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     windows = _Windows(window_words)
     paths = _compact(_candidate_walks(docs, windows), windows)
     first = F.min(F.struct("doc_id", "start")).alias("source")
-    sources = stored(paths.groupBy("path", "digest").agg(first))
+    sources = stored(paths.groupBy("path", "digest").agg(first, row_count()))
     origin = "source.doc_id AS source_doc_id", "source.start AS source_start"
-    repeats = paths.join(sources, ["path", "digest"]).where("source.doc_id < doc_id")
+    repeats = join_salted(paths, sources, ["path", "digest"]).where("source.doc_id < doc_id")
     return repeats.selectExpr(*KEY, "start", "end", *origin)
 
 

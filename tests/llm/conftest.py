@@ -2,6 +2,9 @@
 
 import pytest
 
+from clickcast.llm import lookups
+from clickcast.operators import joins
+
 
 @pytest.fixture(scope="package", autouse=True)
 def few_partitions(spark):
@@ -10,3 +13,11 @@ def few_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", 3)
     yield
     spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.fixture
+def as_on_a_large_corpus(monkeypatch, setting):
+    """No table of keys is small enough to broadcast, and a key with three rows is a hot one."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookups, "ROWS_PER_PART", 2)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
