@@ -32,12 +32,11 @@ class Matcher:
     """When two rows are linked.
 
     ``near`` picks positions among the XORs of fingerprints, and only pairs that are equal under one
-    of the ``key_masks``. ``confirm``, if given, must also accept the ``content`` of the two rows.
+    of the ``key_masks``.
     """
 
     key_masks: Sequence[int]
     near: Callable[[np.ndarray], np.ndarray]
-    confirm: Callable[[bytes, bytes], bool] | None = None
 
     def _near_pairs(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Compare each row with the next of its tile, then with the next but one, and so on."""
@@ -51,23 +50,12 @@ class Matcher:
                 left = left[tiles[left] == tiles[left + gap]]
                 yield order[left], order[left + gap]
 
-    def screen(self, batches: Batches) -> Batches:
-        """The ``id`` of the rows that have a near fingerprint in their tile."""
-        for rows in whole_groups(batches, "tile"):
-            found = np.zeros(len(rows), bool)
-            for left, right in self._near_pairs(rows):
-                found[left] = found[right] = True
-            yield rows.select(["id"]).filter(found)
-
     def link(self, batches: Batches) -> Batches:
         """Links that connect the same ids as all matching pairs within the tiles do."""
         for rows in whole_groups(batches, "tile"):
             forest = Forest(rows["id"].to_numpy())
-            contents = rows["content"].to_pylist() if self.confirm else []
             for left, right in self._near_pairs(rows):
                 is_new = forest.are_apart(left, right)
-                for pair in np.flatnonzero(is_new) if self.confirm else ():
-                    is_new[pair] = self.confirm(contents[left[pair]], contents[right[pair]])
                 forest.unite(left[is_new], right[is_new])
             yield forest.links()
 
@@ -86,11 +74,11 @@ def _in_buckets(rows: DataFrame, matcher: Matcher, tile_rows: int) -> tuple[Data
     return members.withColumn("tile", tile), not crowded.isEmpty()
 
 
-def _by_tile(members: DataFrame, columns: Sequence[str]) -> DataFrame:
+def by_tile(members: DataFrame, columns: Sequence[str]) -> DataFrame:
     return members.select("tile", *columns).repartition("tile").sortWithinPartitions("tile")
 
 
-def _pairs_of_blocks(members: DataFrame, groups: DataFrame, tile_rows: int) -> DataFrame:
+def pairs_of_blocks(members: DataFrame, groups: DataFrame, tile_rows: int) -> DataFrame:
     """Tiles in which the rows outside a bucket's largest group meet all rows of the bucket.
 
     Those rows are dealt into the first blocks, the others into the next, and a tile holds two
@@ -120,27 +108,17 @@ def _pairs_of_blocks(members: DataFrame, groups: DataFrame, tile_rows: int) -> D
     )
 
 
-def candidate_ids(rows: DataFrame, matcher: Matcher, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The ``id`` of every row whose ``fingerprint`` is near another or lies in a crowded bucket."""
-    members, is_crowded = _in_buckets(rows, matcher, tile_rows)
-    roomy = _by_tile(members.where("n_tiles IS NULL"), ["id", "fingerprint"])
-    found = roomy.mapInArrow(matcher.screen, "id long")
-    if is_crowded:
-        found = found.union(members.where("n_tiles IS NOT NULL").select("id"))
-    return stored(found.distinct())
-
-
 def linked_groups(rows: DataFrame, matcher: Matcher, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The :func:`connected_components` of rows of ``id``, ``fingerprint`` and any ``content``."""
+    """The :func:`connected_components` of rows of ``id`` and ``fingerprint``."""
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        return _by_tile(tiles, rows.columns).mapInArrow(matcher.link, LINKS)
+        return by_tile(tiles, rows.columns).mapInArrow(matcher.link, LINKS)
 
     members, is_crowded = _in_buckets(rows, matcher, tile_rows)
     groups = connected_components(links_in(members))
     if not is_crowded:
         return groups
-    tiles = _pairs_of_blocks(members.where("n_tiles IS NOT NULL"), groups, tile_rows)
+    tiles = pairs_of_blocks(members.where("n_tiles IS NOT NULL"), groups, tile_rows)
     return connected_components(groups.union(links_in(tiles)))
 
 

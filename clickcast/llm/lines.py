@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from functools import partial
@@ -13,16 +14,28 @@ from pyspark.sql import functions as F
 
 from clickcast.llm import buckets
 from clickcast.llm.batches import SMALL_CHUNK_BYTES, offsets_of, per_chunk, places_in_runs
+from clickcast.llm.components import LINKS, connected_components
 from clickcast.llm.documents import KEY, key_columns, let, unused_name, utf8, with_findings
-from clickcast.llm.edit_distance import edit_distance
-from clickcast.llm.fingerprints import Segments, simhashes
-from clickcast.llm.hashing import HashedWords, hash_runs, mix
-from clickcast.llm.lookups import look_up
+from clickcast.llm.hashing import HashedWords, hash_runs
+from clickcast.llm.line_matching import (
+    Frequencies,
+    Prefixes,
+    fingerprints,
+    link,
+    screen,
+    screen_tiles,
+    sketch,
+)
+from clickcast.llm.lookups import look_up, row_count
 from clickcast.llm.storage import stored
 from clickcast.operators.joins import broadcast_if_small
 
-MAX_DISTANCE = 4
 MIN_SIMILARITY = 0.8
+# These only divide the work: the text from which frequencies are estimated, the text whose grams
+# one task screens, and how many lines are first tried together.
+SAMPLE_BYTES = 12 << 20
+SHARD_BYTES = 8 << 20
+FIRST_TILE_ROWS = 64
 
 _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Spaces and punctuation beyond ASCII: Latin-1 signs, general punctuation and ideographic marks.
@@ -42,103 +55,114 @@ def normalise(text: bytes) -> bytes:
     return lowered.encode().translate(_PUNCTUATION_AS_SPACE)
 
 
-def _allowed_edits(n_words: int | np.ndarray, min_similarity: float) -> float | np.ndarray:
-    return n_words * (1 - min_similarity) + 1e-9
-
-
-def line_fingerprints(words: HashedWords, min_similarity: float = MIN_SIMILARITY) -> np.ndarray:
-    """The SimHash of the distinct words of each normalised line.
-
-    Words that begin with a digit are left out if the line may differ in all of them and still be
-    similar, so that lines from one template meet whatever their year or page number.
-    """
-    n_lines = len(words.counts)
-    lines = np.repeat(np.arange(n_lines), words.counts)
-    is_number = words.first_bytes - ord("0") < 10
-    n_numbers = np.bincount(lines[is_number], minlength=n_lines)
-    counts = ~is_number | (n_numbers > _allowed_edits(words.counts, min_similarity))[lines]
-    # With the line's number above half of each hash, one sort finds all lines' distinct words.
-    keys = np.sort((lines.view(np.uint64) << 32 | words.hashes >> 32)[counts])
-    keys = np.delete(keys, np.flatnonzero(keys[1:] == keys[:-1]))
-    return simhashes(mix(keys << 32), np.bincount((keys >> 32).view(np.int64), minlength=n_lines))
-
-
-def are_similar(left: bytes, right: bytes, min_similarity: float = MIN_SIMILARITY) -> bool:
-    """Whether 1 - (word edits between two normalised lines) / (words of the longer) suffices."""
-    shorter, longer = sorted([left.split(), right.split()], key=len)
-    allowed = _allowed_edits(len(longer), min_similarity)
-    return len(longer) - len(shorter) <= allowed and edit_distance(longer, shorter) <= allowed
-
-
-def _describe_lines(texts: pa.Array, min_similarity: float) -> pa.Array:
-    """Per text, the ``line_no``, ``id`` and ``fingerprint`` of each line that has words."""
+def _describe_lines(texts: pa.Array) -> pa.Array:
+    """Per text, the ``line_no``, ``id``, ``fingerprint`` and ``content`` of lines with words."""
     by_text = [normalise(text).split(b"\n") for text in texts.to_pylist()]
     n_lines = np.array([len(lines) for lines in by_text])
-    words = HashedWords.of([line for lines in by_text for line in lines])
-    columns = (
-        places_in_runs(n_lines).astype(np.int32),
-        hash_runs(words.hashes, words.counts).view(np.int64),
-        line_fingerprints(words, min_similarity),
-    )
-    described = pa.StructArray.from_arrays(columns, ["line_no", "id", "fingerprint"])
+    contents = [line for lines in by_text for line in lines]
+    words = HashedWords.of(contents)
+    columns = {
+        "line_no": places_in_runs(n_lines).astype(np.int32),
+        "id": hash_runs(words.hashes, words.counts).view(np.int64),
+        "fingerprint": fingerprints(words).ravel().view(np.int64),
+        "content": pa.array(contents, pa.binary()),
+    }
+    described = pa.StructArray.from_arrays(list(columns.values()), list(columns))
     has_words = words.counts > 0
     offsets = offsets_of(has_words)[offsets_of(n_lines)]
     return pa.ListArray.from_arrays(offsets, described.filter(has_words))
 
 
-def _occurrences(docs: DataFrame, min_similarity: float) -> DataFrame:
-    describe = partial(_describe_lines, min_similarity=min_similarity)
-    returns = "array<struct<line_no int, id long, fingerprint long>>"
-    lines = per_chunk(describe, utf8(), returns, SMALL_CHUNK_BYTES)
-    return stored(docs.select(*key_columns(), lines.alias("lines")).select(*KEY, F.inline("lines")))
+def _occurrences(docs: DataFrame) -> DataFrame:
+    returns = "array<struct<line_no int, id long, fingerprint long, content binary>>"
+    lines = per_chunk(_describe_lines, utf8(), returns, SMALL_CHUNK_BYTES)
+    rows = docs.select(*key_columns(), lines.alias("lines")).select(*KEY, F.inline("lines"))
+    return stored(rows.withColumn("n_bytes", F.length("content")))
+
 
+def _distinct_lines(occurrences: DataFrame, classes: DataFrame, place: Column) -> DataFrame:
+    """One occurrence of each ``id``. Only lines that repeat are shuffled to pick theirs."""
+    columns = ["id", "fingerprint", "content", "n_bytes"]
+    repeated = stored(classes.where("n_rows > 1").select("id", "first", "n_rows"))
+    marked = look_up(occurrences, repeated, ["id"], "left")
+    firsts = stored(marked.where(place == F.col("first")).select(columns).distinct())
+    return marked.where("first IS NULL").select(columns).union(firsts)
 
-def _with_content(classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Fetch the normalised text of distinct lines from the places where they first occur."""
 
-    def normalise_all(lines: pa.Array) -> pa.Array:
-        return pa.array(map(normalise, lines.to_pylist()), pa.binary())
+def _candidates(contents: DataFrame, min_similarity: float, tile_rows: int) -> DataFrame:
+    """Rows of ``bucket`` and ``id``, such that any two similar lines share a bucket."""
+    n_bytes = contents.agg(F.sum("n_bytes")).first()[0] or 1
+    one_in = math.ceil(n_bytes / SAMPLE_BYTES)
+    sample = contents.where(F.col("id") % one_in == 0).select("content").toArrow()
+    frequencies = Frequencies.of(sample["content"].to_pylist(), one_in)
+    n_partitions = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = max(n_partitions, math.ceil(n_bytes / SHARD_BYTES))
+    prefixes = Prefixes(frequencies, min_similarity, n_shards, tile_rows)
+    shards = contents.mapInArrow(prefixes.deal, "shard long, entries binary").groupBy("shard")
+    found = shards.applyInArrow(lambda shard: screen(shard, min_similarity), "bucket long, id long")
+    return stored(found.distinct())
+
+
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """Each line in a small tile of its largest bucket, whose tiles have one line in common."""
+    totals = F.count("*").alias("size"), F.min("id").alias("hub"), row_count()
+    sized = look_up(members, stored(members.groupBy("bucket").agg(*totals)), ["bucket"])
+    homes = sized.groupBy("id").agg(F.max(F.struct("size", "hub")).alias("home"))
+    tile = F.xxhash64("home", F.pmod("id", F.ceil(F.col("home.size") / FIRST_TILE_ROWS)))
+    seats = homes.select(tile.alias("tile"), F.explode(F.array("id", "home.hub")).alias("id"))
+    return seats.distinct()
+
+
+def _similar_groups(contents: DataFrame, min_similarity: float, tile_rows: int) -> DataFrame:
+    """The :func:`connected_components` of all pairs of similar lines.
+
+    A first pass links most near copies at little cost. The second compares whatever is still apart
+    in any bucket. Both compare sketches first, so that few texts are shuffled.
+    """
+    members = _candidates(contents, min_similarity, tile_rows)
+    wanted = broadcast_if_small(stored(members.select("id").distinct()))
+    texts = contents.join(wanted, "id", "left_semi").selectExpr("id AS line", "content")
+    texts = stored(texts.mapInArrow(sketch, "line long, content binary, n_words int, wide binary"))
 
-    def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("text", lines[line["line_no"]]))
+    def links_in(tiles: DataFrame) -> DataFrame:
+        columns = ["id", "line", "n_words", "wide"]
+        sketches = buckets.by_tile(tiles.join(texts, "line"), columns)
+        keep_near = partial(screen_tiles, min_similarity=min_similarity)
+        near = stored(sketches.mapInArrow(keep_near, "tile long, id long, line long"))
+        rows = buckets.by_tile(texts.join(broadcast_if_small(near), "line"), ["id", "content"])
+        return rows.mapInArrow(partial(link, min_similarity=min_similarity), LINKS)
 
-    wanted = classes.select("first.*", "id", "fingerprint")
-    sources = with_findings(docs.select("doc_id", "text"), wanted, "wanted", "inner")
-    lines = sources.select(F.inline(let(F.split("text", "\n"), pick)))
-    content = per_chunk(normalise_all, utf8(), "binary")
-    return stored(lines.select("id", "fingerprint", content.alias("content")))
+    groups = connected_components(links_in(_first_tiles(members).selectExpr("*", "id AS line")))
+    tiles = buckets.pairs_of_blocks(members.selectExpr("*", "id AS line"), groups, tile_rows)
+    return connected_components(groups.union(links_in(tiles)))
 
 
 def repeated_lines(
     docs: DataFrame,
-    max_distance: int = MAX_DISTANCE,
     min_similarity: float = MIN_SIMILARITY,
     tile_rows: int = buckets.TILE_ROWS,
 ) -> DataFrame:
     """The document key and ``line_no``, from 0, of every line but the first of its group.
 
     Lines end at line feeds and are compared by their words after :func:`normalise`. Two are linked
-    if their SimHashes differ in at most ``max_distance`` bits and they :func:`are_similar`; links
-    connect them into groups. The first has the smallest id, then line number, and is given as
-    ``leader``. One changed word moves the fingerprint of a short line far, so such lines mostly
-    link only if they differ in case, punctuation or a number.
+    if 1 - (word edits between them) / (words of the longer) is at least ``min_similarity``, and no
+    such pair is missed; links connect them into groups. The first has the smallest id, then line
+    number, and is given as ``leader``.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"Similarity must be above 0 and at most 1, but is {min_similarity}")
     place = F.struct(*KEY, "line_no")
-    occurrences = _occurrences(docs, min_similarity)
+    occurrences = _occurrences(docs)
     classes = buckets.classes_of(occurrences, place)
-    segments = Segments.for_rows(classes.count(), max_distance)
-    confirm = partial(are_similar, min_similarity=min_similarity)
-    matcher = buckets.Matcher(segments.key_masks(), segments.within_distance, confirm)
-    candidates = broadcast_if_small(buckets.candidate_ids(classes, matcher, tile_rows))
-    contents = _with_content(classes.join(candidates, "id", "left_semi"), docs)
-    leaders = buckets.leaders_of(classes, buckets.linked_groups(contents, matcher, tile_rows))
-    repeats = look_up(occurrences, leaders, ["id"]).where(place != F.col("leader"))
+    contents = _distinct_lines(occurrences, classes, place)
+    leaders = buckets.leaders_of(classes, _similar_groups(contents, min_similarity, tile_rows))
+    places = occurrences.select(*KEY, "line_no", "id")
+    repeats = look_up(places, leaders, ["id"]).where(place != F.col("leader"))
     return repeats.select(*KEY, "line_no", "leader")
 
 
 def remove_repeated_lines(
     docs: DataFrame,
-    max_distance: int = MAX_DISTANCE,
     min_similarity: float = MIN_SIMILARITY,
     count_as: str | None = None,
 ) -> DataFrame:
@@ -149,7 +173,7 @@ def remove_repeated_lines(
     lines. ``count_as`` names a column, added or replaced, for the number of lines removed.
     """
     found = unused_name(docs, "repeats")
-    repeats = repeated_lines(docs, max_distance, min_similarity).drop("leader")
+    repeats = repeated_lines(docs, min_similarity).drop("leader")
     numbers = F.col(found)["line_no"]
 
     def without_repeats(lines: Column) -> Column:

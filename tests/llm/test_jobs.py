@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from clickcast.llm import buckets, jobs, jobs_sql, lines, neighbour_blocks, quality, tables
+from clickcast.llm import buckets, jobs, jobs_sql, line_matching, neighbour_blocks, quality, tables
 from clickcast.llm.language_model import LanguageModel
 from clickcast.llm.storage import stored
 from tests.llm import corpus
@@ -145,6 +145,6 @@ def test_a_stage_takes_odd_rows_and_keeps_extra_columns(spark, blank_dir, stage,
 
 
 def test_tasks_load_without_this_package():
-    tasks = buckets.Matcher, lines.are_similar, quality.Norms, LanguageModel, neighbour_blocks
+    tasks = buckets.Matcher, line_matching, quality.Norms, LanguageModel, neighbour_blocks
     load = "import pickle, sys; sys.modules['clickcast'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), check=True)

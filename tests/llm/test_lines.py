@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -33,18 +34,16 @@ def levenshtein(left, right) -> int:
     return row[-1]
 
 
-def expected_repeats(rows: list[tuple]) -> set[tuple]:
+def expected_repeats(rows: list[tuple], percent: int = 80) -> set[tuple]:
     places = {}
     for doc_id, text in sorted(set(rows), key=lambda row: corpus.last_if_null(row[0])):
         for number, line in enumerate(lines.normalise((text or "").encode()).split(b"\n")):
             if words := tuple(line.split()):
                 places.setdefault(words, []).append((doc_id, text, number))
-    hashed = HashedWords.of([b" ".join(words) for words in places])
-    prints = dict(zip(places, lines.line_fingerprints(hashed).view("u8").tolist()))
 
     def are_linked(a: tuple, b: tuple) -> bool:
-        is_near = (prints[a] ^ prints[b]).bit_count() <= 4
-        return is_near and 5 * levenshtein(a, b) <= max(len(a), len(b))
+        allowed = (100 - percent) * max(len(a), len(b)) // 100
+        return abs(len(a) - len(b)) <= allowed and levenshtein(a, b) <= allowed
 
     groups = corpus.groups_of(places, are_linked)
     firsts = {places[min(group, key=list(places).index)][0] for group in groups.values()}
@@ -65,7 +64,7 @@ def test_the_first_line_of_each_group_stays(spark):
     texts = {row.doc_id: row.text for row in rows}
     assert [texts[n] for n in (1, 3)] == [PLANTED[0][1], PLANTED[2][1]]
     assert [texts[n] for n in (2, 4)] == [f"{prose(2, 9)}\n\n---", "1 2 3\n4 5 6\nagain\n"]
-    assert sum(texts[n] == prose(n, 12) for n in range(11, 30)) >= 15
+    assert sum(texts[n] == prose(n, 12) for n in range(11, 30)) == 19
 
 
 def test_small_tiles_find_the_same_lines(spark):
@@ -74,6 +73,24 @@ def test_small_tiles_find_the_same_lines(spark):
     assert bag(found, "doc_id", "line_no") == wanted
 
 
+@pytest.mark.parametrize("percent", [80, 50])
+def test_edit_similarity_alone_decides_what_repeats(spark, percent):
+    rng, rows = random.Random(0), []
+    for seed, n_words in enumerate([4, 5, 9, 10, 20, 24, 25, 26, 30, 31, 32, 35, 50] * 4):
+        words, n_edits = corpus.words(seed, n_words), (100 - percent) * n_words // 100
+        # Edits lie far apart, where they break most word pairs. Every fourth line has one too many.
+        n_edits += seed % 4 == 3
+        kinds = [[], [f"other{seed}"]]
+        for place in reversed(range(n_edits)):
+            start = place * n_words // n_edits
+            words[start : start + 1] = kinds[seed % 4] if seed % 4 < 2 else rng.choice(kinds)
+        rows += [(2 * seed, prose(seed, n_words)), (2 * seed + 1, " ".join(words))]
+    found = lines.repeated_lines(documents(spark, rows), min_similarity=percent / 100).collect()
+    wanted = Counter((doc_id, number) for doc_id, _, number in expected_repeats(rows, percent))
+    assert len(wanted) == 39
+    assert bag(found, "doc_id", "line_no") == wanted
+
+
 @pytest.mark.parametrize("band", [3, 8192])
 @given(st.text("abc", max_size=14), st.text("abc", max_size=14))
 @settings(database=None, max_examples=400, deadline=None)
