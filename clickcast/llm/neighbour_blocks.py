@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 
@@ -93,11 +96,9 @@ def keep_nearest(offers: pa.Table, degree: int) -> pa.Table:
     return _nearest_lists(ids, neighbours, distances, degree, is_new=~is_known)
 
 
-def measure_candidates(requests: pa.Table, block: pa.Table, beam: int) -> pa.Table:
-    """For each query's ``candidates`` in a block, the ``beam`` nearest within its ``radius``."""
-    points, queries = _Points(block), _Points(requests)
-    sizes = lengths_of(requests["candidates"])
-    wanted = np.split(points.rows_of(_flat(requests["candidates"])), offsets_of(sizes)[1:-1])
+def _measure(requests: pa.Table, points: _Points, wanted: Iterable, beam: int) -> pa.Table:
+    """For each query, the ``beam`` nearest within its ``radius`` of its ``wanted`` rows."""
+    queries = _Points(requests)
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     radii = requests["radius"].to_numpy()
     for query_id, vector, radius, rows in zip(queries.ids, queries.vectors, radii, wanted):
@@ -106,3 +107,16 @@ def measure_candidates(requests: pa.Table, block: pa.Table, beam: int) -> pa.Tab
         near = near[np.lexsort((points.ids[rows[near]], distances[near]))[:beam]]
         found.append((np.full(len(near), query_id), points.ids[rows[near]], distances[near]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "id", "distance"])
+
+
+def measure_candidates(requests: pa.Table, block: pa.Table, beam: int) -> pa.Table:
+    """For each query's ``candidates`` in a block, the ``beam`` nearest within its ``radius``."""
+    points, sizes = _Points(block), lengths_of(requests["candidates"])
+    wanted = np.split(points.rows_of(_flat(requests["candidates"])), offsets_of(sizes)[1:-1])
+    return _measure(requests, points, wanted, beam)
+
+
+def measure_all(requests: pa.Table, block: pa.Table, n: int) -> pa.Table:
+    """For each query, the ``n`` nearest points of a whole block within its ``radius``."""
+    requests = requests if len(block) else requests.slice(0, 0)
+    return _measure(requests, _Points(block), repeat(np.arange(len(block))), n)

@@ -8,21 +8,31 @@ are dealt into blocks so that a vector travels once per block and not once per c
 
 from __future__ import annotations
 
+import logging
 import math
+import statistics
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 
 from clickcast.llm import neighbour_blocks as blocks
 from clickcast.llm.lookups import join_salted, row_count
 from clickcast.llm.storage import stored
 
+logger = logging.getLogger(__name__)
+
 DEGREE = 32
+# A search starts with this beam, and doubles it until it finds this share of the true neighbours.
 BEAM = 256
+MIN_RECALL = 0.9
+# Recall is measured on so many queries, and must suffice even if so many standard errors too high.
+PROBES = 256
+STANDARD_ERRORS = 3
 # The descent ends once an iteration replaces less than this share of the edges.
 MIN_CHANGE = 0.5
-# A search ends once it has followed the links of this many times more points than it returns.
+# The first walk ends once it has followed the links of this many times more points than are wanted.
 SETTLED_FACTOR = 3
 # Links of the first, random graph that stay for the search, to connect distant clusters.
 LONG_LINKS = 4
@@ -43,6 +53,7 @@ class NeighbourIndex:
     links: DataFrame
     members: DataFrame
     dimensions: int
+    n_points: int
     n_blocks: int
 
 
@@ -146,7 +157,7 @@ def build_index(
     far = start.select("id", F.slice(F.reverse("neighbours"), 1, LONG_LINKS).alias("far"))
     near = _circles(graph, 4 * degree, F.col("distances")).withColumnRenamed("hub", "id")
     links = near.join(far, "id").select("id", F.array_union("members", "far").alias("targets"))
-    return NeighbourIndex(points, stored(links), members, dimensions, n_blocks)
+    return NeighbourIndex(points, stored(links), members, dimensions, n_points, n_blocks)
 
 
 def _measure(index: NeighbourIndex, queries: DataFrame, steps: DataFrame, beam: int) -> DataFrame:
@@ -193,19 +204,73 @@ def _walk(index: NeighbourIndex, queries: DataFrame, beam: int, n_settled: int)
         reached = visited.union(_measure(index, queries, steps, beam))
 
 
-def search(index: NeighbourIndex, queries: DataFrame, k: int = 10, beam: int = BEAM) -> DataFrame:
+def _scan(index: NeighbourIndex, queries: DataFrame, n: int) -> DataFrame:
+    """Brute force: each query's ``n`` nearest points in every block."""
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(index.n_blocks - 1)))
+    requests = queries.withColumnRenamed("query_id", "id").withColumn("radius", F.lit(math.inf))
+    return (
+        requests.withColumn("block", every_block)
+        .groupBy("block")
+        .cogroup(_by_block(index.points, "id", index.n_blocks))
+        .applyInArrow(lambda a, b: blocks.measure_all(a, b, n), blocks.REACHED)
+    )
+
+
+def _nearest_rows(index: NeighbourIndex, found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest rows, other than the query's own, for which the points found stand."""
+    nearest = _first(found, k + 1, "query_id", "distance", "id").drop("rank")
+    copies = _first(index.members, k + 1, "id", "vec_id").drop("rank")
+    rows = nearest.join(copies, "id").where("vec_id != query_id")
+    ranked = _first(rows, k, "query_id", "distance", "vec_id")
+    return ranked.select("query_id", "rank", "vec_id", "distance")
+
+
+def _recall(found: DataFrame, truth: list[Row], n_queries: int) -> tuple[float, float]:
+    """The mean recall of the queries in ``truth``, and its standard error as that of all queries.
+
+    A row that ties with the farthest true neighbour is as good as that one.
+    """
+    wanted, hits = defaultdict(list), Counter()
+    for row in truth:
+        wanted[row.query_id].append(row.distance)
+    if not wanted:
+        return 1.0, 0.0
+    for row in found.where(F.col("query_id").isin(*wanted)).collect():
+        hits[row.query_id] += row.distance <= max(wanted[row.query_id])
+    recalls = [hits[query_id] / len(distances) for query_id, distances in wanted.items()]
+    variance = statistics.pvariance(recalls) * (1 / len(recalls) - 1 / n_queries)
+    return statistics.mean(recalls), math.sqrt(variance)
+
+
+def search(
+    index: NeighbourIndex,
+    queries: DataFrame,
+    k: int = 10,
+    beam: int = BEAM,
+    min_recall: float = MIN_RECALL,
+) -> DataFrame:
     """The ``k`` nearest rows found for each query of ``vec_id`` and ``embedding``.
 
     A row has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact Euclidean ``distance`` in
     double precision; ties go to the smaller id. The indexed row with the query's own id is left
-    out, but the search starts there as well as at a few fixed points. A wider ``beam`` misses less.
-    Queries that could not be indexed themselves get no rows.
+    out, but the search starts there as well as at a few fixed points. Queries that could not be
+    indexed themselves get no rows.
+
+    Recall is measured against brute force on up to ``PROBES`` queries, and logged. Until it safely
+    exceeds ``min_recall``, all queries walk again with twice the ``beam`` and twice as many settled
+    points. If a doubled beam would hold the whole index, brute force answers them instead.
     """
     usable = _usable(queries).where(F.size("vector") == index.dimensions)
     usable, n_settled = stored(usable.withColumnRenamed("vec_id", "query_id")), SETTLED_FACTOR * k
-    found = _walk(index, usable, max(beam, n_settled), n_settled)
-    nearest = _first(found, k + 1, "query_id", "distance", "id").drop("rank")
-    copies = _first(index.members, k + 1, "id", "vec_id").drop("rank")
-    rows = nearest.join(copies, "id").where("vec_id != query_id")
-    ranked = _first(rows, k, "query_id", "distance", "vec_id")
-    return ranked.select("query_id", "rank", "vec_id", "distance")
+    probes = usable.orderBy(F.xxhash64("query_id", F.lit("probe")), "query_id").limit(PROBES)
+    truth = _nearest_rows(index, _scan(index, probes, k + 1), k).collect()
+    beam, n_queries = max(beam, n_settled), usable.count()
+    while True:
+        found = stored(_nearest_rows(index, _walk(index, usable, beam, n_settled), k))
+        recall, error = _recall(found, truth, n_queries)
+        logger.info("Recall with a beam of %d: %.3f, standard error %.3f", beam, recall, error)
+        if recall - STANDARD_ERRORS * error > min_recall:
+            return found
+        beam, n_settled = 2 * beam, 2 * n_settled
+        if beam >= index.n_points:
+            return _nearest_rows(index, _scan(index, usable, k + 1), k)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -36,6 +37,26 @@ def test_most_true_neighbours_are_found_with_exact_distances(spark):
     assert list(found.get_group(1000).vec_id) == [0, *range(1001, 1010)]
 
 
+def test_the_search_widens_until_enough_true_neighbours_are_found(spark):
+    vectors = np.random.default_rng(0).normal(size=(1000, 64)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = small_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    wanted = {
+        (n, other)
+        for n in range(0, 1000, 50)
+        for other in np.argsort(np.linalg.norm(vectors.astype(float) - vectors[n], axis=1))[1:11]
+    }
+
+    def recall(index) -> float:
+        rows = search(index, table.where("vec_id % 50 = 0"), beam=30).collect()
+        return len(wanted & {(row.query_id, row.vec_id) for row in rows}) / len(wanted)
+
+    # A sparse graph and a narrow beam lose neighbours as the defaults do on a large table.
+    index = build_index(table, degree=5)
+    assert recall(index) > 0.9
+    assert recall(replace(index, links=index.links.selectExpr("id", "array(id) AS targets"))) == 1
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (3, [1, 1]), (2, [1, -1]), (2, [1, -1]), (4, [1, 0]), (4, [9, 9])]
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf], [1, 0, 0]]
