@@ -38,13 +38,17 @@ def _shingle(words: Column, start: Column, shingle_words: int) -> Column:
     return F.concat_ws(" ", *[F.get(words, start + n) for n in range(shingle_words)])
 
 
-def _document_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """A row per ``shingle`` of a document, with its ``hash`` and the document's ``n_words``."""
-    words = F.col("words")
-    shingle = _shingle(words, F.col("start"), shingle_words)
+def _document_shingles(docs: DataFrame, shingle_words: int, short_sizes: list[int]) -> DataFrame:
+    """A row per ``shingle`` of a document, with its ``hash`` and the document's ``n_words``.
+
+    Shingles have ``shingle_words`` words, or any of the ``short_sizes``.
+    """
+    words, sizes = F.col("words"), [shingle_words, *short_sizes]
+    shingles = [_shingle(words, F.col("start"), size) for size in sizes]
+    shingle = F.explode(F.array(*shingles)) if short_sizes else shingles[0]
     return (
         docs.select(*key_columns(), _words().alias("words"))
-        .withColumn("start", F.explode(_starts(words, shingle_words)))
+        .withColumn("start", F.explode(_starts(words, min(sizes))))
         .select(*KEY, F.size(words).alias("n_words"), shingle.alias("shingle"))
         .withColumn("hash", F.xxhash64("shingle"))
     )
@@ -64,6 +68,12 @@ def _item_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return stored(rows.drop("shingles").withColumn("hash", F.xxhash64("shingle")))
 
 
+def _short_sizes(items: DataFrame, shingle_words: int) -> list[int]:
+    """The word counts that occur among the items with fewer words than a shingle."""
+    sizes = items.select(F.size(F.split("shingle", " ")).alias("size"))
+    return sorted(row.size for row in sizes.where(sizes.size < shingle_words).distinct().collect())
+
+
 def _needed(n_shingles: Column, min_containment: float) -> Column:
     """How many of so many shingles a document must have, free of floating-point error."""
     return F.ceil(n_shingles.cast("long") * F.lit(Decimal(str(min_containment)))).cast("long")
@@ -115,19 +125,21 @@ def contained_items(
     """The document key, ``item_id`` and ``containment`` of every test item found in a document.
 
     Containment is the share of an item's distinct shingles that the document has. Words are runs
-    of letters and digits in lower case. A text with fewer words than a shingle is one shingle, so
-    such an item is found only in a document of just those words. Null and wordless texts match
-    nothing. Items with the same shingles are reported once, under their smallest ``item_id``.
+    of letters and digits in lower case. An item with fewer words than a shingle is one shingle of
+    its own length, found in any document that has those words in a row. Null and wordless texts
+    match nothing. Items with the same shingles are reported once, under their smallest ``item_id``.
     """
     if not 0 < min_containment <= 1:
         raise ValueError(f"Containment must be above 0 and at most 1, but is {min_containment}")
     docs, items = docs.select("doc_id", "text"), _item_shingles(benchmark, shingle_words)
     signatures = _signatures(items, min_containment)
-    pairs = _candidates(_document_shingles(docs, shingle_words), signatures)
+    short_sizes = _short_sizes(items, shingle_words)
+    pairs = _candidates(_document_shingles(docs, shingle_words, short_sizes), signatures)
 
     suspects = with_findings(docs, pairs, "items", "inner")
     item_hashes = broadcast_if_small(items.select("hash"))
-    present = _document_shingles(suspects, shingle_words).join(item_hashes, "hash", "left_semi")
+    shingles = _document_shingles(suspects, shingle_words, short_sizes)
+    present = shingles.join(item_hashes, "hash", "left_semi")
     shared = pairs.join(items, "item").join(present, [*KEY, "shingle"], "left_semi")
     counts = shared.groupBy(*KEY, "item", "item_id", "n_shingles").count()
     verified = counts.where(F.col("count") >= _needed(F.col("n_shingles"), min_containment))

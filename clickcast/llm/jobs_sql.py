@@ -41,6 +41,12 @@ WITH texts AS (
         PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
     ) AS shingle
     FROM words QUALIFY place <= greatest(n_words - 4, 1)
+    UNION
+    SELECT is_item, id, string_agg(word, ' ') OVER (
+        PARTITION BY id, size ORDER BY place ROWS BETWEEN CURRENT ROW AND size - 1 FOLLOWING
+    )
+    FROM words, (SELECT DISTINCT len(words) AS size FROM split WHERE is_item)
+    WHERE NOT is_item AND size BETWEEN 1 AND 4
 ), items AS (
     SELECT min(id) AS item_id, len(wanted) AS n_shingles, unnest(wanted) AS shingle
     FROM (

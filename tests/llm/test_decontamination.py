@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import duckdb
 import pytest
 
 from clickcast.llm.decontamination import drop_contaminated, with_contained_items
+from clickcast.llm.jobs_sql import CONTAINED_TEST_ITEMS
 from clickcast.operators import joins
 from clickcast.runtime import small_table
 from tests.llm import corpus
@@ -55,6 +57,23 @@ def test_every_contained_item_is_found(spark, test_items, monkeypatch, threshold
     corpus.assert_extras_kept(rows)
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = [(n, prose(40 + n, n)) for n in (1, 2, 3, 4, 9)]
+    shapes = ["{}", "{} end", "start {}", f"{prose(1, 9)} {{}}, {prose(2, 9)}", "a b c d e {}"]
+    rows = [(10 * n + m, shape.format(text)) for n, text in items for m, shape in enumerate(shapes)]
+    wanted = {doc_id: [(doc_id // 10, 1.0)] for doc_id, _ in rows}
+    rows += [(1, f"a b c {items[0][1]}s d e"), (2, f"a b {edited(items[3][1], 2)} c")]
+    docs, benchmark = documents(spark, rows), small_table(spark, items, "item_id long, text string")
+    found = with_contained_items(docs, benchmark, "leaks").collect()
+    assert {row.doc_id: list(map(tuple, row.leaks)) for row in found if row.leaks} == wanted
+
+    with duckdb.connect() as database:
+        database.register("documents", docs.select("doc_id", "text").toArrow())
+        database.register("benchmark", benchmark.toArrow())
+        by_sql = database.sql(CONTAINED_TEST_ITEMS).fetchall()
+    assert {row[0]: [row[3:]] for row in by_sql if row[1]} == wanted
+
+
 def test_clean_rows_stay_as_they_are(spark, test_items):
     rows = drop_contaminated(documents(spark, ROWS), test_items).collect()
     assert bag(rows, "doc_id", "text") == Counter(row for row in ROWS if not contained(row[1], 0.8))
