@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.orc import ORCFile
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
@@ -156,6 +157,19 @@ def test_the_written_crosses_hold_every_value(spark, awkward_dir, tmp_path):
     assert_same_rows(pa.Table.from_pandas(wide.melt("usrid")), run_sql(sql, awkward_dir))
 
 
+def test_the_crosses_of_many_users_are_compressed_in_large_blocks(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(crosses, "LARGE_BLOCKS_FROM_USERS", 50)
+    crosses.feature_crosses(spark, awkward_dir, str(tmp_path))
+    written = ds.dataset(tmp_path / "train", format="orc")
+    blocks = {(file.compression, file.compression_size) for file in map(ORCFile, written.files)}
+    assert blocks == {("ZSTD", 65_536)}
+    values = pa.Table.from_pandas(written.to_table().to_pandas().melt("usrid"))
+    sql = f"SELECT usrid, name, x FROM {CROSSES} WHERE population = 'train'"
+    assert_same_rows(values, run_sql(sql, awkward_dir))
+
+
 def test_screened_crosses_are_written_for_both_populations(spark, tiny_dir, tmp_path):
     kept = crosses.cross_correlation_screen(spark, tiny_dir, str(tmp_path), k=4).orderBy("place")
     columns = ["usrid", *NUMERIC, *[row.feature_name for row in kept.collect()]]
