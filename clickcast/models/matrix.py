@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.functions.numeric import array_of
-from clickcast.operators.joins import labelled
+from clickcast.operators.joins import MAX_BROADCAST_ROWS, labelled
 from clickcast.runtime import checkpoint
 from clickcast.schemas import MISSING
 
@@ -45,6 +45,8 @@ def training_set(users: DataFrame, labels: DataFrame) -> DataFrame:
     n_small_tasks = min(MAX_SMALL_TASKS, math.ceil(n_users / MIN_USERS_PER_TASK))
     per_task = int(users.sparkSession.conf.get(USERS_PER_TASK_SETTING, str(MAX_USERS_PER_TASK)))
     n_tasks = max(2, n_small_tasks, math.ceil(n_users / per_task))
+    # Spark takes a vector of any length for a few bytes, and left alone would broadcast them all.
+    labels = labels.hint("broadcast" if n_users <= MAX_BROADCAST_ROWS else "merge")
     rows = labelled(users, labels).repartition(n_tasks, "usrid")
     return checkpoint(rows.sortWithinPartitions("usrid"))
 
