@@ -16,6 +16,7 @@ A store has one writer at a time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -33,6 +34,10 @@ from clickcast.sources.documents import read_document, write_document
 MAX_CHANGE_SETS = 16
 # A partition's rows are dealt to this many writers, which adaptive execution splits or merges.
 WRITERS_PER_PARTITION = 16
+# The stored rows that one task merges. They compress so well that tasks sized by their bytes would
+# sort and group many millions each.
+MIN_MERGED_ROWS = 10_000
+MAX_MERGED_ROWS = 500_000
 # The number of buckets of a new store. Unless set, it is the number of shuffle partitions.
 BUCKETS_SETTING = "spark.clickcast.storeBuckets"
 
@@ -97,10 +102,15 @@ class Snapshot:
         column = table.key[0]
         touched = wanted.groupBy(self._bucket(table)).agg(F.min(column), F.max(column)).collect()
         rows = self._scan(table, [parts.get(bucket, []) for bucket, _, _ in touched])
+        cores = self.spark.sparkContext.defaultParallelism
+        n_rows = rows.count()
+        n_small_tasks = min(cores, math.ceil(n_rows / MIN_MERGED_ROWS))
+        n_tasks = max(1, n_small_tasks, math.ceil(n_rows / MAX_MERGED_ROWS))
         if touched:
             _, lows, highs = zip(*touched, strict=True)
             rows = rows.where(F.col(column).between(min(lows), max(highs)))
-        return table.merge(rows.join(wanted, column, "left_semi"))
+        # Spark moves a broadcast join down to the scan; a shuffled one keeps these partitions.
+        return table.merge(rows.repartition(n_tasks, column)).join(wanted, column, "left_semi")
 
     def _bucket(self, table: Table) -> Column:
         return F.pmod(F.hash(table.key[0]), self.n_buckets).alias("bucket")
