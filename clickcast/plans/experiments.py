@@ -13,7 +13,7 @@ from clickcast.functions.numeric import double_literal
 from clickcast.models.boosting import Boosting, fit
 from clickcast.models.matrix import training_set, training_vectors, with_features
 from clickcast.models.saved import importance, write_importance
-from clickcast.models.validation import aucs_of, fit_and_validate, score_held_out
+from clickcast.models.validation import Validated, aucs_of, fit_and_validate, score_held_out
 from clickcast.operators import features
 from clickcast.operators.crosses import select_crosses
 from clickcast.operators.encoding import Vocabulary, learn_categories
@@ -44,6 +44,12 @@ def _split(
     return users.where("NOT held_out"), users.where("held_out"), vocabulary
 
 
+def _validate_columns(users: DataFrame, columns: list[str], rounds: int) -> Validated:
+    """Validate a model of ``columns``, whose vectors are stored since a fit reads them thrice."""
+    vectors = with_features(users, columns).select("usrid", "flag", "held_out", "features")
+    return fit_and_validate(checkpoint(vectors), UNWEIGHTED, rounds)
+
+
 def train_on_downsampled(
     spark: SparkSession, data_dir: str, *, period: Period = MARCH_2018, rounds: int = ROUNDS
 ) -> DataFrame:
@@ -114,7 +120,7 @@ def compare_feature_sets(
     }
 
     def validate(name: str) -> DataFrame:
-        result = fit_and_validate(with_features(users, feature_sets[name]), UNWEIGHTED, rounds)
+        result = _validate_columns(users, feature_sets[name], rounds)
         return result.scores.select("usrid", "flag", "rst", double_literal(result.auc).alias("auc"))
 
     return stack(by_name(spark, validate, feature_sets), "feature_set")
@@ -133,7 +139,7 @@ def compare_activity_encodings(
 
     def validate(name: str) -> tuple[str, int, float | None]:
         encoded, columns = variants[name]
-        result = fit_and_validate(with_features(encoded, columns), UNWEIGHTED, rounds)
+        result = _validate_columns(encoded, columns, rounds)
         return name, len(columns), result.auc
 
     rows = in_parallel(spark, validate, variants)
@@ -174,7 +180,7 @@ def prune_features_and_retrain(
     users = with_holdout(training_set(ranked, labels), seed=None)
 
     def validate(columns: list[str]) -> tuple[DataFrame, float | None]:
-        result = fit_and_validate(with_features(users, columns), UNWEIGHTED, rounds)
+        result = _validate_columns(users, columns, rounds)
         return importance(spark, result.trees, columns).select("feature_name", "score"), result.auc
 
     candidates = features.rank_and_raw_columns(vocabulary)
