@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickcast.functions.numeric import double_literal
 from clickcast.models.boosting import Boosting, fit
-from clickcast.models.matrix import training_set, training_vectors, with_features
+from clickcast.models.matrix import fits_at_once, training_set, training_vectors, with_features
 from clickcast.models.saved import importance, write_importance
 from clickcast.models.validation import Validated, aucs_of, fit_and_validate, score_held_out
 from clickcast.operators import features
@@ -25,7 +25,7 @@ from clickcast.period import MARCH_2018, Period
 from clickcast.plans import crosses
 from clickcast.plans.profiles import N_WEAKEST
 from clickcast.plans.training import ROUNDS, UNWEIGHTED, labelled_vectors
-from clickcast.runtime import by_name, checkpoint, in_parallel, output_folder, small_table
+from clickcast.runtime import checkpoint, in_parallel, output_folder, small_table
 from clickcast.schemas import NUMERIC
 from clickcast.sources.delimited import write_scores
 from clickcast.sources.tables import read_table, read_tables
@@ -123,7 +123,8 @@ def compare_feature_sets(
         result = _validate_columns(users, feature_sets[name], rounds)
         return result.scores.select("usrid", "flag", "rst", double_literal(result.auc).alias("auc"))
 
-    return stack(by_name(spark, validate, feature_sets), "feature_set")
+    scores = in_parallel(spark, validate, feature_sets, fits_at_once(users))
+    return stack(dict(zip(feature_sets, scores, strict=True)), "feature_set")
 
 
 def compare_activity_encodings(
@@ -142,7 +143,7 @@ def compare_activity_encodings(
         result = _validate_columns(encoded, columns, rounds)
         return name, len(columns), result.auc
 
-    rows = in_parallel(spark, validate, variants)
+    rows = in_parallel(spark, validate, variants, fits_at_once(users))
     return small_table(spark, rows, "encoding string, n_features int, auc double")
 
 
