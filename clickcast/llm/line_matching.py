@@ -1,35 +1,48 @@
 """What a task does to find similar lines. No filter here rejects a pair that is similar.
 
-An edit destroys at most one word of a line, or two of its pairs of adjacent words. If all lines
-put such grams in one order and each keeps one more than its allowed edits can destroy, similar
-lines keep a common gram (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006). Rare grams come
-first, so that few other lines do.
+A gram is a run of adjacent words, and an edit destroys at most as many grams as one has words. If
+all lines put their grams in one order and each keeps one more than its allowed edits can destroy,
+similar lines keep a common gram (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006). Rare grams
+come first, so that few other lines do.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from clickcast.llm.batches import SMALL_CHUNK_BYTES, chunks, offsets_of, whole_groups
+from clickcast.llm.batches import (
+    SMALL_CHUNK_BYTES,
+    chunks,
+    offsets_of,
+    places_in_runs,
+    whole_groups,
+)
 from clickcast.llm.buckets import Batches
 from clickcast.llm.components import Forest
 from clickcast.llm.edit_distance import edit_distance
 from clickcast.llm.hashing import HashedWords, mix
 
-# Lines of so many words meet by pairs of words, since they share single ones by chance.
-LONG_LINE_WORDS = 25
+# In a large corpus, unrelated lines share even their rarest words and pairs of words.
+GRAM_WORDS = 3
+# One long of fingerprint cannot tell longer lines apart, so theirs is not shuffled.
+SHORT_LINE_WORDS = 48
 # A larger bucket is passed on whole, so that its many pairs are compared only once.
 SCREENED_ROWS = 512
 WIDE_FINGERPRINT_LONGS = 16
+SHARDS = "shard long, page long, entries binary, fingerprints binary"
 
 _SLOTS = 1 << 21
-_ENTRY = np.dtype(
-    [("bucket", "u4"), ("id", "i8"), ("fingerprint", "u8"), ("n_words", "i4"), ("reach", "i4")]
-)
+# No word has a higher level. Grams that recur in the sample rank after any sum of word levels.
+_TOP_LEVEL = 48
+_RECURRING = GRAM_WORDS * _TOP_LEVEL
+# A line's number is split in two: entries hold its last bits, and share the rest as their page.
+_PAGE_BITS = 16
+_ENTRY = np.dtype([("bucket", "u4"), ("in_page", "u2"), ("length", "u1"), ("reach", "u1")])
 
 
 def _allowed_edits(n_words: int | np.ndarray, min_similarity: float) -> float | np.ndarray:
@@ -40,6 +53,10 @@ def are_similar(left: bytes, right: bytes, min_similarity: float) -> bool:
     """Whether 1 - (word edits between two normalised lines) / (words of the longer) suffices."""
     shorter, longer = sorted([left.split(), right.split()], key=len)
     allowed = _allowed_edits(len(longer), min_similarity)
+    # Lines this long fill even a wide fingerprint, and counting words is cheaper than aligning.
+    if allowed > 12 * WIDE_FINGERPRINT_LONGS:
+        if (Counter(longer) - Counter(shorter)).total() > allowed:
+            return False
     return len(longer) - len(shorter) <= allowed and edit_distance(longer, shorter) <= allowed
 
 
@@ -52,41 +69,95 @@ def fingerprints(words: HashedWords, n_longs: int = 1) -> np.ndarray:
     return result.reshape(-1, n_longs)
 
 
-def _following(words: HashedWords) -> np.ndarray:
-    """The hash of the word after each; 0 at the end of a line."""
-    following = np.roll(words.hashes, -1)
-    following[np.cumsum(words.counts) - 1] = 0
-    return following
+def gram_words(min_similarity: float) -> int:
+    """The words in a gram: as many as leave a fifth of a line's grams intact, and one at least."""
+    sizes = range(1, GRAM_WORDS + 1)
+    return max((n for n in sizes if n * (1 - min_similarity) < 0.81), default=1)
+
+
+def _following(values: np.ndarray, counts: np.ndarray, n: int, beyond: int) -> Iterator[np.ndarray]:
+    """For each word, the value of the next, the next but one and so on, or ``beyond`` its line."""
+    ends = np.cumsum(counts) - 1
+    for _ in range(n):
+        values = np.roll(values, -1)
+        values[ends] = beyond
+        yield values
+
+
+def _gram_hashes(words: HashedWords, size: int) -> np.ndarray:
+    """The hash of the gram that starts at each word. The last grams of a line are padded."""
+    grams = words.hashes
+    for following in _following(words.hashes, words.counts, size - 1, 0):
+        grams = grams * 0x9E3779B97F4A7C15 + following
+    return grams
+
+
+def _in_one_byte(n_words: np.ndarray) -> np.ndarray:
+    """Numbers of words on a scale that keeps their order, and is exact up to 128."""
+    coarse = 128 + 12 * np.log2(np.maximum(n_words, 128, dtype=np.float64) / 128)
+    return np.minimum(np.minimum(n_words, coarse), 255).astype(np.uint8)
+
+
+_LENGTHS = _in_one_byte(np.arange(1 << 16))
+
 
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    return is_new
 
-def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first) + second
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the runs of equal values."""
+    starts = np.flatnonzero(_starts_run(values))
+    return starts, np.diff(starts, append=len(values))
+
+
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two offsets."""
+    buffers = (offsets * values.itemsize).astype(np.int32), values.view(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
 
 
 @dataclass(frozen=True)
 class Frequencies:
-    """Rough counts of words and word pairs. They steer the work and never change a result."""
+    """Rough counts of words and grams. They steer the work and never change a result."""
 
-    table: np.ndarray
+    gram_words: int
+    of_words: np.ndarray
+    of_grams: np.ndarray
 
     @staticmethod
     def level(count: int | np.ndarray) -> np.ndarray:
         """A positive count on a logarithmic scale, in one byte."""
-        return (4 * np.log2(count)).astype(np.uint8)
+        return (2 * np.log2(count)).astype(np.uint8)
 
     @classmethod
-    def of(cls, sample: list[bytes], one_in: int) -> Frequencies:
-        """Estimate the counts from ``one_in`` so many lines."""
-        words, table = HashedWords.of(sample), np.zeros(_SLOTS, np.uint8)
-        for grams in words.hashes, _pair_hashes(words.hashes, _following(words)):
-            distinct, counts = np.unique(grams, return_counts=True)
-            recurs = counts > 1
-            np.maximum.at(table, distinct[recurs] % _SLOTS, cls.level(counts[recurs] * one_in))
-        return cls(table)
+    def of(cls, sample: list[bytes], one_in: int, gram_words: int) -> Frequencies:
+        """Count the words in a sample of ``one_in`` so many lines, and estimate all the grams."""
+
+        def table(hashes: np.ndarray, factor: int, top: int) -> np.ndarray:
+            distinct, counts = np.unique(hashes, return_counts=True)
+            levels, recurs = np.zeros(_SLOTS, np.uint8), counts > 1
+            np.maximum.at(levels, distinct[recurs] % _SLOTS, cls.level(counts[recurs] * factor))
+            return np.minimum(levels, top)
+
+        words = HashedWords.of(sample)
+        of_grams = table(_gram_hashes(words, gram_words), one_in, 255 - _RECURRING)
+        return cls(gram_words, table(words.hashes, 1, _TOP_LEVEL), of_grams)
+
+    def ranked_grams(self, words: HashedWords) -> np.ndarray:
+        """Each gram as one byte of rank, which is low if it is rare, before five bytes of hash."""
+        grams = _gram_hashes(words, self.gram_words)
+        levels = self.of_words[words.hashes.view(np.int64) & _SLOTS - 1]
+        by_words = sum(_following(levels, words.counts, self.gram_words - 1, _TOP_LEVEL), levels)
+        own = self.of_grams[grams.view(np.int64) & _SLOTS - 1]
+        return np.where(own > 0, _RECURRING + own, by_words).astype(np.uint64) << 40 | grams >> 24
 
-    def levels(self, grams: np.ndarray) -> np.ndarray:
-        """The :meth:`level` of each hashed gram."""
-        return self.table[grams.view(np.int64) & _SLOTS - 1].astype(np.uint64)
+    def exceed(self, ranked_grams: np.ndarray, count: int) -> np.ndarray:
+        """Whether each of some :meth:`ranked_grams` seems to occur more than ``count`` times."""
+        return ranked_grams >> 40 > _RECURRING + int(self.level(count))
 
 
 @dataclass(frozen=True)
@@ -101,56 +172,61 @@ class Prefixes:
     n_shards: int
     tile_rows: int
 
-    def _rarest(self, words: HashedWords, gram_words: int) -> tuple[np.ndarray, ...]:
-        grams, ranks = words.hashes, self.frequencies.levels(words.hashes)
-        if gram_words == 2:
-            following = _following(words)
-            grams = _pair_hashes(grams, following)
-            ranks += self.frequencies.levels(following) + (self.frequencies.levels(grams) << 9)
-        lines = np.repeat(np.arange(len(words.counts)), words.counts)
-        # With the line's number in the highest bits, one sort orders the grams of all lines.
-        keys = lines.view(np.uint64) << 40 | ranks << 23 | grams >> 41
-        n_lost = (gram_words * _allowed_edits(words.counts, self.min_similarity)).astype(np.int64)
-        ordered, starts = np.sort(keys), offsets_of(words.counts)[:-1]
-        last = ordered[starts + np.minimum(n_lost, words.counts - 1)]
-        kept = np.flatnonzero(keys <= last[lines])
-        n_left = (starts + words.counts)[lines[kept]] - np.searchsorted(ordered, keys[kept])
-        reach = n_left / (1 - gram_words * (1 - self.min_similarity)) + 1e-3
-        return lines[kept], grams[kept], np.minimum(reach, np.iinfo(np.int32).max)
-
     def grams(self, words: HashedWords) -> tuple[np.ndarray, ...]:
-        """Positions of lines, hashes of grams of which two similar lines share one, and reaches.
+        """Positions of lines, ranked grams of which two similar lines share one, and reaches.
 
         If a gram is the first that two similar lines share, enough must come after it. That bounds
-        the words of the other line, and the bound is the gram's reach.
+        the words of the other line, and the bound is the gram's reach. The lines must fit a page.
         """
-        # If half of the words may change, no pair of words need survive.
-        long = LONG_LINE_WORDS if self.min_similarity > 0.5 else np.inf
-        shortest_partner = words.counts - _allowed_edits(words.counts, self.min_similarity)
-        found = []
-        for gram_words, chosen in (1, shortest_partner < long), (2, words.counts >= long):
-            own = np.repeat(chosen, words.counts)
-            part = HashedWords(words.hashes[own], words.first_bytes[own], words.counts[chosen])
-            lines, grams, reach = self._rarest(part, gram_words)
-            found.append((np.flatnonzero(chosen)[lines], grams, reach))
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
+        counts, size = words.counts, self.frequencies.gram_words
+        # With the line's position in the highest bits, one sort orders the grams of all lines.
+        keys = np.repeat(np.arange(len(counts), dtype=np.uint64) << 48, counts)
+        keys |= self.frequencies.ranked_grams(words)
+        keys.sort()
+        n_lost = (size * _allowed_edits(counts, self.min_similarity)).astype(np.int64)
+        n_kept = np.minimum(n_lost + 1, counts)
+        places = places_in_runs(n_kept)
+        keys = keys[np.repeat(offsets_of(counts)[:-1], n_kept) + places]
+        is_first = _starts_run(keys)
+        keys, places = keys[is_first], places[is_first]
+        lines = (keys >> 48).view(np.int64)
+        reach = (counts[lines] - places) / (1 - size * (1 - self.min_similarity))
+        longest = np.minimum(counts / self.min_similarity, np.iinfo(np.int32).max)
+        return lines, keys & 2**48 - 1, (np.minimum(reach, longest[lines]) + 1e-3).astype(np.int64)
+
+    def _deal_page(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        words, numbers = HashedWords.of(rows["content"].to_pylist()), rows["number"].to_numpy()
+        lines, grams, reach = self.grams(words)
+        is_crowded, hashes = self.frequencies.exceed(grams, self.tile_rows), mix(grams)
+        entries = np.empty(len(lines), _ENTRY)
+        entries["bucket"] = hashes >> 33 << 1 | is_crowded
+        entries["in_page"] = numbers.astype(np.uint16)[lines]
+        entries["length"] = _LENGTHS.take(words.counts, mode="clip")[lines]
+        entries["reach"] = _LENGTHS.take(reach, mode="clip")
+
+        hashes[is_crowded] = mix(numbers[lines[is_crowded]].view(np.uint64))
+        shards = hashes.astype(np.uint32) % self.n_shards
+        order = np.argsort(shards.astype(np.min_scalar_type(self.n_shards)), kind="stable")
+        shards, entries = shards[order], entries.take(order)
+        starts, is_short = _runs(shards)[0], entries["length"] <= SHORT_LINE_WORDS
+        offsets, short = np.append(starts, len(entries)), np.flatnonzero(is_short)
+        prints = rows["fingerprint"].to_numpy()[lines[order[short]]]
+        columns = {
+            "shard": shards[starts].astype(np.int64),
+            "page": np.full(len(starts), numbers[0] >> _PAGE_BITS),
+            "entries": _packed(entries, offsets),
+            "fingerprints": _packed(prints, np.searchsorted(short, offsets)),
+        }
+        return pa.record_batch(columns)
 
     def deal(self, batches: Batches) -> Batches:
-        """Rows of ``shard`` and packed ``entries``, which are too many to be a row each."""
+        """Rows of ``SHARDS``, with packed ``entries`` since those are too many to be a row each.
+
+        Every line needs a ``number`` of its own. Consecutive ones pack best.
+        """
         for rows in (chunk for batch in batches for chunk in chunks(batch, SMALL_CHUNK_BYTES)):
-            words = HashedWords.of(rows["content"].to_pylist())
-            ids, (lines, grams, reach) = rows["id"].to_numpy(), self.grams(words)
-            is_crowded = self.frequencies.levels(grams) > Frequencies.level(self.tile_rows)
-            shards = np.where(is_crowded, ids[lines].view(np.uint64), grams) % self.n_shards
-            order = np.argsort(shards)
-            lines, entries = lines[order], np.empty(len(order), _ENTRY)
-            entries["bucket"] = (grams >> 33 << 1 | is_crowded)[order]
-            entries["reach"] = reach[order]
-            entries["id"], entries["n_words"] = ids[lines], words.counts[lines]
-            entries["fingerprint"] = rows["fingerprint"].to_numpy().view(np.uint64)[lines]
-            shards, sizes = np.unique(shards.view(np.int64), return_counts=True)
-            packed = [part.tobytes() for part in np.split(entries, offsets_of(sizes)[1:-1])]
-            yield pa.record_batch({"shard": shards, "entries": pa.array(packed, pa.binary())})
+            for start, size in zip(*_runs(rows["number"].to_numpy() >> _PAGE_BITS), strict=True):
+                yield self._deal_page(rows.slice(start, size))
 
 
 def _may_be_similar(
@@ -179,33 +255,61 @@ def _near_pairs(
             yield order[left], order[left + gap]
 
 
+def _shared_entries(shard: pa.Table) -> tuple[np.ndarray, ...]:
+    """By bucket, the entries that may not be alone in theirs, with numbers and fingerprints."""
+    packed = shard["entries"].to_pylist()
+    entries = np.frombuffer(b"".join(packed), _ENTRY)
+    keys = entries["bucket"].astype(np.uint64) << 32 | np.arange(len(entries), dtype=np.uint64)
+    keys.sort()
+    buckets = (keys >> 32).astype(np.uint32)
+    is_first = _starts_run(buckets)
+    kept = keys[~(is_first & np.roll(is_first, -1)) | (buckets & 1 == 1)].astype(np.uint32)
+    pages = np.repeat(shard["page"].to_numpy(), [len(part) // _ENTRY.itemsize for part in packed])
+    prints, is_short = np.zeros(len(entries), np.uint64), entries["length"] <= SHORT_LINE_WORDS
+    prints[is_short] = np.frombuffer(b"".join(shard["fingerprints"].to_pylist()), np.uint64)
+    entries = entries.take(kept)
+    return entries, pages[kept] << _PAGE_BITS | entries["in_page"], prints[kept]
+
+
 def screen(shard: pa.Table, min_similarity: float) -> pa.Table:
-    """The ``bucket`` and ``id`` of the lines that may be similar to another in their bucket.
+    """The ``bucket`` and ``number`` of the lines that may be similar to another in their bucket.
 
-    Near copies share many grams, so buckets that are here in full merge by their smallest id.
+    Near copies share many grams, so buckets that are here in full merge by their smallest number.
     """
-    entries = np.frombuffer(b"".join(shard["entries"].to_pylist()), _ENTRY)
-    order = np.argsort(entries["bucket"])
-    buckets, ids, prints, n_words, reach = (entries[name][order] for name in _ENTRY.names)
-    sizes, is_spread = np.unique(buckets, return_counts=True)[1], buckets & 1 == 1
+    entries, numbers, prints = _shared_entries(shard)
+    buckets, lengths, reach = (entries[n].astype(np.int64) for n in ("bucket", "length", "reach"))
+    (starts, sizes), is_spread = _runs(buckets), buckets & 1 == 1
     found = is_spread | np.repeat(sizes > SCREENED_ROWS, sizes)
-    rest = np.flatnonzero(~found & np.repeat(sizes > 1, sizes))
-    columns = (column[rest] for column in (buckets, ids, prints, n_words))
-    for left, right in _near_pairs(*columns, min_similarity):
-        left, right = rest[left], rest[right]
-        in_reach = (n_words[left] <= reach[right]) & (n_words[right] <= reach[left])
-        found[left[in_reach]] = found[right[in_reach]] = True
-    buckets, ids = buckets[found], ids[found]
-    _, starts, sizes = np.unique(buckets, return_index=True, return_counts=True)
-    names = np.repeat(np.minimum.reduceat(ids, starts), sizes)
-    return pa.table({"bucket": np.where(is_spread[found], buckets, names), "id": ids})
+    left, ends = np.flatnonzero(~found), np.repeat(starts + sizes, sizes)
+    for gap in range(1, SCREENED_ROWS):
+        if not len(left := left[left + gap < ends[left]]):
+            break
+        a = left[(lengths[left] <= reach[left + gap]) & (lengths[left + gap] <= reach[left])]
+        b = a + gap
+        n_bits = np.bitwise_count(prints[a] ^ prints[b])
+        near = _may_be_similar(n_bits, lengths[a], lengths[b], min_similarity)
+        near |= np.maximum(lengths[a], lengths[b]) > SHORT_LINE_WORDS
+        found[a[near]] = found[b[near]] = True
+    buckets, numbers = buckets[found], numbers[found]
+    starts, sizes = _runs(buckets)
+    names = np.repeat(mix(np.minimum.reduceat(numbers, starts).view(np.uint64)), sizes)
+    names = np.where(is_spread[found], buckets, names.view(np.int64))
+    return pa.table({"bucket": names, "number": numbers})
+
+
+def _wide_fingerprints(words: HashedWords) -> np.ndarray:
+    """Wide :func:`fingerprints` in which the repeats of a word are numbered, so none cancel."""
+    lines = np.repeat(np.arange(len(words.counts), dtype=np.uint64) << 40, words.counts)
+    keys = np.sort(lines | words.hashes >> 24)
+    numbered = mix((keys << 24) + places_in_runs(_runs(keys)[1]).view(np.uint64))
+    return fingerprints(words._replace(hashes=numbered), WIDE_FINGERPRINT_LONGS)
 
 
 def sketch(batches: Batches) -> Batches:
     """Add the ``n_words`` and ``wide`` fingerprint of ``content``, which tell long lines apart."""
     for rows in (chunk for batch in batches for chunk in chunks(batch, SMALL_CHUNK_BYTES)):
         words = HashedWords.of(rows["content"].to_pylist())
-        wide = [row.tobytes() for row in fingerprints(words, WIDE_FINGERPRINT_LONGS)]
+        wide = [row.tobytes() for row in _wide_fingerprints(words)]
         rows = rows.append_column("n_words", pa.array(words.counts, pa.int32()))
         yield rows.append_column("wide", pa.array(wide, pa.binary()))
 
@@ -217,6 +321,8 @@ def screen_tiles(batches: Batches, min_similarity: float) -> Batches:
         wide = np.frombuffer(b"".join(rows["wide"].to_pylist()), np.uint64).reshape(len(rows), -1)
         prints, found = np.bitwise_xor.reduce(wide, axis=1), np.zeros(len(rows), bool)
         for left, right in _near_pairs(tiles, ids, prints, n_words, min_similarity):
+            is_open = ~(found[left] & found[right])
+            left, right = left[is_open], right[is_open]
             n_bits = np.bitwise_count(wide[left] ^ wide[right]).sum(axis=1, dtype=np.int64)
             near = _may_be_similar(n_bits, n_words[left], n_words[right], min_similarity)
             found[left[near]] = found[right[near]] = True
@@ -228,7 +334,7 @@ def link(batches: Batches, min_similarity: float) -> Batches:
     for rows in whole_groups(batches, "tile", min_rows=5_000):
         ids, contents = rows["id"].to_numpy(), rows["content"].to_pylist()
         words, forest = HashedWords.of(contents), Forest(ids)
-        n_words, wide = words.counts, fingerprints(words, WIDE_FINGERPRINT_LONGS)
+        n_words, wide = words.counts, _wide_fingerprints(words)
         tiles, prints = rows["tile"].to_numpy(), np.bitwise_xor.reduce(wide, axis=1)
         for left, right in _near_pairs(tiles, ids, prints, n_words, min_similarity):
             apart = forest.are_apart(left, right)

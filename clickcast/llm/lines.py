@@ -18,9 +18,11 @@ from clickcast.llm.components import LINKS, connected_components
 from clickcast.llm.documents import KEY, key_columns, let, unused_name, utf8, with_findings
 from clickcast.llm.hashing import HashedWords, hash_runs
 from clickcast.llm.line_matching import (
+    SHARDS,
     Frequencies,
     Prefixes,
     fingerprints,
+    gram_words,
     link,
     screen,
     screen_tiles,
@@ -77,36 +79,47 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     returns = "array<struct<line_no int, id long, fingerprint long, content binary>>"
     lines = per_chunk(_describe_lines, utf8(), returns, SMALL_CHUNK_BYTES)
     rows = docs.select(*key_columns(), lines.alias("lines")).select(*KEY, F.inline("lines"))
-    return stored(rows.withColumn("n_bytes", F.length("content")))
+    extras = {"n_bytes": F.length("content"), "number": F.monotonically_increasing_id()}
+    return stored(rows.withColumns(extras))
 
 
 def _distinct_lines(occurrences: DataFrame, classes: DataFrame, place: Column) -> DataFrame:
-    """One occurrence of each ``id``. Only lines that repeat are shuffled to pick theirs."""
+    """One occurrence of each ``id``. Only lines that repeat are shuffled to pick theirs.
+
+    Each has a stored ``number`` of its own, which is negative for those lines.
+    """
     columns = ["id", "fingerprint", "content", "n_bytes"]
     repeated = stored(classes.where("n_rows > 1").select("id", "first", "n_rows"))
     marked = look_up(occurrences, repeated, ["id"], "left")
-    firsts = stored(marked.where(place == F.col("first")).select(columns).distinct())
-    return marked.where("first IS NULL").select(columns).union(firsts)
+    firsts = marked.where(place == F.col("first")).select(columns).distinct()
+    firsts = stored(firsts.withColumn("number", -1 - F.monotonically_increasing_id()))
+    return marked.where("first IS NULL").select(firsts.columns).union(firsts)
 
 
 def _candidates(contents: DataFrame, min_similarity: float, tile_rows: int) -> DataFrame:
-    """Rows of ``bucket`` and ``id``, such that any two similar lines share a bucket."""
+    """Rows of ``bucket`` and ``number``, such that any two similar lines share a bucket."""
     n_bytes = contents.agg(F.sum("n_bytes")).first()[0] or 1
     one_in = math.ceil(n_bytes / SAMPLE_BYTES)
     sample = contents.where(F.col("id") % one_in == 0).select("content").toArrow()
-    frequencies = Frequencies.of(sample["content"].to_pylist(), one_in)
+    frequencies = Frequencies.of(sample["content"].to_pylist(), one_in, gram_words(min_similarity))
     n_partitions = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_shards = max(n_partitions, math.ceil(n_bytes / SHARD_BYTES))
     prefixes = Prefixes(frequencies, min_similarity, n_shards, tile_rows)
-    shards = contents.mapInArrow(prefixes.deal, "shard long, entries binary").groupBy("shard")
-    found = shards.applyInArrow(lambda shard: screen(shard, min_similarity), "bucket long, id long")
+    shards = contents.select("number", "fingerprint", "content").mapInArrow(prefixes.deal, SHARDS)
+    found = shards.groupBy("shard").applyInArrow(
+        lambda shard: screen(shard, min_similarity), "bucket long, number long"
+    )
     return stored(found.distinct())
 
 
-def _first_tiles(members: DataFrame) -> DataFrame:
-    """Each line in a small tile of its largest bucket, whose tiles have one line in common."""
+def _with_sizes(members: DataFrame) -> DataFrame:
+    """Add each bucket's ``size``, and its smallest ``id`` as ``hub``."""
     totals = F.count("*").alias("size"), F.min("id").alias("hub"), row_count()
-    sized = look_up(members, stored(members.groupBy("bucket").agg(*totals)), ["bucket"])
+    return stored(look_up(members, stored(members.groupBy("bucket").agg(*totals)), ["bucket"]))
+
+
+def _first_tiles(sized: DataFrame) -> DataFrame:
+    """Each line in a small tile of its largest bucket, whose tiles have one line in common."""
     homes = sized.groupBy("id").agg(F.max(F.struct("size", "hub")).alias("home"))
     tile = F.xxhash64("home", F.pmod("id", F.ceil(F.col("home.size") / FIRST_TILE_ROWS)))
     seats = homes.select(tile.alias("tile"), F.explode(F.array("id", "home.hub")).alias("id"))
@@ -116,13 +129,17 @@ def _first_tiles(members: DataFrame) -> DataFrame:
 def _similar_groups(contents: DataFrame, min_similarity: float, tile_rows: int) -> DataFrame:
     """The :func:`connected_components` of all pairs of similar lines.
 
-    A first pass links most near copies at little cost. The second compares whatever is still apart
-    in any bucket. Both compare sketches first, so that few texts are shuffled.
+    A first pass settles the small buckets, and links most near copies in the others at little cost.
+    The second compares whatever is still apart in those. Both compare sketches first, so that few
+    texts are shuffled.
     """
-    members = _candidates(contents, min_similarity, tile_rows)
-    wanted = broadcast_if_small(stored(members.select("id").distinct()))
-    texts = contents.join(wanted, "id", "left_semi").selectExpr("id AS line", "content")
-    texts = stored(texts.mapInArrow(sketch, "line long, content binary, n_words int, wide binary"))
+    candidates = _candidates(contents, min_similarity, tile_rows)
+    wanted = broadcast_if_small(stored(candidates.select("number").distinct()))
+    texts = contents.join(wanted, "number", "semi").selectExpr("number", "id AS line", "content")
+    sketched = "number long, line long, content binary, n_words int, wide binary"
+    texts = stored(texts.mapInArrow(sketch, sketched))
+    ids = broadcast_if_small(texts.selectExpr("number", "line AS id"))
+    members = _with_sizes(candidates.join(ids, "number").drop("number"))
 
     def links_in(tiles: DataFrame) -> DataFrame:
         columns = ["id", "line", "n_words", "wide"]
@@ -132,8 +149,14 @@ def _similar_groups(contents: DataFrame, min_similarity: float, tile_rows: int)
         rows = buckets.by_tile(texts.join(broadcast_if_small(near), "line"), ["id", "content"])
         return rows.mapInArrow(partial(link, min_similarity=min_similarity), LINKS)
 
-    groups = connected_components(links_in(_first_tiles(members).selectExpr("*", "id AS line")))
-    tiles = buckets.pairs_of_blocks(members.selectExpr("*", "id AS line"), groups, tile_rows)
+    is_small = F.col("size") <= min(FIRST_TILE_ROWS, tile_rows)
+    small, large = members.where(is_small), members.where(~is_small)
+    tiles = small.selectExpr("bucket AS tile", "id").union(_first_tiles(large))
+    groups = connected_components(links_in(tiles.selectExpr("*", "id AS line")))
+    if large.isEmpty():
+        return groups
+    large = large.selectExpr("bucket", "id", "id AS line")
+    tiles = buckets.pairs_of_blocks(large, groups, tile_rows)
     return connected_components(groups.union(links_in(tiles)))
 
 
