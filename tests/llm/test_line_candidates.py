@@ -79,3 +79,17 @@ def test_every_similar_pair_shares_a_bucket(similarity, n_words):
         homes[row["number"]].add(row["bucket"])
     for (a, left), (b, right) in combinations(zip(numbers, contents, strict=True), 2):
         assert homes[a] & homes[b] or not line_matching.are_similar(left, right, similarity)
+
+
+def test_lines_that_share_a_stock_phrase_are_compared_in_one_pass(spark, monkeypatch):
+    second_pass, pairs_of_blocks = [], buckets.pairs_of_blocks
+
+    def counting(members, groups, tile_rows):
+        second_pass.append(members.count())
+        return pairs_of_blocks(members, groups, tile_rows)
+
+    monkeypatch.setattr(buckets, "pairs_of_blocks", counting)
+    rows = [(n, f"{prose(n, 20)} {prose(1000 + n // 4, 60)}") for n in range(40)]
+    found = lines.repeated_lines(documents(spark, [*rows, (40, edited(rows[0][1], 5))]))
+    assert [row.doc_id for row in found.collect()] == [40]
+    assert sum(second_pass) == 0
