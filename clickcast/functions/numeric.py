@@ -65,11 +65,12 @@ def count_stat_columns(prefix: str) -> list[str]:
     return [f"{prefix}_{statistic}" for statistic in COUNT_STATS]
 
 
-def count_stats(count: str, prefix: str, bounded: bool) -> list[Column]:
+def count_stats(count: str, prefix: str, bounded: bool, median: str | None = None) -> list[Column]:
     """Aggregates that describe a column of counts. A single count has a spread of 0.
 
     If groups are ``bounded``, like a user's days, their median is read off a sorted list. That is
     much faster than Spark's own, which suits any group because it holds equal counts only once.
+    Where the rows already hold it, ``median`` is the aggregate that picks it out.
     """
     middles = (f"(count({count}) - 1) div 2", f"count({count}) div 2")
     listed = " + ".join(f"get(sort_array(collect_list({count})), int({at}))" for at in middles)
@@ -77,7 +78,7 @@ def count_stats(count: str, prefix: str, bounded: bool) -> list[Column]:
         f"min({count})",
         f"avg({count})",
         f"max({count})",
-        f"({listed}) / 2" if bounded else f"median({count})",
+        median or (f"({listed}) / 2" if bounded else f"median({count})"),
         f"IF(count({count}) = 1, 0D, stddev_samp({count}))",
     )
     named = zip(aggregates, count_stat_columns(prefix), strict=True)

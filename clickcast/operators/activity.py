@@ -13,8 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcast.functions import clock
-from clickcast.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR
+from clickcast.functions import click_times, clock
+from clickcast.functions.clock import SECONDS_PER_HOUR
 from clickcast.functions.numeric import bucket_of, count_stat_columns, count_stats, std_from_sums
 from clickcast.operators.cleaning import clicks_in
 from clickcast.operators.joins import join_skewed
@@ -109,36 +109,11 @@ def daily_gaps(hours: DataFrame) -> DataFrame:
     """Roll :func:`hourly_clicks` up to days, with the gaps in seconds that end on each day.
 
     A gap lies between two seconds of one hour, or leads into an hour from the user's previous one,
-    or is zero because two clicks share a second.
+    or is zero because two clicks share a second. Each day also gets the columns of
+    :func:`with_day_gaps`, and in ``median_events`` its user's median clicks per active day.
     """
-    hour_start = f"bigint(unix_date(click_date)) * {SECONDS_PER_DAY} + hour * {SECONDS_PER_HOUR}"
-    steps = "transform(slice(seconds, 2, size(seconds)), (next, i) -> bigint(next - seconds[i]))"
-    within_hours = (
-        hours.withColumn("seconds", F.sort_array("seconds"))
-        .withColumn("steps", F.expr(steps))
-        .selectExpr(
-            *HOUR_KEY,
-            "n_events",
-            f"{hour_start} + element_at(seconds, 1) AS first_second",
-            f"{hour_start} + element_at(seconds, -1) AS last_second",
-            "aggregate(steps, 0L, (total, step) -> total + step * step) AS squares",
-            "IF(n_events > size(seconds), 0L, array_min(steps)) AS shortest",
-            "coalesce(array_max(steps), IF(n_events > 1, 0L, NULL)) AS longest",
-        )
-    )
-    in_order = Window.partitionBy("usrid").orderBy("click_date", "hour")
-    entry = F.col("first_second") - F.lag("last_second").over(in_order)
-    return (
-        within_hours.withColumn("entry", entry)
-        .groupBy("usrid", "click_date")
-        .agg(
-            F.expr("sum(n_events) AS n_events"),
-            F.expr("sum(last_second - first_second + coalesce(entry, 0)) AS gap_sum"),
-            F.expr("sum(squares + coalesce(entry * entry, 0)) AS gap_squares"),
-            F.expr("min(least(shortest, entry)) AS gap_min"),
-            F.expr("max(greatest(longest, entry)) AS gap_max"),
-        )
-    )
+    in_order = hours.repartition("usrid").sortWithinPartitions(*HOUR_KEY)
+    return in_order.mapInArrow(click_times.days_of_hours, click_times.DAYS)
 
 
 def with_day_gaps(days: DataFrame) -> DataFrame:
@@ -154,7 +129,9 @@ def _share(flag: Column) -> Column:
     return F.sum(flag * F.col("n_events")) / F.sum("n_events")
 
 
-def _day_aggregates(period: Period, tier_edges: Sequence[int]) -> list[Column]:
+def _day_aggregates(
+    period: Period, tier_edges: Sequence[int], median: str | None = None
+) -> list[Column]:
     day = F.col("click_date")
     number = clock.day_number(day, period.start)
     n_days = F.count("*").cast("int")
@@ -163,7 +140,7 @@ def _day_aggregates(period: Period, tier_edges: Sequence[int]) -> list[Column]:
     return [
         F.expr("sum(n_events) AS n_events"),
         F.expr("ln(sum(n_events)) AS log_events"),
-        *count_stats("n_events", "daily_events", bounded=True),
+        *count_stats("n_events", "daily_events", bounded=True, median=median),
         n_days.alias("active_days"),
         bucket_of(n_days, tier_edges).alias("tier"),
         F.avg(number).alias("active_day_mean"),
@@ -210,8 +187,8 @@ def day_features(
 
 def time_features(hours: DataFrame, period: Period) -> DataFrame:
     """The :func:`day_features` and ``gap_seconds_*`` between clicks, from :func:`hourly_clicks`."""
-    aggregates = _day_aggregates(period, TIER_EDGES) + _second_gap_aggregates()
-    return with_day_gaps(daily_gaps(hours)).groupBy("usrid").agg(*aggregates)
+    of_days = _day_aggregates(period, TIER_EDGES, median="max(median_events)")
+    return daily_gaps(hours).groupBy("usrid").agg(*of_days, *_second_gap_aggregates())
 
 
 def hour_features(hours: DataFrame) -> DataFrame:
