@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Sequence
+from datetime import date
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +24,7 @@ Batches = Iterable[pa.RecordBatch]
 # About so many click times are in memory at once.
 PIECE_SIZE = 250_000
 
+HOURS = "usrid bigint, hour_no int, n_events bigint, seconds array<smallint>"
 DAYS = (
     "usrid bigint, click_date date, n_events bigint, gap_sum bigint, gap_squares bigint,"
     " gap_min bigint, gap_max bigint, gap_days int, run_days int, median_events double"
@@ -44,6 +46,17 @@ def _run_numbers(edges: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(edges) - 1), np.diff(edges))
 
 
+def _pieces_of_clicks(batches: Batches) -> Batches:
+    waiting, n_rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (n_rows := n_rows + len(batch)) >= PIECE_SIZE:
+            yield _joined(waiting)
+            waiting, n_rows = [], 0
+    if n_rows:
+        yield _joined(waiting)
+
+
 def _pieces_of_hours(batches: Batches) -> Batches:
     for batch in filter(len, batches):
         for start, end in pairwise(_runs(batch["seconds"].offsets.to_numpy()[:-1] // PIECE_SIZE)):
@@ -68,6 +81,46 @@ def _distinct_seconds(lists: pa.ListArray, edges: np.ndarray) -> tuple[np.ndarra
     return _runs(numbers), seconds
 
 
+def _lists(edges: np.ndarray, seconds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(edges.astype(np.int32), seconds.astype(np.int16))
+
+
+def partial_hours(batches: Batches, start: date) -> Batches:
+    """``HOURS``, numbered from ``start``, for each piece of clicks that come in any order."""
+    for clicks in _pieces_of_clicks(batches):
+        users = clicks["usrid"].to_numpy()
+        times = (clicks["occ_tim"].to_numpy() - np.datetime64(start)) // np.timedelta64(1, "s")
+        order = np.lexsort((times, users))
+        users, times = users[order], times[order]
+        hours, distinct = _runs(users, times // SECONDS_PER_HOUR), _runs(users, times)
+        seconds = times[distinct[:-1]] % SECONDS_PER_HOUR
+        yield pa.record_batch(
+            {
+                "usrid": users[hours[:-1]],
+                "hour_no": (times[hours[:-1]] // SECONDS_PER_HOUR).astype(np.int32),
+                "n_events": np.diff(hours),
+                "seconds": _lists(np.searchsorted(distinct, hours), seconds),
+            }
+        )
+
+
+def whole_hours(batches: Batches) -> Batches:
+    """One row per user and hour, from :func:`partial_hours` that are sorted by both."""
+    unfinished = []
+    for piece in _pieces_of_hours(batches):
+        rows = _joined([*unfinished, piece])
+        keys = rows["usrid"].to_numpy(), rows["hour_no"].to_numpy()
+        hours = _runs(*keys)
+        n_events = np.add.reduceat(rows["n_events"].to_numpy(), hours[:-1])
+        seconds = _lists(*_distinct_seconds(rows["seconds"], hours))
+        columns = [*(key[hours[:-1]] for key in keys), n_events, seconds]
+        merged = pa.record_batch(columns, schema=rows.schema)
+        if len(merged) > 1:
+            yield merged[:-1]
+        unfinished = [merged[-1:]]
+    yield from unfinished
+
+
 def _second_gaps(
     rows: pa.RecordBatch, dates: np.ndarray, users: np.ndarray, days: np.ndarray
 ) -> dict[str, np.ndarray | pa.Array]:

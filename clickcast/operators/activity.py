@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcast.functions import click_times, clock
-from clickcast.functions.clock import SECONDS_PER_HOUR
 from clickcast.functions.numeric import bucket_of, count_stat_columns, count_stats, std_from_sums
 from clickcast.operators.cleaning import clicks_in
 from clickcast.operators.joins import join_skewed
@@ -78,15 +78,13 @@ def hourly_clicks(log: DataFrame, period: Period) -> DataFrame:
     Every time feature follows exactly from this summary, and summaries of two parts of a log
     combine with :func:`merge_hourly_clicks`.
     """
-    second = clock.seconds_since(F.col("occ_tim"), period.start)
     return (
         clicks_in(log, period)
-        .select("usrid", second.alias("second"))
-        .groupBy("usrid", F.expr(f"int(second div {SECONDS_PER_HOUR}) AS hour_no"))
-        .agg(
-            F.expr("count(*) AS n_events"),
-            F.expr(f"collect_set(smallint(second % {SECONDS_PER_HOUR})) AS seconds"),
-        )
+        .selectExpr("bigint(usrid) AS usrid", "CAST(occ_tim AS timestamp_ntz) AS occ_tim")
+        .mapInArrow(partial(click_times.partial_hours, start=period.start), click_times.HOURS)
+        .repartition("usrid", "hour_no")
+        .sortWithinPartitions("usrid", "hour_no")
+        .mapInArrow(click_times.whole_hours, click_times.HOURS)
         .selectExpr(
             "usrid",
             f"DATE '{period.start}' + int(hour_no div 24) AS click_date",

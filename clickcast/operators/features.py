@@ -128,7 +128,8 @@ def user_activity(
 ) -> DataFrame:
     """One row of volume, module, calendar, recency and gap features per clicking user."""
     hours, counts = activity.hourly_clicks(log, period), modules.module_counts(log, period)
-    return activity_from_summaries(hours, counts, period, vocabulary)
+    # A task holds few counts of any one user, so summing first would only widen them for a shuffle.
+    return activity_from_summaries(hours, counts.repartition("usrid"), period, vocabulary)
 
 
 def optional_activity(log: DataFrame, period: Period) -> DataFrame:
