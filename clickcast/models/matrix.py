@@ -25,9 +25,13 @@ USERS_PER_TASK_SETTING = "spark.clickcast.usersPerTask"
 
 def feature_array(columns: Sequence[str]) -> Column:
     """The columns as one array of doubles, with the sentinel for all that is not finite."""
-    # A test per column would make the generated method too long for the JVM to compile.
-    values = array_of(f"`{name.replace('`', '``')}`" for name in columns)
-    return F.transform(values, lambda x: F.when(F.abs(x) < math.inf, x).otherwise(float(MISSING)))
+    names = (f"`{name.replace('`', '``')}`" for name in columns)
+    values = array_of(f"coalesce(double({name}), {MISSING})" for name in names)
+    # A test per column would make the generated method too long for the JVM to compile, and a
+    # lambda is interpreted, so only rows that need it go through one. NaN counts as the greatest.
+    mended = F.transform(values, lambda x: F.when(F.abs(x) < math.inf, x).otherwise(float(MISSING)))
+    all_finite = F.greatest(F.array_max(values), -F.array_min(values)) < math.inf
+    return F.when(all_finite, values).otherwise(mended)
 
 
 def with_features(users: DataFrame, columns: Sequence[str]) -> DataFrame:
